@@ -1,0 +1,99 @@
+"""Sweeps for catalogs of any size: both sides stay tables and meet the cells in joins."""
+
+from collections import deque
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.arrays import to_matrix, to_vectors
+from marquee.functions.least_squares import descend
+from marquee.functions.vectors import zero_vector
+from marquee.operators.factorization.sweep import Sweep, explained_squares
+from marquee.operators.scoring import gram_matrix
+from marquee.sources.scratch import Workspace, materialize
+
+
+def weighted_sum(length: int) -> Column:
+    """Aggregate: the sum of the partners' `features`, each times its `interaction_score`."""
+    sums = [f"zeroifnull(sum(interaction_score * features[{i}]))" for i in range(length)]
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def gram_of(vectors: DataFrame, length: int) -> np.ndarray:
+    """The Gram matrix of a table of vectors."""
+    [sums] = vectors.agg(gram_matrix(length)).first()
+    return np.array([value or 0.0 for value in sums]).reshape(length, length)
+
+
+def on_axis(ids: DataFrame, vectors: DataFrame, length: int) -> DataFrame:
+    """A vector for exactly the given ids: their own, or zeros if they have none."""
+    known = ids.join(vectors, ids.columns, "left")
+    return known.withColumn("features", F.coalesce("features", zero_vector(length)))
+
+
+class JoinSweeper:
+    """A `Sweeper` that writes both tables in each sweep, which also cuts their lineage."""
+
+    def __init__(self, cells: DataFrame):
+        self._spark = cells.sparkSession
+        self._user_ids = materialize(cells.select("user_id").distinct())
+        self._cells = cells.where("interaction_score != 0")
+        self._workspaces: list[deque[Workspace]] = []
+
+    def sweeps(
+        self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
+    ) -> Iterator[Sweep]:
+        """See `Sweeper`."""
+        carry = users is not None
+        if carry:
+            start = on_axis(self._user_ids, users, length)
+        else:
+            start = self._user_ids.withColumn("features", zero_vector(length))
+        self._workspaces.append(recent := deque())
+        movie_gram = gram_of(movies, length)
+        while True:
+            recent.append(workspace := Workspace(self._spark))
+            users = workspace.materialize(self._update(start, movies, movie_gram, repeats))
+            users = users.drop("overlap")
+            user_gram = gram_of(users, length)
+            movies = workspace.materialize(self._update(movies, users, user_gram, repeats))
+            [overlap] = movies.agg(F.sum("overlap")).first()
+            movies = movies.drop("overlap")
+            movie_gram = gram_of(movies, length)
+            if carry:
+                start = users
+            if len(recent) > 2:
+                recent.popleft().discard()
+            explained = explained_squares(overlap, user_gram, movie_gram)
+            yield Sweep(explained, partial(tuple, [users, movies]))
+
+    def close(self) -> None:
+        """Remove the tables of the last sweeps."""
+        for recent in self._workspaces:
+            while recent:
+                recent.pop().discard()
+
+    def _update(
+        self, vectors: DataFrame, partners: DataFrame, gram: np.ndarray, repeats: int
+    ) -> DataFrame:
+        """One side's new vectors, each with the `overlap` of its scores and its predictions."""
+        key, length = vectors.columns[0], len(gram)
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                targets = to_matrix(batch["target"], length)
+                updated = descend(to_matrix(batch["features"], length), targets, gram, repeats)
+                columns = [batch[key], to_vectors(updated), (updated * targets).sum(axis=1)]
+                yield pa.record_batch(columns, [key, "features", "overlap"])
+
+        paired = self._cells.join(partners, partners.columns[0])
+        targets = paired.groupBy(key).agg(weighted_sum(length).alias("target"))
+        return (
+            vectors.join(targets, key, "left")
+            .withColumn("target", F.coalesce("target", zero_vector(length)))
+            .mapInArrow(update, f"{key} BIGINT, features ARRAY<DOUBLE>, overlap DOUBLE")
+        )

@@ -1,0 +1,225 @@
+"""Finding, for each query vector, the movies with the greatest dot products.
+
+Scoring every query against every movie grows with the product of the two. But a product is at
+most the product of the lengths, so nearly every list is decided among the longest movie vectors.
+That head of the catalog, bounded in size, is broadcast and searched first. The rest is cut into
+shards of similar vectors, and a query is sent only to those shards whose bounds say that they
+could still beat the last movie on its list. The result equals that of scoring every pair.
+
+A query's excluded movies are gathered per head and per shard, never all in one place.
+"""
+
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.arrays import to_lists, to_matrix, to_pairs
+from marquee.functions.best_products import BLOCK_SIZE, Bounds, MovieBlocks, Shortlists
+from marquee.functions.vectors import direction, magnitude, z_order
+from marquee.operators.joins import narrowed
+from marquee.operators.ordering import with_rank
+from marquee.session import no_rows
+from marquee.sources.scratch import materialize
+
+# The most movie vectors that are broadcast.
+HEAD_SIZE = 131_072
+
+# Shards grow beyond their usual size rather than in number, so their bounds fit a broadcast.
+SHARD_SIZE = 8192
+MAX_SHARDS = 32_768
+
+# A shard that more queries have to visit is copied to several tasks.
+QUERIES_PER_TASK = 20_000
+
+# The most list entries that a task works on at a time.
+ENTRIES_PER_STEP = 100_000
+
+_LISTS = "movie_id ARRAY<BIGINT>, score ARRAY<DOUBLE>"
+
+
+class MovieSearch:
+    """Search over non-negative movie vectors: `movies` has `count` rows of `length` elements."""
+
+    def __init__(self, movies: DataFrame, length: int, count: int):
+        self._spark, self._length, self._count = movies.sparkSession, length, count
+        self._tail = self._tail_bounds = None
+        if not count:
+            return
+        head = (
+            movies.select("movie_id", "features", magnitude("features").alias("length"))
+            .withColumn("direction", direction("features", "length"))
+            .withColumn("band", F.expr("-rint(2 * log2(greatest(length, 1e-300)))"))
+            .withColumn("place", z_order("direction", length))
+        )
+        if count > HEAD_SIZE:
+            head, self._tail = _split(head, count)
+            self._tail_bounds = self._spark.sparkContext.broadcast(_bounds(self._tail, length))
+        self._head_ids = head.select("movie_id")
+        vectors = head.select("movie_id", "features", "band", "place").toArrow()
+        self._head = self._spark.sparkContext.broadcast(_arrays(vectors, length))
+
+    def best(
+        self, queries: DataFrame, excluded: DataFrame, key: str = "user_id", tolerance: float = 0.0
+    ) -> DataFrame:
+        """The `n` best movies for each row of `key`, `n` and `features`, ties going to the least id.
+
+        Pairs of `key` and `movie_id` in `excluded` are left out. The result has `key`, `n`, `rank`,
+        `movie_id`, `score` and the list's `best_score`. With a `tolerance`, the search may pass
+        over movies that beat the last one on a list by no more than that.
+        """
+        if not self._count:
+            columns = "n INT, rank INT, movie_id BIGINT, score DOUBLE, best_score DOUBLE"
+            return no_rows(self._spark, f"{key} BIGINT, {columns}")
+        queries = queries.select(key, "n", "features").where("n > 0")
+        excluded = narrowed(excluded.select(key, "movie_id"), queries, [key])
+        lists = self._search_head(queries, excluded, key, tolerance)
+        if self._tail is None:
+            return _entries(lists, key)
+
+        lists = materialize(lists)
+        unsure = lists.where("size(shards) > 0")
+        if unsure.isEmpty():
+            return _entries(lists, key)
+        further = self._search_tail(unsure, excluded, key, tolerance)
+        merged = _merge(unsure.select(further.columns).unionByName(further), key)
+        return _entries(lists.where("size(shards) = 0"), key).unionByName(merged)
+
+    def _search_head(
+        self, queries: DataFrame, excluded: DataFrame, key: str, tolerance: float
+    ) -> DataFrame:
+        """Add to each query its list within the head and the `shards` that it has yet to visit."""
+        head, tail_bounds, length = self._head, self._tail_bounds, self._length
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = MovieBlocks(*head.value)
+            for batch in batches:
+                for found, lists in _match(batch, blocks, length, tolerance):
+                    yield found.append_column("shards", _visits(lists, tail_bounds))
+
+        in_head = excluded.join(F.broadcast(self._head_ids), "movie_id", "left_semi")
+        seen = in_head.groupBy(key).agg(F.collect_set("movie_id").alias("seen"))
+        schema = f"{key} BIGINT, n INT, features ARRAY<DOUBLE>, {_LISTS}, shards ARRAY<BIGINT>"
+        return queries.join(seen, key, "left").mapInArrow(search, schema)
+
+    def _search_tail(
+        self, unsure: DataFrame, excluded: DataFrame, key: str, tolerance: float
+    ) -> DataFrame:
+        """Per query and shard to visit, the list of movies that beat its list from the head."""
+        length = self._length
+
+        def search(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+            blocks = MovieBlocks(*_arrays(shard, length))
+            steps = (_match(batch, blocks, length, tolerance) for batch in visitors.to_batches())
+            lists = pa.Table.from_batches([found for step in steps for found, _ in step])
+            return lists.drop_columns("features")
+
+        visits = unsure.selectExpr(
+            key,
+            "n",
+            "features",
+            "coalesce(get(score, n - 1), -1) AS floor",
+            "coalesce(get(movie_id, n - 1), 0) AS floor_id",
+            "explode(shards) AS shard",
+        )
+        seen = (
+            excluded.join(unsure, key, "left_semi")
+            .join(self._tail.select("movie_id", "shard"), "movie_id")
+            .groupBy(key, "shard")
+            .agg(F.collect_set("movie_id").alias("seen"))
+        )
+        copies = visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS copies"))
+        copies = F.broadcast(copies)
+        visitors = (
+            visits.join(seen, [key, "shard"], "left")
+            .join(copies, "shard")
+            .withColumn("copy", F.expr(f"pmod(xxhash64({key}, n), copies)"))
+        )
+        shards = self._tail.join(copies, "shard").selectExpr(
+            "movie_id", "features", "band", "place", "shard", "explode(sequence(0, copies - 1)) AS copy"
+        )
+        both = visitors.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+        return both.applyInArrow(search, f"{key} BIGINT, n INT, {_LISTS}")
+
+
+def _split(movies: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The head, and the other movies with their `shard`.
+
+    The head also gets the least ids, as they fill every list that ties at a score of 0.
+    """
+    low_ids = movies.select("movie_id").orderBy("movie_id").take(min(BLOCK_SIZE, HEAD_SIZE // 2))
+    longest = [F.col("movie_id") > low_ids[-1].movie_id, "band", F.xxhash64("movie_id"), "movie_id"]
+    ranked = materialize(with_rank(movies, longest))
+    tail = with_rank(ranked.where(F.col("rank") > HEAD_SIZE), ["band", "place", "movie_id"])
+    shard_size = max(SHARD_SIZE, ceil(count / MAX_SHARDS))
+    tail = materialize(tail.withColumn("shard", F.expr(f"(rank - 1) div {shard_size}")))
+    return ranked.where(F.col("rank") <= HEAD_SIZE), tail
+
+
+def _bounds(tail: DataFrame, length: int) -> Bounds:
+    def corner(extreme: str) -> Column:
+        return F.array(*(F.expr(f"{extreme}(direction[{i}])") for i in range(length)))
+
+    boxes = tail.groupBy("shard").agg(
+        corner("min").alias("low"),
+        corner("max").alias("high"),
+        F.max("length").alias("length"),
+        F.min("movie_id").alias("least_id"),
+    )
+    table = boxes.toArrow().sort_by("shard")
+    low, high = to_matrix(table["low"], length), to_matrix(table["high"], length)
+    return Bounds(low, high, table["length"].to_numpy(), table["least_id"].to_numpy())
+
+
+def _arrays(movies: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, ordered so that neighbours are alike in length and direction."""
+    movies = movies.sort_by([(name, "ascending") for name in ("band", "place", "movie_id")])
+    return movies["movie_id"].to_numpy(), to_matrix(movies["features"], length)
+
+
+def _match(
+    queries: pa.RecordBatch, blocks: MovieBlocks, length: int, tolerance: float
+) -> Iterator[tuple[pa.RecordBatch, Shortlists]]:
+    """Yield the queries' key, `n` and `features` with their lists, a bounded amount at a time."""
+    sizes = np.minimum(queries["n"].to_numpy(), len(blocks.ids))
+    _, starts, counts = np.unique(
+        sizes.cumsum() // ENTRIES_PER_STEP, return_index=True, return_counts=True
+    )
+    for part in map(queries.slice, starts, counts):
+        lists = Shortlists(to_matrix(part["features"], length), part["n"].to_numpy(), tolerance)
+        if "floor" in part.schema.names:
+            lists.floor[:], lists.floor_id[:] = part["floor"], part["floor_id"]
+        blocks.improve(lists, *to_pairs(part["seen"]))
+        rows, ids, scores = lists.settle()
+        entries = np.bincount(rows, minlength=len(part))
+        found = part.select([part.schema.names[0], "n", "features"])
+        found = found.append_column("movie_id", to_lists(ids, entries))
+        yield found.append_column("score", to_lists(scores, entries)), lists
+
+
+def _visits(lists: Shortlists, tail_bounds) -> pa.ListArray:
+    """For each query, the shards that could improve its list."""
+    nothing = np.empty(0, np.int64)
+    promising = list(lists.promising(tail_bounds.value)) if tail_bounds else []
+    rows = np.concatenate([nothing, *(rows for _, rows in promising)])
+    shards = np.concatenate([nothing, *(np.full(len(rows), shard) for shard, rows in promising)])
+    return to_lists(shards[rows.argsort()], np.bincount(rows, minlength=len(lists.queries)))
+
+
+def _entries(lists: DataFrame, key: str) -> DataFrame:
+    """One row per list entry."""
+    entries = "posexplode(arrays_zip(movie_id, score)) AS (position, entry)"
+    return lists.selectExpr(key, "n", "get(score, 0) AS best_score", entries).selectExpr(
+        key, "n", "position + 1 AS rank", "entry.movie_id", "entry.score", "best_score"
+    )
+
+
+def _merge(lists: DataFrame, key: str) -> DataFrame:
+    """The entries of the one list that results from each query's several."""
+    entries = materialize(_entries(lists, key).drop("rank", "best_score"))
+    best = entries.groupBy(key, "n").agg(F.max("score").alias("best_score"))
+    ranked = with_rank(entries, [-F.col("score"), "movie_id"], [key, "n"]).where("rank <= n")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).join(best, [key, "n"])
