@@ -98,16 +98,17 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
         )
         return accounts.join(materialize(ends), "user_id", "left")
 
-    settled = with_end(users.withColumn("created_seq", F.lit(None).cast("bigint")))
+    alive = settled = with_end(users.withColumn("created_seq", F.lit(None).cast("bigint")))
     pending = well_formed(feeds.signup_requests, "signup")
     while True:
-        judged = materialize(judge_signups(settled, pending))
+        judged = materialize(judge_signups(alive, pending))
         created = materialize(new_users(judged, greatest_id(settled, "user_id"), as_of))
         created = with_end(created.withColumnRenamed("seq", "created_seq"))
         restart = _first_wrongly_refused(judged, created)
         if restart is None:
             return settled.unionByName(created)
         settled = settled.unionByName(created.where(F.col("created_seq") < restart))
+        alive = settled.where(F.isnull("deleted_seq") | (F.col("deleted_seq") > restart))
         pending = pending.where(F.col("seq") >= restart)
 
 

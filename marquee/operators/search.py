@@ -115,7 +115,7 @@ class MovieSearch:
             blocks = MovieBlocks(*_arrays(shard, length))
             steps = (_match(batch, blocks, length, tolerance) for batch in visitors.to_batches())
             lists = pa.Table.from_batches([found for step in steps for found, _ in step])
-            return lists.drop_columns("features")
+            return lists.select([key, "n", "movie_id", "score"])
 
         visits = unsure.selectExpr(
             key,
@@ -183,7 +183,7 @@ def _arrays(movies: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _match(
     queries: pa.RecordBatch, blocks: MovieBlocks, length: int, tolerance: float
 ) -> Iterator[tuple[pa.RecordBatch, Shortlists]]:
-    """Yield the queries' key, `n` and `features` with their lists, a bounded amount at a time."""
+    """Yield the queries with their lists in place of `seen`, a bounded amount at a time."""
     sizes = np.minimum(queries["n"].to_numpy(), len(blocks.ids))
     _, starts, counts = np.unique(
         sizes.cumsum() // ENTRIES_PER_STEP, return_index=True, return_counts=True
@@ -195,8 +195,7 @@ def _match(
         blocks.improve(lists, *to_pairs(part["seen"]))
         rows, ids, scores = lists.settle()
         entries = np.bincount(rows, minlength=len(part))
-        found = part.select([part.schema.names[0], "n", "features"])
-        found = found.append_column("movie_id", to_lists(ids, entries))
+        found = part.drop_columns("seen").append_column("movie_id", to_lists(ids, entries))
         yield found.append_column("score", to_lists(scores, entries)), lists
 
 

@@ -24,7 +24,7 @@ def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
     session = _isolated_session(warehouse.spark)
     parser = session._jsparkSession.sessionState().sqlParser()
     try:
-        parser.parseQuery(statement)
+        parser.parseQuery(statement.rstrip().rstrip(";"))
     except ParseException:
         # Text that is no statement at all gets Spark's own message about its syntax.
         parser.parsePlan(statement)

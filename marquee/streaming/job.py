@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, resuming and publishing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -79,13 +79,17 @@ class StreamJob(ABC):
             stored = self.target.snapshot()
             if number <= stored.last_batch:
                 return
-            changes = self.changes(batch, stored)
+            changes, stamp = self.changes(batch, stored), F.lit(number).cast("bigint")
             appended = {
-                table.changes_name: table.conform(rows).withColumn("batch", F.lit(number).cast("bigint"))
+                table.changes_name: table.conform(rows).withColumn("batch", stamp)
                 for table, rows in changes.items()
             }
             stored = self.target.publish(appended, append=True, batch=number)
-        if due := [table for table in changes if table.pending_batches(stored) >= self.compact_after]:
+        self._compact(changes, stored)
+
+    def _compact(self, tables: Iterable[LiveTable], stored: Snapshot) -> None:
+        due = [table for table in tables if table.pending_batches(stored) >= self.compact_after]
+        if due:
             merged = {table.name: table.read(stored) for table in due}
             self.target.publish(merged, drop=[table.changes_name for table in due])
 

@@ -3,9 +3,26 @@ from pathlib import Path
 
 import pytest
 
+from marquee.plans.warehouse import Warehouse
 from marquee.session import build_session
+from marquee.sources.model_store import ModelStore
+from marquee.sources.store import TableStore
+from marquee.sources.tables import ParquetSource
+from tests.odd_data import odd_tables
+from tests.support import write_source
 
-pytest.register_assert_rewrite("tests.support")
+TIGHT_LIMITS = {
+    "approximate.SHORTLIST_FROM_MOVIES": 5,
+    "factorization.fit.MAX_BROADCAST_ELEMENTS": 5,
+    "fallback.HEAD_SIZE": 6,
+    "joins.LARGE_TABLE_BYTES": 0,
+    "ordering.NUMBERS_PER_SPAN": 4,
+    "ordering.SAMPLES_PER_SLICE": 3,
+    "search.HEAD_SIZE": 6,
+    "search.QUERIES_PER_TASK": 7,
+    "search.SHARD_SIZE": 4,
+    "signups.MAX_IN_ORDER": 3,
+}
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +49,71 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root) -> ParquetSource:
+    """A service of a few thousand users."""
+    return ParquetSource(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> ParquetSource:
+    """A small service full of nulls, ties, repeats and unknown ids."""
+    return write_source(spark, tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def small(spark, tmp_path_factory) -> ParquetSource:
+    """Four users and four movies: few enough to work out the results by hand."""
+    catalog = [(10, "Alpha", "Drama", 8), (11, "Alpha", "Crime", 7)]
+    catalog += [(12, "Beta", "Drama", None), (13, "Gamma", "Drama", 8)]
+    return write_source(
+        spark,
+        tmp_path_factory.mktemp("small"),
+        users=[(key, f"user{key}", f"u{key}@example.com") for key in (1, 2, 3, 4)],
+        movies=[dict(zip(["movie_id", "title", "genre", "imdb_rating"], row)) for row in catalog],
+        watched_movies=[(1, 1, 10), (2, 1, 11), (3, 2, 10), (4, 2, 13)],
+        ratings=[
+            (1, 1, 10, 5, True),
+            (2, 1, 11, 3, False),
+            (3, 2, 10, 4, False),
+            (4, 3, 10, 3, False),
+            (5, 3, 11, 2, True),
+        ],
+    )
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> ParquetSource:
+    """A service without any rows."""
+    return write_source(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def models(spark, tmp_path) -> ModelStore:
+    return ModelStore(spark, str(tmp_path / "models"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def tight_limits(monkeypatch):
+    """Shrink every size limit, so that small inputs take the paths meant for huge ones."""
+    for name, value in TIGHT_LIMITS.items():
+        monkeypatch.setattr(f"marquee.operators.{name}", value)
+
+
+@pytest.fixture(params=["usual limits", "tight limits"])
+def any_limits(request):
+    """Run a test once on the paths for small inputs and once on those for huge ones."""
+    if request.param == "tight limits":
+        request.getfixturevalue("tight_limits")

@@ -1,13 +1,16 @@
 """Building small tables and comparing results."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +76,25 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed midway."""
+
+
+@contextmanager
+def failing_on_call(monkeypatch, owner, name: str, call: int = 1):
+    """Expect the block to be stopped at the given call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def _close(ours: tuple, theirs: tuple) -> bool:
     return all(
         isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if type(a) is type(b) is float else a == b

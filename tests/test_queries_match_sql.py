@@ -5,14 +5,13 @@ from importlib import import_module
 
 import pytest
 
-from tests.odd_data import odd_tables
-from tests.support import assert_same_rows, run_sql, write_source
+from tests.support import assert_same_rows, run_sql
 
 TOPICS = ["warehouse", "catalog", "dashboard", "writes", "training", "recommendations", "streams"]
 
 
-def stated_queries():
-    for topic in TOPICS:
+def stated_queries(topics):
+    for topic in topics:
         queries = import_module(f"marquee.queries.{topic}")
         statements = import_module(f"marquee.queries.{topic}_sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
@@ -20,16 +19,21 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def folder(request, spark, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = odd_tables(seed=1) if request.param == "odd" else {}
-    return write_source(spark, tmp_path_factory.mktemp(request.param), **tables).folder
-
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, folder, query, sql):
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, sql)
+def assert_matches(query, sql, source):
+    actual, expected = query(source.spark, source.folder).toArrow(), run_sql(source.folder, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries(TOPICS)))
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_query_matches_sql(request, data, query, sql):
+    assert_matches(query, sql, request.getfixturevalue(data))
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize(
+    ("query", "sql"), list(stated_queries(["catalog", "writes", "recommendations"]))
+)
+def test_paths_for_huge_inputs_give_the_same_results(odd, query, sql):
+    assert_matches(query, sql, odd)
