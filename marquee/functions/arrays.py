@@ -1,4 +1,6 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow columns and NumPy arrays."""
+
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +27,20 @@ def to_pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every element with the number of its row; a null list has no elements."""
     sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
     return np.repeat(np.arange(len(lists)), sizes), pc.list_flatten(lists).to_numpy()
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Whole arrays as one binary value, which Spark moves without touching each element."""
+    buffer = BytesIO()
+    for array in arrays:
+        np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpack(value: pa.BinaryScalar) -> list[np.ndarray]:
+    """The arrays that `pack` was given."""
+    packed = value.as_py()
+    buffer, arrays = BytesIO(packed), []
+    while buffer.tell() < len(packed):
+        arrays.append(np.load(buffer))
+    return arrays

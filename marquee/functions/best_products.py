@@ -16,17 +16,17 @@ MARGIN = 1e-9
 
 
 class Bounds(NamedTuple):
-    """Per group of movies: a box around their directions, their greatest length and least id."""
+    """Per group of movies: a box around their directions, their greatest norm and least id."""
 
     low: np.ndarray
     high: np.ndarray
-    length: np.ndarray
+    norm: np.ndarray
     least_id: np.ndarray
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.hypot.reduce(vectors, axis=1)
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+    norms = np.hypot.reduce(vectors, axis=1)
+    return vectors / np.where(norms > 0, norms, 1)[:, None], norms
 
 
 class Shortlists:
@@ -37,7 +37,7 @@ class Shortlists:
 
     def __init__(self, queries: np.ndarray, wanted: np.ndarray, tolerance: float):
         self.queries, self.wanted, self.tolerance = queries, wanted, tolerance
-        self.directions, self.lengths = _polar(queries)
+        self.directions, self.norms = _polar(queries)
         self.floor = np.full(len(queries), -1.0)
         self.floor_id = np.zeros(len(queries), dtype=np.int64)
         self._entries = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -65,12 +65,12 @@ class Shortlists:
         return self._entries[0]
 
     def promising(self, bounds: Bounds) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield each group of movies, longest first, with the queries that it could improve."""
-        order = np.argsort(-bounds.length, kind="stable")
+        """Yield each group of movies, greatest first, with the queries that it could improve."""
+        order = np.argsort(-bounds.norm, kind="stable")
         least_id_left = np.minimum.accumulate(bounds.least_id[order][::-1])[::-1]
         rows = np.arange(len(self.queries))
         for group, least_id in zip(order, least_id_left):
-            reach = self.lengths[rows] * (bounds.length[group] * (1 + MARGIN))
+            reach = self.norms[rows] * (bounds.norm[group] * (1 + MARGIN))
             unfinished = self._beats_floor(rows, reach - self.tolerance, least_id)
             rows, reach = rows[unfinished], reach[unfinished]
             if not len(rows):
@@ -97,12 +97,12 @@ class MovieBlocks:
         self.ids, self.vectors = ids[order], vectors[order]
         self._by_id = np.argsort(self.ids)
         starts = np.arange(0, len(ids), BLOCK_SIZE)
-        directions, lengths = _polar(self.vectors)
+        directions, norms = _polar(self.vectors)
         self._sums = np.add.reduceat(self.vectors, starts)
         self._bounds = Bounds(
             np.minimum.reduceat(directions, starts),
             np.maximum.reduceat(directions, starts),
-            np.maximum.reduceat(lengths, starts),
+            np.maximum.reduceat(norms, starts),
             np.minimum.reduceat(self.ids, starts),
         )
 

@@ -10,6 +10,16 @@ import numpy as np
 NEGLIGIBLE = 1e-12
 
 
+def weighted_sums(
+    rows: np.ndarray, size: int, partners: np.ndarray, scores: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """The targets of `size` rows, from each nonzero cell's row, score and place in `vectors`."""
+    rows, partners = rows.astype(np.intp), partners.astype(np.intp)
+    by_position = np.ascontiguousarray(vectors.T)
+    sums = [np.bincount(rows, elements[partners] * scores, size) for elements in by_position]
+    return np.array(sums, dtype=float).T
+
+
 def descend(start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: int) -> np.ndarray:
     """Give each element in turn its best non-negative value, `repeats` times over.
 
@@ -24,7 +34,7 @@ def descend(start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: i
         # What is left of a perfect cancellation must not revive a component that is unused.
         useful = unexplained > NEGLIGIBLE * targets[position]
         weights[position] = np.where(useful, unexplained / gram[position, position], 0)
-    return weights.T
+    return np.ascontiguousarray(weights.T)
 
 
 def solve(targets: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -53,7 +63,7 @@ def solve(targets: np.ndarray, gram: np.ndarray) -> np.ndarray:
 def _advance(
     weights: np.ndarray, free: np.ndarray, targets: np.ndarray, gram: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Move the free elements towards their joint optimum, stopping where one would turn negative."""
+    """Move the free elements towards their joint optimum, until one of them reaches zero."""
     systems = np.where(free[:, :, None] & free[:, None, :], gram, np.eye(len(gram)))
     optimum = np.linalg.solve(systems, (targets * free)[:, :, None])[:, :, 0]
     blocked = optimum < 0

@@ -1,66 +1,47 @@
-"""Vector searches that accept a few near misses in return for speed."""
+"""Vector searches that accept a few near misses in return for speed.
 
-from dataclasses import replace
+Both limits are guarantees rather than estimates: where the data does not allow a shortcut, the
+search simply goes further.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marquee.functions.vectors import direction, magnitude
 from marquee.model import Model
-from marquee.operators.recommend import asks_for, best_unseen
-from marquee.operators.search import MovieSearch
+from marquee.operators.recommend import DEFAULT_LIST_LENGTH, Recommender
+from marquee.operators.search.lists import with_geometry
+from marquee.operators.search.shards import Shards
 from marquee.sources.scratch import materialize
 
-# On a smaller catalog, the exact search is over before a shortlist could be drawn up.
-SHORTLIST_FROM_MOVIES = 100_000
+# How many of the greatest movie vectors everyone is matched with.
+SHORTLIST_SIZE = 4096
 
-# The number of users whose exact lists show how long the shortlist has to be.
-PANEL_SIZE = 5000
+
+def shortlisted_lists(
+    model: Model, watched: DataFrame, n: int = DEFAULT_LIST_LENGTH, recall: float = 0.96
+) -> DataFrame:
+    """Every model user's `n` best unwatched movies; at least `recall` of the picks are exact.
+
+    A few users with rare tastes are what drives an exact search deep into a large catalog. Here
+    they keep what a shortlist gives them, and only the watches of that shortlist are shuffled.
+    """
+    return Recommender(model, SHORTLIST_SIZE).best_unseen(watched, n, recall)
 
 
 def similar_movies(
-    model: Model, movies: DataFrame, n: int = 5, tolerance: float = 0.009
+    model: Model, movies: DataFrame, n: int = DEFAULT_LIST_LENGTH, tolerance: float = 0.009
 ) -> DataFrame:
     """For each catalog movie with a nonzero vector, `n` others by cosine `similarity`.
 
     Each is within `tolerance` of the true n-th nearest. The denser the catalog, the sooner a
     movie's search finds such neighbours and stops.
     """
+    length = model.n_components
     directions = materialize(
-        model.movies.join(movies, "movie_id", "left_semi")
-        .withColumn("length", magnitude("features"))
-        .where("length > 0")
-        .select("movie_id", direction("features", "length").alias("features"))
+        with_geometry(model.movies.join(movies, "movie_id", "left_semi"), length)
+        .where("magnitude > 0")
+        .selectExpr("movie_id", "direction AS features")
     )
-    search = MovieSearch(directions, model.n_components, directions.count())
-    itself = directions.withColumns({"origin": F.col("movie_id"), "n": F.lit(n)})
-    return search.best(itself, itself, "origin", tolerance).selectExpr(
-        "origin AS movie_id", "rank", "movie_id AS similar_movie_id", "score AS similarity"
+    shards = Shards(with_geometry(directions, length), length, directions.count(), tolerance)
+    return shards.neighbours(n).selectExpr(
+        "owner AS movie_id", "rank", "movie_id AS similar_movie_id", "score AS similarity"
     )
-
-
-def shortlisted_lists(
-    model: Model, watched: DataFrame, n: int = 5, recall: float = 0.99
-) -> DataFrame:
-    """Every model user's `n` best unwatched movies; about `recall` of the picks are exact.
-
-    A few users with rare tastes are what drives an exact search deep into a large catalog. The
-    exact lists of a random panel show which vector length `recall` of all picks reach, and everyone
-    is matched only with the movies that long. Whoever runs out of those gets the exact search.
-    """
-    if model.num_movies < SHORTLIST_FROM_MOVIES:
-        return best_unseen(model, watched, n)
-
-    exact = MovieSearch(model.movies, model.n_components, model.num_movies)
-    queries = model.users.withColumn("n", F.lit(n))
-    panel = materialize(queries.sample(PANEL_SIZE / max(model.num_users, PANEL_SIZE), seed=0))
-    movies = model.movies.withColumn("length", magnitude("features"))
-    picks = exact.best(panel, watched).where("score > 0").join(movies, "movie_id")
-    cut = picks.agg(F.percentile_approx("length", 1 - recall)).first()[0] or 0.0
-
-    shortlist = materialize(movies.where(F.col("length") >= cut).drop("length"))
-    short_model = replace(model, movies=shortlist, num_movies=shortlist.count())
-    lists = materialize(best_unseen(short_model, watched, n))
-    ran_out = materialize(queries.join(lists.where("rank = n"), "user_id", "left_anti"))
-    complete = lists.join(asks_for(ran_out, n), "user_id", "left_anti")
-    return complete.unionByName(exact.best(ran_out, watched))

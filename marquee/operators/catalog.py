@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import newest_first
-from marquee.operators.joins import look_up
+from marquee.operators.joins import named_rows, narrowed, salted_join, without_unknown
 from marquee.operators.ordering import with_each_number, with_rank
 from marquee.sources.schemas import MOVIE_DETAILS, USER_DETAILS
 from marquee.sources.scratch import materialize
@@ -12,21 +12,24 @@ from marquee.sources.scratch import materialize
 DEFAULT_PAGE_SIZE = 20
 
 
+def deliveries_to(endpoint: str, read_requests: DataFrame, *arguments: Column | str) -> DataFrame:
+    """The `seq` and arguments of the requests to an endpoint, as often as they were delivered."""
+    return read_requests.where(F.col("endpoint") == endpoint).select("seq", *arguments)
+
+
 def calls_to(endpoint: str, read_requests: DataFrame, *arguments: Column | str) -> DataFrame:
     """The `seq` and arguments of each request to an endpoint, once however often it came."""
-    return read_requests.where(F.col("endpoint") == endpoint).select("seq", *arguments).distinct()
+    return deliveries_to(endpoint, read_requests, *arguments).distinct()
 
 
 def user_profiles(users: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the public profile to each row of `wanted` whose `user_id` exists."""
-    profiles = users.select("user_id", *USER_DETAILS)
-    return look_up(wanted, profiles, ["user_id"], "inner").select(*wanted.columns, *USER_DETAILS)
+    return _with_details(wanted, users, "user_id", USER_DETAILS)
 
 
 def movie_details(movies: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the public details to each row of `wanted` whose `movie_id` exists."""
-    details = movies.select("movie_id", *MOVIE_DETAILS)
-    return wanted.join(details, "movie_id").select(*wanted.columns, *MOVIE_DETAILS)
+    return _with_details(wanted, movies, "movie_id", MOVIE_DETAILS)
 
 
 def numbered_users(users: DataFrame) -> DataFrame:
@@ -58,15 +61,17 @@ def catalog_pages(movies: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("end", F.least("last", "count"))
     )
     places = with_each_number(pages, "first", "end", "rank").join(ranked, ["shelf", "rank"])
-    contents = materialize(movie_details(movies, places.select(*page, "rank", "movie_id")))
-    return asked.join(contents, page).select("seq", "rank", "movie_id", *MOVIE_DETAILS)
+    listed = materialize(places.select(*page, "rank", "movie_id"))
+    details = named_rows(movies.select("movie_id", *MOVIE_DETAILS), listed, "movie_id")
+    answers = salted_join(salted_join(asked, listed, page), details, "movie_id")
+    return answers.select("seq", "rank", "movie_id", *MOVIE_DETAILS)
 
 
 def watch_history(
     watched: DataFrame, movies: DataFrame, users: DataFrame | None = None
 ) -> DataFrame:
     """The watched movies of every user, or of those in `users`, newest watch first."""
-    history = _history(watched, "watched_at", movies, users)
+    history = _history(watched, "watched_at", movies.select("movie_id", *MOVIE_DETAILS), users)
     return history.select("user_id", "rank", "movie_id", *MOVIE_DETAILS, "watched_at")
 
 
@@ -74,15 +79,23 @@ def rating_history(
     ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None
 ) -> DataFrame:
     """The ratings of every user, or of those in `users`, newest rating first."""
-    return _history(ratings, "rated_at", movies, users).select(
+    history = _history(ratings, "rated_at", movies.select("movie_id", "title", "genre"), users)
+    return history.select(
         "user_id", "rank", "movie_id", "rating", "liked", "rated_at", "title", "genre"
     )
 
 
+def _with_details(wanted: DataFrame, table: DataFrame, key: str, details: list[str]) -> DataFrame:
+    candidates = narrowed(table.select(key, *details), wanted, [key])
+    return salted_join(wanted, candidates, key).select(*wanted.columns, *details)
+
+
 def _history(facts: DataFrame, time: str, movies: DataFrame, users: DataFrame | None) -> DataFrame:
     """Rank the facts about known movies. The long texts are attached only after the sort."""
     if users is not None:
-        facts = facts.join(users, "user_id", "left_semi")
-    known = facts.join(movies, "movie_id", "left_semi")
+        owners = materialize(users.select("user_id").distinct())
+        facts = materialize(salted_join(facts, owners, "user_id", "left_semi"))
+    known = without_unknown(facts, movies, "movie_id")
     ranked = with_rank(known, [newest_first(F.col(time)), "movie_id"], ["user_id"], like=facts)
-    return movie_details(movies, ranked.withColumn("rank", F.col("rank").cast("int")))
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
+    return salted_join(ranked, movies, "movie_id", like=facts)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import salted_join
+
 # 2**13 registers give distinct counts a standard error of about 1.1%.
 SKETCH_BITS = 13
 
@@ -17,7 +19,7 @@ def genre_audience(watched: DataFrame, movies: DataFrame) -> DataFrame:
     """
     genres = movies.select("movie_id", "genre").where("genre IS NOT NULL")
     months = (
-        watched.join(genres, "movie_id")
+        salted_join(watched, genres, "movie_id")
         .groupBy("genre", F.expr("trunc(date(watched_at), 'month') AS month"))
         .agg(F.expr("count(*) AS watches"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )

@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from marquee.model import Model
 from marquee.operators.audits import stacked
 from marquee.operators.fallback import best_unwatched
-from marquee.operators.joins import look_up
+from marquee.operators.joins import look_up, salted_join
 from marquee.operators.ordering import top_per_group
 from marquee.operators.recommend import (
     DEFAULT_LIST_LENGTH,
     FALLBACK_SOURCE,
     MODEL_SOURCE,
+    Recommender,
     asks_for,
-    best_unseen,
 )
 from marquee.operators.totals import watch_totals
+from marquee.session import concurrently
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 
 
 def staleness(model: Model, users: DataFrame, movies: DataFrame, watched: DataFrame) -> DataFrame:
-    """Per side, the live ids that the model lacks (cold) and its ids that no longer exist (gone)."""
+    """Per side, the live ids that the model lacks (cold) and its ids that were deleted (gone)."""
 
     def compare(live: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
         modelled = vectors.selectExpr(key, "array_max(features) = 0 AS is_zero")
@@ -50,7 +51,8 @@ def exposure(
     model: Model, movies: DataFrame, watched: DataFrame, n: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """How often and how high each catalog movie is recommended, next to how often it is watched."""
-    offered = best_unseen(model, watched, n).groupBy("movie_id").agg(
+    picks = Recommender(model).best_unseen(watched, n)
+    offered = picks.groupBy("movie_id").agg(
         F.expr("count(*) AS times_recommended"),
         F.expr("count_if(rank = 1) AS times_first"),
         F.expr("avg(rank) AS mean_rank"),
@@ -65,13 +67,19 @@ def exposure(
 
 def churn(old: Model, new: Model, watched: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     """For each user of both models, how the list changes from the old one to the new."""
-    picks = {"old": best_unseen(old, watched, n), "new": best_unseen(new, watched, n)}
+
+    def picks_of(model: Model) -> DataFrame:
+        return Recommender(model).best_unseen(watched, n)
+
+    picks = dict(zip(["old", "new"], concurrently(watched.sparkSession, picks_of, [old, new])))
     lists = (
         stacked(picks, "model")
         .groupBy("user_id")
         .agg(
-            *(F.expr(f"collect_list(if(model = '{m}', movie_id, NULL)) AS {m}") for m in picks),
-            *(F.expr(f"max(if(model = '{m}' AND rank = 1, movie_id, NULL)) AS {m}_first") for m in picks),
+            F.expr("collect_list(movie_id) FILTER (WHERE model = 'old') AS old"),
+            F.expr("collect_list(movie_id) FILTER (WHERE model = 'new') AS new"),
+            F.expr("max(movie_id) FILTER (WHERE model = 'old' AND rank = 1) AS old_first"),
+            F.expr("max(movie_id) FILTER (WHERE model = 'new' AND rank = 1) AS new_first"),
         )
     )
     shared = new.users.select("user_id").join(old.users, "user_id", "left_semi")
@@ -101,11 +109,10 @@ def hit_rates(
 ) -> DataFrame:
     """Backtest model and fallback on the model's users who went on to watch something new."""
     requested = watch_requests.select(*PAIR).distinct()
-    new_watches = materialize(
-        look_up(requested, watched, PAIR, "left_anti")
-        .join(movies, "movie_id", "left_semi")
-        .join(model.users, "user_id", "left_semi")
-    )
+    new_watches = look_up(requested, watched, PAIR, "left_anti")
+    for key, known in zip(PAIR, (model.users, movies)):
+        new_watches = salted_join(new_watches, known.select(key), key, "left_semi", watch_requests)
+    new_watches = materialize(new_watches)
     asks = asks_for(new_watches, n).distinct()
     evaluated = asks.selectExpr("count(*)").scalar()
 
@@ -114,7 +121,7 @@ def hit_rates(
         return hits.selectExpr("count(*) AS hits", "count(DISTINCT user_id) AS users_hit")
 
     results = {
-        MODEL_SOURCE: backtest(best_unseen(model, watched, asks)),
+        MODEL_SOURCE: backtest(Recommender(model).best_unseen(watched, asks)),
         FALLBACK_SOURCE: backtest(best_unwatched(asks, movies, ratings, watched)),
     }
     return (

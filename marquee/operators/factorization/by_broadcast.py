@@ -1,40 +1,35 @@
 """Sweeps without a shuffle of the matrix, for catalogs whose vectors fit a broadcast.
 
-The cells are partitioned by user once and cached. In each sweep a task receives the movie vectors,
-works out its users' vectors and returns only their sums per movie. User vectors are not stored
-between sweeps: they follow from the cells and the movie vectors, so a lost task is simply rerun.
+The cells are partitioned by user once and cached; with so few movies, no user has too many. In
+each sweep a task receives the movie vectors, works out its users' vectors and returns only their
+sums per movie. User vectors are not stored between sweeps: they follow from the cells and the
+movie vectors, so a lost task is simply rerun.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from math import ceil
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from marquee.functions.arrays import to_matrix, to_vectors
-from marquee.functions.least_squares import descend
-from marquee.operators.factorization.sweep import Sweep, explained_squares
+from marquee.functions.arrays import pack, to_matrix, to_vectors, unpack
+from marquee.functions.least_squares import descend, weighted_sums
+from marquee.model import USER_VECTORS
+from marquee.operators.factorization.sweep import Sweep, explained_squares, task_count
 from marquee.session import parallelism
 
-# A partition holds between these numbers of cells. One user adds at most one per movie.
-MIN_CELLS_PER_TASK = 25_000
-MAX_CELLS_PER_TASK = 4_000_000
-
 # If the tasks' sums together have more elements, Spark adds them up before they are fetched.
 MAX_FETCHED_ELEMENTS = 8_000_000
 ELEMENTS_PER_PIECE = 65_536
 
-_BLOCK = {"user_ids": "i8", "rows": "i4", "columns": "i4", "scores": "f8", "start": "f8"}
 _PIECES = "piece INT, sums BINARY"
 
 
-@dataclass(frozen=True)
-class _Block:
+class _Block(NamedTuple):
     """One partition's users with their start vectors, if any, and their nonzero cells."""
 
     user_ids: np.ndarray
@@ -44,48 +39,34 @@ class _Block:
     start: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, movie_ids: np.ndarray, length: int | None) -> Self:
+    def of(cls, table: pa.Table, movie_ids: np.ndarray, start_length: int) -> Self:
+        """Build a block from rows of cells, mixed with rows of start vectors that name no movie."""
         cells = table.filter(table["movie_id"].is_valid())
         user_ids, rows = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-        columns = np.searchsorted(movie_ids, cells["movie_id"].to_numpy())
-        scores = cells["interaction_score"].to_numpy()
-        start = np.zeros((len(user_ids), length or 0))
-        if length:
+        start = np.zeros((len(user_ids), start_length))
+        if start_length:
             given = table.filter(table["movie_id"].is_null())
             _, ours, theirs = np.intersect1d(user_ids, given["user_id"], return_indices=True)
-            start[ours] = to_matrix(given["features"], length)[theirs]
-        nonzero = scores != 0
-        return cls(user_ids, rows[nonzero], columns[nonzero], scores[nonzero], start)
+            start[ours] = to_matrix(given["features"], start_length)[theirs]
+        scores = cells["interaction_score"].to_numpy()
+        nonzero = np.flatnonzero(scores)
+        columns = pc.index_in(cells["movie_id"].take(nonzero), pa.array(movie_ids)).to_numpy()
+        return cls(user_ids, rows[nonzero].astype(np.int32), columns, scores[nonzero], start)
 
     @classmethod
-    def unpack(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Self]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield cls(*(np.frombuffer(batch[n][row].as_buffer(), t) for n, t in _BLOCK.items()))
-
-    def pack(self) -> pa.RecordBatch:
-        """One row of raw bytes, which Spark caches and hands back without converting them."""
-        return pa.record_batch({n: [getattr(self, n).astype(t).tobytes()] for n, t in _BLOCK.items()})
+    def all_in(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Self]:
+        """The packed blocks of a partition."""
+        return (cls(*unpack(block)) for batch in batches for block in batch["block"])
 
     def user_vectors(self, history: list[Broadcast], repeats: int) -> np.ndarray:
         """The vectors after one update against each version of the movie vectors."""
         shape = len(self.user_ids), history[0].value.shape[1]
-        users = self.start.reshape(shape) if self.start.size else np.zeros(shape)
+        users = self.start if self.start.size else np.zeros(shape)
         for movies in (version.value for version in history):
-            targets = self._weighted_sums(self.rows, len(users), self.columns, movies)
+            targets = weighted_sums(self.rows, len(users), self.columns, self.scores, movies)
             users = descend(users, targets, movies.T @ movies, repeats)
         return users
 
-    def movie_targets(self, users: np.ndarray, num_movies: int) -> np.ndarray:
-        return self._weighted_sums(self.columns, num_movies, self.rows, users)
-
-    def _weighted_sums(
-        self, own: np.ndarray, size: int, other: np.ndarray, vectors: np.ndarray
-    ) -> np.ndarray:
-        own, other = own.astype(np.intp), other.astype(np.intp)
-        elements = np.ascontiguousarray(vectors.T)
-        return np.array([np.bincount(own, e[other] * self.scores, size) for e in elements], float).T
-
 
 class BroadcastSweeper:
     """A `Sweeper` whose caller has checked that the movie vectors are small enough."""
@@ -93,61 +74,65 @@ class BroadcastSweeper:
     def __init__(self, cells: DataFrame, stored_cells: int, movie_ids: DataFrame):
         self._spark, self._cells = cells.sparkSession, cells
         self._movie_ids = np.sort(movie_ids.toArrow()["movie_id"].to_numpy())
-        cores = self._spark.sparkContext.defaultParallelism
-        busy = min(cores, ceil(stored_cells / MIN_CELLS_PER_TASK))
-        self._tasks = max(1, busy, ceil(stored_cells / MAX_CELLS_PER_TASK))
-        self._plain_blocks = self._blocks(None, None)
-        self._started_blocks = None
+        self._tasks = task_count(self._spark, stored_cells)
+        self._cached: list[DataFrame] = []
+        self._broadcasts: list[Broadcast] = []
+        self._plain_blocks = self._blocks(None, 0)
 
     def sweeps(
         self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
     ) -> Iterator[Sweep]:
         """See `Sweeper`. Carried user vectors are recomputed from `users`, so restart often."""
-        blocks = self._plain_blocks
-        if users is not None:
-            self._release(self._started_blocks)
-            self._started_blocks = blocks = self._blocks(users, length)
+        blocks = self._plain_blocks if users is None else self._blocks(users, length)
         vectors = to_matrix(movies.toArrow().sort_by("movie_id")["features"], length)
         history = []
         while True:
-            earlier = history if users is not None else []
-            history = [*earlier, self._spark.sparkContext.broadcast(vectors)]
-            user_gram, targets = np.split(self._user_sums(blocks, history, repeats), [length])
+            earlier = [] if users is None else history
+            history = [*earlier, self._broadcast(vectors)]
+            user_gram, targets = self._user_sums(blocks, history, length, repeats)
             vectors = descend(vectors, targets, user_gram, repeats)
             explained = explained_squares((vectors * targets).sum(), user_gram, vectors.T @ vectors)
             yield Sweep(explained, partial(self._tables, blocks, history, repeats, vectors))
 
     def close(self) -> None:
-        """Drop the cached cells."""
-        self._release(self._plain_blocks)
-        self._release(self._started_blocks)
-
-    @staticmethod
-    def _release(blocks: DataFrame | None) -> None:
-        if blocks is not None:
-            blocks.unpersist()
-
-    def _blocks(self, users: DataFrame | None, length: int | None) -> DataFrame:
-        movie_ids = self._spark.sparkContext.broadcast(self._movie_ids)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop the cached cells and the movie vectors of all sweeps."""
+        while self._cached:
+            self._cached.pop().unpersist()
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
+
+    def _broadcast(self, values: np.ndarray) -> Broadcast:
+        shared = self._spark.sparkContext.broadcast(values)
+        self._broadcasts.append(shared)
+        return shared
+
+    def _blocks(self, users: DataFrame | None, length: int) -> DataFrame:
+        """One cached row of raw bytes per task, which Spark hands back without converting them."""
+        movie_ids = self._broadcast(self._movie_ids)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if partition := list(batches):
-                yield _Block.of(pa.Table.from_batches(partition), movie_ids.value, length).pack()
+                block = _Block.of(pa.Table.from_batches(partition), movie_ids.value, length)
+                yield pa.record_batch({"block": [pack(*block)]})
 
         rows = self._cells
         if users is not None:
             rows = rows.unionByName(users, allowMissingColumns=True)
-        schema = ", ".join(f"{name} BINARY" for name in _BLOCK)
-        return rows.repartition(self._tasks, "user_id").mapInArrow(pack, schema).persist()
+        blocks = rows.repartition(self._tasks, "user_id").mapInArrow(build, "block BINARY")
+        self._cached.append(blocks.persist())
+        return blocks
 
-    def _user_sums(self, blocks: DataFrame, history: list[Broadcast], repeats: int) -> np.ndarray:
-        """The users' Gram matrix, followed by each movie's score-weighted sum of user vectors."""
-        num_movies, length = history[-1].value.shape
+    def _user_sums(
+        self, blocks: DataFrame, history: list[Broadcast], length: int, repeats: int
+    ) -> list[np.ndarray]:
+        """The users' Gram matrix, and each movie's score-weighted sum of user vectors."""
+        num_movies = len(self._movie_ids)
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _Block.unpack(batches):
+            for block in _Block.all_in(batches):
                 users = block.user_vectors(history, repeats)
-                sums = np.vstack([users.T @ users, block.movie_targets(users, num_movies)]).ravel()
+                targets = weighted_sums(block.columns, num_movies, block.rows, block.scores, users)
+                sums = np.vstack([users.T @ users, targets]).ravel()
                 starts = range(0, len(sums), ELEMENTS_PER_PIECE)
                 yield _pack_pieces({at: sums[at : at + ELEMENTS_PER_PIECE] for at in starts})
 
@@ -157,21 +142,22 @@ class BroadcastSweeper:
 
         pieces = blocks.mapInArrow(contribute, _PIECES)
         if self._tasks * num_movies * length > MAX_FETCHED_ELEMENTS:
-            pieces = pieces.repartition(parallelism(self._spark), "piece").mapInArrow(combine, _PIECES)
+            pieces = pieces.repartition(parallelism(self._spark), "piece")
+            pieces = pieces.mapInArrow(combine, _PIECES)
         totals = _add_pieces(pieces.toArrow().to_batches())
-        return np.concatenate([totals[at] for at in sorted(totals)]).reshape(-1, length)
+        sums = np.concatenate([totals[at] for at in sorted(totals)])
+        return np.split(sums.reshape(-1, length), [length])
 
     def _tables(
         self, blocks: DataFrame, history: list[Broadcast], repeats: int, movies: np.ndarray
     ) -> tuple[DataFrame, DataFrame]:
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _Block.unpack(batches):
+            for block in _Block.all_in(batches):
                 features = to_vectors(block.user_vectors(history, repeats))
                 yield pa.record_batch({"user_id": block.user_ids, "features": features})
 
-        users = blocks.mapInArrow(vectors, "user_id BIGINT, features ARRAY<DOUBLE>")
         table = pa.table({"movie_id": self._movie_ids, "features": to_vectors(movies)})
-        return users, self._spark.createDataFrame(table)
+        return blocks.mapInArrow(vectors, USER_VECTORS), self._spark.createDataFrame(table)
 
 
 def _pack_pieces(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:

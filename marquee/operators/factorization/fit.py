@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from marquee.functions.vectors import random_vector
 from marquee.model import Model
 from marquee.operators.factorization.by_broadcast import BroadcastSweeper
-from marquee.operators.factorization.by_join import JoinSweeper, on_axis
-from marquee.operators.factorization.sweep import Sweep, Sweeper
+from marquee.operators.factorization.by_shuffle import ShuffleSweeper
+from marquee.operators.factorization.sweep import Sweep, Sweeper, on_axis
 from marquee.operators.matrix import MAX_COMPONENTS, matrix_summary
 from marquee.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ class Factorizer:
         if self.summary.num_movies * most_components <= MAX_BROADCAST_ELEMENTS:
             self._sweeper = BroadcastSweeper(self.cells, self.summary.stored_cells, self._movie_ids)
         else:
-            self._sweeper = JoinSweeper(self.cells)
+            self._sweeper = ShuffleSweeper(self.cells, self.summary.stored_cells)
 
     def __enter__(self) -> Self:
         return self

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import to_matrix, to_vectors
 from marquee.functions.least_squares import solve
 from marquee.model import Model
-from marquee.operators.factorization.by_join import gram_of, weighted_sum
 from marquee.operators.interactions import interactions
+from marquee.operators.joins import salted_join
 from marquee.operators.matrix import matrix_cells
+from marquee.operators.scoring import gram_matrix
 from marquee.session import no_rows
 
 _SCHEMA = "user_id BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE"
@@ -25,7 +27,8 @@ def fold_in_users(model: Model, watched: DataFrame, ratings: DataFrame) -> DataF
     length = model.n_components
     if not length:
         return no_rows(watched.sparkSession, _SCHEMA)
-    gram = gram_of(model.movies, length)
+    [products] = model.movies.agg(gram_matrix(length)).first()
+    gram = np.reshape([product or 0.0 for product in products], (length, length))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,12 +39,16 @@ def fold_in_users(model: Model, watched: DataFrame, ratings: DataFrame) -> DataF
             columns = [batch["user_id"], to_vectors(vectors), errors]
             yield pa.record_batch(columns, ["user_id", "features", "squared_error"])
 
-    new_facts = [facts.join(model.users, "user_id", "left_anti") for facts in (watched, ratings)]
-    squares = "sum(if(features IS NULL, 0, interaction_score * interaction_score)) AS squares"
+    new_watches, new_ratings = (
+        salted_join(facts, model.users.select("user_id"), "user_id", "left_anti")
+        for facts in (watched, ratings)
+    )
+    cells = matrix_cells(interactions(new_watches, new_ratings))
+    target = (F.expr(f"zeroifnull(sum(interaction_score * features[{i}]))") for i in range(length))
+    squares = F.expr("sum(if(features IS NULL, 0, interaction_score * interaction_score))")
     return (
-        matrix_cells(interactions(*new_facts))
-        .join(model.movies, "movie_id", "left")
+        salted_join(cells, model.movies, "movie_id", "left", like=watched)
         .groupBy("user_id")
-        .agg(weighted_sum(length).alias("target"), F.expr(squares))
+        .agg(F.array(*target).alias("target"), squares.alias("squares"))
         .mapInArrow(fit, _SCHEMA)
     )

@@ -1,10 +1,18 @@
 """What the two ways of running sweeps have in common."""
 
 from collections.abc import Callable, Iterator
+from math import ceil
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.functions.vectors import zero_vector
+
+# A task holds between these numbers of cells.
+MIN_CELLS_PER_TASK = 25_000
+MAX_CELLS_PER_TASK = 4_000_000
 
 
 class Sweep(NamedTuple):
@@ -37,3 +45,17 @@ class Sweeper(Protocol):
 def explained_squares(overlap: float, user_gram: np.ndarray, movie_gram: np.ndarray) -> float:
     """The squared error removed, from the sum of score times prediction and the Gram matrices."""
     return float(2 * overlap - (user_gram * movie_gram).sum())
+
+
+def task_count(spark: SparkSession, stored_cells: int) -> int:
+    """Enough tasks to use every core and to keep each task's cells within its memory."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(stored_cells / MIN_CELLS_PER_TASK))
+    return max(1, busy_cores, ceil(stored_cells / MAX_CELLS_PER_TASK))
+
+
+def on_axis(ids: DataFrame, vectors: DataFrame | None, length: int) -> DataFrame:
+    """A vector for exactly the given ids: their own, or zeros if they have none."""
+    if vectors is None:
+        return ids.withColumn("features", zero_vector(length))
+    known = ids.join(vectors, ids.columns, "left")
+    return known.withColumn("features", F.coalesce("features", zero_vector(length)))

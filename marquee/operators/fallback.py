@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ratings import exact_ratio
-from marquee.operators.joins import narrowed
+from marquee.operators.joins import narrowed, salted_join
 from marquee.operators.ordering import top, with_each_number, with_rank
 from marquee.operators.totals import mean_rating, rating_totals, watch_totals
 from marquee.sources.schemas import PAIR
@@ -25,7 +25,8 @@ def with_mean_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _best_first() -> list[Column]:
     """By mean rating, then by outside score with the unscored first, then by id."""
-    return [*(F.negate(name) for name in ("mean_coarse", "mean_fine", "imdb_rating")), F.col("movie_id")]
+    descending = [F.negate(name) for name in ("mean_coarse", "mean_fine", "imdb_rating")]
+    return [*descending, F.col("movie_id")]
 
 
 def best_rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -48,13 +49,18 @@ def best_unwatched(
     head = head.selectExpr("rank AS place", "movie_id", "mean_rating AS score").toArrow()
     places = F.broadcast(asks.sparkSession.createDataFrame(head))
 
-    seen = watched.join(places, "movie_id").groupBy("user_id").agg(F.expr("collect_set(place) AS seen"))
-    depth = f"int(least(bigint(n) + size(seen), {len(head)}))"
+    seen = (
+        watched.join(places, "movie_id")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("place").alias("seen"))
+    )
+    unseen = f"array_except(sequence(1, int(least(bigint(n) + size(seen), {len(head)}))), seen)"
     lists = (
         asks.where("n > 0")
         .join(seen, "user_id", "left")
         .withColumn("seen", F.expr("coalesce(seen, array())"))
-        .selectExpr("user_id", "n", f"slice(array_except(sequence(1, {depth}), seen), 1, least(n, {len(head)})) AS free")
+        .selectExpr("user_id", "n", f"slice({unseen}, 1, least(n, {len(head)})) AS free")
     )
 
     def entries(complete: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def best_unwatched(
 
 def _from_whole_ranking(asks: DataFrame, ranking: DataFrame, watched: DataFrame) -> DataFrame:
     """A user with `w` watches finds `n` unwatched movies among the first `n + w` at the latest."""
-    watched = materialize(watched.join(asks, "user_id", "left_semi"))
+    watched = materialize(salted_join(watched, asks, "user_id", "left_semi"))
     depths = asks.join(watch_totals(watched, "user_id"), "user_id", "left").selectExpr(
         "user_id", "n", f"least(n + zeroifnull(total_watches), {ranking.count()}) AS depth"
     )

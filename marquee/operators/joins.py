@@ -1,32 +1,122 @@
-"""Joining a batch of requests with a far larger table without shuffling that table."""
+"""Joins that stay balanced and cheap when a key is hot or one side dwarfs the other.
+
+All of them return what the plain join returns. Sizes and samples decide only how it is run.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shuffling a smaller table costs less than finding out whether it can be avoided.
+from marquee.session import estimated_bytes, fits_broadcast, parallelism
+from marquee.sources.scratch import materialize
+
+# Shuffling a smaller table costs less than finding out whether that can be avoided.
 LARGE_TABLE_BYTES = 256 << 20
 
 # The most key hashes, of eight bytes each, that are sent to every executor.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# Hot keys are looked for in this share of the rows, where they must turn up at least this often.
+SAMPLED_SHARE = 0.01
+MIN_SAMPLED_ROWS = 20
+
+# The most keys that are salted, and the most tasks that each of them is spread over.
+MAX_SALTS = 1024
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold any share of `rows`.
+
+    If neither side is small enough for Spark to broadcast, a sample finds the hot keys. Their rows
+    are spread over many tasks, and each task gets a copy of their matches in `other`. `like` is a
+    cheaper table with about the same keys, to be sampled instead of `rows`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(other) or fits_broadcast(rows):
+        return rows.join(other, keys, how)
+
+    salts, key = min(parallelism(rows.sparkSession), MAX_SALTS), _key_hash(rows, keys)
+    hot = _frequent_values(rows if like is None else like, key, min_share=0.5 / salts)
+    if not hot:
+        return rows.join(other, keys, how)
+    copies = F.when(key.isin(hot), salts).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
 
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A part of `table` that holds at least every row matching `batch`.
+    """A part of `table` that holds at least every row whose key occurs in `batch`.
 
     Spark cannot broadcast the kept side of an outer or anti join, so looking up a few requests
     would shuffle the whole table. If the batch is small, its key hashes filter the table as it is
     scanned. Otherwise the table is returned whole and the join shuffles it.
     """
-    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes < LARGE_TABLE_BYTES or batch.count() > MAX_BROADCAST_KEYS:
+    if estimated_bytes(table) < LARGE_TABLE_BYTES or batch.count() > MAX_BROADCAST_KEYS:
         return table
-    key = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
+    key = _key_hash(table, on)
     wanted = F.broadcast(batch.select(key.alias("_wanted")).distinct())
     return table.join(wanted, key == F.col("_wanted"), "left_semi")
 
 
 def look_up(batch: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a batch with the rows that it names in a large table."""
+    """Join a batch that has no hot key with the rows that it names in a large table."""
     return batch.join(narrowed(table, batch, on), list(on), how)
+
+
+def named_rows(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Like `narrowed`, for any number of `rows` that name few distinct keys between them.
+
+    The part is stored, so Spark sees its true size and broadcasts it if that is small enough.
+    """
+    if fits_broadcast(table):
+        return table
+    return materialize(table.join(rows.select(key).distinct(), key, "left_semi"))
+
+
+def flag_unknown(
+    rows: DataFrame, parents: DataFrame, key: str, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the column `flag`: whether the row's `key` is given, but missing from `parents`.
+
+    Few ids are unknown as a rule. So if the known ones are too many to broadcast, only distinct
+    ids are shuffled to find the others. `like` is a cheaper table with at least the same ids.
+    """
+    known, named = parents.select(key), rows if like is None else like
+    if fits_broadcast(known):
+        marked = rows.join(known.withColumn(flag, F.lit(False)), key, "left")
+        flagged = marked.withColumn(flag, F.coalesce(flag, F.isnotnull(key)))
+    else:
+        ids = named.select(key).distinct()
+        unknown = materialize(ids.join(narrowed(known, named, [key]), key, "left_anti"))
+        marked = salted_join(rows, unknown.withColumn(flag, F.lit(True)), key, "left", named)
+        flagged = marked.fillna(False, flag)
+    return flagged.select(*rows.columns, flag)
+
+
+def without_unknown(
+    rows: DataFrame, parents: DataFrame, key: str, like: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose `key` is in `parents`, found as in `flag_unknown`."""
+    flagged = flag_unknown(rows.where(F.isnotnull(key)), parents, key, "_unknown", like)
+    return flagged.where("NOT _unknown").drop("_unknown")
+
+
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    """One number per key, equal on both sides of a join even if their column types differ."""
+    return F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in keys))
+
+
+def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
+    """The values that at least `min_share` of a sample has. `value` must never be null."""
+    counts = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0).rollup("value").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(MAX_SALTS + 1))
+    least = max(MIN_SAMPLED_ROWS, commonest.pop(None, 0) * min_share)
+    return [value for value, count in commonest.items() if count >= least]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import moment
 from marquee.operators.interactions import interactions
+from marquee.operators.joins import salted_join
 from marquee.operators.totals import mean_rating, rating_figures, rating_totals, watch_totals
+from marquee.sources.schemas import PAIR
 from marquee.sources.tables import Source
 
 MART_NAMES = ("mart_users", "mart_movies", "mart_ratings_aggregated", "mart_user_movie_matrix")
@@ -91,21 +93,12 @@ def matrix_mart(
     watched: DataFrame, ratings: DataFrame, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Every watched or rated pair with its score; an unknown id has a null name."""
-    return (
-        interactions(watched, ratings)
-        .join(users.select("user_id", "username"), "user_id", "left")
-        .join(movies.select("movie_id", "title"), "movie_id", "left")
-        .select(
-            "user_id",
-            "username",
-            "movie_id",
-            "title",
-            "watched",
-            "rating",
-            "liked",
-            "interaction_score",
-        )
-    )
+    pairs = interactions(watched, ratings)
+    ids = watched.select(*PAIR).union(ratings.select(*PAIR))
+    for names in (users.select("user_id", "username"), movies.select("movie_id", "title")):
+        pairs = salted_join(pairs, names, names.columns[0], "left", like=ids)
+    figures = ["watched", "rating", "liked", "interaction_score"]
+    return pairs.select("user_id", "username", "movie_id", "title", *figures)
 
 
 @dataclass(frozen=True)

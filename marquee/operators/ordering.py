@@ -5,21 +5,28 @@ Here a small sample shows which groups are heavy and where to cut them into slic
 then runs per slice, and a summary with one row per slice carries the state across the cuts. The
 sample affects only the balance of the work, never the result.
 
-Sort keys ascend with nulls first; negate a number to make it descend. Inputs are read more than
-once, so materialize those that are costly.
+Except in `top` and `top_per_group`, sort keys ascend with nulls first; negate a number to make it
+descend. Inputs are read more than once, so materialize those that are costly.
 """
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import parallelism
+from marquee.sources.scratch import materialize
 
 SLICES_PER_TASK = 4
+MAX_SLICES = 4096
 SAMPLES_PER_SLICE = 20
 
+# Up to this limit, Spark cuts each group to its first rows before the shuffle.
+MAX_PUSHED_LIMIT = 1000
+
 # Longer ranges of numbers are spread over tasks before they are expanded.
 NUMBERS_PER_SPAN = 1024
 
@@ -40,6 +47,14 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Keys, limit: in
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def first_n_per_group(rows: DataFrame, groups: Sequence[str], order: Keys, most: int) -> DataFrame:
+    """As many rows of each group as its column `n` says, where no `n` exceeds `most`."""
+    if most <= MAX_PUSHED_LIMIT:
+        return top_per_group(rows, groups, order, most).where("rank <= n")
+    ranked = with_rank(materialize(rows), order, groups).where("rank <= n")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def with_rank(
     rows: DataFrame,
     order: Keys,
@@ -63,36 +78,31 @@ def with_running_total(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum of `amount` over the rows of the group up to and including each row."""
-    slice_number = _slice_number(rows if like is None else like, order, groups)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if slice_number is None:
+    slices = Slices.of(rows if like is None else like, order, groups)
+    if not slices.cuts:
         return rows.withColumn(name, F.sum(amount).over(so_far.partitionBy(*groups)))
 
-    sliced = rows.withColumn("_slice", slice_number)
-    totals = _per_slice(sliced, groups, F.sum(amount))
-    earlier = F.sum("_summary").over(Window.partitionBy(*groups).orderBy("_slice"))
-    carried = totals.withColumn("_carried", earlier - F.col("_summary"))
-    local = sliced.withColumn(name, F.sum(amount).over(so_far.partitionBy(*groups, "_slice")))
-    total = F.col(name) + F.zeroifnull("_carried")
-    return _with_carried(local, carried, groups).withColumn(name, total).drop("_carried")
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice")
+    carried = F.sum("_summary").over(earlier_slices) - F.col("_summary")
+    local = F.sum(amount).over(so_far.partitionBy(*groups, "_slice"))
+    both = slices.with_carry(rows, local, F.sum(amount), carried)
+    return both.withColumn(name, F.col("_local") + F.zeroifnull("_carry")).drop("_local", "_carry")
 
 
 def with_previous(
     rows: DataFrame, value: str, order: Keys, groups: Sequence[str], name: str
 ) -> DataFrame:
     """Add the `value` of the row before in the group. The values must not be null."""
-    slice_number = _slice_number(rows, order, groups)
     ordered = Window.orderBy(*order)
-    if slice_number is None:
+    slices = Slices.of(rows, order, groups)
+    if not slices.cuts:
         return rows.withColumn(name, F.lag(value).over(ordered.partitionBy(*groups)))
 
-    sliced = rows.withColumn("_slice", slice_number)
-    lasts = _per_slice(sliced, groups, F.max_by(value, F.struct(*order)))
-    earlier = F.lag("_summary").over(Window.partitionBy(*groups).orderBy("_slice"))
-    carried = lasts.withColumn("_carried", earlier)
-    local = sliced.withColumn(name, F.lag(value).over(ordered.partitionBy(*groups, "_slice")))
-    previous = F.coalesce(name, "_carried")
-    return _with_carried(local, carried, groups).withColumn(name, previous).drop("_carried")
+    carried = F.lag("_summary").over(Window.partitionBy(*groups).orderBy("_slice"))
+    local = F.lag(value).over(ordered.partitionBy(*groups, "_slice"))
+    both = slices.with_carry(rows, local, F.max_by(value, F.struct(*order)), carried)
+    return both.withColumn(name, F.coalesce("_local", "_carry")).drop("_local", "_carry")
 
 
 def with_each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -106,47 +116,70 @@ def with_each_number(rows: DataFrame, first: str, last: str, name: str) -> DataF
     return spans.withColumn(name, F.expr(numbers)).drop("_span")
 
 
-def _slice_number(rows: DataFrame, order: Keys, groups: Sequence[str]) -> Column | None:
-    """A number that rises along the order within heavy groups and is -1 in all others.
-
-    It is None if no group is heavy.
-    """
-    parts = [F.col(part) if isinstance(part, str) else part for part in [*groups, *order]]
-    key = F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts)))
-    group = F.xxhash64(*groups) if groups else F.lit(0)
-    keys = rows.select(group.alias("group"), key.alias("key"))
-
-    wanted = parallelism(rows.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
-    sample = (
-        keys.sample(wanted / max(keys.count(), wanted), seed=0)
-        .orderBy("key")
-        .limit(2 * wanted)
-        .select("group", F.to_json("key", _EXACT_TIMES).alias("key"))
-        .collect()
-    )
-    sizes = Counter(row.group for row in sample)
-    heavy = {group for group, size in sizes.items() if size > SAMPLES_PER_SLICE}
-    cuts = [row.key for row in sample if row.group in heavy][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    if not cuts:
-        return None
-
-    key_type = keys.schema["key"].dataType.simpleString()
-    cut_keys = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type}>", _EXACT_TIMES)
-
-    def halve(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cut_keys, passed + step) <= key, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    cuts_passed = F.aggregate(F.lit(steps), F.lit(0), halve)
-    return F.when(group.isin(sorted(heavy)), cuts_passed).otherwise(-1)
-
-
-def _per_slice(sliced: DataFrame, groups: Sequence[str], summary: Column) -> DataFrame:
-    return sliced.where("_slice >= 0").groupBy(*groups, "_slice").agg(summary.alias("_summary"))
-
-
-def _with_carried(sliced: DataFrame, carried: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Attach each slice's `_carried`. There are at most two such rows per cut."""
-    place = F.struct(*groups, "_slice")
-    carried = F.broadcast(carried.select(place.alias("_place"), "_carried"))
-    return sliced.join(carried, place == F.col("_place"), "left").drop("_slice", "_place")
+@dataclass(frozen=True)
+class Slices:
+    """The hashes of a table's `heavy` groups, and the sort keys, as JSON, at which they are cut."""
+
+    groups: Sequence[str]
+    group_hash: Column
+    key: Column
+    heavy: list[int]
+    cuts: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Keys, groups: Sequence[str]) -> Self:
+        """Choose the cuts from a sample whose size does not depend on that of the table."""
+        parts = [F.col(part) if isinstance(part, str) else part for part in [*groups, *order]]
+        key = F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts)))
+        group_hash = F.xxhash64(*groups) if groups else F.lit(0)
+        keys = rows.select(group_hash.alias("group"), key.alias("key"))
+
+        size = min(parallelism(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
+        sample = (
+            keys.sample(size / max(keys.count(), size), seed=0)
+            .orderBy("key")
+            .limit(2 * size)
+            .select("group", F.to_json("key", _EXACT_TIMES).alias("key"))
+            .collect()
+        )
+        sizes = Counter(row.group for row in sample)
+        heavy = {group for group, count in sizes.items() if count > SAMPLES_PER_SLICE}
+        heavy_keys = [row.key for row in sample if row.group in heavy]
+        cuts = heavy_keys[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+        return cls(groups, group_hash, key, sorted(heavy), cuts)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which rises along the order in heavy groups and is -1 in all others."""
+        keyed = rows.withColumns({"_key": F.when(self._is_heavy(), self.key), "_slice": F.lit(0)})
+        cuts_type = f"array<{keyed.schema['_key'].dataType.simpleString()}>"
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cuts_type, _EXACT_TIMES)
+        # A binary search for the number of cuts passed, unrolled to stay in generated code.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            passes = F.col("_key") >= F.get(cuts, F.col("_slice") + ((1 << bit) - 1))
+            step = F.when(passes, 1 << bit).otherwise(0)
+            keyed = keyed.withColumn("_slice", F.col("_slice") + step)
+        return keyed.withColumn("_slice", F.expr("if(_key IS NULL, -1, _slice)")).drop("_key")
+
+    def with_carry(
+        self, rows: DataFrame, local: Column, summary: Column, carry: Column
+    ) -> DataFrame:
+        """Add `_local`, a window within the slice, and `_carry`, one over the slices' `_summary`.
+
+        Only heavy groups are summarized, which makes at most two rows per cut to broadcast.
+        """
+        place = F.struct(*self.groups, "_slice")
+        carries = (
+            self.assign(rows.where(self._is_heavy()))
+            .groupBy(*self.groups, "_slice")
+            .agg(summary.alias("_summary"))
+            .select(place.alias("_place"), carry.alias("_carry"))
+        )
+        return (
+            self.assign(rows)
+            .withColumn("_local", local)
+            .join(F.broadcast(carries), place == F.col("_place"), "left")
+            .drop("_slice", "_place")
+        )
+
+    def _is_heavy(self) -> Column:
+        return self.group_hash.isin(self.heavy)

@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import newest_first, request_time
 from marquee.model import Model
-from marquee.operators.joins import look_up
-from marquee.operators.ordering import top_per_group, with_rank, with_running_total
-from marquee.operators.recommend import best_unseen
+from marquee.operators.joins import look_up, salted_join
+from marquee.operators.ordering import first_n_per_group, with_running_total
+from marquee.operators.recommend import Recommender
 from marquee.operators.scoring import with_predictions
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 
-# Up to this list length, tasks can cut each group to its best rows before the shuffle.
-SHORT_LIST = 1000
-
 # Range (level, part) holds the numbers that equal `part` without their last `level` bits.
 _PREFIXES = """transform(
     sequence(0, length(bin(number)) - 1),
@@ -55,34 +52,29 @@ def lists_at_request_time(
     asks = requests.groupBy("user_id").agg(F.max("n").alias("n"))
 
     first_watches = watch_requests.groupBy(*PAIR).agg(F.min(request_time(as_of)).alias("ts"))
-    new_watches = look_up(first_watches, watched, PAIR, "left_anti").join(asks, "user_id")
-    new_watches = materialize(
-        with_predictions(new_watches, model).withColumnRenamed("predicted_score", "score")
-    )
+    new_watches = look_up(first_watches, watched, PAIR, "left_anti")
+    new_watches = salted_join(new_watches, asks, "user_id", like=watch_requests)
+    new_watches = with_predictions(new_watches, model, like=watch_requests)
+    new_watches = materialize(new_watches.withColumnRenamed("predicted_score", "score"))
 
     timeline = new_watches.unionByName(requests, allowMissingColumns=True)
     latest_first = [newest_first(F.col("ts")), "seq", "movie_id"]
     is_watch = F.isnull("seq").cast("int")
-    timeline = materialize(with_running_total(timeline, is_watch, latest_first, ["user_id"], "number"))
+    timeline = with_running_total(timeline, is_watch, latest_first, ["user_id"], "number")
+    timeline = materialize(timeline)
 
     ranged = timeline.where("seq IS NULL").withColumn("range", F.explode(F.expr(_RANGES_HOLDING)))
     ever_watched = watched.select(*PAIR).unionByName(new_watches.select(*PAIR))
-    lasting = best_unseen(model, ever_watched, asks).withColumn("range", F.expr(_NEVER_WATCHED))
-    offer = ["user_id", "range", "movie_id", "score"]
-    offers = _best(ranged, ["user_id", "range"], longest).select(offer).union(lasting.select(offer))
+    lasting = Recommender(model).best_unseen(ever_watched, asks)
+    best_first, offer = [F.negate("score"), "movie_id"], ["user_id", "range", "movie_id", "score"]
+    offers = first_n_per_group(ranged, ["user_id", "range"], best_first, longest).select(offer)
+    offers = offers.union(lasting.withColumn("range", F.expr(_NEVER_WATCHED)).select(offer))
 
     spans = (
         timeline.where("seq IS NOT NULL")
         .selectExpr("seq", "user_id", "n", "number + 1 AS number")
         .withColumn("range", F.expr(f"explode(array_append({_RANGES_BELOW}, {_NEVER_WATCHED}))"))
     )
-    answers = _best(spans.join(offers, ["user_id", "range"]), ["seq"], longest)
-    return answers.selectExpr("seq", "user_id", "int(rank)", "movie_id", "score")
-
-
-def _best(rows: DataFrame, groups: list[str], longest: int) -> DataFrame:
-    """Each group's `n` best movies, where no `n` exceeds `longest`."""
-    order = [F.negate("score"), F.col("movie_id")]
-    if longest <= SHORT_LIST:
-        return top_per_group(rows, groups, order, longest).where("rank <= n")
-    return with_rank(materialize(rows), order, groups).where("rank <= n")
+    candidates = salted_join(spans, offers, ["user_id", "range"])
+    answers = first_n_per_group(candidates, ["seq"], best_first, longest)
+    return answers.select("seq", "user_id", "rank", "movie_id", "score")

@@ -3,15 +3,17 @@
 An *ask* is a distinct row of `user_id` and list length `n`. Requests for the same list share one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ratings import on_star_scale
 from marquee.model import Model
-from marquee.operators.catalog import calls_to
+from marquee.operators.catalog import deliveries_to
 from marquee.operators.fallback import best_unwatched
-from marquee.operators.joins import look_up
-from marquee.operators.search import MovieSearch
+from marquee.operators.joins import look_up, named_rows, salted_join
+from marquee.operators.search.head import MovieSearch
 from marquee.sources.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 5
@@ -22,11 +24,16 @@ MODEL_SOURCE = "ml_model_nmf"
 FALLBACK_SOURCE = "fallback_sql"
 
 
-def recommendation_requests(read_requests: DataFrame) -> DataFrame:
-    """The `seq`, `user_id`, `n` and `ts` of each request for recommendations that can be answered."""
+def recommendation_deliveries(read_requests: DataFrame) -> DataFrame:
+    """The `seq`, `user_id`, `n` and `ts` of the answerable requests for a list, with repeats."""
     length = F.coalesce("page_limit", F.lit(DEFAULT_LIST_LENGTH)).alias("n")
-    calls = calls_to("recommendations", read_requests, "user_id", length, "ts")
-    return calls.where("user_id IS NOT NULL AND n > 0")
+    deliveries = deliveries_to("recommendations", read_requests, "user_id", length, "ts")
+    return deliveries.where("user_id IS NOT NULL AND n > 0")
+
+
+def recommendation_requests(read_requests: DataFrame) -> DataFrame:
+    """Each of the `recommendation_deliveries` once."""
+    return recommendation_deliveries(read_requests).distinct()
 
 
 def asks_for(users: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
@@ -34,56 +41,74 @@ def asks_for(users: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
     return users.select("user_id", F.lit(n).alias("n"))
 
 
-def best_unseen(model: Model, seen: DataFrame, asks: DataFrame | int) -> DataFrame:
-    """The model's best movies outside the `seen` pairs, with their raw dot products as `score`.
+def in_catalog(picks: DataFrame, movies: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The picks whose movie still exists, with some of its details.
 
-    A number in place of a table asks for a list of that length for each of the model's users.
+    Most lists share the same few movies. Those are singled out first, so that the picks need no
+    shuffle even when the catalog is far too large to broadcast.
     """
-    if isinstance(asks, int):
-        queries = model.users.withColumn("n", F.lit(asks))
-    else:
-        queries = look_up(asks, model.users, ["user_id"], "inner")
-    return MovieSearch(model.movies, model.n_components, model.num_movies).best(queries, seen)
+    picked = named_rows(movies.select("movie_id", *details), picks, "movie_id")
+    return salted_join(picks, picked, "movie_id").select(*picks.columns, *details)
 
 
-def offline_lists(model: Model, cells: DataFrame, asks: DataFrame | int) -> DataFrame:
-    """The lists as training sees them: raw scores, leaving out only pairs that score above 0."""
-    picks = best_unseen(model, cells.where("interaction_score > 0"), asks)
-    return picks.select("user_id", "rank", "movie_id", "score")
+class Recommender:
+    """A model with its movies prepared for search, to be asked any number of times.
 
-
-def model_lists(model: Model, watched: DataFrame, asks: DataFrame | int) -> DataFrame:
-    """The best unwatched movies, with each list's scores stretched so that its best gets five stars.
-
-    Movies that have left the catalog still take up their places, until details are joined.
+    Wherever a method takes `asks`, a number stands for a list of that length for each of the
+    model's users.
     """
-    stars = on_star_scale(F.col("score"), F.col("best_score"))
-    return best_unseen(model, watched, asks).select(
-        *ASK, "rank", "movie_id", F.col("score").alias("raw_score"), stars.alias("score")
-    )
-
 
-def recommend(
-    asks: DataFrame, model: Model, movies: DataFrame, ratings: DataFrame, watched: DataFrame
-) -> DataFrame:
-    """A list of `rank`, `movie_id`, `score` and `source` for each ask.
-
-    It is the model's list without the movies that have left the catalog. An ask left with nothing
-    gets the best-rated unwatched movies instead. Short lists are not topped up.
-    """
-    picks = model_lists(model, watched, asks).drop("raw_score")
-    personal = materialize(picks.join(movies, "movie_id", "left_semi"))
-    unanswered = asks.join(personal.select(*ASK).distinct(), ASK, "left_anti")
-    general = best_unwatched(unanswered, movies, ratings, watched)
-    return personal.withColumn("source", F.lit(MODEL_SOURCE)).unionByName(
-        general.withColumn("source", F.lit(FALLBACK_SOURCE))
-    )
-
-
-def answer_requests(
-    requests: DataFrame, model: Model, movies: DataFrame, ratings: DataFrame, watched: DataFrame
-) -> DataFrame:
-    """The list for each of the `recommendation_requests`. Each distinct list is made once."""
-    asks = materialize(requests.select(*ASK).distinct())
-    lists = recommend(asks, model, movies, ratings, watched)
-    return requests.join(lists, ASK).select("seq", "user_id", "rank", "movie_id", "score", "source")
+    def __init__(self, model: Model, head_size: int | None = None):
+        self.model = model
+        self._search = MovieSearch(model.movies, model.n_components, model.num_movies, head_size)
+
+    def best_unseen(self, seen: DataFrame, asks: DataFrame | int, recall: float = 1.0) -> DataFrame:
+        """The best movies outside the `seen` pairs, with their raw dot products as `score`.
+
+        At least the share `recall` of the picks is exact.
+        """
+        if isinstance(asks, int):
+            queries = self.model.users.withColumn("n", F.lit(asks))
+        else:
+            queries = look_up(asks, self.model.users, ["user_id"], "inner")
+        excluded = seen.selectExpr("user_id AS owner", "movie_id")
+        picks = self._search.best(queries.withColumnRenamed("user_id", "owner"), excluded, recall)
+        return picks.withColumnRenamed("owner", "user_id")
+
+    def offline_lists(self, cells: DataFrame, asks: DataFrame | int) -> DataFrame:
+        """The lists as training sees them: raw scores, without the pairs that score above 0."""
+        picks = self.best_unseen(cells.where("interaction_score > 0"), asks)
+        return picks.select("user_id", "rank", "movie_id", "score")
+
+    def star_lists(self, watched: DataFrame, asks: DataFrame | int) -> DataFrame:
+        """The best unwatched movies, with each list stretched so that its best gets five stars.
+
+        Movies that have left the catalog still take up their places; see `in_catalog`.
+        """
+        stars = on_star_scale(F.col("score"), F.col("best_score"))
+        return self.best_unseen(watched, asks).select(
+            *ASK, "rank", "movie_id", F.col("score").alias("raw_score"), stars.alias("score")
+        )
+
+    def recommend(
+        self, asks: DataFrame, movies: DataFrame, ratings: DataFrame, watched: DataFrame
+    ) -> DataFrame:
+        """A list of `rank`, `movie_id`, `score` and `source` for each ask.
+
+        It is the model's list without the movies that have left the catalog. An ask left with
+        nothing gets the best-rated unwatched movies instead. Short lists are not topped up.
+        """
+        personal = in_catalog(self.star_lists(watched, asks).drop("raw_score"), movies)
+        unanswered = materialize(asks.join(personal.select(*ASK).distinct(), ASK, "left_anti"))
+        general = best_unwatched(unanswered, movies, ratings, watched)
+        return personal.withColumn("source", F.lit(MODEL_SOURCE)).unionByName(
+            general.withColumn("source", F.lit(FALLBACK_SOURCE))
+        )
+
+    def answer(
+        self, requests: DataFrame, movies: DataFrame, ratings: DataFrame, watched: DataFrame
+    ) -> DataFrame:
+        """The list for each of the `recommendation_requests`. Each distinct list is made once."""
+        asks = materialize(requests.select(*ASK).distinct())
+        answers = salted_join(requests, self.recommend(asks, movies, ratings, watched), ASK)
+        return answers.select("seq", "user_id", "rank", "movie_id", "score", "source")

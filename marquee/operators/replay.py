@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.times import request_time
 from marquee.operators.deletes import Deletions
 from marquee.operators.ids import greatest_id
+from marquee.operators.joins import salted_join, without_unknown
 from marquee.operators.merges import overlay, rating_changes, watch_changes
 from marquee.operators.ordering import with_rank
 from marquee.operators.signups import UNIQUE_COLUMNS, judge_signups, new_users
@@ -46,12 +47,10 @@ def replay(tables: Tables, feeds: WriteFeeds, as_of: datetime) -> Tables:
     movies = deletions.spare(tables.movies)
 
     def lasting(requests: DataFrame, feed: str) -> DataFrame:
-        return (
-            well_formed(requests, feed)
-            .join(accounts.select("user_id", "created_seq"), "user_id")
-            .where("coalesce(seq > created_seq, true)")
-            .join(movies, "movie_id", "left_semi")
-        )
+        valid = without_unknown(well_formed(requests, feed), movies, "movie_id")
+        openings = accounts.select("user_id", "created_seq")
+        by_users = salted_join(valid, openings, "user_id", like=requests)
+        return by_users.where("coalesce(seq > created_seq, true)")
 
     def merged(feed: str) -> DataFrame:
         stored, requests, changes = {
@@ -91,7 +90,7 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
 
     def with_end(accounts: DataFrame) -> DataFrame:
         ends = (
-            deletes.join(accounts.select("user_id", "created_seq"), "user_id")
+            salted_join(deletes, accounts.select("user_id", "created_seq"), "user_id")
             .where("coalesce(deleted_seq > created_seq, true)")
             .groupBy("user_id")
             .agg(F.min("deleted_seq").alias("deleted_seq"))

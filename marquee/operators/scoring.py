@@ -5,15 +5,43 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vectors import dot
 from marquee.model import Model
+from marquee.operators.joins import salted_join
+from marquee.operators.ordering import top_per_group
+from marquee.sources.schemas import PAIR
 
 
-def with_predictions(pairs: DataFrame, model: Model) -> DataFrame:
-    """Add the `predicted_score` to each pair whose user and movie the model has."""
+def with_predictions(pairs: DataFrame, model: Model, like: DataFrame | None = None) -> DataFrame:
+    """Add the `predicted_score` to each pair whose user and movie the model has.
+
+    `like` is a cheaper table with about the same pairs, in which to look for hot ids.
+    """
+    like = pairs if like is None else like
     users = model.users.withColumnRenamed("features", "taste")
     movies = model.movies.withColumnRenamed("features", "profile")
+    with_users = salted_join(pairs, users, "user_id", like=like)
+    with_both = salted_join(with_users, movies, "movie_id", like=like)
     product = dot("taste", "profile", model.n_components)
-    both = pairs.join(users, "user_id").join(movies, "movie_id")
-    return both.select(*pairs.columns, product.alias("predicted_score"))
+    return with_both.select(*pairs.columns, product.alias("predicted_score"))
+
+
+def preview_lists(model: Model, cells: DataFrame, users: int, n: int) -> DataFrame:
+    """For the few `users` with the lowest ids, the `n` best movies not scored above 0.
+
+    For so few, one pass over the movies is cheaper than preparing them for search.
+    """
+    first = dict(model.users.orderBy("user_id").take(users))
+    tastes = [
+        F.struct(F.lit(user).cast("bigint").alias("user_id"), F.lit(taste).alias("taste"))
+        for user, taste in first.items()
+    ]
+    seen = cells.where(F.col("user_id").isin(*first) & (F.col("interaction_score") > 0))
+    candidates = (
+        model.movies.select("*", F.inline(F.array(*tastes)))
+        .select(*PAIR, dot("taste", "features", model.n_components).alias("score"))
+        .join(seen, PAIR, "left_anti")
+    )
+    picks = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], n)
+    return picks.select("user_id", "rank", "movie_id", "score")
 
 
 def gram_matrix(length: int) -> Column:

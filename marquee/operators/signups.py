@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import request_time
 from marquee.operators.ids import assign_ids
-from marquee.operators.joins import narrowed
+from marquee.operators.joins import narrowed, salted_join
 from marquee.operators.ordering import with_rank
 from marquee.operators.validation import accepted, check_rows
 from marquee.sources.schemas import USER_DETAILS
@@ -35,14 +35,15 @@ def judge_signups(users: DataFrame, requests: DataFrame) -> DataFrame:
 
     If `users` has a column `deleted_seq`, a user's names are free for requests after that `seq`.
     """
-    checked = materialize(_against_users(check_rows(requests.distinct(), "signup"), users))
+    checked = materialize(check_rows(_against_users(requests, users), "signup"))
     contenders = checked.where("reason IS NULL AND NOT username_taken AND NOT email_taken")
     winners = _first_come_first_served(contenders.select("seq", *UNIQUE_COLUMNS))
 
     judged = checked
     for column in UNIQUE_COLUMNS:
         taken = F.expr(f"{column}_taken OR coalesce(winner < seq, false)")
-        judged = judged.join(winners.selectExpr(column, "seq AS winner"), column, "left")
+        owners = winners.selectExpr(column, "seq AS winner")
+        judged = salted_join(judged, owners, column, "left", like=checked)
         judged = judged.withColumn(f"{column}_taken", taken).drop("winner")
     reason = """
         CASE WHEN reason = 'missing_field' THEN reason
@@ -64,13 +65,14 @@ def new_users(judged: DataFrame, last_id: int, as_of: datetime) -> DataFrame:
 
 
 def _against_users(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Flag the usernames and emails that belong to stored users."""
+    """Each request once, with flags for the username and email that stored users hold."""
     until = "deleted_seq" if "deleted_seq" in users.columns else "bigint(NULL)"
-    flagged = requests
+    flagged = requests.distinct()
     for column in UNIQUE_COLUMNS:
         held = users.selectExpr(column, "true AS held", f"{until} AS held_until")
+        held = narrowed(held, requests, [column])
         taken = F.expr("held IS NOT NULL AND coalesce(seq < held_until, true)")
-        flagged = flagged.join(narrowed(held, requests, [column]), column, "left")
+        flagged = salted_join(flagged, held, column, "left", like=requests)
         flagged = flagged.withColumn(f"{column}_taken", taken).drop("held", "held_until")
     return flagged
 

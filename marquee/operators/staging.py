@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from marquee.operators.joins import salted_join
 from marquee.sources.schemas import MOVIE_DETAILS, PAIR
 from marquee.sources.tables import Source
 
@@ -37,3 +38,20 @@ class StagingViews:
         table, columns = STAGING_VIEWS[name]
         has_keys = " AND ".join(f"{key} IS NOT NULL" for key in PAIR if key in columns)
         return self.raw.read(table).select(*columns).where(has_keys)
+
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The views with only the rows of some users or movies; `ids` has that one id column.
+
+    Spark cannot move a filter on names below the interaction mart's outer join. Building the mart
+    from an excerpt does that by hand.
+    """
+
+    views: Source
+    ids: DataFrame
+
+    def read(self, name: str) -> DataFrame:
+        """The view's rows with one of the ids, or all of them if it has no such column."""
+        rows, [key] = self.views.read(name), self.ids.columns
+        return salted_join(rows, self.ids, key, "left_semi") if key in rows.columns else rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ratings import MAX_STARS, MIN_STARS
-from marquee.operators.joins import narrowed
+from marquee.operators.joins import flag_unknown
 
 # The most characters that each text column of the user table holds.
 MAX_LENGTHS = {
@@ -32,11 +32,15 @@ def _required(*columns: str) -> list[Rule]:
     return [Rule("missing_field", name, f"{name} IS NULL") for name in columns]
 
 
+def _at_most(column: str, length: int) -> Rule:
+    return Rule("too_long", column, f"{column} IS NOT NULL AND length({column}) > {length}")
+
+
 # Each feed's rules in order of precedence. NaN sorts above every number, so it is out of range.
 ROW_RULES = {
     "signup": [
         *_required("username", "email", "first_name", "last_name", "city", "state"),
-        *(Rule("too_long", name, f"length({name}) > {most}") for name, most in MAX_LENGTHS.items()),
+        *(_at_most(column, length) for column, length in MAX_LENGTHS.items()),
     ],
     "watch": _required("user_id", "movie_id"),
     "rating": [
@@ -63,26 +67,21 @@ def well_formed(requests: DataFrame, feed: str) -> DataFrame:
 
 def flag_missing_parents(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Add `user_missing` and `movie_missing`: the id is given, but its table lacks it."""
-    known_users = narrowed(users.selectExpr("user_id", "true AS has_user"), rows, ["user_id"])
-    known_movies = narrowed(movies.selectExpr("movie_id", "true AS has_movie"), rows, ["movie_id"])
-    return (
-        rows.join(known_users, "user_id", "left")
-        .join(known_movies, "movie_id", "left")
-        .selectExpr(
-            *rows.columns,
-            "user_id IS NOT NULL AND has_user IS NULL AS user_missing",
-            "movie_id IS NOT NULL AND has_movie IS NULL AS movie_missing",
-        )
-    )
+    flagged = flag_unknown(rows, users, "user_id", "user_missing")
+    return flag_unknown(flagged, movies, "movie_id", "movie_missing", like=rows)
 
 
 def judge_requests(
     requests: DataFrame, feed: str, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Add to each watch or rating request the `reason` to reject it, null if it is valid."""
-    unknown = "CASE WHEN user_missing THEN 'unknown_user' WHEN movie_missing THEN 'unknown_movie' END"
-    flagged = flag_missing_parents(check_rows(requests, feed), users, movies)
-    return flagged.selectExpr(*requests.columns, f"coalesce(reason, {unknown}) AS reason")
+    reason = F.coalesce(
+        "reason",
+        F.when(F.col("user_missing"), "unknown_user"),
+        F.when(F.col("movie_missing"), "unknown_movie"),
+    )
+    flagged = check_rows(flag_missing_parents(requests, users, movies), feed)
+    return flagged.select(*requests.columns, reason.alias("reason"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

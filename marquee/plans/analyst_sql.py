@@ -9,6 +9,7 @@ import re
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.staging import StagingViews
 from marquee.plans.warehouse import Warehouse, register_relations
 
 # The parts of a query plan that run a script or call arbitrary Java methods.
@@ -19,29 +20,38 @@ class StatementRefused(ValueError):
     """The statement could change something."""
 
 
+class AnalystSession:
+    """A session without the caller's temporary views, in which a path is not a table.
+
+    Analysts see what is registered in `spark`, and can do nothing but query it.
+    """
+
+    def __init__(self, parent: SparkSession):
+        self.spark = parent.newSession()
+        for name, value in parent.conf.getAll.items():
+            if parent.conf.isModifiable(name):
+                self.spark.conf.set(name, value)
+        self.spark.conf.set("spark.sql.runSQLOnFiles", "false")
+
+    def query(self, statement: str) -> DataFrame:
+        """The statement's result. Spark's own parser decides whether it is a mere query."""
+        parser = self.spark._jsparkSession.sessionState().sqlParser()
+        try:
+            parser.parseQuery(statement.rstrip().rstrip(";"))
+        except ParseException:
+            # Text that is no statement at all gets Spark's own message about its syntax.
+            parser.parsePlan(statement)
+            raise StatementRefused("only queries are allowed") from None
+
+        result = self.spark.sql(statement)
+        if OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+            raise StatementRefused("queries may not run scripts or Java methods")
+        return result
+
+
 def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run an analyst's query on the current views and marts, in a session of its own."""
-    session = _isolated_session(warehouse.spark)
-    parser = session._jsparkSession.sessionState().sqlParser()
-    try:
-        parser.parseQuery(statement.rstrip().rstrip(";"))
-    except ParseException:
-        # Text that is no statement at all gets Spark's own message about its syntax.
-        parser.parsePlan(statement)
-        raise StatementRefused("only queries are allowed") from None
-
-    register_relations(Warehouse(session, warehouse.path))
-    result = session.sql(statement)
-    if OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
-        raise StatementRefused("queries may not run scripts or Java methods")
-    return result
-
-
-def _isolated_session(spark: SparkSession) -> SparkSession:
-    """A session without the caller's temporary views, in which a path is not a table."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    return session
+    """Run an analyst's query on a warehouse's current views and marts."""
+    session = AnalystSession(warehouse.spark)
+    opened = Warehouse(session.spark, warehouse.path)
+    register_relations(StagingViews(opened.raw.snapshot()), opened.analytics.snapshot())
+    return session.query(statement)

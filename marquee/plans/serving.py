@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.operators.catalog import movie_details
 from marquee.operators.recommend import (
     DEFAULT_LIST_LENGTH,
-    answer_requests,
+    Recommender,
     asks_for,
-    recommend,
+    in_catalog,
     recommendation_requests,
 )
 from marquee.sources.model_store import ModelStore
@@ -23,8 +22,9 @@ def publish_recommendations(
     """Replace the table `recommendations` with a list of up to `n` movies for every user."""
     users, movies, watched, ratings = Tables.of(source)
     with scratch_space(target.spark):
-        lists = recommend(asks_for(users, n), models.latest_if_readable(), movies, ratings, watched)
-        table = movie_details(movies, lists).select(
+        recommender = Recommender(models.latest_if_readable())
+        lists = recommender.recommend(asks_for(users, n), movies, ratings, watched)
+        table = in_catalog(lists, movies, ["title"]).select(
             "user_id", "rank", "movie_id", "title", "score", "source"
         )
         return target.publish({"recommendations": table}).read("recommendations")
@@ -34,7 +34,7 @@ def serve_requests(source: Source, models: ModelStore, read_requests: DataFrame)
     """Answer every request for recommendations, with the details of each movie."""
     movies, ratings, watched = map(source.read, ["movies", "ratings", "watched_movies"])
     requests = recommendation_requests(read_requests)
-    answers = answer_requests(requests, models.latest_if_readable(), movies, ratings, watched)
-    return movie_details(movies, answers).select(
+    answers = Recommender(models.latest_if_readable()).answer(requests, movies, ratings, watched)
+    return in_catalog(answers, movies, MOVIE_DETAILS).select(
         "seq", "user_id", "rank", "movie_id", *MOVIE_DETAILS, "score", "source"
     )

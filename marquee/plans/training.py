@@ -14,8 +14,8 @@ from marquee.operators.evaluation import with_hits
 from marquee.operators.factorization.fit import Factorizer, FitSettings
 from marquee.operators.interactions import interactions
 from marquee.operators.matrix import MAX_COMPONENTS, matrix_cells
-from marquee.operators.recommend import DEFAULT_LIST_LENGTH, asks_for, best_unseen, offline_lists
-from marquee.operators.scoring import reconstruction_errors
+from marquee.operators.recommend import DEFAULT_LIST_LENGTH, Recommender, asks_for
+from marquee.operators.scoring import preview_lists, reconstruction_errors
 from marquee.session import concurrently
 from marquee.sources.model_store import ModelStore
 from marquee.sources.scratch import materialize, scratch_space
@@ -37,14 +37,15 @@ def train_model(
     experiment: str = SERVING_EXPERIMENT,
 ) -> Model | None:
     """Train on the interaction mart and register the model. Without interactions, do nothing."""
-    most_components = settings.n_components or MAX_COMPONENTS
-    with scratch_space(store.spark), Factorizer(matrix_cells(matrix_mart), most_components) as matrix:
+    cells, most_components = matrix_cells(matrix_mart), settings.n_components or MAX_COMPONENTS
+    with scratch_space(store.spark), Factorizer(cells, most_components) as matrix:
         if matrix.is_empty:
             logger.warning("There are no interactions, so training is skipped")
             return None
         fitted = matrix.fit(settings)
         model = register(fitted, matrix, store, experiment, as_of, "random", settings.max_iter)
-        for pick in sorted(preview(model, matrix.cells).collect()):
+        preview = preview_lists(model, matrix.cells, PREVIEWED_USERS, DEFAULT_LIST_LENGTH)
+        for pick in sorted(preview.collect()):
             logger.info("Preview for user %d, rank %d: movie %d with score %.4f", *pick)
         return model
 
@@ -71,12 +72,6 @@ def register(
     return saved
 
 
-def preview(model: Model, cells: DataFrame) -> DataFrame:
-    """The lists of the few users with the lowest ids, as a quick look at a new model."""
-    first_users = model.users.orderBy("user_id").limit(PREVIEWED_USERS)
-    return offline_lists(model, cells, asks_for(first_users))
-
-
 def compare_model_sizes(
     matrix_mart: DataFrame, store: ModelStore, as_of: datetime, sizes: Sequence[int]
 ) -> DataFrame:
@@ -114,13 +109,15 @@ def backtest(
     def earlier(facts: DataFrame, time: str) -> DataFrame:
         return facts.where(F.isnull(time) | (F.col(time) < moment(cutoff)))
 
+    spark = watched.sparkSession
     known = interactions(earlier(watched, "watched_at"), earlier(ratings, "rated_at"))
     with Factorizer(matrix_cells(known)) as matrix:
-        model = Model.empty(watched.sparkSession)
+        model = Model.empty(spark)
         if matrix.summary.n_components:
             fitted = matrix.fit()
-            model = replace(fitted, users=materialize(fitted.users), movies=materialize(fitted.movies))
+            users, movies = concurrently(spark, materialize, [fitted.users, fitted.movies])
+            model = replace(fitted, users=users, movies=movies)
 
     held_out = watched.where(F.col("watched_at") >= moment(cutoff))
-    picks = best_unseen(model, matrix.cells, asks_for(held_out, n).distinct())
+    picks = Recommender(model).best_unseen(matrix.cells, asks_for(held_out, n).distinct())
     return with_hits(picks.select("user_id", "rank", "movie_id", "score"), held_out)

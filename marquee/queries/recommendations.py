@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.model import Model
-from marquee.operators import approximate, evaluation, fallback, recommend
-from marquee.operators.catalog import movie_details
+from marquee.operators import approximate, evaluation, fallback
 from marquee.operators.point_in_time import lists_at_request_time
+from marquee.operators.recommend import (
+    DEFAULT_LIST_LENGTH,
+    Recommender,
+    asks_for,
+    in_catalog,
+    recommendation_requests,
+)
 from marquee.operators.scoring import with_predictions
 from marquee.plans.refresh import refresh
 from marquee.plans.serving import publish_recommendations, serve_requests
@@ -47,15 +53,15 @@ def serve_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
     """The model's answer to each request, given the watches made up to that moment."""
     reads, *watches = read(spark, folder, "read_requests", "watch_requests", "watched_movies")
-    requests = recommend.recommendation_requests(reads)
+    requests = recommendation_requests(reads)
     return lists_at_request_time(requests, *watches, serving_model(spark, folder), AS_OF)
 
 
 def recommend_from_model(spark: SparkSession, folder: str) -> DataFrame:
     """The client's screen of unwatched movies for every model user, with scores out of five."""
     watched, movies = read(spark, folder, "watched_movies", "movies")
-    lists = recommend.model_lists(serving_model(spark, folder), watched, SCREEN_LENGTH)
-    return movie_details(movies, lists).select(
+    lists = Recommender(serving_model(spark, folder)).star_lists(watched, SCREEN_LENGTH)
+    return in_catalog(lists, movies, ["title", "genre", "release_year"]).select(
         "user_id", "rank", "movie_id", "title", "genre", "release_year", "raw_score", "score"
     )
 
@@ -63,14 +69,15 @@ def recommend_from_model(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_offline(spark: SparkSession, folder: str) -> DataFrame:
     """Every model user's five best movies among those that they have not scored above 0."""
     model, pairs = serving_model(spark, folder), scored_pairs(spark, folder)
-    return recommend.offline_lists(model, pairs, recommend.DEFAULT_LIST_LENGTH)
+    return Recommender(model).offline_lists(pairs, DEFAULT_LIST_LENGTH)
 
 
 def recommend_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's five best-rated unwatched movies."""
     users, movies, watched, ratings = read(spark, folder, *SERVICE_TABLES)
-    lists = fallback.best_unwatched(recommend.asks_for(users), movies, ratings, watched)
-    return movie_details(movies, lists).select("user_id", "rank", "movie_id", "title", "score")
+    lists = fallback.best_unwatched(asks_for(users), movies, ratings, watched)
+    titled = in_catalog(lists, movies, ["title"])
+    return titled.select("user_id", "rank", "movie_id", "title", "score")
 
 
 def best_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,8 @@ def best_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
 def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The serving model's score for each pair in the watch feed that it knows."""
     [requests] = read(spark, folder, "watch_requests")
-    return with_predictions(requests.select(*PAIR).distinct(), serving_model(spark, folder))
+    pairs = requests.select(*PAIR).distinct()
+    return with_predictions(pairs, serving_model(spark, folder), like=requests)
 
 
 def approx_recommendations(spark: SparkSession, folder: str) -> DataFrame:

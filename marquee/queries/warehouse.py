@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.audits import stacked
 from marquee.operators.marts import MART_NAMES
 from marquee.operators.staging import STAGING_VIEWS
-from marquee.plans.analyst_sql import run_query
+from marquee.plans.analyst_sql import AnalystSession
 from marquee.plans.refresh import refresh
-from marquee.plans.warehouse import Warehouse, build_marts, load_raw, take_census
+from marquee.plans.warehouse import (
+    Warehouse,
+    build_marts,
+    load_raw,
+    register_relations,
+    take_census,
+)
 from marquee.queries.common import AS_OF, live_marts, new_warehouse, staging, stored_marts
 from marquee.sources.tables import ParquetSource
 
@@ -105,7 +111,7 @@ def mart_user_movie_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marts_with_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """The user and movie figures as a warehouse gives them that fills unmatched joins with zeros."""
+    """The user and movie figures of a warehouse that fills unmatched joins with zeros."""
     marts = live_marts(spark, folder, zero_fill=True)
     columns = {
         "mart_users": ["user_id", "total_movies_watched", "total_ratings", "average_rating"],
@@ -126,9 +132,14 @@ def genre_taste_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return adhoc_sql(spark, folder, GENRE_TASTE_QUESTION)
 
 
-def adhoc_sql(spark: SparkSession, folder: str, statement: str = MONTHLY_GENRE_QUESTION) -> DataFrame:
+def adhoc_sql(
+    spark: SparkSession, folder: str, statement: str = MONTHLY_GENRE_QUESTION
+) -> DataFrame:
     """Any read-only query of the views and marts; by default, each genre's ratings per month."""
-    return run_query(_loaded_warehouse(spark, folder), statement)
+    session = AnalystSession(spark)
+    marts = stored_marts(session.spark, folder, *MART_NAMES).snapshot()
+    register_relations(staging(session.spark, folder), marts)
+    return session.query(statement)
 
 
 def _raw_copy(spark: SparkSession, folder: str, name: str) -> DataFrame:

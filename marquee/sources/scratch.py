@@ -44,6 +44,15 @@ class Workspace:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Have the function `materialize` store its tables here for the length of a block."""
+        token = _current.set(self)
+        try:
+            yield
+        finally:
+            _current.reset(token)
+
     def discard(self) -> None:
         """Remove the folder that this workspace made."""
         folder = Folder(self._spark, self._path)
@@ -57,11 +66,10 @@ _current: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove whatever is materialized inside the block when it ends; publish results before."""
     workspace = Workspace(spark)
-    token = _current.set(workspace)
     try:
-        yield
+        with workspace.in_use():
+            yield
     finally:
-        _current.reset(token)
         workspace.discard()
 
 

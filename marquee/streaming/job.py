@@ -62,7 +62,7 @@ class StreamJob(ABC):
         if self.target.snapshot().version == 0 and (tables := self.initial_tables()):
             self.target.publish({table.name: table.conform(rows) for table, rows in tables.items()})
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self._apply)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         with _defaults(self.target.spark, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.target.path}/_checkpoint")
 
@@ -94,6 +94,20 @@ class StreamJob(ABC):
             self.target.publish(merged, drop=[table.changes_name for table in due])
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the first batch that brings it.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so that a request which
+    is sent over and over cannot flood one task.
+    """
+    batch_times = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
+    )
+    return batch_times.where("_first = _last").select(*stream.columns)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, for just long enough that a starting stream copies it."""

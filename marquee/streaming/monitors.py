@@ -4,32 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import request_time, whole_hours
-from marquee.operators.joins import narrowed
+from marquee.operators.joins import narrowed, salted_join, without_unknown
 from marquee.operators.ordering import top_per_group
 from marquee.operators.validation import judge_requests, well_formed
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 from marquee.sources.store import Snapshot
-from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.job import Changes, StreamJob, first_deliveries
 from marquee.streaming.live_table import LiveTable
 
 CHART_LENGTH = 10
 RATING_WINDOW = "INTERVAL 24 HOURS"
 
+DAILY_VIEWERS = LiveTable(
+    "daily_viewers", "watch_day DATE, movie_id BIGINT, viewers BIGINT", ("watch_day", "movie_id")
+)
 MOST_WATCHED = LiveTable(
     "most_watched",
     "watch_day DATE, rank INT, movie_id BIGINT, title STRING, viewers BIGINT",
     ("watch_day", "rank"),
 )
 VERDICTS = LiveTable(
-    "verdicts", "hour_start TIMESTAMP_NTZ, verdict STRING, requests BIGINT", ("hour_start", "verdict")
+    "verdicts",
+    "hour_start TIMESTAMP_NTZ, verdict STRING, requests BIGINT",
+    ("hour_start", "verdict"),
 )
 SENT_RATINGS = LiveTable(
     "sent_ratings", "user_id BIGINT, movie_id BIGINT, ts TIMESTAMP_NTZ, seq BIGINT, rating DOUBLE"
 )
 MATCHES = LiveTable(
     "matches",
-    "user_id BIGINT, movie_id BIGINT, watched_at TIMESTAMP_NTZ, rated_at TIMESTAMP_NTZ, rating DOUBLE",
+    """user_id BIGINT, movie_id BIGINT,
+    watched_at TIMESTAMP_NTZ, rated_at TIMESTAMP_NTZ, rating DOUBLE""",
     tuple(PAIR),
 )
 
@@ -37,30 +43,34 @@ MATCHES = LiveTable(
 class MostWatchedStream(StreamJob):
     """Keeps each day's chart of the movies with the most distinct viewers.
 
-    The stream's state counts the viewers. Counts only grow, so a day's new chart lies among its
-    old entries and the movies whose count has just changed.
+    The stream's state lets each viewer of a movie through once a day. Counts only grow, so a day's
+    new chart lies among its old entries and the movies whose count has just changed.
     """
 
     def stream(self) -> DataFrame:
         views = well_formed(self.feeds.stream("watch_requests"), "watch")
-        return (
-            views.select(*PAIR, request_time(self.as_of).cast("date").alias("watch_day"))
-            .dropDuplicates()
-            .join(self.source.read("users"), "user_id", "left_semi")
-            .groupBy("watch_day", "movie_id")
-            .agg(F.expr("count(*) AS viewers"))
-        )
+        day = request_time(self.as_of).cast("date").alias("watch_day")
+        return first_deliveries(views.select(*PAIR, day))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
-        counts = batch.join(self.source.read("movies").select("movie_id", "title"), "movie_id")
+        key = list(DAILY_VIEWERS.key)
+        counts = materialize(
+            without_unknown(batch, self.source.read("users"), "user_id")
+            .groupBy(*key)
+            .count()
+            .join(DAILY_VIEWERS.read(stored, batch), key, "left")
+            .join(self.source.read("movies"), "movie_id")
+            .selectExpr(*key, "title", "zeroifnull(viewers) + count AS viewers")
+        )
         standing = (
             MOST_WATCHED.read(stored)
-            .join(batch.select("watch_day").distinct(), "watch_day", "left_semi")
-            .join(counts, ["watch_day", "movie_id"], "left_anti")
+            .join(counts.select("watch_day").distinct(), "watch_day", "left_semi")
+            .join(counts, key, "left_anti")
         )
         contenders = counts.unionByName(standing.drop("rank"))
         order = [F.desc("viewers"), "movie_id"]
-        return {MOST_WATCHED: top_per_group(contenders, ["watch_day"], order, CHART_LENGTH)}
+        chart = top_per_group(contenders, ["watch_day"], order, CHART_LENGTH)
+        return {DAILY_VIEWERS: counts, MOST_WATCHED: chart}
 
     def result(self) -> DataFrame:
         return MOST_WATCHED.read(self.target.snapshot())
@@ -70,7 +80,7 @@ class RejectMonitorStream(StreamJob):
     """Counts rating requests per hour: those accepted, and those rejected for each reason."""
 
     def stream(self) -> DataFrame:
-        return self.feeds.stream("rating_requests").dropDuplicates(["seq"])
+        return first_deliveries(self.feeds.stream("rating_requests").drop("liked"))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         users, movies = self.source.read("users"), self.source.read("movies")
@@ -108,9 +118,9 @@ class WatchToRatingStream(StreamJob):
             .where("watched_at IS NOT NULL")
         )
         sent_now = SENT_RATINGS.conform(batch.where("rating IS NOT NULL"))
+        sent_ever = sent_now.unionByName(narrowed(SENT_RATINGS.read(stored), first_watches, PAIR))
         first_ratings = (
-            sent_now.unionByName(narrowed(SENT_RATINGS.read(stored), first_watches, PAIR))
-            .join(first_watches, PAIR)
+            salted_join(sent_ever, first_watches, PAIR)
             .where(f"ts BETWEEN watched_at AND watched_at + {RATING_WINDOW}")
             .groupBy(*PAIR)
             .agg(F.expr("min(ts) AS rated_at"), F.expr("min_by(rating, struct(ts, seq)) AS rating"))

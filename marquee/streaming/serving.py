@@ -1,17 +1,19 @@
 """The stream that answers requests for recommendations."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from marquee.operators.recommend import answer_requests, recommendation_requests
+from marquee.operators.recommend import Recommender, recommendation_deliveries
 from marquee.sources.model_store import ModelStore
+from marquee.sources.scratch import Workspace
 from marquee.sources.store import Snapshot
-from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.job import Changes, StreamJob, first_deliveries
 from marquee.streaming.live_table import LiveTable
 
 RESPONSES = LiveTable(
-    "responses", "seq BIGINT, user_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE, source STRING"
+    "responses",
+    "seq BIGINT, user_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE, source STRING",
 )
 
 
@@ -20,14 +22,26 @@ class RecommendationStream(StreamJob):
     """Answers each request once. Every batch uses the latest run that `models` has finished."""
 
     models: ModelStore
+    _recommender: Recommender | None = field(default=None, init=False)
+    _workspace: Workspace | None = field(default=None, init=False)
 
     def stream(self) -> DataFrame:
-        return recommendation_requests(self.feeds.stream("read_requests"))
+        return first_deliveries(recommendation_deliveries(self.feeds.stream("read_requests")))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         movies, ratings, watched = map(self.source.read, ["movies", "ratings", "watched_movies"])
-        model = self.models.latest_if_readable()
-        return {RESPONSES: answer_requests(batch, model, movies, ratings, watched)}
+        return {RESPONSES: self._current_recommender().answer(batch, movies, ratings, watched)}
 
     def result(self) -> DataFrame:
         return RESPONSES.read(self.target.snapshot())
+
+    def _current_recommender(self) -> Recommender:
+        """A model is prepared for search once, and kept until a newer run replaces it."""
+        model = self.models.latest_if_readable()
+        if self._recommender is None or self._recommender.model.run_id != model.run_id:
+            if self._workspace is not None:
+                self._workspace.discard()
+            self._recommender, self._workspace = None, Workspace(self.target.spark)
+            with self._workspace.in_use():
+                self._recommender = Recommender(model)
+        return self._recommender

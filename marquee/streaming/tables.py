@@ -8,7 +8,7 @@ from marquee.operators.validation import accepted, judge_requests, rejected
 from marquee.sources.schemas import PAIR, SCHEMAS
 from marquee.sources.scratch import materialize
 from marquee.sources.store import Snapshot
-from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.job import Changes, StreamJob, first_deliveries
 from marquee.streaming.live_table import LiveTable
 
 # `seq` is the request that set a row. It is null in the rows that a table started with.
@@ -69,7 +69,7 @@ class SignupStream(StreamJob):
         return {USERS: self.source.read("users")}
 
     def stream(self) -> DataFrame:
-        return self.feeds.stream("signup_requests").dropDuplicates(["seq"])
+        return first_deliveries(self.feeds.stream("signup_requests"))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         judged = materialize(judge_signups(USERS.read(stored), batch))

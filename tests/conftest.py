@@ -12,15 +12,17 @@ from tests.odd_data import odd_tables
 from tests.support import write_source
 
 TIGHT_LIMITS = {
-    "approximate.SHORTLIST_FROM_MOVIES": 5,
     "factorization.fit.MAX_BROADCAST_ELEMENTS": 5,
+    "factorization.sweep.MAX_CELLS_PER_TASK": 60,
     "fallback.HEAD_SIZE": 6,
     "joins.LARGE_TABLE_BYTES": 0,
+    "joins.MIN_SAMPLED_ROWS": 2,
+    "joins.SAMPLED_SHARE": 0.5,
     "ordering.NUMBERS_PER_SPAN": 4,
     "ordering.SAMPLES_PER_SLICE": 3,
-    "search.HEAD_SIZE": 6,
-    "search.QUERIES_PER_TASK": 7,
-    "search.SHARD_SIZE": 4,
+    "search.head.HEAD_SIZE": 6,
+    "search.shards.MIN_SHARD_SIZE": 4,
+    "search.shards.QUERIES_PER_TASK": 7,
     "signups.MAX_IN_ORDER": 3,
 }
 
@@ -37,6 +39,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # As on a cluster, tasks cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -106,10 +110,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def tight_limits(monkeypatch):
+def tight_limits(spark, monkeypatch):
     """Shrink every size limit, so that small inputs take the paths meant for huge ones."""
     for name, value in TIGHT_LIMITS.items():
         monkeypatch.setattr(f"marquee.operators.{name}", value)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(params=["usual limits", "tight limits"])

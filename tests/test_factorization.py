@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.functions.least_squares import solve
-from marquee.operators.factorization import by_broadcast, fit
 from marquee.operators.factorization.fit import Factorizer, FitSettings, MatrixTooSmallError
 from marquee.operators.matrix import matrix_cells
 from marquee.queries import training
@@ -59,21 +58,21 @@ def test_a_small_matrix_is_fitted_as_well_as_a_dense_solver_does(spark):
 @pytest.mark.parametrize(
     "limits",
     [
-        {(by_broadcast, "MAX_CELLS_PER_TASK"): 20},
+        {"sweep.MAX_CELLS_PER_TASK": 20},
         {
-            (by_broadcast, "MAX_CELLS_PER_TASK"): 50,
-            (by_broadcast, "MAX_FETCHED_ELEMENTS"): 1,
-            (by_broadcast, "ELEMENTS_PER_PIECE"): 16,
+            "sweep.MAX_CELLS_PER_TASK": 50,
+            "by_broadcast.MAX_FETCHED_ELEMENTS": 1,
+            "by_broadcast.ELEMENTS_PER_PIECE": 16,
         },
-        {(fit, "MAX_BROADCAST_ELEMENTS"): 1},
+        {"fit.MAX_BROADCAST_ELEMENTS": 1, "sweep.MAX_CELLS_PER_TASK": 20},
     ],
-    ids=["many tasks", "sums added by Spark", "joins instead of a broadcast"],
+    ids=["many tasks", "sums added by Spark", "shuffled, with the busy user spread out"],
 )
 def test_layout_and_row_order_do_not_change_the_fit(spark, monkeypatch, limits):
     cells, settings = random_cells(), FitSettings(n_components=4, max_iter=5)
     expected = fitted(spark, cells, settings)
-    for (module, name), value in limits.items():
-        monkeypatch.setattr(module, name, value)
+    for name, value in limits.items():
+        monkeypatch.setattr(f"marquee.operators.factorization.{name}", value)
     for ours, theirs in zip(fitted(spark, cells[::-1], settings, partitions=5), expected):
         np.testing.assert_allclose(ours, theirs, atol=1e-9)
 

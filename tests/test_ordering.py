@@ -59,7 +59,8 @@ def test_an_unrepresentative_sample_changes_nothing(skewed, groups):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed, groups):
-    slices = skewed.groupBy(*groups, ordering._slice_number(skewed, order(), groups)).count()
+    sliced = ordering.Slices.of(skewed, order(), groups).assign(skewed)
+    slices = sliced.groupBy(*groups, "_slice").count()
     assert slices.agg(F.max("count")).first()[0] < ROWS / 12
 
 

@@ -4,14 +4,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.functions.best_products import MovieBlocks, Shortlists
-from marquee.operators import approximate, search
-from marquee.operators.recommend import best_unseen
+from marquee.operators import approximate
+from marquee.operators.recommend import Recommender
 from marquee.queries import recommendations
 from marquee.queries.recommendations_sql import MOVIE_COSINES, UNWATCHED_PRODUCTS
 from tests.dense import best_by_brute_force, model_of
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 PAIRS = "user_id BIGINT, movie_id BIGINT"
+SEARCH = "marquee.operators.search"
 
 
 def awkward_vectors(random, count, length):
@@ -46,9 +47,9 @@ def test_pruned_matching_equals_scoring_every_pair(seed, count, length):
 
 @pytest.mark.parametrize("head_size", [10_000, 300], ids=["all in the head", "sharded"])
 def test_search_equals_scoring_every_pair(spark, monkeypatch, head_size):
-    limits = {"SHARD_SIZE": 400, "QUERIES_PER_TASK": 25, "ENTRIES_PER_STEP": 500}
-    for name, value in (limits | {"HEAD_SIZE": head_size}).items():
-        monkeypatch.setattr(search, name, value)
+    monkeypatch.setattr(f"{SEARCH}.shards.MIN_SHARD_SIZE", 400)
+    monkeypatch.setattr(f"{SEARCH}.shards.QUERIES_PER_TASK", 25)
+    monkeypatch.setattr(f"{SEARCH}.lists.ENTRIES_PER_STEP", 500)
     random = np.random.default_rng(3)
     users = dict(enumerate(awkward_vectors(random, 150, 4)))
     movies = dict(zip(random.permutation(2500).tolist(), awkward_vectors(random, 2500, 4)))
@@ -56,8 +57,7 @@ def test_search_equals_scoring_every_pair(spark, monkeypatch, head_size):
     seen = {user: {m for m in movies if random.random() < shares[user]} for user in users}
     asks = [(user, n) for user in users for n in (1, 5)] + [(7, 2**31 - 1), (8, 700), (999, 5)]
 
-    found = best_unseen(
-        model_of(spark, users, movies),
+    found = Recommender(model_of(spark, users, movies), head_size).best_unseen(
         frame(spark, PAIRS, [(1, -5), *((user, m) for user in users for m in seen[user])]),
         frame(spark, "user_id BIGINT, n INT", asks),
     )
@@ -82,27 +82,39 @@ def shortfalls(found, truth) -> list[float]:
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
-@pytest.mark.parametrize("shortlisted", [False, True])
-def test_approximate_lists_are_nearly_exact(request, monkeypatch, data, shortlisted):
+@pytest.mark.parametrize("shortlist", [4096, 200, 8])
+def test_approximate_lists_are_nearly_exact(request, monkeypatch, data, shortlist):
     source = request.getfixturevalue(data)
-    if shortlisted:
-        monkeypatch.setattr(approximate, "SHORTLIST_FROM_MOVIES", 1)
-        monkeypatch.setattr(approximate, "PANEL_SIZE", 500)
+    monkeypatch.setattr(approximate, "SHORTLIST_SIZE", shortlist)
     found = rows_of(recommendations.approx_recommendations(source.spark, source.folder))
     gaps = shortfalls(found, rows_of(run_sql(source.folder, UNWATCHED_PRODUCTS)))
     assert np.mean(np.array(gaps) <= 0) >= 0.95
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
-@pytest.mark.parametrize("head_size", [10_000, 8], ids=["all in the head", "sharded"])
-def test_similar_movies_are_all_within_the_tolerance(request, monkeypatch, data, head_size):
+@pytest.mark.parametrize("shard_size", [10_000, 3], ids=["one shard", "many shards"])
+def test_similar_movies_are_all_within_the_tolerance(request, monkeypatch, data, shard_size):
     source = request.getfixturevalue(data)
-    monkeypatch.setattr(search, "HEAD_SIZE", head_size)
-    monkeypatch.setattr(search, "SHARD_SIZE", 20)
+    monkeypatch.setattr(f"{SEARCH}.shards.MIN_SHARD_SIZE", shard_size)
     found = rows_of(recommendations.approx_similar_movies(source.spark, source.folder))
     assert max(shortfalls(found, rows_of(run_sql(source.folder, MOVIE_COSINES)))) <= 0.01
 
 
+def test_only_a_small_share_of_lists_may_stay_unproven(spark, monkeypatch):
+    """Movies 1 to 8 make the shortlist, but one user's taste is met only by the faint movie 50."""
+    monkeypatch.setattr(approximate, "SHORTLIST_SIZE", 16)
+    movies = {key: [100 if key <= 8 else 1, 0] for key in range(1, 50)} | {50: [0, 1]}
+
+    def first_pick_of_the_odd_user(ordinary_users):
+        users = dict.fromkeys(range(1, ordinary_users + 1), [1, 0]) | {0: [0, 1]}
+        model, watched = model_of(spark, users, movies), frame(spark, PAIRS, [])
+        lists = approximate.shortlisted_lists(model, watched)
+        return lists.where("user_id = 0 AND rank = 1").first().movie_id
+
+    assert first_pick_of_the_odd_user(ordinary_users=99) == 1
+    assert first_pick_of_the_odd_user(ordinary_users=9) == 50
+
+
 def test_similarity_ignores_the_size_of_a_vector(spark):
     movies = {1: [3e-200, 4e-200], 2: [3e200, 4e200], 3: [1, 0], 4: [0, 0]}
     catalog = frame(spark, "movie_id BIGINT", [(key,) for key in movies])

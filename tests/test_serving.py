@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ratings import exact_ratio
 from marquee.operators.catalog import rating_history, watch_history
-from marquee.operators.recommend import asks_for, offline_lists, recommend
+from marquee.operators.recommend import Recommender, asks_for
+from marquee.operators.scoring import preview_lists
 from marquee.plans.serving import publish_recommendations
 from marquee.queries import recommendations, recommendations_sql
 from marquee.queries.common import scored_pairs
@@ -28,9 +29,8 @@ def model(spark):
 def test_the_model_answers_whom_it_can_and_the_fallback_the_rest(small, model):
     users, movies, watched, ratings = Tables.of(small)
     asks = asks_for(users, 2).union(frame(small.spark, "user_id BIGINT, n INT", [(1, 1)]))
-    assert rows_of(recommend(asks, model, movies, ratings, watched).select(
-        "user_id", "n", "rank", "movie_id", "score", "source"
-    )) == [
+    lists = Recommender(model).recommend(asks, movies, ratings, watched)
+    assert rows_of(lists.select("user_id", "n", "rank", "movie_id", "score", "source")) == [
         (1, 1, 1, 12, 0.0, "fallback_sql"),
         (1, 2, 2, 13, 2.5, "ml_model_nmf"),
         (2, 2, 2, 11, 1.25, "ml_model_nmf"),
@@ -41,8 +41,11 @@ def test_the_model_answers_whom_it_can_and_the_fallback_the_rest(small, model):
 
 
 def test_training_may_offer_a_watched_movie_that_is_unrated(small, model):
-    lists = offline_lists(model, scored_pairs(small.spark, small.folder), 5).where("movie_id < 99")
-    assert rows_of(lists.select("user_id", "movie_id")) == [(1, 13), (2, 11), (2, 13), (3, 13)]
+    cells = scored_pairs(small.spark, small.folder)
+    lists = Recommender(model).offline_lists(cells, 5)
+    offered = lists.where("movie_id < 99").select("user_id", "movie_id")
+    assert rows_of(offered) == [(1, 13), (2, 11), (2, 13), (3, 13)]
+    assert_same_rows(preview_lists(model, cells, users=2, n=5), lists.where("user_id <= 2"))
 
 
 def test_histories_can_be_asked_for_some_users(small):
