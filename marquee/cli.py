@@ -27,7 +27,7 @@ from marquee.sources.tables import ParquetSource, Source, Tables
 from marquee.streaming.marts import InteractionStream, RatingsMartStream
 from marquee.streaming.monitors import MostWatchedStream, RejectMonitorStream, WatchToRatingStream
 from marquee.streaming.serving import RecommendationStream
-from marquee.streaming.tables import RatingStream, SignupStream, WatchStream
+from marquee.streaming.tables import LiveSource, RatingStream, SignupStream, WatchStream
 
 STREAMS = {
     "signups": SignupStream,
@@ -48,6 +48,11 @@ BATCH_WRITES = {
 
 OPTIONS = {
     "--source": {"required": True, "help": "the service's tables: a folder, a store or a JDBC URL"},
+    "--live": {
+        "action": "append",
+        "default": [],
+        "help": "a stream's store whose table replaces that of the source; may be repeated",
+    },
     "--feeds": {"required": True, "help": "the folder of the request feeds"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--models": {"required": True, "help": "a model store, such as <warehouse>/model"},
@@ -65,6 +70,14 @@ OPTIONS = {
 }
 
 
+def open_source(spark: SparkSession, location: str) -> Source:
+    """The tables at a JDBC URL, in a store, or in a plain folder of Parquet files."""
+    if location.startswith("jdbc:"):
+        return Database(spark, location)
+    store = TableStore(spark, location)
+    return store if store.snapshot().version else ParquetSource(spark, location)
+
+
 class Commands:
     """The subcommands. Each returns a table to show, or the version that it published."""
 
@@ -74,10 +87,8 @@ class Commands:
 
     @property
     def source(self) -> Source:
-        if self.args.source.startswith("jdbc:"):
-            return Database(self.spark, self.args.source)
-        store = TableStore(self.spark, self.args.source)
-        return store if store.snapshot().version else ParquetSource(self.spark, self.args.source)
+        streams = [TableStore(self.spark, path) for path in self.args.live]
+        return LiveSource(open_source(self.spark, self.args.source), streams)
 
     @property
     def feeds(self) -> ParquetSource:
@@ -107,10 +118,12 @@ class Commands:
         """Rebuild the marts from the raw layer."""
         return build_marts(self.warehouse, self.as_of)
 
-    def train(self) -> None:
+    def train(self) -> DataFrame | None:
         """Train on the interaction mart and register the model."""
         matrix = self.warehouse.analytics.read("mart_user_movie_matrix")
-        train_model(matrix, self.warehouse.models, self.as_of, FitSettings(self.args.components))
+        models = self.warehouse.models
+        model = train_model(matrix, models, self.as_of, FitSettings(self.args.components))
+        return None if model is None else models.of_run("training_runs", model.run_id)
 
     def warm_start(self) -> DataFrame:
         """Refine the latest model with a few sweeps; repeat with the same time to resume."""
@@ -176,23 +189,23 @@ class Commands:
 
 
 ARGUMENTS: dict[Callable, str] = {
-    Commands.refresh: "--source --warehouse --as-of",
-    Commands.load: "--source --warehouse",
+    Commands.refresh: "--source --live --warehouse --as-of",
+    Commands.load: "--source --live --warehouse",
     Commands.transform: "--warehouse --as-of",
     Commands.train: "--warehouse --as-of --components",
     Commands.warm_start: "--warehouse --as-of --sweeps",
-    Commands.recommend: "--source --models --target --length",
+    Commands.recommend: "--source --live --models --target --length",
     Commands.dashboard: "--warehouse --target --genre --title",
-    Commands.census: "--source --warehouse",
+    Commands.census: "--source --live --warehouse",
     Commands.sql: "--warehouse statement",
-    Commands.copy: "--source --target",
+    Commands.copy: "--source --live --target",
     Commands.screen: "--feeds --target",
-    Commands.apply: "feed --source --feeds --target --as-of",
-    Commands.delete: "--source --feeds --target",
-    Commands.update_mart: "--source --feeds --warehouse",
-    Commands.recover: "--source --feeds --target --warehouse --as-of",
-    Commands.stream: "job --source --feeds --target --as-of --every",
-    Commands.serve: "--source --feeds --models --target --every",
+    Commands.apply: "feed --source --live --feeds --target --as-of",
+    Commands.delete: "--source --live --feeds --target",
+    Commands.update_mart: "--source --live --feeds --warehouse",
+    Commands.recover: "--source --live --feeds --target --warehouse --as-of",
+    Commands.stream: "job --source --live --feeds --target --as-of --every",
+    Commands.serve: "--source --live --feeds --models --target --every",
 }
 
 

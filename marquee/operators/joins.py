@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import estimated_bytes, fits_broadcast, parallelism
+from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 
 # Shuffling a smaller table costs less than finding out whether that can be avoided.
@@ -47,7 +48,9 @@ def salted_join(
     if not hot:
         return rows.join(other, keys, how)
     copies = F.when(key.isin(hot), salts).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    # The partition tells exact copies apart. Unlike a random salt, this one survives a retry.
+    ids = [name for name in ("seq", *PAIR) if name in rows.columns]
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), copies))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -66,7 +66,8 @@ def apply_ratings(
     ratings = source.read("ratings")
     with scratch_space(target.spark):
         judged = _judged(source, requests, "rating")
-        changes = rating_changes(ratings, accepted(judged), greatest_id(ratings, "rating_id"), as_of)
+        last_id = greatest_id(ratings, "rating_id")
+        changes = rating_changes(ratings, accepted(judged), last_id, as_of)
         return target.publish(
             {
                 "ratings": overlay(ratings, changes, PAIR),

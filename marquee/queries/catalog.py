@@ -38,3 +38,17 @@ def watch_history(spark: SparkSession, folder: str) -> DataFrame:
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's ratings with title and genre, newest first."""
     return catalog.rating_history(*read(spark, folder, "ratings", "movies"))
+
+
+def requested_watch_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The watch history of each user for whom the read feed asks, once however often it does."""
+    watched, movies, requests = read(spark, folder, "watched_movies", "movies", "read_requests")
+    users = catalog.deliveries_to("watched", requests, "user_id")
+    return catalog.watch_history(watched, movies, users)
+
+
+def requested_rating_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating history of each user for whom the read feed asks, once however often it does."""
+    ratings, movies, requests = read(spark, folder, "ratings", "movies", "read_requests")
+    users = catalog.deliveries_to("ratings", requests, "user_id")
+    return catalog.rating_history(ratings, movies, users)

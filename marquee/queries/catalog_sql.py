@@ -47,3 +47,13 @@ RATING_HISTORY = """
     FROM ratings JOIN movies USING (movie_id)
     WINDOW newest AS (PARTITION BY user_id ORDER BY rated_at DESC NULLS FIRST, movie_id)
 """
+
+REQUESTED_WATCH_HISTORIES = f"""
+    SELECT * FROM ({WATCH_HISTORY})
+    WHERE user_id IN (SELECT user_id FROM read_requests WHERE endpoint = 'watched')
+"""
+
+REQUESTED_RATING_HISTORIES = f"""
+    SELECT * FROM ({RATING_HISTORY})
+    WHERE user_id IN (SELECT user_id FROM read_requests WHERE endpoint = 'ratings')
+"""

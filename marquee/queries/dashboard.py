@@ -25,6 +25,16 @@ def average_rating_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return charts.draw_chart(live_marts(spark, folder), "best_titles")
 
 
+def total_movies_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's big number: all watches of catalog movies."""
+    return charts.draw_chart(live_marts(spark, folder), "watches").drop("rank")
+
+
+def average_movies_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean number of movies watched per user, idle users included."""
+    return metrics.metric_query(live_marts(spark, folder), "mart_users", ["avg_movies_watched"])
+
+
 def users_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 states with the most users."""
     return charts.draw_chart(live_marts(spark, folder), "states")

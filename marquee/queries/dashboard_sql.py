@@ -70,6 +70,9 @@ HEADLINE_METRICS = f"""
            (SELECT avg(like_percentage) FROM ratings_mart) AS avg_like_percentage
 """
 
+TOTAL_MOVIES_WATCHED = f"SELECT sum_total_watches FROM ({HEADLINE_METRICS})"
+AVERAGE_MOVIES_WATCHED = f"SELECT avg_movies_watched FROM ({HEADLINE_METRICS})"
+
 USER_METRICS_DRILLDOWN = f"""
     WITH {USER_MART}
     SELECT 3 AS depth, country, state, city,

@@ -94,7 +94,8 @@ def holdout_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_finished_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment's newest finished run, what it saved, and which one is in service."""
-    return latest_finished_runs(*read(spark, folder, "training_runs", "user_factors", "movie_factors"))
+    store = read(spark, folder, "training_runs", "user_factors", "movie_factors")
+    return latest_finished_runs(*store)
 
 
 def reconstruction_metrics(spark: SparkSession, folder: str) -> DataFrame:

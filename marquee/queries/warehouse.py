@@ -72,6 +72,21 @@ def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     return staging(spark, folder).read("stg_users")
 
 
+def stg_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog as analysts see it."""
+    return staging(spark, folder).read("stg_movies")
+
+
+def stg_watched_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The watches as analysts see them."""
+    return staging(spark, folder).read("stg_watched_movies")
+
+
+def stg_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings as analysts see them, with likes as 1 or 0."""
+    return staging(spark, folder).read("stg_ratings")
+
+
 def build_analytics_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staging views and marts, and measure each by querying it under its name."""
     _loaded_warehouse(spark, folder)
@@ -110,6 +125,16 @@ def mart_user_movie_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_mart(spark, folder, "mart_user_movie_matrix")
 
 
+def watched_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every watch with its username, title and score, which is 0 until the user rates it."""
+    return live_marts(spark, folder).read("mart_user_movie_matrix").where("watched = 1")
+
+
+def rated_not_watched(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings given without a watch: they train the model, yet the movie is still offered."""
+    return live_marts(spark, folder).read("mart_user_movie_matrix").where("watched = 0")
+
+
 def marts_with_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The user and movie figures of a warehouse that fills unmatched joins with zeros."""
     marts = live_marts(spark, folder, zero_fill=True)

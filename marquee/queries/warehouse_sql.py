@@ -70,6 +70,9 @@ LOAD_RAW_RATINGS = """
 """
 
 STG_USERS = f"SELECT * EXCLUDE (email, first_name, last_name) FROM ({LOAD_RAW_USERS})"
+STG_MOVIES = f"{LOAD_RAW_MOVIES} WHERE movie_id IS NOT NULL"
+STG_WATCHED_MOVIES = f"{LOAD_RAW_WATCHED_MOVIES} WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
+STG_RATINGS = f"{LOAD_RAW_RATINGS} WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
 
 BUILD_ANALYTICS_LAYER = f"""
     WITH {MARTS}
@@ -89,6 +92,14 @@ MART_MOVIES = f"WITH {MOVIE_MART} SELECT * FROM movie_mart"
 MART_RATINGS_AGGREGATED = f"WITH {RATINGS_MART} SELECT * FROM ratings_mart"
 MART_USER_MOVIE_MATRIX = f"WITH {MATRIX_MART} SELECT * FROM matrix_mart"
 
+WATCHED_INTERACTIONS = f"""
+    {MART_USER_MOVIE_MATRIX} SEMI JOIN watched_movies USING (user_id, movie_id)
+"""
+
+RATED_NOT_WATCHED = f"""
+    {MART_USER_MOVIE_MATRIX} ANTI JOIN watched_movies USING (user_id, movie_id)
+"""
+
 MARTS_WITH_ZERO_FILL = f"""
     WITH {USER_MART}, {MOVIE_MART}
     SELECT 'mart_users' AS mart, user_id AS id, greatest(total_movies_watched, 1) AS total_watches,

@@ -21,7 +21,8 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each write request that breaks a row rule, with the reason and the column to blame."""
     screened = writes.screen_requests(ParquetSource(spark, folder), new_store(spark, "screened"))
     columns = ["seq", "reason", "column_name"]
-    return stacked({f: screened.read(f"{f}_quarantined").select(columns) for f in ROW_RULES}, "feed")
+    held = {feed: screened.read(f"{feed}_quarantined").select(columns) for feed in ROW_RULES}
+    return stacked(held, "feed")
 
 
 def unique_violations(spark: SparkSession, folder: str) -> DataFrame:

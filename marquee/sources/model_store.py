@@ -102,8 +102,8 @@ class ModelStore:
         run_id = uuid4().hex
         sides = {"user_factors": model.users, "movie_factors": model.movies}
         concurrently(self.spark, lambda name: self._write(name, run_id, sides[name]), sides)
-        users, movies = self._factors(run_id)
-        return replace(model, users=users.drop("run_id"), movies=movies.drop("run_id"), run_id=run_id)
+        users, movies = (side.drop("run_id") for side in self._factors(run_id))
+        return replace(model, users=users, movies=movies, run_id=run_id)
 
     def log_run(
         self,

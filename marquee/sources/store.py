@@ -80,9 +80,11 @@ class TableStore:
         """
         before = self.snapshot()
         written = {name: f"{name}/{before.version + 1}-{uuid4().hex}" for name in tables}
-        concurrently(
-            self.spark, lambda name: tables[name].write.parquet(f"{self.path}/{written[name]}"), tables
-        )
+
+        def write(name: str) -> None:
+            tables[name].write.parquet(f"{self.path}/{written[name]}")
+
+        concurrently(self.spark, write, tables)
 
         kept = sorted(set(before.folders).difference(drop))
         schemas = {name: before.schemas[name] for name in kept}

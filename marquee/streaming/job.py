@@ -60,7 +60,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch `every` so long; without that, stop when caught up."""
         if self.target.snapshot().version == 0 and (tables := self.initial_tables()):
-            self.target.publish({table.name: table.conform(rows) for table, rows in tables.items()})
+            bases = {table.base_name: table.conform(rows) for table, rows in tables.items()}
+            self.target.publish(bases)
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         with _defaults(self.target.spark, STATE_SETTINGS):
@@ -90,7 +91,7 @@ class StreamJob(ABC):
     def _compact(self, tables: Iterable[LiveTable], stored: Snapshot) -> None:
         due = [table for table in tables if table.pending_batches(stored) >= self.compact_after]
         if due:
-            merged = {table.name: table.read(stored) for table in due}
+            merged = {table.base_name: table.read(stored) for table in due}
             self.target.publish(merged, drop=[table.changes_name for table in due])
 
 

@@ -1,6 +1,7 @@
 """A stored table that a stream changes without rewriting it for every batch."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from marquee.sources.store import Snapshot
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table `name`, plus `<name>_changes`, to which each batch appends the rows it changed.
+    """A table stored as `<name>_base` and `<name>_changes`, to which each batch appends.
 
     The latest row per `key` counts. A table without a key only ever gains rows.
     """
@@ -23,6 +24,11 @@ class LiveTable:
     schema: str
     key: tuple[str, ...] = ()
 
+    @property
+    def base_name(self) -> str:
+        """Where the rows as of the last compaction are stored."""
+        return f"{self.name}_base"
+
     @property
     def changes_name(self) -> str:
         """Where the changes since the last compaction are stored."""
@@ -39,7 +45,8 @@ class LiveTable:
             rows = stored.read(name)
             return rows if batch is None else narrowed(rows, batch, self.key)
 
-        base = part(self.name) if self.name in stored else no_rows(stored.spark, self.schema)
+        has_base = self.base_name in stored
+        base = part(self.base_name) if has_base else no_rows(stored.spark, self.schema)
         if self.changes_name not in stored:
             return base
         changes = part(self.changes_name)
@@ -56,8 +63,6 @@ class LiveTable:
 
     def greatest_id(self, stored: Snapshot, column: str) -> int:
         """The greatest id ever stored, found without merging the changes."""
-        parts = [stored.read(name) for name in (self.name, self.changes_name) if name in stored]
-        ids = no_rows(stored.spark, f"{column} BIGINT")
-        for part in parts:
-            ids = ids.union(part.select(column))
-        return greatest_id(ids, column)
+        names = [name for name in (self.base_name, self.changes_name) if name in stored]
+        ids = [stored.read(name).select(column) for name in names]
+        return greatest_id(reduce(DataFrame.union, ids), column) if ids else 0

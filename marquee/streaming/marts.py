@@ -52,7 +52,8 @@ class InteractionStream(_PairStream):
         return watches.unionByName(rating_events(self.feeds.stream("rating_requests")))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
-        return {INTERACTIONS: scored(changed_states(self._transitions(batch, INTERACTIONS, stored)))}
+        moves = self._transitions(batch, INTERACTIONS, stored)
+        return {INTERACTIONS: scored(changed_states(moves))}
 
     def result(self) -> DataFrame:
         return INTERACTIONS.read(self.target.snapshot()).drop("rated", "seq")
@@ -64,7 +65,8 @@ class RatingsMartStream(_PairStream):
     def initial_tables(self) -> Changes:
         ratings = self.source.read("ratings")
         pairs = ratings.selectExpr(*PAIR, "0 AS watched", "1 AS rated", "rating", "int(liked)")
-        return {RATED_PAIRS: pairs, MOVIE_RATINGS: _with_figures(rating_totals(ratings, "movie_id"))}
+        totals = rating_totals(ratings, "movie_id")
+        return {RATED_PAIRS: pairs, MOVIE_RATINGS: _with_figures(totals)}
 
     def stream(self) -> DataFrame:
         return rating_events(self.feeds.stream("rating_requests"))

@@ -1,5 +1,8 @@
 """Streams that apply write requests to the service's own tables."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from marquee.operators.merges import rating_changes, watch_changes
@@ -7,7 +10,8 @@ from marquee.operators.signups import judge_signups, new_users
 from marquee.operators.validation import accepted, judge_requests, rejected
 from marquee.sources.schemas import PAIR, SCHEMAS
 from marquee.sources.scratch import materialize
-from marquee.sources.store import Snapshot
+from marquee.sources.store import Snapshot, TableStore
+from marquee.sources.tables import Source
 from marquee.streaming.job import Changes, StreamJob, first_deliveries
 from marquee.streaming.live_table import LiveTable
 
@@ -22,6 +26,25 @@ REJECTED = {
 }
 
 
+@dataclass(frozen=True)
+class LiveSource:
+    """A source whose users, watches or ratings come from the streams that keep them current.
+
+    `streams` are the stores that those streams publish to. Other tables come from `source`.
+    """
+
+    source: Source
+    streams: Sequence[TableStore]
+
+    def read(self, name: str) -> DataFrame:
+        """The table as of its stream's last published batch."""
+        for stored in (stream.snapshot() for stream in self.streams):
+            for table in (USERS, WATCHES, RATINGS):
+                if table.name == name and table.base_name in stored:
+                    return table.read(stored).drop("seq")
+        return self.source.read(name)
+
+
 class WatchStream(StreamJob):
     """Keeps the watch table current. A pair's first request wins, whenever it is delivered."""
 

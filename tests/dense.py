@@ -26,8 +26,8 @@ class Matrix(NamedTuple):
 
     @classmethod
     def of_source(cls, source):
-        cells = run_sql(source.folder, INTERACTION_MATRIX).drop_columns(["user_index", "movie_index"])
-        return cls.of(rows_of(cells))
+        cells = run_sql(source.folder, INTERACTION_MATRIX)
+        return cls.of(rows_of(cells.drop_columns(["user_index", "movie_index"])))
 
     def best_explained(self, rank):
         """The squared error that the best unconstrained fit of that rank removes."""

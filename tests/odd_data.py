@@ -12,6 +12,8 @@ LARGEST_INT = 2**31 - 1
 TEXTS = [None, "", " ", "a", "A", "a ", "Zoë", "é", "😀", "😀x", "～", "x\n'\"\\\t", "n" * 100]
 STATES = [None, "", "SP", "sp", "RJ", "😀😀"]
 GENRES = [None, "", "Drama", "drama", "Drama ", "Comedy/Noir"]
+ENDPOINTS = ["user", "movie", "Catalog", "watched", *["catalog", "recommendations"] * 2]
+STORED_RATINGS = [None, 1.0, 3.3, 4.1, 5.0]
 SENT_RATINGS = [None, float("nan"), float("inf"), -1.0, 0.96, 5.04, 1e12]
 SENT_RATINGS += [1.0, 1.05, 2.25, 3.96, 4.0, 4.35, 4.95, 5.0] * 3
 
@@ -56,10 +58,10 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
         username = pick([text(100), "popular", *[f"user{random.randrange(60)}"] * 3])
         email = pick([text(255), *[f"{random.randrange(60)}@example.com"] * 5])
-        return username, email, text(100), text(100), text(100), text(2), text(100), pick([None, -1, 30])
+        return username, email, *map(text, [100, 100, 100, 2, 100]), pick([None, -1, 30])
 
     def read_call() -> tuple:
-        endpoint = pick(["user", "movie", "Catalog", "watched", *["catalog", "recommendations"] * 2])
+        endpoint = pick(ENDPOINTS)
         limit = pick([None, -1, 0, 1, 1, 3, 10, LARGEST_INT])
         offset = pick([None, None, -1, 0, 2, 17, 18, LARGEST_INT])
         return endpoint, *requested_pair(), pick([*GENRES, "Western"]), limit, offset
@@ -87,7 +89,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "watched_movies": [(2**33 + 2 * n, *pair, pick(TIMES)) for n, pair in enumerate(watches)],
         "ratings": [
-            (n - 500, *pair, pick([None, 1.0, 3.3, 4.1, 5.0]), pick([None, True, False]), pick(TIMES))
+            (n - 500, *pair, pick(STORED_RATINGS), pick([None, True, False]), pick(TIMES))
             for n, pair in enumerate(pairs(90))
         ],
         "signup_requests": feed(150, signup),

@@ -76,6 +76,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_matches(query, sql: str, source: ParquetSource) -> None:
+    """A query returns the same columns, types and rows as its statement in DuckDB."""
+    actual, expected = query(source.spark, source.folder).toArrow(), run_sql(source.folder, sql)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(actual, expected)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed midway."""
 

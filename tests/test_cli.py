@@ -3,8 +3,10 @@ import shlex
 import pytest
 
 from marquee.cli import main
+from marquee.queries.writes_sql import RECORD_WATCHES
 from marquee.sources.model_store import ModelStore
 from marquee.sources.store import TableStore
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -17,20 +19,33 @@ def run(odd, tmp_path, capsys):
 
 
 def test_from_the_source_to_recommendations(spark, run, tmp_path):
-    assert "watched_movies" in run("load --source {data} --warehouse {out}/w")
-    assert "mart_movies" in run("transform --warehouse {out}/w")
-    run("train --warehouse {out}/w --components 2 --as-of 2026-01-08")
-    assert "reconstruction_error" in run("warm-start --warehouse {out}/w --sweeps 1 --as-of 2026-01-09")
-    assert "ml_model_nmf" in run("recommend --source {data} --models {out}/w/model --target {out}/r")
-    assert "heatmap" in run("dashboard --warehouse {out}/w --target {out}/d --genre Drama")
-    assert "analytics" in run("census --source {data} --warehouse {out}/w")
-    assert "25|" in run("sql --warehouse {out}/w 'SELECT count(*) FROM mart_users'")
+    printed = {
+        "load --source {data} --warehouse {out}/w": "watched_movies",
+        "transform --warehouse {out}/w": "mart_movies",
+        "train --warehouse {out}/w --components 2 --as-of 2026-01-08": "training_20260108",
+        "warm-start --warehouse {out}/w --sweeps 1 --as-of 2026-01-09": "reconstruction_error",
+        "recommend --source {data} --models {out}/w/model --target {out}/r": "ml_model_nmf",
+        "dashboard --warehouse {out}/w --target {out}/d --genre Drama": "heatmap",
+        "census --source {data} --warehouse {out}/w": "analytics",
+        "sql --warehouse {out}/w 'SELECT count(*) FROM mart_users'": "25|",
+    }
+    for command, text in printed.items():
+        assert text in run(command)
     assert len(ModelStore(spark, f"{tmp_path}/w/model").serving_run_ids(5)) == 2
 
 
 def test_write_jobs_follow_each_other_in_one_store(spark, run, tmp_path):
     run("copy --source {data} --target {out}/db")
+    inputs = " --source {out}/db --feeds {data}"
     for job in ("apply watch", "delete"):
-        run(job + " --source {out}/db --feeds {data} --target {out}/db")
+        run(job + inputs + " --target {out}/db")
     assert TableStore(spark, f"{tmp_path}/db").snapshot().version == 3
-    assert "verdict" in run("stream reject-monitor --source {out}/db --feeds {data} --target {out}/s")
+    assert "verdict" in run("stream reject-monitor" + inputs + " --target {out}/s")
+
+
+def test_jobs_can_read_the_table_that_a_stream_keeps(odd, run, tmp_path):
+    run("stream watches --source {data} --feeds {data} --target {out}/live")
+    run("copy --source {data} --live {out}/live --target {out}/db")
+    copied = TableStore(odd.spark, f"{tmp_path}/db")
+    assert_same_rows(copied.read("watched_movies"), run_sql(odd.folder, RECORD_WATCHES))
+    assert_same_rows(copied.read("ratings"), odd.read("ratings"))

@@ -23,7 +23,8 @@ def test_movies_that_share_a_title_count_equally(marts):
 
 def test_a_metric_query_filters_groups_and_limits(marts):
     watches = ["sum_total_watches", "genre_count"]
-    assert rows_of(metric_query(marts, "mart_movies", watches, ["genre"], limit=1)) == [("Drama", 3, 3)]
+    most_watched = metric_query(marts, "mart_movies", watches, ["genre"], limit=1)
+    assert rows_of(most_watched) == [("Drama", 3, 3)]
     assert rows_of(metric_query(marts, "mart_movies", watches, where="imdb_rating < 8")) == [(1, 1)]
 
 
@@ -57,7 +58,8 @@ def test_activity_quantiles_are_estimated_closely(request, data):
     source = request.getfixturevalue(data)
     estimated = rows_of(dashboard.approx_activity_quantiles(source.spark, source.folder))
     exact = rows_of(run_sql(source.folder, SORTED_ACTIVITY_BY_STATE))
-    for (state, count, *estimates, most), (true_state, values) in zip(estimated, exact, strict=True):
+    for row, (true_state, values) in zip(estimated, exact, strict=True):
+        state, count, *estimates, most = row
         assert (state, count, most) == (true_state, len(values), values[-1])
         for share, estimate in zip([0.5, 0.9, 0.99], estimates):
             first, last = floor((share - 0.005) * count), ceil((share + 0.005) * count)

@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches
 
 TOPICS = ["warehouse", "catalog", "dashboard", "writes", "training", "recommendations", "streams"]
 
@@ -19,12 +19,6 @@ def stated_queries(topics):
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-def assert_matches(query, sql, source):
-    actual, expected = query(source.spark, source.folder).toArrow(), run_sql(source.folder, sql)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(actual, expected)
-
-
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries(TOPICS)))
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_matches_sql(request, data, query, sql):

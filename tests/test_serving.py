@@ -60,7 +60,8 @@ def test_histories_can_be_asked_for_some_users(small):
 
 def test_means_of_huge_counts_are_still_told_apart(spark):
     count = 10**12
-    totals = [(45 * count + 1, count), (45 * (count + 1) + 1, count + 1), (90 * count + 2, 2 * count)]
+    totals = [(45 * votes + 1, votes) for votes in (count, count + 1)]
+    totals.append((90 * count + 2, 2 * count))
     assert len({total / votes for total, votes in totals}) == 1
     ratios = frame(spark, "total BIGINT, votes BIGINT", totals)
     first, second, third = ratios.select(*exact_ratio(F.col("total"), F.col("votes"))).collect()
@@ -113,5 +114,6 @@ def test_retraining_gives_every_active_user_a_personal_list(odd):
     active = set(Matrix.of_source(odd).user_ids)
     assert sources.keys() == {row.user_id for row in odd.read("users").collect()}
     # User 1 has watched every movie that anyone else has.
-    assert {user for user in sources if sources[user] == "fallback_sql"} == sources.keys() - active | {1}
+    without_model = {user for user in sources if sources[user] == "fallback_sql"}
+    assert without_model == sources.keys() - active | {1}
     assert lists.join(odd.read("watched_movies"), ["user_id", "movie_id"]).isEmpty()

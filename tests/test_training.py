@@ -50,7 +50,8 @@ def test_the_logged_run_describes_the_saved_model(odd, pairs, models, caplog):
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_the_fit_is_nearly_as_good_as_an_unconstrained_one(request, data):
     source = request.getfixturevalue(data)
-    dense, rows = Matrix.of_source(source), rows_of(training.fit_factors(source.spark, source.folder))
+    dense = Matrix.of_source(source)
+    rows = rows_of(training.fit_factors(source.spark, source.folder))
     assert [row[1] for row in rows[::10]] == dense.movie_ids + dense.user_ids
     weights = np.array([row[3] for row in rows]).reshape(-1, 10)
     movies, users = np.split(weights, [len(dense.movie_ids)])

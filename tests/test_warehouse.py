@@ -41,7 +41,8 @@ def test_masking(spark):
 
 def test_times_are_cut_down_in_any_era(spark):
     seconds = [datetime(1969, 12, 31, 23, 59, 59), datetime(2025, 3, 9, 2, 30, 7)]
-    times = frame(spark, "t TIMESTAMP_NTZ", [(time.replace(microsecond=999_999),) for time in seconds])
+    just_before_the_next = [(time.replace(microsecond=999_999),) for time in seconds]
+    times = frame(spark, "t TIMESTAMP_NTZ", just_before_the_next)
     assert rows_of(conform_types(times)) == [(time,) for time in seconds]
 
 
@@ -146,9 +147,9 @@ def test_analysts_cannot_change_anything(loaded, statement):
 
 def test_java_methods_do_not_run_while_a_query_is_checked(loaded):
     call = "reflect('java.lang.System', 'setProperty', 'marquee.touched', 'yes')"
-    for statement in (f"VALUES ({call})", f"SELECT 1 LIMIT int({call})", f"FROM range(int({call}))"):
+    for statement in ("VALUES ({})", "SELECT 1 LIMIT int({})", "FROM range(int({}))"):
         with pytest.raises((StatementRefused, AnalysisException)):
-            run_query(loaded, statement)
+            run_query(loaded, statement.format(call))
     assert loaded.spark._jvm.System.getProperty("marquee.touched") is None
 
 

@@ -33,7 +33,8 @@ def signup(seq, username, email, time=None):
 
 
 def successes(spark, requests):
-    judged = signups.judge_signups(frame(spark, "users", []), frame(spark, "signup_requests", requests))
+    nobody = frame(spark, "users", [])
+    judged = signups.judge_signups(nobody, frame(spark, "signup_requests", requests))
     return sorted(row.seq for row in judged.where("reason IS NULL").collect())
 
 
@@ -94,7 +95,8 @@ def test_a_batch_is_applied_in_place_and_only_once(odd, store, job, feed, table,
 def test_screening_files_each_request_exactly_once(odd, store):
     screened = writes.screen_requests(odd, store)
     for feed in ("signup", "watch", "rating"):
-        passed, held = (screened.read(f"{feed}_{v}").select("seq") for v in ("passed", "quarantined"))
+        passed = screened.read(f"{feed}_passed").select("seq")
+        held = screened.read(f"{feed}_quarantined").select("seq")
         assert_same_rows(passed.union(held), odd.read(f"{feed}_requests").select("seq").distinct())
 
 
@@ -170,7 +172,10 @@ def test_replay_follows_accounts_that_come_and_go(spark, tmp_path, store, wareho
         ],
         "watch_requests": [(seq, user(), seq % 4, time()) for seq in range(60)],
         "rating_requests": [(seq, user(), seq % 4, seq / 10, None, time()) for seq in range(60)],
-        "delete_requests": [(0, None, 3, time()), *((n, user(), None, time()) for n in range(1, 14))],
+        "delete_requests": [
+            (0, None, 3, time()),
+            *((seq, user(), None, time()) for seq in range(1, 14)),
+        ],
     }
     assert_recovered(spark, tables, tmp_path, store, warehouse)
 
