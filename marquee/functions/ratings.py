@@ -1,5 +1,7 @@
 """How stars and likes are stored, averaged and turned into scores."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,20 @@ def interaction_score(rating: Column, liked: Column) -> Column:
     return rating * RATING_WEIGHT + liked * LIKED_WEIGHT
 
 
+def rounded_rating(sent: Column) -> Column:
+    """The rating as written in decimal, to one place with halves going up: 4.35 gives 4.4.
+
+    The double that is written 4.35 lies a little below 4.35. So it is compared with the double
+    nearest to the halfway point, which is exact and far cheaper than going through its digits.
+    """
+    below = F.floor(sent * 10)
+    return (below + (sent >= (2 * below + 1) / 20).cast("int")) / 10
+
+
 def stored_rating(sent: Column) -> Column:
-    """The rating as written in decimal, to one place with halves going up: 4.35 gives 4.4."""
-    return sent.cast("decimal(2,1)")
+    """The `rounded_rating` in the type of the ratings table."""
+    digits = tenths(rounded_rating(sent)).cast("decimal(2,0)")
+    return (digits * F.lit(Decimal("0.1"))).cast("decimal(2,1)")
 
 
 def default_liked(liked: Column, sent: Column) -> Column:

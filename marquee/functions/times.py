@@ -27,16 +27,29 @@ def request_time(as_of: datetime) -> Column:
     return F.coalesce("ts", moment(as_of))
 
 
+def microseconds(time: Column) -> Column:
+    """The number of microseconds since 1970, which is negative before then."""
+    return F.call_function("div", time - moment(datetime(1970, 1, 1)), _microsecond())
+
+
 def whole_seconds(time: Column) -> Column:
     """The time without its fraction of a second."""
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("second"), time) % 1)
+    return _cut_down(time, 1_000_000)
 
 
 def whole_hours(time: Column) -> Column:
     """The start of the hour that the time falls into."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return _cut_down(time, 3_600_000_000)
 
 
 def newest_first(time: Column) -> Column:
     """A sort key that ascends as the time descends."""
-    return moment(datetime(1970, 1, 1)) - time
+    return -microseconds(time)
+
+
+def _cut_down(time: Column, unit_in_microseconds: int) -> Column:
+    return time - _microsecond() * F.pmod(microseconds(time), F.lit(unit_in_microseconds))
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")

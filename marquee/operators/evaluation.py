@@ -72,25 +72,22 @@ def churn(old: Model, new: Model, watched: DataFrame, n: int = DEFAULT_LIST_LENG
         return Recommender(model).best_unseen(watched, n)
 
     picks = dict(zip(["old", "new"], concurrently(watched.sparkSession, picks_of, [old, new])))
-    lists = (
+    changes = (
         stacked(picks, "model")
+        .repartition("user_id")
+        .groupBy(*PAIR)
+        .agg(*(F.expr(f"max(if(model = '{name}', rank, NULL)) AS {name}") for name in picks))
         .groupBy("user_id")
         .agg(
-            F.expr("collect_list(movie_id) FILTER (WHERE model = 'old') AS old"),
-            F.expr("collect_list(movie_id) FILTER (WHERE model = 'new') AS new"),
-            F.expr("max(movie_id) FILTER (WHERE model = 'old' AND rank = 1) AS old_first"),
-            F.expr("max(movie_id) FILTER (WHERE model = 'new' AND rank = 1) AS new_first"),
+            F.expr("int(count_if(old IS NOT NULL AND new IS NOT NULL)) AS kept"),
+            F.expr("int(count_if(old IS NULL)) AS added"),
+            F.expr("int(count_if(new IS NULL)) AS dropped"),
+            F.expr("max(if(old = 1, movie_id, NULL)) AS old_first"),
+            F.expr("max(if(new = 1, movie_id, NULL)) AS new_first"),
         )
     )
     shared = new.users.select("user_id").join(old.users, "user_id", "left_semi")
-    return shared.join(lists, "user_id", "left").selectExpr(
-        "user_id",
-        "zeroifnull(array_size(array_intersect(old, new))) AS kept",
-        "zeroifnull(array_size(array_except(new, old))) AS added",
-        "zeroifnull(array_size(array_except(old, new))) AS dropped",
-        "old_first",
-        "new_first",
-    )
+    return shared.join(changes, "user_id", "left").fillna(0, ["kept", "added", "dropped"])
 
 
 def with_hits(picks: DataFrame, later_watches: DataFrame) -> DataFrame:

@@ -4,18 +4,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ratings import interaction_score
+from marquee.operators.joins import look_up
 from marquee.sources.schemas import PAIR
 
 
+def watches(watched: DataFrame) -> DataFrame:
+    """What the watch table adds to a pair's state."""
+    return watched.selectExpr(*PAIR, "1 AS watched")
+
+
+def opinions(ratings: DataFrame) -> DataFrame:
+    """What the ratings table adds to a pair's state."""
+    return ratings.selectExpr(*PAIR, "1 AS rated", "double(rating)", "int(liked)")
+
+
 def pair_states(watched: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per pair that is watched, rated or both, with flags as 1 or 0.
 
     One outer join finds the watches with their ratings and the ratings without a watch, so each
     table is read once. It is keyed by the whole pair and so has no hot key.
     """
-    watches = watched.selectExpr(*PAIR, "1 AS watched")
-    opinions = ratings.selectExpr(*PAIR, "1 AS rated", "double(rating)", "int(liked)")
-    return watches.join(opinions, PAIR, "full").fillna(0, ["watched", "rated"])
+    return watches(watched).join(opinions(ratings), PAIR, "full").fillna(0, ["watched", "rated"])
 
 
 def as_shown(value: Column, watched: Column) -> Column:
@@ -33,3 +42,16 @@ def scored(states: DataFrame) -> DataFrame:
 def interactions(watched: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every watched or rated pair with `watched`, `rating`, `liked` and `interaction_score`."""
     return scored(pair_states(watched, ratings)).drop("rated")
+
+
+def positive_interactions(watched: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The pairs of `interactions` that score above 0, with their `interaction_score`.
+
+    Only ratings score. A watch matters just to the few that lack stars or a like, so all other
+    ratings skip the join.
+    """
+    is_complete = F.isnotnull("rating") & F.isnotnull("liked")
+    partial = look_up(opinions(ratings.where(~is_complete)), watched, PAIR, "left_semi")
+    score = interaction_score(F.zeroifnull("rating"), F.zeroifnull("liked"))
+    scoring = opinions(ratings.where(is_complete)).unionByName(partial)
+    return scoring.select(*PAIR, score.alias("interaction_score")).where("interaction_score > 0")

@@ -6,24 +6,25 @@ spares an id that is given out later, and the names of a deleted user become fre
 """
 
 from datetime import datetime
+from decimal import Decimal
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.times import request_time
+from marquee.functions.times import microseconds, request_time
 from marquee.operators.deletes import Deletions
 from marquee.operators.ids import greatest_id
 from marquee.operators.joins import salted_join, without_unknown
 from marquee.operators.merges import overlay, rating_changes, watch_changes
-from marquee.operators.ordering import with_rank
 from marquee.operators.signups import UNIQUE_COLUMNS, judge_signups, new_users
 from marquee.operators.validation import well_formed
-from marquee.session import concurrently
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Source, Tables
 
+_PLACE = "decimal(38,0)"
+
 
 class WriteFeeds(NamedTuple):
     """The four feeds of write requests, in their order of precedence at equal times."""
@@ -41,42 +42,38 @@ class WriteFeeds(NamedTuple):
 
 def replay(tables: Tables, feeds: WriteFeeds, as_of: datetime) -> Tables:
     """The tables after all requests. New watches and ratings that survive get consecutive ids."""
-    feeds = _on_one_timeline(feeds, as_of)
+    feeds = WriteFeeds(*(_on_timeline(feed, number, as_of) for number, feed in enumerate(feeds)))
     accounts = _accounts(tables.users, feeds, as_of).where("deleted_seq IS NULL")
+    openings = materialize(accounts.select("user_id", "created_seq"))
     deletions = Deletions.requested(feeds.delete_requests)
     movies = deletions.spare(tables.movies)
 
     def lasting(requests: DataFrame, feed: str) -> DataFrame:
         valid = without_unknown(well_formed(requests, feed), movies, "movie_id")
-        openings = accounts.select("user_id", "created_seq")
         by_users = salted_join(valid, openings, "user_id", like=requests)
         return by_users.where("coalesce(seq > created_seq, true)")
 
-    def merged(feed: str) -> DataFrame:
-        stored, requests, changes = {
-            "watch": (tables.watched_movies, feeds.watch_requests, watch_changes),
-            "rating": (tables.ratings, feeds.rating_requests, rating_changes),
-        }[feed]
-        kept, last_id = deletions.spare(stored), greatest_id(stored, stored.columns[0])
-        return overlay(kept, changes(kept, lasting(requests, feed), last_id, as_of), PAIR)
+    watched, ratings = deletions.spare(tables.watched_movies), deletions.spare(tables.ratings)
+    last_id = greatest_id(tables.watched_movies, "watched_id")
+    added = watch_changes(watched, lasting(feeds.watch_requests, "watch"), last_id, as_of)
+    last_id = greatest_id(tables.ratings, "rating_id")
+    changed = rating_changes(ratings, lasting(feeds.rating_requests, "rating"), last_id, as_of)
+    return Tables(
+        accounts.select(tables.users.columns),
+        movies,
+        watched.unionByName(added.drop("seq")),
+        overlay(ratings, changed, PAIR),
+    )
 
-    watched, ratings = concurrently(movies.sparkSession, merged, ["watch", "rating"])
-    return Tables(accounts.select(tables.users.columns), movies, watched, ratings)
 
+def _on_timeline(feed: DataFrame, precedence: int, as_of: datetime) -> DataFrame:
+    """Replace `seq` with one wide number that orders requests by time, feed and their own `seq`.
 
-def _on_one_timeline(feeds: WriteFeeds, as_of: datetime) -> WriteFeeds:
-    """Each request once, with its place among the requests of all feeds as its `seq`."""
-    first, *others = (
-        feed.distinct().withColumns({"feed": F.lit(number), "ts": request_time(as_of)})
-        for number, feed in enumerate(feeds)
-    )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    ranked = with_rank(materialize(first), ["ts", "feed", "seq"])
-    timeline = materialize(ranked.withColumn("seq", F.col("rank")))
-    return WriteFeeds(
-        *(timeline.where(f"feed = {n}").select(feed.columns) for n, feed in enumerate(feeds))
-    )
+    That spares sorting all feeds together just to number their requests.
+    """
+    moment = microseconds(request_time(as_of)) * len(WriteFeeds._fields) + precedence
+    place = moment.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("seq")
+    return feed.withColumn("seq", place.cast(_PLACE))
 
 
 def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame:
@@ -97,7 +94,7 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
         )
         return accounts.join(materialize(ends), "user_id", "left")
 
-    alive = settled = with_end(users.withColumn("created_seq", F.lit(None).cast("bigint")))
+    alive = settled = with_end(users.withColumn("created_seq", F.lit(None).cast(_PLACE)))
     pending = well_formed(feeds.signup_requests, "signup")
     while True:
         judged = materialize(judge_signups(alive, pending))
@@ -111,7 +108,7 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
         pending = pending.where(F.col("seq") >= restart)
 
 
-def _first_wrongly_refused(judged: DataFrame, created: DataFrame) -> int | None:
+def _first_wrongly_refused(judged: DataFrame, created: DataFrame) -> Decimal | None:
     """The first refused sign-up that wants a name of one of these accounts after its deletion."""
     refused = judged.where("reason = 'taken'")
     by_username, by_email = (

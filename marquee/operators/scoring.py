@@ -53,19 +53,22 @@ def gram_matrix(length: int) -> Column:
     return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
 
 
-def reconstruction_errors(cells: DataFrame, model: Model) -> DataFrame:
+def reconstruction_errors(
+    cells: DataFrame, model: Model, like: DataFrame | None = None
+) -> DataFrame:
     """One row of `rmse`, `mae` and `reconstruction_error` over all the model's users by movies.
 
     If every cell were 0, the squared error would be the inner product of the two Gram matrices
     and, as predictions are never negative, the absolute error that of the two vector sums. Only
-    the nonzero cells need a correction. A model without cells gives no row.
+    the nonzero cells need a correction. A model without cells gives no row. For `like`, see
+    `with_predictions`.
     """
     length = model.n_components
     element_sums = F.array(*(F.expr(f"sum(features[{i}])") for i in range(length)))
     moments = F.struct(
         element_sums.cast("array<double>").alias("sums"), gram_matrix(length).alias("gram")
     )
-    corrections = with_predictions(cells.where("interaction_score != 0"), model).selectExpr(
+    corrections = with_predictions(cells.where("interaction_score != 0"), model, like).selectExpr(
         "zeroifnull(sum(interaction_score * (interaction_score - 2 * predicted_score))) AS squared",
         "zeroifnull(sum(abs(interaction_score - predicted_score) - predicted_score)) AS absolute",
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import charts, estimates, metrics
-from marquee.operators.marts import MART_NAMES, Marts
+from marquee.operators.marts import MART_NAMES
 from marquee.plans.dashboard import publish_dashboard
-from marquee.queries.common import AS_OF, live_marts, new_store, read, staging, stored_marts
+from marquee.queries.common import live_marts, new_store, read, stored_marts
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +42,7 @@ def users_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def interaction_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 cells of username and title, with their mean score scaled for colouring."""
-    marts = Marts(charts.staging_for_heatmap(staging(spark, folder)), AS_OF)
-    return charts.draw_chart(marts, "heatmap")
+    return charts.heatmap_without_mart(live_marts(spark, folder))
 
 
 def aggregated_ratings_by_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +79,9 @@ def cross_filter_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_filter_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """What the dashboard shows for each title that a viewer can pick."""
-    titles = charts.pickable_titles(live_marts(spark, folder))
-    marts = Marts(charts.staging_for_titles(staging(spark, folder), titles), AS_OF)
-    return charts.dashboard_per_title(marts, titles)
+    marts = live_marts(spark, folder)
+    titles = charts.pickable_titles(marts)
+    return charts.dashboard_per_title(charts.marts_of_titles(marts, titles), titles)
 
 
 def approx_genre_audience(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.model import Model
 from marquee.operators import approximate, evaluation, fallback
+from marquee.operators.interactions import positive_interactions
 from marquee.operators.point_in_time import lists_at_request_time
 from marquee.operators.recommend import (
     DEFAULT_LIST_LENGTH,
@@ -15,14 +16,7 @@ from marquee.operators.recommend import (
 from marquee.operators.scoring import with_predictions
 from marquee.plans.refresh import refresh
 from marquee.plans.serving import publish_recommendations, serve_requests
-from marquee.queries.common import (
-    AS_OF,
-    new_store,
-    new_warehouse,
-    read,
-    scored_pairs,
-    serving_model,
-)
+from marquee.queries.common import AS_OF, new_store, new_warehouse, read, serving_model
 from marquee.sources.model_store import ModelStore
 from marquee.sources.schemas import PAIR
 from marquee.sources.tables import SERVICE_TABLES, ParquetSource
@@ -68,8 +62,8 @@ def recommend_from_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_offline(spark: SparkSession, folder: str) -> DataFrame:
     """Every model user's five best movies among those that they have not scored above 0."""
-    model, pairs = serving_model(spark, folder), scored_pairs(spark, folder)
-    return Recommender(model).offline_lists(pairs, DEFAULT_LIST_LENGTH)
+    scored = positive_interactions(*read(spark, folder, "watched_movies", "ratings"))
+    return Recommender(serving_model(spark, folder)).offline_lists(scored, DEFAULT_LIST_LENGTH)
 
 
 def recommend_fallback(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from marquee.model import Model
 from marquee.operators import matrix
 from marquee.operators.audits import stacked
 from marquee.operators.factorization.fold_in import fold_in_users
+from marquee.operators.interactions import positive_interactions
 from marquee.operators.runs import latest_finished_runs
 from marquee.operators.scoring import reconstruction_errors
 from marquee.plans.training import backtest, compare_model_sizes, train_model
@@ -101,7 +102,9 @@ def latest_finished_run(spark: SparkSession, folder: str) -> DataFrame:
 def reconstruction_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The serving model's error on today's scores, over all its users and movies."""
     model = serving_model(spark, folder)
-    return reconstruction_errors(_cells(spark, folder), model).select(
+    watched, ratings = read(spark, folder, "watched_movies", "ratings")
+    cells = positive_interactions(watched, ratings)
+    return reconstruction_errors(cells, model, like=ratings).select(
         F.lit(model.run_id).cast("string").alias("run_id"),
         F.lit(model.num_users).cast("bigint").alias("num_users"),
         F.lit(model.num_movies).cast("bigint").alias("num_movies"),

@@ -1,4 +1,5 @@
 """Structured Streaming jobs that keep tables current while requests arrive.
 
-None of them uses a watermark: a request counts however late it is delivered.
+A request counts however late it is delivered, so no watermark could ever expire what a job has to
+remember. Its state therefore lives in tables, which are published together with its results.
 """

@@ -1,12 +1,11 @@
 """What all streaming jobs share: starting, resuming and publishing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +14,6 @@ from marquee.sources.store import Snapshot, TableStore
 from marquee.sources.tables import Feeds, Source
 from marquee.streaming.live_table import LiveTable
 
-# State that never expires belongs on disk. These apply unless the session has chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 type Changes = dict[LiveTable, DataFrame]
 
 
@@ -62,10 +53,9 @@ class StreamJob(ABC):
         if self.target.snapshot().version == 0 and (tables := self.initial_tables()):
             bases = {table.base_name: table.conform(rows) for table, rows in tables.items()}
             self.target.publish(bases)
-        writer = self.stream().writeStream.outputMode("update").foreachBatch(self._apply)
+        writer = self.stream().writeStream.foreachBatch(self._apply)
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        with _defaults(self.target.spark, STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.target.path}/_checkpoint")
+        return writer.start(checkpointLocation=f"{self.target.path}/_checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process everything delivered so far and return the result."""
@@ -73,14 +63,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
+        stored = self.target.snapshot()
+        if number <= stored.last_batch:
+            return
         with scratch_space(self.target.spark):
-            # Even a replayed batch must be computed, for Spark to rebuild the stream's own state.
-            # Read back, it is also joined under adaptive execution, which splits hot keys.
-            batch = materialize(batch)
-            stored = self.target.snapshot()
-            if number <= stored.last_batch:
-                return
-            changes, stamp = self.changes(batch, stored), F.lit(number).cast("bigint")
+            # The batch is read several times, which is cheapest from columns of a known size.
+            changes, stamp = self.changes(materialize(batch), stored), F.lit(number).cast("bigint")
             appended = {
                 table.changes_name: table.conform(rows).withColumn("batch", stamp)
                 for table, rows in changes.items()
@@ -93,30 +81,3 @@ class StreamJob(ABC):
         if due:
             merged = {table.base_name: table.read(stored) for table in due}
             self.target.publish(merged, drop=[table.changes_name for table in due])
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the first batch that brings it.
-
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so that a request which
-    is sent over and over cannot flood one task.
-    """
-    batch_times = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
-    )
-    return batch_times.where("_first = _last").select(*stream.columns)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, for just long enough that a starting stream copies it."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -10,6 +10,7 @@ from marquee.operators.ids import greatest_id
 from marquee.operators.joins import narrowed
 from marquee.operators.merges import overlay
 from marquee.session import no_rows
+from marquee.sources.scratch import materialize
 from marquee.sources.store import Snapshot
 
 
@@ -57,6 +58,19 @@ class LiveTable:
             changes = changes.withColumn("newest", newest).where("batch = newest")
         return overlay(base, changes, list(self.key))
 
+    def unseen(self, batch: DataFrame, stored: Snapshot) -> DataFrame:
+        """The batch's distinct rows that match none of this table's, stored for repeated use.
+
+        The table's first column should rise over time, so that its old files can be skipped.
+        """
+        fresh = batch.distinct()
+        if self.base_name in stored or self.changes_name in stored:
+            seen = self.read(stored)
+            [least] = batch.agg(F.min(seen.columns[0])).first()
+            recent = narrowed(seen.where(F.col(seen.columns[0]) >= least), batch, seen.columns)
+            fresh = fresh.join(recent, seen.columns, "left_anti")
+        return materialize(fresh)
+
     def pending_batches(self, stored: Snapshot) -> int:
         """How many batches have appended changes since the last compaction."""
         return len(stored.folders.get(self.changes_name, []))
@@ -66,3 +80,7 @@ class LiveTable:
         names = [name for name in (self.base_name, self.changes_name) if name in stored]
         ids = [stored.read(name).select(column) for name in names]
         return greatest_id(reduce(DataFrame.union, ids), column) if ids else 0
+
+
+# The requests that a stream has handled, by which it knows one that is delivered again.
+HANDLED = LiveTable("handled", "seq BIGINT")

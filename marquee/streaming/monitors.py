@@ -10,12 +10,13 @@ from marquee.operators.validation import judge_requests, well_formed
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 from marquee.sources.store import Snapshot
-from marquee.streaming.job import Changes, StreamJob, first_deliveries
-from marquee.streaming.live_table import LiveTable
+from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.live_table import HANDLED, LiveTable
 
 CHART_LENGTH = 10
 RATING_WINDOW = "INTERVAL 24 HOURS"
 
+DAILY_VIEWS = LiveTable("daily_views", "watch_day DATE, user_id BIGINT, movie_id BIGINT")
 DAILY_VIEWERS = LiveTable(
     "daily_viewers", "watch_day DATE, movie_id BIGINT, viewers BIGINT", ("watch_day", "movie_id")
 )
@@ -43,19 +44,19 @@ MATCHES = LiveTable(
 class MostWatchedStream(StreamJob):
     """Keeps each day's chart of the movies with the most distinct viewers.
 
-    The stream's state lets each viewer of a movie through once a day. Counts only grow, so a day's
-    new chart lies among its old entries and the movies whose count has just changed.
+    A viewer of a movie is counted once a day. Counts only grow, so a day's new chart lies among
+    its old entries and the movies whose count has just changed.
     """
 
     def stream(self) -> DataFrame:
         views = well_formed(self.feeds.stream("watch_requests"), "watch")
         day = request_time(self.as_of).cast("date").alias("watch_day")
-        return first_deliveries(views.select(*PAIR, day))
+        return views.select(day, *PAIR)
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
-        key = list(DAILY_VIEWERS.key)
+        views, key = DAILY_VIEWS.unseen(batch, stored), list(DAILY_VIEWERS.key)
         counts = materialize(
-            without_unknown(batch, self.source.read("users"), "user_id")
+            without_unknown(views, self.source.read("users"), "user_id")
             .groupBy(*key)
             .count()
             .join(DAILY_VIEWERS.read(stored, batch), key, "left")
@@ -70,7 +71,7 @@ class MostWatchedStream(StreamJob):
         contenders = counts.unionByName(standing.drop("rank"))
         order = [F.desc("viewers"), "movie_id"]
         chart = top_per_group(contenders, ["watch_day"], order, CHART_LENGTH)
-        return {DAILY_VIEWERS: counts, MOST_WATCHED: chart}
+        return {DAILY_VIEWS: views, DAILY_VIEWERS: counts, MOST_WATCHED: chart}
 
     def result(self) -> DataFrame:
         return MOST_WATCHED.read(self.target.snapshot())
@@ -80,18 +81,20 @@ class RejectMonitorStream(StreamJob):
     """Counts rating requests per hour: those accepted, and those rejected for each reason."""
 
     def stream(self) -> DataFrame:
-        return first_deliveries(self.feeds.stream("rating_requests").drop("liked"))
+        return self.feeds.stream("rating_requests").drop("liked")
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         users, movies = self.source.read("users"), self.source.read("movies")
         hour = whole_hours(request_time(self.as_of)).alias("hour_start")
-        return {
-            VERDICTS: judge_requests(batch, "rating", users, movies)
+        requests = HANDLED.unseen(batch, stored)
+        counts = (
+            judge_requests(requests, "rating", users, movies)
             .groupBy(hour, F.expr("coalesce(reason, 'accepted') AS verdict"))
             .count()
             .join(VERDICTS.read(stored), list(VERDICTS.key), "left")
             .withColumn("requests", F.expr("zeroifnull(requests) + count"))
-        }
+        )
+        return {VERDICTS: counts, HANDLED: requests}
 
     def result(self) -> DataFrame:
         return VERDICTS.read(self.target.snapshot())

@@ -8,8 +8,8 @@ from marquee.operators.recommend import Recommender, recommendation_deliveries
 from marquee.sources.model_store import ModelStore
 from marquee.sources.scratch import Workspace
 from marquee.sources.store import Snapshot
-from marquee.streaming.job import Changes, StreamJob, first_deliveries
-from marquee.streaming.live_table import LiveTable
+from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.live_table import HANDLED, LiveTable
 
 RESPONSES = LiveTable(
     "responses",
@@ -26,11 +26,13 @@ class RecommendationStream(StreamJob):
     _workspace: Workspace | None = field(default=None, init=False)
 
     def stream(self) -> DataFrame:
-        return first_deliveries(recommendation_deliveries(self.feeds.stream("read_requests")))
+        return recommendation_deliveries(self.feeds.stream("read_requests"))
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         movies, ratings, watched = map(self.source.read, ["movies", "ratings", "watched_movies"])
-        return {RESPONSES: self._current_recommender().answer(batch, movies, ratings, watched)}
+        requests = HANDLED.unseen(batch, stored)
+        answers = self._current_recommender().answer(requests, movies, ratings, watched)
+        return {RESPONSES: answers, HANDLED: requests}
 
     def result(self) -> DataFrame:
         return RESPONSES.read(self.target.snapshot())

@@ -12,8 +12,8 @@ from marquee.sources.schemas import PAIR, SCHEMAS
 from marquee.sources.scratch import materialize
 from marquee.sources.store import Snapshot, TableStore
 from marquee.sources.tables import Source
-from marquee.streaming.job import Changes, StreamJob, first_deliveries
-from marquee.streaming.live_table import LiveTable
+from marquee.streaming.job import Changes, StreamJob
+from marquee.streaming.live_table import HANDLED, LiveTable
 
 # `seq` is the request that set a row. It is null in the rows that a table started with.
 USERS = LiveTable("users", f"{SCHEMAS['users']}, seq BIGINT")
@@ -92,12 +92,13 @@ class SignupStream(StreamJob):
         return {USERS: self.source.read("users")}
 
     def stream(self) -> DataFrame:
-        return first_deliveries(self.feeds.stream("signup_requests"))
+        return self.feeds.stream("signup_requests")
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
-        judged = materialize(judge_signups(USERS.read(stored), batch))
+        requests = HANDLED.unseen(batch, stored)
+        judged = materialize(judge_signups(USERS.read(stored), requests))
         added = new_users(judged, USERS.greatest_id(stored, "user_id"), self.as_of)
-        return {USERS: added, REJECTED["signup"]: rejected(judged)}
+        return {USERS: added, REJECTED["signup"]: rejected(judged), HANDLED: requests}
 
     def result(self) -> DataFrame:
         return USERS.read(self.target.snapshot())
