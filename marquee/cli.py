@@ -19,6 +19,7 @@ from marquee.plans.serving import publish_recommendations
 from marquee.plans.training import train_model
 from marquee.plans.warehouse import Warehouse, build_marts, load_raw, stored_tables, take_census
 from marquee.plans.warm_start import warm_start
+from marquee.queries.index import ready_made_queries
 from marquee.session import build_session
 from marquee.sources.database import Database
 from marquee.sources.model_store import ModelStore
@@ -59,12 +60,14 @@ OPTIONS = {
     "--target": {"required": True, "help": "the store to publish to"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's time in UTC (default: now)"},
     "--components": {"type": int, "help": "the length of the vectors (default: up to 10)"},
-    "--sweeps": {"type": int, "default": 10},
+    "--sweeps": {"type": int, "default": 10, "help": "how many passes to make over the matrix"},
     "--length": {"type": int, "default": DEFAULT_LIST_LENGTH, "help": "movies per list"},
     "--genre": {"action": "append", "help": "show only this genre; may be repeated"},
     "--title": {"action": "append", "help": "show only this title; may be repeated"},
     "--every": {"help": "keep running with a batch this often, such as '1 minute'"},
-    "statement": {},
+    "statement": {"help": "a query in Spark SQL"},
+    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "folder": {"help": "the folder of the service's tables, feeds and model store"},
     "feed": {"choices": BATCH_WRITES},
     "job": {"choices": STREAMS},
 }
@@ -149,6 +152,10 @@ class Commands:
         """Run a read-only query on the staging views and marts."""
         return run_query(self.warehouse, self.args.statement)
 
+    def query(self) -> DataFrame:
+        """Run one of the ready-made queries on a folder of Parquet tables."""
+        return ready_made_queries()[self.args.name](self.spark, self.args.folder)
+
     def copy(self) -> Snapshot:
         """Copy the service's tables, unmasked, into a store that the write jobs can change."""
         return self.target.publish(Tables.of(self.source)._asdict())
@@ -198,6 +205,7 @@ ARGUMENTS: dict[Callable, str] = {
     Commands.dashboard: "--warehouse --target --genre --title",
     Commands.census: "--source --live --warehouse",
     Commands.sql: "--warehouse statement",
+    Commands.query: "name folder",
     Commands.copy: "--source --live --target",
     Commands.screen: "--feeds --target",
     Commands.apply: "feed --source --live --feeds --target --as-of",

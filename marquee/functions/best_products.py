@@ -16,10 +16,15 @@ MARGIN = 1e-9
 
 
 class Bounds(NamedTuple):
-    """Per group of movies: a box around their directions, their greatest norm and least id."""
+    """What limits the scores in each group of movies.
+
+    `low` and `high` are the corners of a box around the group's directions, `peak` holds its
+    greatest value of each element, and `norm` is that of its greatest vector.
+    """
 
     low: np.ndarray
     high: np.ndarray
+    peak: np.ndarray
     norm: np.ndarray
     least_id: np.ndarray
 
@@ -29,6 +34,11 @@ def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors / np.where(norms > 0, norms, 1)[:, None], norms
 
 
+def _ordered_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product may sum in any order. Summing by position keeps equal vectors tied."""
+    return (left * right).cumsum(axis=1)[:, -1]
+
+
 class Shortlists:
     """The best movies found so far for each query, by score descending and then by id.
 
@@ -79,8 +89,10 @@ class Shortlists:
             gap = directions - directions.clip(bounds.low[group], bounds.high[group])
             by_distance = 1 + MARGIN - np.einsum("ij,ij->i", gap, gap) / 2
             reach *= np.minimum(by_distance, directions @ bounds.high[group])
-            improvable = self._beats_floor(rows, reach - self.tolerance, bounds.least_id[group])
-            yield group, rows[improvable]
+            near = rows[self._beats_floor(rows, reach - self.tolerance, bounds.least_id[group])]
+            # This bound needs no margin, so it also rules out copies of a movie that merely tie.
+            ceiling = _ordered_products(self.queries[near], bounds.peak[group])
+            yield group, near[self._beats_floor(near, ceiling, bounds.least_id[group])]
 
     def _beats_floor(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         floor = self.floor[rows]
@@ -100,10 +112,11 @@ class MovieBlocks:
         directions, norms = _polar(self.vectors)
         self._sums = np.add.reduceat(self.vectors, starts)
         self._bounds = Bounds(
-            np.minimum.reduceat(directions, starts),
-            np.maximum.reduceat(directions, starts),
-            np.maximum.reduceat(norms, starts),
-            np.minimum.reduceat(self.ids, starts),
+            low=np.minimum.reduceat(directions, starts),
+            high=np.maximum.reduceat(directions, starts),
+            peak=np.maximum.reduceat(self.vectors, starts),
+            norm=np.maximum.reduceat(norms, starts),
+            least_id=np.minimum.reduceat(self.ids, starts),
         )
 
     def improve(self, lists: Shortlists, seen_rows: np.ndarray, seen_ids: np.ndarray) -> None:
@@ -131,6 +144,7 @@ class MovieBlocks:
         seen_rows: np.ndarray,
         seen_places: np.ndarray,
     ) -> None:
+        """Offer the given queries those unseen movies of a block that could make their lists."""
         if not len(rows):
             return
         start = block * BLOCK_SIZE
@@ -141,6 +155,7 @@ class MovieBlocks:
         present = rows[at] == seen_rows[in_block]
         scores[at[present], seen_places[in_block][present] - start] = -1
 
+        # A list without a floor yet takes only as many of the block's best as it has room for.
         needed = lists.floor[rows]
         fillable = np.flatnonzero((needed < 0) & (lists.wanted[rows] <= scores.shape[1]))
         ascending = np.sort(scores[fillable], axis=1)
@@ -148,7 +163,6 @@ class MovieBlocks:
         passing = np.flatnonzero(scores >= needed.clip(min=0)[:, None] * (1 - MARGIN))
         at, offsets = np.divmod(passing, scores.shape[1])
 
-        # A matrix product may sum in any order. Summing by position keeps equal vectors tied.
         rows, places = rows[at], start + offsets
-        exact = (lists.queries[rows] * self.vectors[places]).cumsum(axis=1)[:, -1]
+        exact = _ordered_products(lists.queries[rows], self.vectors[places])
         lists.offer(rows, self.ids[places], exact)

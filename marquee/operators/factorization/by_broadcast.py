@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from marquee.functions.arrays import pack, to_matrix, to_vectors, unpack
 from marquee.functions.least_squares import descend, weighted_sums
+from marquee.functions.vectors import zero_vector
 from marquee.model import USER_VECTORS
 from marquee.operators.factorization.sweep import Sweep, explained_squares, task_count
 from marquee.session import parallelism
@@ -117,6 +118,8 @@ class BroadcastSweeper:
 
         rows = self._cells
         if users is not None:
+            # Long runs of null arrays convert to Arrow far more slowly than empty ones.
+            rows = rows.withColumn("features", zero_vector(0))
             rows = rows.unionByName(users, allowMissingColumns=True)
         blocks = rows.repartition(self._tasks, "user_id").mapInArrow(build, "block BINARY")
         self._cached.append(blocks.persist())

@@ -12,7 +12,7 @@ from marquee.functions.vectors import zero_vector
 
 # A task holds between these numbers of cells.
 MIN_CELLS_PER_TASK = 25_000
-MAX_CELLS_PER_TASK = 4_000_000
+MAX_CELLS_PER_TASK = 2_000_000
 
 
 class Sweep(NamedTuple):

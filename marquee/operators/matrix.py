@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import salted_join
 from marquee.operators.ordering import with_rank
 from marquee.session import concurrently
 from marquee.sources.schemas import PAIR
@@ -31,7 +32,7 @@ def with_axis_positions(cells: DataFrame) -> DataFrame:
         return with_rank(axis, axis.columns).selectExpr(f"{side}_id", f"rank - 1 AS {side}_index")
 
     users, movies = concurrently(cells.sparkSession, positions, ["user", "movie"])
-    placed = cells.join(users, "user_id").join(movies, "movie_id")
+    placed = salted_join(salted_join(cells, users, "user_id"), movies, "movie_id", like=cells)
     return placed.select(*PAIR, "user_index", "movie_index", "interaction_score")
 
 

@@ -8,6 +8,7 @@ enter go on to the shards of the remaining catalog, which are not even built unt
 from collections.abc import Iterator
 from contextvars import copy_context
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,23 +35,27 @@ from marquee.sources.scratch import materialize
 HEAD_SIZE = 16_384
 
 
+class _Edge(NamedTuple):
+    """Which movies are `in_head`. All others lie above `low_id` and not above `magnitude`."""
+
+    in_head: Column
+    low_id: int
+    magnitude: float
+
+
 class MovieSearch:
     """Search over non-negative movie vectors: `movies` has `count` rows of `length` elements."""
 
     def __init__(self, movies: DataFrame, length: int, count: int, head_size: int | None = None):
         self._movies, self._length, self._count = with_geometry(movies, length), length, count
         head_size = min(head_size or HEAD_SIZE, HEAD_SIZE)
-        self._has_tail = count > head_size
+        self._edge = _edge_of_head(self._movies, head_size) if count > head_size else None
+        self._head = self._movies.where(self._edge.in_head) if self._edge else self._movies
+        if count:
+            vectors = movie_arrays(self._head.select("features", *ALIKE_TOGETHER).toArrow(), length)
+            self._head_vectors = movies.sparkSession.sparkContext.broadcast(vectors)
         self._shards: Shards | None = None
         self._context = copy_context()
-        self._in_head = F.lit(True)
-        if self._has_tail:
-            self._last_low_id, self._tail_magnitude = _edge_of_head(self._movies, head_size)
-            is_low = F.col("movie_id") <= self._last_low_id
-            self._in_head = is_low | (F.col("magnitude") > self._tail_magnitude)
-        if count:
-            head = self._movies.where(self._in_head).select("features", *ALIKE_TOGETHER).toArrow()
-            self._head = movies.sparkSession.sparkContext.broadcast(movie_arrays(head, length))
 
     def best(self, queries: DataFrame, excluded: DataFrame, recall: float = 1.0) -> DataFrame:
         """The entries of each query's list, read from a stored table.
@@ -62,7 +67,7 @@ class MovieSearch:
         if not self._count:
             return entries(no_rows(queries.sparkSession, LISTS))
         lists = self._search_head(queries.select(*QUERY).where("n > 0"), excluded)
-        if not self._has_tail:
+        if self._edge is None:
             return entries(materialize(lists.drop("features")))
 
         judged = with_floor(lists).select(*lists.columns, self._is_exact().alias("is_exact"))
@@ -84,17 +89,17 @@ class MovieSearch:
     def _tail(self) -> Shards:
         """The remaining catalog, stored once in the scratch space that this search was made in."""
         if self._shards is None:
-            rest = self._movies.where(~self._in_head)
+            rest = self._movies.where(~self._edge.in_head)
             self._shards = self._context.run(Shards, rest, self._length, self._count)
         return self._shards
 
     def _search_head(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
-        head = self._head
+        head = self._head_vectors
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return match(batches, *head.value)
 
-        head_ids = F.broadcast(self._movies.where(self._in_head).select("movie_id"))
+        head_ids = F.broadcast(self._head.select("movie_id"))
         # An owner has at most one row per movie of the head, and merging them early gains nothing.
         seen = (
             narrowed(excluded, queries, ["owner"])
@@ -107,20 +112,32 @@ class MovieSearch:
 
     def _is_exact(self) -> Column:
         """Whether no movie outside the head can beat a list's floor, or tie it with a lower id."""
-        reach = magnitude("features", self._length) * (self._tail_magnitude * (1 + MARGIN))
-        wins_ties = F.col("floor_id") <= self._last_low_id
+        reach = magnitude("features", self._length) * (self._edge.magnitude * (1 + MARGIN))
+        wins_ties = F.col("floor_id") <= self._edge.low_id
         return (F.col("floor") > reach) | ((F.col("floor") == reach) & wins_ties)
 
 
-def _edge_of_head(movies: DataFrame, size: int) -> tuple[int, float]:
-    """An id and a magnitude, such that at most `size` movies are up to the one or above the other.
+def _edge_of_head(movies: DataFrame, size: int) -> _Edge:
+    """Choose at most `size` movies, from a histogram of magnitudes rather than by sorting.
 
-    The head needs the least ids because they fill every list that ties at a score of 0.
+    Ties go to the least id. So the head also gets the least ids of the first level that it has no
+    room for, which may be a heap of copies, and those of all movies, which fill lists of zeros.
     """
-    low_ids = movies.select("movie_id").orderBy("movie_id").take(min(BLOCK_SIZE, size // 2))
+    tie_breakers = min(BLOCK_SIZE, size // 4)
+
+    def last_low_id(among: DataFrame) -> int:
+        return among.select("movie_id").orderBy("movie_id").take(tie_breakers)[-1].movie_id
+
     # Sixteen levels per doubling make about 33,000 over the whole range of a double.
     level = F.expr("floor(16 * log2(greatest(magnitude, 1e-300)))")
     histogram = movies.groupBy(level).agg(F.max("magnitude"), F.count("*")).collect()
-    _, greatest, counts = zip(*sorted(histogram, reverse=True))
-    fitting = sum(total <= size - len(low_ids) for total in accumulate(counts))
-    return low_ids[-1].movie_id, greatest[fitting]
+    levels, greatest, counts = zip(*sorted(histogram, reverse=True))
+    cut = sum(total <= size - 2 * tie_breakers for total in accumulate(counts))
+
+    low_id, on_edge = last_low_id(movies), level == levels[cut]
+    in_head = (
+        (F.col("magnitude") > greatest[cut])
+        | (on_edge & (F.col("movie_id") <= last_low_id(movies.where(on_edge))))
+        | (F.col("movie_id") <= low_id)
+    )
+    return _Edge(in_head, low_id, greatest[cut])

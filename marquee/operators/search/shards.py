@@ -98,10 +98,11 @@ class Shards:
             return entries(routed)
 
         visits = unsure.select(*QUERY, "floor", "floor_id", F.explode("shards").alias("shard"))
-        if excluded is None:
-            visitors = visits.withColumn("seen", F.lit(None).cast("array<bigint>"))
-        else:
+        visitors, seen = visits, F.array().cast("array<bigint>")
+        if excluded is not None:
             visitors = visits.join(self._seen(excluded, unsure), ["owner", "shard"], "left")
+            seen = F.coalesce("seen", seen)
+        visitors = visitors.withColumn("seen", seen)
         offers = entries(unsure).unionByName(entries(self._search(visitors, like=visits)))
         query, order = ["owner", "n"], [F.negate("score"), F.col("movie_id")]
         merged = first_n_per_group(offers.drop("rank", "best_score"), query, order, longest)
@@ -141,15 +142,17 @@ class Shards:
 
 
 def _bounds(movies: DataFrame, length: int) -> Bounds:
-    def corner(extreme: str) -> Column:
-        return F.array(*(F.expr(f"{extreme}(direction[{i}])") for i in range(length)))
+    def corner(extreme: str, vector: str) -> Column:
+        elements = [F.expr(f"{extreme}({vector}[{i}])") for i in range(length)]
+        return F.array(*elements).cast("array<double>")
 
     boxes = movies.groupBy("shard").agg(
-        corner("min").alias("low"),
-        corner("max").alias("high"),
+        corner("min", "direction").alias("low"),
+        corner("max", "direction").alias("high"),
+        corner("max", "features").alias("peak"),
         F.max("magnitude").alias("magnitude"),
         F.min("movie_id").alias("least_id"),
     )
     table = boxes.toArrow().sort_by("shard")
-    low, high = to_matrix(table["low"], length), to_matrix(table["high"], length)
-    return Bounds(low, high, table["magnitude"].to_numpy(), table["least_id"].to_numpy())
+    corners = (to_matrix(table[name], length) for name in ("low", "high", "peak"))
+    return Bounds(*corners, table["magnitude"].to_numpy(), table["least_id"].to_numpy())

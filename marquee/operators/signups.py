@@ -109,9 +109,10 @@ def _first_for_both(pending: DataFrame) -> DataFrame:
 
 def _without_rivals_of(pending: DataFrame, winners: DataFrame) -> DataFrame:
     """The requests still open. Of several for the same two names, only the first can win."""
+    unbeaten = pending
     for column in UNIQUE_COLUMNS:
-        pending = pending.join(winners, column, "left_anti")
-    return pending.groupBy(*UNIQUE_COLUMNS).agg(F.min("seq").alias("seq"))
+        unbeaten = salted_join(unbeaten, winners.select(column), column, "left_anti", like=pending)
+    return unbeaten.groupBy(*UNIQUE_COLUMNS).agg(F.min("seq").alias("seq"))
 
 
 def _settle_in_order(requests: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from time import time_ns
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -99,7 +100,7 @@ class ModelStore:
 
     def save_factors(self, model: Model) -> Model:
         """Write the vectors under a new run id. Serving ignores them until `log_run`."""
-        run_id = uuid4().hex
+        run_id = _new_run_id()
         sides = {"user_factors": model.users, "movie_factors": model.movies}
         concurrently(self.spark, lambda name: self._write(name, run_id, sides[name]), sides)
         users, movies = (side.drop("run_id") for side in self._factors(run_id))
@@ -155,3 +156,8 @@ class ModelStore:
 
     def _write(self, name: str, run_id: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{name}.parquet/run_id={run_id}")
+
+
+def _new_run_id() -> str:
+    """Of runs with the same start time the least id is served, so later ones get lesser ids."""
+    return f"{2**64 - time_ns():016x}{uuid4().hex[-16:]}"

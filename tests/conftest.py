@@ -8,24 +8,10 @@ from marquee.session import build_session
 from marquee.sources.model_store import ModelStore
 from marquee.sources.store import TableStore
 from marquee.sources.tables import ParquetSource
+from tests.limits import tightened
 from tests.odd_data import odd_tables
 from tests.support import write_source
 
-TIGHT_LIMITS = {
-    "factorization.fit.MAX_BROADCAST_ELEMENTS": 5,
-    "factorization.sweep.MAX_CELLS_PER_TASK": 60,
-    "fallback.HEAD_SIZE": 6,
-    "joins.LARGE_TABLE_BYTES": 0,
-    "joins.MIN_SAMPLED_ROWS": 2,
-    "joins.SAMPLED_SHARE": 0.5,
-    "ordering.NUMBERS_PER_SPAN": 4,
-    "ordering.SAMPLES_PER_SLICE": 3,
-    "search.head.HEAD_SIZE": 6,
-    "search.shards.MIN_SHARD_SIZE": 4,
-    "search.shards.QUERIES_PER_TASK": 7,
-    "signups.MAX_IN_ORDER": 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,6 +20,7 @@ def spark(tmp_path_factory):
         "marquee-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -110,13 +97,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def tight_limits(spark, monkeypatch):
-    """Shrink every size limit, so that small inputs take the paths meant for huge ones."""
-    for name, value in TIGHT_LIMITS.items():
-        monkeypatch.setattr(f"marquee.operators.{name}", value)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def tight_limits(spark):
+    with tightened(spark):
+        yield
 
 
 @pytest.fixture(params=["usual limits", "tight limits"])

@@ -8,8 +8,12 @@ from marquee.operators.metrics import metric_query
 from marquee.plans.dashboard import publish_dashboard
 from marquee.queries import dashboard
 from marquee.queries.common import live_marts, stored_marts
-from marquee.queries.dashboard_sql import EXACT_GENRE_AUDIENCE, SORTED_ACTIVITY_BY_STATE
-from tests.support import assert_same_rows, rows_of, run_sql
+from marquee.queries.dashboard_sql import (
+    EXACT_GENRE_AUDIENCE,
+    INTERACTION_HEATMAP,
+    SORTED_ACTIVITY_BY_STATE,
+)
+from tests.support import assert_matches, assert_same_rows, rows_of, run_sql, write_source
 
 
 @pytest.fixture
@@ -28,6 +32,20 @@ def test_a_metric_query_filters_groups_and_limits(marts):
     assert rows_of(metric_query(marts, "mart_movies", watches, where="imdb_rating < 8")) == [(1, 1)]
 
 
+@pytest.mark.parametrize("active", [range(5), range(450, 455)], ids=["early names", "late names"])
+def test_the_heatmap_is_right_whether_or_not_its_shortcuts_apply(spark, tmp_path, active):
+    """Each active user has 500 rows but only 51 cells, as most movies share one title."""
+    source = write_source(
+        spark,
+        tmp_path,
+        users=[(key, f"user{key:03}") for key in range(500)],
+        movies=[(key, f"title{max(key, 449)}") for key in range(500)],
+        watched_movies=[(user * 500 + key, user, key) for user in active for key in range(500)],
+        ratings=[(user, user, 3, 4.5, True) for user in active],
+    )
+    assert_matches(dashboard.interaction_heatmap, INTERACTION_HEATMAP, source)
+
+
 def test_a_metric_must_belong_to_its_mart(marts):
     with pytest.raises(ValueError, match="user_count"):
         metric_query(marts, "mart_users", ["genre_count"])

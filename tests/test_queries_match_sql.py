@@ -1,33 +1,46 @@
-"""Every query whose result can be stated in SQL equals that statement, on three kinds of data."""
+"""Every query whose result can be stated in SQL equals that statement."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
+from marquee.queries.index import ready_made_queries
+from tests.limits import tightened
 from tests.support import assert_matches
 
-TOPICS = ["warehouse", "catalog", "dashboard", "writes", "training", "recommendations", "streams"]
+# Each setting's data set, and whether the plans for huge inputs are forced.
+SETTINGS = {
+    "sample": ("sample", False),
+    "odd": ("odd", False),
+    "empty": ("empty", False),
+    "odd with tight limits": ("odd", True),
+}
 
 
-def stated_queries(topics):
-    for topic in topics:
-        queries = import_module(f"marquee.queries.{topic}")
-        statements = import_module(f"marquee.queries.{topic}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def stated_queries():
+    for name, query in ready_made_queries().items():
+        statements = import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield name, (query, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(TOPICS)))
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_query_matches_sql(request, data, query, sql):
-    assert_matches(query, sql, request.getfixturevalue(data))
+QUERIES = dict(stated_queries())
 
 
-@pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize(
-    ("query", "sql"), list(stated_queries(["catalog", "writes", "recommendations"]))
-)
-def test_paths_for_huge_inputs_give_the_same_results(odd, query, sql):
-    assert_matches(query, sql, odd)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected queries' comparisons in one setting. Alone, none would keep Spark busy."""
+    data, is_tight = SETTINGS[request.param]
+    source = request.getfixturevalue(data)
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with tightened(spark) if is_tight else nullcontext(), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(assert_matches, *QUERIES[name], source) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

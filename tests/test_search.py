@@ -69,6 +69,15 @@ def test_search_equals_scoring_every_pair(spark, monkeypatch, head_size):
     assert_same_rows(found, expected)
 
 
+def test_copies_of_the_best_movie_are_not_visited_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(f"{SEARCH}.shards.MIN_SHARD_SIZE", 100)
+    monkeypatch.setattr(f"{SEARCH}.shards.Shards._search", None)
+    movies = {key: [0.7, 0.3] if key >= 600 else [0.1, key / 6000] for key in range(900)}
+    model = model_of(spark, {1: [0.7, 0.3], 2: [0, 0.9]}, movies)
+    picks = Recommender(model, head_size=40).best_unseen(frame(spark, PAIRS, [(2, 600)]), 1)
+    assert rows_of(picks.select("user_id", "movie_id")) == [(1, 600), (2, 601)]
+
+
 def shortfalls(found, truth) -> list[float]:
     """Check the lists' form and scores; return how far each pick is below the true fifth."""
     true_scores = {(owner, pick): score for owner, _, pick, score in truth}

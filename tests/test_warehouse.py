@@ -63,7 +63,9 @@ def test_raw_facts_are_stored_in_key_order(sample, warehouse):
 def test_a_second_refresh_replaces_the_first(odd, warehouse):
     first = rows_of(refresh(odd, warehouse, AS_OF))
     matrix = warehouse.analytics.read("mart_user_movie_matrix")
+    [first_run] = warehouse.models.serving_run_ids()
     assert rows_of(refresh(odd, warehouse, AS_OF)) == first
+    assert warehouse.models.serving_run_ids(5)[1:] == [first_run]
     assert_same_rows(warehouse.analytics.read("mart_user_movie_matrix"), matrix)
 
 
