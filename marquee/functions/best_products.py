@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from marquee.functions.geometry import polar, size_bands, z_order
+
 BLOCK_SIZE = 256
 
 # Bounds and matrix products are widened by this share, so float error never hides a match.
@@ -29,11 +31,6 @@ class Bounds(NamedTuple):
     least_id: np.ndarray
 
 
-def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    norms = np.hypot.reduce(vectors, axis=1)
-    return vectors / np.where(norms > 0, norms, 1)[:, None], norms
-
-
 def _ordered_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A matrix product may sum in any order. Summing by position keeps equal vectors tied."""
     return (left * right).cumsum(axis=1)[:, -1]
@@ -47,7 +44,7 @@ class Shortlists:
 
     def __init__(self, queries: np.ndarray, wanted: np.ndarray, tolerance: float):
         self.queries, self.wanted, self.tolerance = queries, wanted, tolerance
-        self.directions, self.norms = _polar(queries)
+        self.directions, self.norms = polar(queries)
         self.floor = np.full(len(queries), -1.0)
         self.floor_id = np.zeros(len(queries), dtype=np.int64)
         self._entries = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -100,22 +97,22 @@ class Shortlists:
 
 
 class MovieBlocks:
-    """Movie vectors in blocks. They should arrive ordered so that neighbours are alike."""
+    """Movie vectors in blocks of alike size and direction."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         # The least ids win every tie, so the first block alone answers an all-zero query.
         last_low_id = np.sort(ids)[:BLOCK_SIZE][-1]
-        order = np.argsort(ids > last_low_id, kind="stable")
+        directions, norms = polar(vectors)
+        order = np.lexsort((ids, z_order(directions), size_bands(norms), ids > last_low_id))
         self.ids, self.vectors = ids[order], vectors[order]
         self._by_id = np.argsort(self.ids)
         starts = np.arange(0, len(ids), BLOCK_SIZE)
-        directions, norms = _polar(self.vectors)
         self._sums = np.add.reduceat(self.vectors, starts)
         self._bounds = Bounds(
-            low=np.minimum.reduceat(directions, starts),
-            high=np.maximum.reduceat(directions, starts),
+            low=np.minimum.reduceat(directions[order], starts),
+            high=np.maximum.reduceat(directions[order], starts),
             peak=np.maximum.reduceat(self.vectors, starts),
-            norm=np.maximum.reduceat(norms, starts),
+            norm=np.maximum.reduceat(norms[order], starts),
             least_id=np.minimum.reduceat(self.ids, starts),
         )
 

@@ -1,42 +1,15 @@
-"""Expressions on non-negative `array<double>` columns whose length is known.
-
-They are unrolled element by element, because higher-order functions leave generated code.
-"""
-
-from functools import reduce
+"""Expressions on `array<double>` columns whose length is known."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product, summed in position order."""
+    """The dot product, summed in position order. It is unrolled to stay in generated code."""
     terms = [f"{left}[{i}] * {right}[{i}]" for i in range(length)]
     return F.expr(" + ".join(["0D", *terms]))
 
 
-def magnitude(vector: str, length: int) -> Column:
-    """The Euclidean norm, without overflow or underflow in the squares."""
-    return F.expr(reduce(lambda norm, i: f"hypot({norm}, {vector}[{i}])", range(length), "0D"))
-
-
-def direction(vector: str, norm: str, length: int) -> Column:
-    """The vector divided by its norm; the zero vector stays zero."""
-    elements = [f"if({norm} = 0, 0D, {vector}[{i}] / {norm})" for i in range(length)]
-    return F.expr(f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)")
-
-
-def z_order(unit_vector: str, length: int) -> Column:
-    """The leading bits of the elements interleaved, so that close vectors sort close together."""
-    used = min(length, 60)
-    bits = min(8, 60 // max(used, 1))
-    spread = (sum((n >> bit & 1) << (bit * used) for bit in range(bits)) for n in range(1 << bits))
-    table = f"array({', '.join(f'{code}L' for code in spread)})"
-    levels = [f"int(least({unit_vector}[{i}], 0.999D) * {1 << bits})" for i in range(used)]
-    codes = [f"shiftleft({table}[{level}], {i})" for i, level in enumerate(levels)]
-    return F.expr(" | ".join(["0L", *codes]))
-
-
 def zero_vector(length: int) -> Column:
     """A vector of zeros."""
     return F.array_repeat(F.lit(0.0), length)

@@ -5,12 +5,11 @@ search simply goes further.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.model import Model
 from marquee.operators.recommend import DEFAULT_LIST_LENGTH, Recommender
-from marquee.operators.search.lists import with_geometry
-from marquee.operators.search.shards import Shards
-from marquee.sources.scratch import materialize
+from marquee.operators.search.shards import Shards, with_geometry
 
 # How many of the greatest movie vectors everyone is matched with.
 SHORTLIST_SIZE = 4096
@@ -35,13 +34,10 @@ def similar_movies(
     Each is within `tolerance` of the true n-th nearest. The denser the catalog, the sooner a
     movie's search finds such neighbours and stops.
     """
-    length = model.n_components
-    directions = materialize(
-        with_geometry(model.movies.join(movies, "movie_id", "left_semi"), length)
-        .where("magnitude > 0")
-        .selectExpr("movie_id", "direction AS features")
-    )
-    shards = Shards(with_geometry(directions, length), length, directions.count(), tolerance)
+    usable = model.movies.where("array_max(features) > 0").join(movies, "movie_id", "left_semi")
+    unit_sized = {"features": F.col("direction"), "norm": F.lit(1.0), "band": F.lit(0)}
+    directions = with_geometry(usable, model.n_components).withColumns(unit_sized)
+    shards = Shards(directions, model.n_components, model.num_movies, tolerance)
     return shards.neighbours(n).selectExpr(
         "owner AS movie_id", "rank", "movie_id AS similar_movie_id", "score AS similarity"
     )

@@ -1,8 +1,9 @@
 """Search that starts with the head of the catalog: the movies with the greatest vectors.
 
-A dot product is at most the product of the two magnitudes, so nearly every list is decided within
-the head. That is bounded in size and broadcast. Only the lists that a movie outside it could still
-enter go on to the shards of the remaining catalog, which are not even built until one does.
+A dot product is at most the sum of the query's elements times the movie's *peak*, its greatest
+element. So nearly every list is decided within the head, which is bounded in size and broadcast.
+Only the lists that a movie outside it could still enter go on to the shards of the remaining
+catalog, which are not even built until one does.
 """
 
 from collections.abc import Iterator
@@ -15,19 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.best_products import BLOCK_SIZE, MARGIN
-from marquee.functions.vectors import magnitude
 from marquee.operators.joins import narrowed
-from marquee.operators.search.lists import (
-    ALIKE_TOGETHER,
-    LISTS,
-    QUERY,
-    entries,
-    match,
-    movie_arrays,
-    with_floor,
-    with_geometry,
-)
-from marquee.operators.search.shards import Shards
+from marquee.operators.search.lists import LISTS, QUERY, entries, match, movie_arrays, with_floor
+from marquee.operators.search.shards import Shards, with_geometry
 from marquee.session import no_rows
 from marquee.sources.scratch import materialize
 
@@ -36,23 +27,23 @@ HEAD_SIZE = 16_384
 
 
 class _Edge(NamedTuple):
-    """Which movies are `in_head`. All others lie above `low_id` and not above `magnitude`."""
+    """Which movies are `in_head`. All others lie above `low_id` and not above `peak`."""
 
     in_head: Column
     low_id: int
-    magnitude: float
+    peak: float
 
 
 class MovieSearch:
     """Search over non-negative movie vectors: `movies` has `count` rows of `length` elements."""
 
     def __init__(self, movies: DataFrame, length: int, count: int, head_size: int | None = None):
-        self._movies, self._length, self._count = with_geometry(movies, length), length, count
+        self._movies, self._length, self._count = movies, length, count
         head_size = min(head_size or HEAD_SIZE, HEAD_SIZE)
         self._edge = _edge_of_head(self._movies, head_size) if count > head_size else None
         self._head = self._movies.where(self._edge.in_head) if self._edge else self._movies
         if count:
-            vectors = movie_arrays(self._head.select("features", *ALIKE_TOGETHER).toArrow(), length)
+            vectors = movie_arrays(self._head.toArrow(), length)
             self._head_vectors = movies.sparkSession.sparkContext.broadcast(vectors)
         self._shards: Shards | None = None
         self._context = copy_context()
@@ -89,7 +80,7 @@ class MovieSearch:
     def _tail(self) -> Shards:
         """The remaining catalog, stored once in the scratch space that this search was made in."""
         if self._shards is None:
-            rest = self._movies.where(~self._edge.in_head)
+            rest = with_geometry(self._movies.where(~self._edge.in_head), self._length)
             self._shards = self._context.run(Shards, rest, self._length, self._count)
         return self._shards
 
@@ -108,17 +99,18 @@ class MovieSearch:
             .groupBy("owner")
             .agg(F.collect_list("movie_id").alias("seen"))
         )
-        return queries.join(seen, "owner", "left").mapInArrow(search, LISTS)
+        return queries.repartition("owner").join(seen, "owner", "left").mapInArrow(search, LISTS)
 
     def _is_exact(self) -> Column:
         """Whether no movie outside the head can beat a list's floor, or tie it with a lower id."""
-        reach = magnitude("features", self._length) * (self._edge.magnitude * (1 + MARGIN))
+        weight = sum(F.col("features")[i] for i in range(self._length))
+        reach = weight * (self._edge.peak * (1 + MARGIN))
         wins_ties = F.col("floor_id") <= self._edge.low_id
         return (F.col("floor") > reach) | ((F.col("floor") == reach) & wins_ties)
 
 
 def _edge_of_head(movies: DataFrame, size: int) -> _Edge:
-    """Choose at most `size` movies, from a histogram of magnitudes rather than by sorting.
+    """Choose at most `size` movies, from a histogram of peaks rather than by sorting.
 
     Ties go to the least id. So the head also gets the least ids of the first level that it has no
     room for, which may be a heap of copies, and those of all movies, which fill lists of zeros.
@@ -128,15 +120,16 @@ def _edge_of_head(movies: DataFrame, size: int) -> _Edge:
     def last_low_id(among: DataFrame) -> int:
         return among.select("movie_id").orderBy("movie_id").take(tie_breakers)[-1].movie_id
 
+    peak = F.array_max("features")
     # Sixteen levels per doubling make about 33,000 over the whole range of a double.
-    level = F.expr("floor(16 * log2(greatest(magnitude, 1e-300)))")
-    histogram = movies.groupBy(level).agg(F.max("magnitude"), F.count("*")).collect()
+    level = F.floor(16 * F.log2(F.greatest(peak, F.lit(1e-300))))
+    histogram = movies.groupBy(level).agg(F.max(peak), F.count("*")).collect()
     levels, greatest, counts = zip(*sorted(histogram, reverse=True))
     cut = sum(total <= size - 2 * tie_breakers for total in accumulate(counts))
 
     low_id, on_edge = last_low_id(movies), level == levels[cut]
     in_head = (
-        (F.col("magnitude") > greatest[cut])
+        (peak > greatest[cut])
         | (on_edge & (F.col("movie_id") <= last_low_id(movies.where(on_edge))))
         | (F.col("movie_id") <= low_id)
     )

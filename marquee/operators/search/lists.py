@@ -5,32 +5,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.functions.arrays import to_lists, to_matrix, to_pairs
 from marquee.functions.best_products import MovieBlocks, Shortlists
-from marquee.functions.vectors import direction, magnitude, z_order
 
 QUERY = ["owner", "n", "features"]
 LISTS = "owner BIGINT, n INT, features ARRAY<DOUBLE>, movie_id ARRAY<BIGINT>, score ARRAY<DOUBLE>"
 
-# The order in which neighbouring movies are alike in magnitude and direction.
-ALIKE_TOGETHER = ["band", "place", "movie_id"]
-
 # The most list entries that a task works on at a time.
 ENTRIES_PER_STEP = 100_000
 
 
-def with_geometry(movies: DataFrame, length: int) -> DataFrame:
-    """Add each vector's `magnitude` and `direction`, and the columns of `ALIKE_TOGETHER`."""
-    return (
-        movies.select("movie_id", "features", magnitude("features", length).alias("magnitude"))
-        .withColumn("direction", direction("features", "magnitude", length))
-        .withColumn("band", F.expr("int(-rint(2 * log2(greatest(magnitude, 1e-300))))"))
-        .withColumn("place", z_order("direction", length))
-    )
-
-
 def with_floor(lists: DataFrame) -> DataFrame:
     """Add the score and id that a movie must beat to get on a list; any does if it is not full."""
     return lists.selectExpr(
@@ -49,8 +34,7 @@ def entries(lists: DataFrame) -> DataFrame:
 
 
 def movie_arrays(movies: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors, with alike ones together."""
-    movies = movies.sort_by([(name, "ascending") for name in ALIKE_TOGETHER])
+    """The ids and the vectors."""
     return movies["movie_id"].to_numpy(), to_matrix(movies["features"], length)
 
 

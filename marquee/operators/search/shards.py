@@ -5,15 +5,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import to_lists, to_matrix
+from marquee.functions.arrays import to_lists, to_matrix, to_vectors
 from marquee.functions.best_products import Bounds
+from marquee.functions.geometry import polar, size_bands, z_order
+from marquee.model import MOVIE_VECTORS
 from marquee.operators.joins import narrowed, salted_join
-from marquee.operators.ordering import first_n_per_group, with_rank
+from marquee.operators.ordering import first_n_per_group
 from marquee.operators.search.lists import (
-    ALIKE_TOGETHER,
     LISTS,
     QUERY,
     empty_shortlists,
@@ -34,8 +35,22 @@ MAX_SHARDS = 32_768
 QUERIES_PER_TASK = 50_000
 
 
+def with_geometry(movies: DataFrame, length: int) -> DataFrame:
+    """Add each vector's `direction` and `norm`, and its `band` and `place` to sort it by."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions, norms = polar(to_matrix(batch["features"], length))
+            added = [to_vectors(directions), norms, size_bands(norms), z_order(directions)]
+            names = [*batch.column_names, "direction", "norm", "band", "place"]
+            yield pa.record_batch([*batch.columns, *added], names)
+
+    geometry = "direction ARRAY<DOUBLE>, norm DOUBLE, band BIGINT, place BIGINT"
+    return movies.select("movie_id", "features").mapInArrow(measure, f"{MOVIE_VECTORS}, {geometry}")
+
+
 class Shards:
-    """`count` movies `with_geometry`, stored in equal shards of alike vectors.
+    """Up to `count` movies `with_geometry`, stored in about equal shards of alike vectors.
 
     With a `tolerance`, a search may pass over a movie that beats the last one on a list by no
     more than that.
@@ -44,12 +59,12 @@ class Shards:
     def __init__(self, movies: DataFrame, length: int, count: int, tolerance: float = 0.0):
         spark = movies.sparkSession
         usual_size = min(max(ceil(count / parallelism(spark)), MIN_SHARD_SIZE), MAX_SHARD_SIZE)
-        size = max(usual_size, ceil(count / MAX_SHARDS))
-        ranked = with_rank(movies, ALIKE_TOGETHER)
-        self._movies = materialize(ranked.withColumn("shard", F.expr(f"(rank - 1) div {size}")))
+        self._shards = max(1, min(ceil(count / usual_size), MAX_SHARDS))
+        grouped = movies.repartitionByRange(self._shards, "band", "place", "movie_id")
+        self._movies = materialize(grouped.withColumn("shard", F.spark_partition_id()))
         self._length, self._tolerance = length, tolerance
         # Executors unpickle a broadcast without this package, so it holds nothing but arrays.
-        self._bounds = spark.sparkContext.broadcast(tuple(_bounds(self._movies, length)))
+        self._bounds = spark.sparkContext.broadcast(_bounds(self._movies, length))
 
     def neighbours(self, n: int) -> DataFrame:
         """The entries of each movie's `n` best others.
@@ -76,18 +91,19 @@ class Shards:
         bounds, length, tolerance = self._bounds, self._length, self._tolerance
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, *limits = bounds.value
             for batch in batches:
-                rows, shards = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                rows, shards = [np.empty(0, np.int64)], [numbers[:0]]
                 floors = empty_shortlists(batch, length, tolerance)
-                for shard, visitors in floors.promising(Bounds(*bounds.value)):
+                for group, visitors in floors.promising(Bounds(*limits)):
                     rows.append(visitors)
-                    shards.append(np.full(len(visitors), shard))
+                    shards.append(np.full(len(visitors), numbers[group]))
                 rows, shards = np.concatenate(rows), np.concatenate(shards)
                 sizes = np.bincount(rows, minlength=len(batch))
                 yield batch.append_column("shards", to_lists(shards[rows.argsort()], sizes))
 
         lists = with_floor(lists)
-        return lists.mapInArrow(route, f"{lists.schema.toDDL()}, shards ARRAY<BIGINT>")
+        return lists.mapInArrow(route, f"{lists.schema.toDDL()}, shards ARRAY<INT>")
 
     def _finish(self, routed: DataFrame, excluded: DataFrame | None) -> DataFrame:
         """Visit each list's `shards`, and merge what they offer into its entries."""
@@ -122,26 +138,30 @@ class Shards:
         """Each visiting query's list within its `shard`. `like` is cheaper to count visits in."""
         length, tolerance = self._length, self._tolerance
 
-        def search(key: tuple, queries: pa.Table, movies: pa.Table) -> pa.Table:
+        def search(queries: pa.Table, movies: pa.Table) -> pa.Table:
             found = match(queries.to_batches(), *movie_arrays(movies, length), tolerance)
-            lists = pa.Table.from_batches(found)
-            return lists.append_column("shard", pa.repeat(key[0], len(lists)))
+            return pa.Table.from_batches(found).append_column("shard", queries["shard"])
 
         visits = (visitors if like is None else like).groupBy("shard").count()
         copies = F.broadcast(visits.selectExpr("shard", f"ceil(count / {QUERIES_PER_TASK}) copies"))
-        queries = visitors.join(copies, "shard").selectExpr(
-            *visitors.columns, "pmod(xxhash64(owner, n), copies) AS copy"
-        )
-        # The two sides of a cogroup must not share a column, so these get new identities.
-        own_columns = [F.col(name).alias(name) for name in ("shard", "features", *ALIKE_TOGETHER)]
-        movies = self._movies.join(copies, "shard").select(
-            *own_columns, F.expr("explode(sequence(0, copies - 1)) AS copy")
-        )
-        both = queries.groupBy("shard", "copy").cogroup(movies.groupBy("shard", "copy"))
-        return both.applyInArrow(search, f"{LISTS}, shard BIGINT")
+        tasks = max(self._shards, parallelism(visitors.sparkSession))
+
+        def per_copy(rows: DataFrame, copy: str) -> GroupedData:
+            # The two sides of a cogroup must not share a column, so each gets new ones.
+            columns = [F.col(name).alias(name) for name in rows.columns]
+            numbered = rows.join(copies, "shard").withColumn("copy", F.expr(copy))
+            parts = numbered.select(*columns, F.expr(f"int(copy * {self._shards} + shard) AS part"))
+            return parts.repartitionById(tasks, "part").groupBy("part")
+
+        queries = per_copy(visitors, "pmod(xxhash64(owner, n), copies)")
+        movies = self._movies.select("shard", "movie_id", "features")
+        both = queries.cogroup(per_copy(movies, "explode(sequence(0, copies - 1))"))
+        return both.applyInArrow(search, f"{LISTS}, shard INT")
+
 
+def _bounds(movies: DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """The shards' numbers, followed by the fields of their `Bounds`."""
 
-def _bounds(movies: DataFrame, length: int) -> Bounds:
     def corner(extreme: str, vector: str) -> Column:
         elements = [F.expr(f"{extreme}({vector}[{i}])") for i in range(length)]
         return F.array(*elements).cast("array<double>")
@@ -150,9 +170,10 @@ def _bounds(movies: DataFrame, length: int) -> Bounds:
         corner("min", "direction").alias("low"),
         corner("max", "direction").alias("high"),
         corner("max", "features").alias("peak"),
-        F.max("magnitude").alias("magnitude"),
+        F.max("norm").alias("norm"),
         F.min("movie_id").alias("least_id"),
     )
-    table = boxes.toArrow().sort_by("shard")
-    corners = (to_matrix(table[name], length) for name in ("low", "high", "peak"))
-    return Bounds(*corners, table["magnitude"].to_numpy(), table["least_id"].to_numpy())
+    table = boxes.toArrow()
+    corners = [to_matrix(table[name], length) for name in ("low", "high", "peak")]
+    numbers, norms, least_ids = (table[name].to_numpy() for name in ("shard", "norm", "least_id"))
+    return numbers, *corners, norms, least_ids

@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.staging import StagingViews
 from marquee.plans.warehouse import Warehouse, register_relations
 
+# Spark's names for the statements, besides queries, that only look at what there is.
+INSPECTIONS = {
+    "DescribeFunction",
+    "DescribeRelation",
+    "ShowColumns",
+    "ShowFunctions",
+    "ShowTables",
+    "ShowViews",
+}
+
 # The parts of a query plan that run a script or call arbitrary Java methods.
 OUTSIDE_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection)"')
 
@@ -34,14 +44,15 @@ class AnalystSession:
         self.spark.conf.set("spark.sql.runSQLOnFiles", "false")
 
     def query(self, statement: str) -> DataFrame:
-        """The statement's result. Spark's own parser decides whether it is a mere query."""
+        """The statement's result. Spark's own parser decides whether it only reads."""
         parser = self.spark._jsparkSession.sessionState().sqlParser()
         try:
             parser.parseQuery(statement.rstrip().rstrip(";"))
         except ParseException:
             # Text that is no statement at all gets Spark's own message about its syntax.
-            parser.parsePlan(statement)
-            raise StatementRefused("only queries are allowed") from None
+            if parser.parsePlan(statement).nodeName() not in INSPECTIONS:
+                raise StatementRefused("only queries, SHOW and DESCRIBE are allowed") from None
+            return self.spark.sql(statement)
 
         result = self.spark.sql(statement)
         if OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):

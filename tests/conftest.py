@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "marquee-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -56,7 +55,7 @@ def odd(spark, tmp_path_factory) -> ParquetSource:
 
 @pytest.fixture(scope="session")
 def small(spark, tmp_path_factory) -> ParquetSource:
-    """Four users and four movies: few enough to work out the results by hand."""
+    """Four made-up users and four movies: few enough to work out the results by hand."""
     catalog = [(10, "Alpha", "Drama", 8), (11, "Alpha", "Crime", 7)]
     catalog += [(12, "Beta", "Drama", None), (13, "Gamma", "Drama", 8)]
     return write_source(

@@ -44,7 +44,7 @@ def test_write_jobs_follow_each_other_in_one_store(spark, run, tmp_path):
 
 
 def test_jobs_can_read_the_table_that_a_stream_keeps(odd, run, tmp_path):
-    run("stream watches --source {data} --feeds {data} --target {out}/live")
+    run("stream watches --source {data} --feeds {data} --target {out}/live --as-of 2026-01-08")
     run("copy --source {data} --live {out}/live --target {out}/db")
     copied = TableStore(odd.spark, f"{tmp_path}/db")
     assert_same_rows(copied.read("watched_movies"), run_sql(odd.folder, RECORD_WATCHES))

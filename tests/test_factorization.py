@@ -13,18 +13,6 @@ from marquee.sources.model_store import ModelStore
 from tests.dense import CELLS, Matrix, model_of, sweep
 from tests.support import assert_same_rows, frame, rows_of
 
-# Eight users' stars for twenty movies.
-SMALL_RATINGS = {
-    1: {1: 5, 2: 5, 3: 5, 4: 4, 5: 4},
-    2: {1: 5, 6: 5, 7: 4, 8: 4},
-    3: {3: 5, 9: 4, 10: 5, 11: 5},
-    4: {1: 5, 2: 5, 12: 3, 13: 4},
-    5: {4: 5, 8: 4, 14: 5, 15: 3},
-    6: {6: 5, 7: 5, 16: 3, 17: 4},
-    7: {2: 4, 5: 5, 18: 3, 19: 4},
-    8: {1: 5, 3: 4, 20: 5},
-}
-
 
 def random_cells(seed=0):
     """A sparse matrix with a busy user, a hot movie, and ids whose only score is 0."""
@@ -44,17 +32,6 @@ def fitted(spark, cells, settings, partitions=1):
         return Matrix.of(cells).factors(model)
 
 
-def test_a_small_matrix_is_fitted_as_well_as_a_dense_solver_does(spark):
-    cells = [
-        (user, movie, 0.7 * stars + 0.3 * (stars >= 4))
-        for user, rated in SMALL_RATINGS.items()
-        for movie, stars in rated.items()
-    ]
-    users, movies = fitted(spark, cells, FitSettings())
-    assert users.shape == (8, 7)
-    assert 0.2464 <= np.sqrt(np.mean((Matrix.of(cells).scores - users @ movies.T) ** 2)) <= 0.33
-
-
 @pytest.mark.parametrize(
     "limits",
     [

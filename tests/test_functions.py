@@ -1,12 +1,14 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from math import nextafter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.functions.geometry import z_order
 from marquee.functions.ratings import rounded_rating, stored_rating
 from marquee.functions.times import whole_hours
-from marquee.functions.vectors import z_order
 from tests.support import frame, rows_of
 
 
@@ -27,9 +29,7 @@ def test_hours_are_cut_down_in_any_era_and_in_a_daylight_saving_gap(spark):
     assert rows_of(times.select(whole_hours(F.col("time")))) == [(hour,) for hour in hours]
 
 
-def test_z_order_keeps_each_quadrant_together(spark):
-    steps = [0.0, 0.3, 0.5, 1.0]
-    points = frame(spark, "point ARRAY<DOUBLE>", [([x, y],) for x in steps for y in steps])
-    ordered = points.orderBy(z_order("point", 2)).collect()
-    quadrants = [(y >= 0.5, x >= 0.5) for [(x, y)] in ordered]
+def test_z_order_keeps_each_quadrant_together():
+    points = np.array(list(product([0.0, 0.3, 0.5, 1.0], repeat=2)))
+    quadrants = [(y >= 0.5, x >= 0.5) for x, y in points[z_order(points).argsort()]]
     assert quadrants == sorted(quadrants)

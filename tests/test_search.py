@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from marquee.functions.best_products import MovieBlocks, Shortlists
 from marquee.operators import approximate
 from marquee.operators.recommend import Recommender
+from marquee.operators.search.shards import Shards
 from marquee.queries import recommendations
 from marquee.queries.recommendations_sql import MOVIE_COSINES, UNWATCHED_PRODUCTS
 from tests.dense import best_by_brute_force, model_of
@@ -69,13 +70,21 @@ def test_search_equals_scoring_every_pair(spark, monkeypatch, head_size):
     assert_same_rows(found, expected)
 
 
-def test_copies_of_the_best_movie_are_not_visited_one_by_one(spark, monkeypatch):
+def test_shards_of_tied_copies_are_not_visited(spark, monkeypatch):
+    """Of eight shards, only the one with the copies' least ids and a mixed one can matter."""
+    search, visits = Shards._search, []
+
+    def recording(self, visitors, like):
+        visits.extend(row.owner for row in visitors.collect())
+        return search(self, visitors, like)
+
+    monkeypatch.setattr(Shards, "_search", recording)
     monkeypatch.setattr(f"{SEARCH}.shards.MIN_SHARD_SIZE", 100)
-    monkeypatch.setattr(f"{SEARCH}.shards.Shards._search", None)
-    movies = {key: [0.7, 0.3] if key >= 600 else [0.1, key / 6000] for key in range(900)}
+    movies = {key: [0.7, 0.3] if key >= 60 else [0.1, key / 600] for key in range(800)}
     model = model_of(spark, {1: [0.7, 0.3], 2: [0, 0.9]}, movies)
-    picks = Recommender(model, head_size=40).best_unseen(frame(spark, PAIRS, [(2, 600)]), 1)
-    assert rows_of(picks.select("user_id", "movie_id")) == [(1, 600), (2, 601)]
+    picks = Recommender(model, head_size=40).best_unseen(frame(spark, PAIRS, [(2, 60)]), 1)
+    assert rows_of(picks.select("user_id", "movie_id")) == [(1, 60), (2, 61)]
+    assert visits.count(1) <= 2 and visits.count(2) <= 2
 
 
 def shortfalls(found, truth) -> list[float]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators import marts
 from marquee.operators.factorization.fit import MatrixTooSmallError
 from marquee.operators.raw import conform_types, mask_users
-from marquee.operators.staging import StagingViews
+from marquee.operators.staging import STAGING_VIEWS, StagingViews
 from marquee.plans.analyst_sql import StatementRefused, run_query
 from marquee.plans.refresh import refresh
 from marquee.plans.warehouse import Warehouse, build_marts, load_raw, take_census
@@ -123,6 +123,13 @@ def test_analysts_can_query(odd, loaded, statement):
     assert run_query(loaded, statement).first()[0] == odd.read("users").count()
 
 
+def test_analysts_can_find_out_what_there_is(loaded):
+    relations = {row.viewName for row in run_query(loaded, "SHOW VIEWS").collect()}
+    assert relations == {*STAGING_VIEWS, *marts.MART_NAMES}
+    columns = [row.col_name for row in run_query(loaded, "DESCRIBE stg_users").collect()]
+    assert columns == STAGING_VIEWS["stg_users"].columns
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -149,7 +156,8 @@ def test_analysts_cannot_change_anything(loaded, statement):
 
 def test_java_methods_do_not_run_while_a_query_is_checked(loaded):
     call = "reflect('java.lang.System', 'setProperty', 'marquee.touched', 'yes')"
-    for statement in ("VALUES ({})", "SELECT 1 LIMIT int({})", "FROM range(int({}))"):
+    queries = ["VALUES ({})", "SELECT 1 LIMIT int({})", "FROM range(int({}))"]
+    for statement in [*queries, "DESCRIBE IDENTIFIER({})"]:
         with pytest.raises((StatementRefused, AnalysisException)):
             run_query(loaded, statement.format(call))
     assert loaded.spark._jvm.System.getProperty("marquee.touched") is None
