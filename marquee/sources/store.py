@@ -55,10 +55,7 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The newest complete version; it has no tables before the first write."""
-        version = self._known_version or max(self._listed_versions(), default=0)
-        while self._versions.has(f"{version + 1}.json"):
-            version += 1
-        self._known_version = version
+        version = self._known_version = self._newest_version()
         contents = json.loads(self._versions.read_text(f"{version}.json")) if version else {}
         return Snapshot(self.spark, self.path, version, **contents)
 
@@ -112,6 +109,12 @@ class TableStore:
             if f"{table}/{write}" not in current and int(write.split("-")[0]) <= snapshot.version
         ]
 
-    def _listed_versions(self) -> list[int]:
-        names = self._versions.names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one even among millions."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self._versions.has(f"{version + stride}.json"):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.files import Folder
 from marquee.sources.scratch import materialize, scratch_space
 from marquee.sources.store import Snapshot, TableStore
 from marquee.sources.tables import Feeds, Source
 from marquee.streaming.live_table import LiveTable
 
+CHECKPOINT = "_checkpoint"
+
 type Changes = dict[LiveTable, DataFrame]
 
 
@@ -50,12 +53,15 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch `every` so long; without that, stop when caught up."""
-        if self.target.snapshot().version == 0 and (tables := self.initial_tables()):
+        stored = self.target.snapshot()
+        if stored.last_batch >= 0 and not Folder(stored.spark, stored.path).has(CHECKPOINT):
+            raise FileNotFoundError(f"{stored.path} has lost its {CHECKPOINT}; use a new store")
+        if stored.version == 0 and (tables := self.initial_tables()):
             bases = {table.base_name: table.conform(rows) for table, rows in tables.items()}
             self.target.publish(bases)
         writer = self.stream().writeStream.foreachBatch(self._apply)
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        return writer.start(checkpointLocation=f"{self.target.path}/_checkpoint")
+        return writer.start(checkpointLocation=f"{stored.path}/{CHECKPOINT}")
 
     def catch_up(self) -> DataFrame:
         """Process everything delivered so far and return the result."""

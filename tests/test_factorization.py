@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.functions.least_squares import solve
+from marquee.operators.factorization import fit
 from marquee.operators.factorization.fit import Factorizer, FitSettings, MatrixTooSmallError
 from marquee.operators.matrix import matrix_cells
 from marquee.queries import training
@@ -54,6 +55,16 @@ def test_layout_and_row_order_do_not_change_the_fit(spark, monkeypatch, limits):
         np.testing.assert_allclose(ours, theirs, atol=1e-9)
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_a_fit_survives_the_loss_of_everything_cached(spark, monkeypatch):
+    cells, settings = random_cells(), FitSettings(n_components=3, max_iter=2)
+    expected = fitted(spark, cells, settings)
+    # Every sweep is logged when it ends.
+    monkeypatch.setattr(fit.logger, "info", lambda *_: spark.catalog.clearCache())
+    for ours, theirs in zip(fitted(spark, cells, settings), expected):
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+
+
 @pytest.mark.usefixtures("any_limits")
 def test_refining_equals_dense_sweeps(spark):
     cells, random = random_cells(), np.random.default_rng(1)

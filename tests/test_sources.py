@@ -72,6 +72,12 @@ def test_a_snapshot_outlives_later_writes(spark, store):
         latest.read("c")
 
 
+def test_a_new_reader_finds_the_newest_version(spark, store):
+    for version in range(1, 20):
+        store.publish({})
+        assert TableStore(spark, store.path).snapshot().version == version
+
+
 def test_a_version_is_never_written_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")

@@ -130,6 +130,12 @@ def test_a_batch_writes_only_the_rows_that_it_changes(tiny, feeds, store):
     assert store.read("watched_movies_changes").count() == 1
 
 
+def test_a_stream_refuses_to_start_over_on_published_batches(tiny, feeds, store):
+    store.publish({}, batch=3)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        WatchStream(tiny, feeds, store, AS_OF).start()
+
+
 def test_a_running_stream_switches_to_each_newer_model(tiny, feeds, store, models):
     def finish_run(favourite, as_of):
         movies = {key: [float(key == favourite)] for key in (10, 11)}
