@@ -49,6 +49,7 @@ def best_unwatched(
     head = head.selectExpr("rank AS place", "movie_id", "mean_rating AS score").toArrow()
     places = F.broadcast(asks.sparkSession.createDataFrame(head))
 
+    # A user has at most one watch per place of the head, which bounds these arrays.
     seen = (
         watched.join(places, "movie_id")
         .repartition("user_id")

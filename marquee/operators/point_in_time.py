@@ -9,7 +9,7 @@ movies kept per range, and a request puts its span together from logarithmically
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import newest_first, request_time
@@ -57,24 +57,46 @@ def lists_at_request_time(
     new_watches = with_predictions(new_watches, model, like=watch_requests)
     new_watches = materialize(new_watches.withColumnRenamed("predicted_score", "score"))
 
-    timeline = new_watches.unionByName(requests, allowMissingColumns=True)
+    timeline = _timeline(new_watches, requests)
+    ever_watched = watched.select(*PAIR).unionByName(new_watches.select(*PAIR))
+    never_watched = Recommender(model).best_unseen(ever_watched, asks)
+    offers = _offers(timeline.where("seq IS NULL"), never_watched, longest)
+    needs = _needs(timeline.where("seq IS NOT NULL"))
+    candidates = salted_join(needs, offers, ["user_id", "range", "tier"]).where("rank <= n")
+    answers = first_n_per_group(candidates.drop("rank"), ["seq"], _best_first(), longest)
+    return answers.select("seq", "user_id", "rank", "movie_id", "score")
+
+
+def _timeline(new_watches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Both kinds of row, each with the `number` of its user's new watches from then on."""
+    both = new_watches.unionByName(requests, allowMissingColumns=True)
     latest_first = [newest_first(F.col("ts")), "seq", "movie_id"]
     is_watch = F.isnull("seq").cast("int")
-    timeline = with_running_total(timeline, is_watch, latest_first, ["user_id"], "number")
-    timeline = materialize(timeline)
+    return materialize(with_running_total(both, is_watch, latest_first, ["user_id"], "number"))
 
-    ranged = timeline.where("seq IS NULL").withColumn("range", F.explode(F.expr(_RANGES_HOLDING)))
-    ever_watched = watched.select(*PAIR).unionByName(new_watches.select(*PAIR))
-    lasting = Recommender(model).best_unseen(ever_watched, asks)
-    best_first, offer = [F.negate("score"), "movie_id"], ["user_id", "range", "movie_id", "score"]
-    offers = first_n_per_group(ranged, ["user_id", "range"], best_first, longest).select(offer)
-    offers = offers.union(lasting.withColumn("range", F.expr(_NEVER_WATCHED)).select(offer))
-
-    spans = (
-        timeline.where("seq IS NOT NULL")
-        .selectExpr("seq", "user_id", "n", "number + 1 AS number")
+
+def _offers(numbered_watches: DataFrame, never_watched: DataFrame, longest: int) -> DataFrame:
+    """The best movies of each user and `range`, with their `rank` there and its `tier`."""
+    ranged = numbered_watches.withColumn("range", F.explode(F.expr(_RANGES_HOLDING)))
+    passing = first_n_per_group(ranged, ["user_id", "range"], _best_first(), longest)
+    lasting = never_watched.withColumn("range", F.expr(_NEVER_WATCHED))
+    columns = ["user_id", "range", "rank", "movie_id", "score"]
+    return passing.select(columns).union(lasting.select(columns)).withColumn("tier", _tier("rank"))
+
+
+def _needs(numbered_requests: DataFrame) -> DataFrame:
+    """Each request once for every `range` that is open to it and `tier` that its list reaches."""
+    return (
+        numbered_requests.selectExpr("seq", "user_id", "n", "number + 1 AS number")
         .withColumn("range", F.expr(f"explode(array_append({_RANGES_BELOW}, {_NEVER_WATCHED}))"))
+        .withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("n"))))
     )
-    candidates = salted_join(spans, offers, ["user_id", "range"])
-    answers = first_n_per_group(candidates, ["seq"], best_first, longest)
-    return answers.select("seq", "user_id", "rank", "movie_id", "score")
+
+
+def _tier(rank: str) -> Column:
+    """1 up to rank 16, 2 up to 256 and so on: one long list must not swell a user's short ones."""
+    return F.length(F.hex(F.col(rank) - 1))
+
+
+def _best_first() -> list[Column]:
+    return [F.negate("score"), F.col("movie_id")]

@@ -142,6 +142,7 @@ class Shards:
             found = match(queries.to_batches(), *movie_arrays(movies, length), tolerance)
             return pa.Table.from_batches(found).append_column("shard", queries["shard"])
 
+        # One row per shard, so never more than `MAX_SHARDS`.
         visits = (visitors if like is None else like).groupBy("shard").count()
         copies = F.broadcast(visits.selectExpr("shard", f"ceil(count / {QUERIES_PER_TASK}) copies"))
         tasks = max(self._shards, parallelism(visitors.sparkSession))

@@ -101,6 +101,7 @@ def _first_come_first_served(pending: DataFrame) -> DataFrame:
 
 
 def _first_for_both(pending: DataFrame) -> DataFrame:
+    """The requests that no earlier pending one rivals."""
     by_username, by_email = (
         pending.groupBy(column).agg(F.min("seq").alias("seq")) for column in UNIQUE_COLUMNS
     )
@@ -116,6 +117,8 @@ def _without_rivals_of(pending: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _settle_in_order(requests: DataFrame) -> DataFrame:
+    """The winners among at most `MAX_IN_ORDER` requests, which one task can safely hold."""
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usernames, emails = set(), set()
 
