@@ -5,7 +5,7 @@ the optimizer its true size and lets later steps read only the columns they need
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -76,3 +76,10 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once. They last as long as the enclosing `scratch_space`, if any."""
     return (_current.get() or Workspace(rows.sparkSession)).materialize(rows)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it made along the way."""
+    lasting = _current.get() or Workspace(spark)
+    with scratch_space(spark):
+        return lasting.materialize(compute())
