@@ -1,20 +1,22 @@
 """Deleting runs of lines that occurred before, found by winnowing over line hashes.
 
-A window is the shortest run from a line that is long enough to count as a repeat. The least line
-hash of each window is a fingerprint, so two copies of such a run are sure to share one (Schleimer,
-Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). Each place of
-a fingerprint is joined with its earliest place, and the match is extended both ways, over all the
-lines whose windows chose it. Matches of neighbouring fingerprints overlap into runs of any length.
+A window is the shortest run from a line, or up to one, that is long enough to count as a repeat.
+The least line hash of each window is a fingerprint, so two copies of such a run are sure to share
+one (Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting",
+2003). Each place of a fingerprint is joined with its earliest place, and the match is extended both
+ways, over all the lines whose windows chose it. Matches of neighbouring fingerprints overlap into
+runs of any length.
 
 A common line may stand in other company at its earliest place. The windows that the extension does
 not cover are therefore matched among themselves, each with its own earliest copy. That keeps the
 result exact without ever pairing all places of a fingerprint.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,7 +55,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     while a lone short line, such as a heading or a closing brace, stays. Earlier means in a
     document with a smaller id, or starting higher up in the same one. Lines end at a line feed and
     are compared by a 128-bit hash, without surrounding white space. Blank lines are skipped, and
-    deleted only from inside a run. `removed` has spans of line numbers from 0, without `stop`.
+    go only from between deleted ones. `removed` has spans of line numbers from 0, without `stop`.
 
     Null and empty texts stay as they are. A null id comes last, and different texts with one id
     are ordered by their hash. Rows equal in id and text are one document and get the same result.
@@ -121,19 +123,24 @@ def winnow_lines(text: bytes, min_lines: int, min_bytes: int) -> Iterator[tuple]
     lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
     hashes = list(map(xxh3_128_digest, lines))
     chosen = defaultdict(list)
-    for start in range(len(lines)):
-        size = 0
-        for stop, line in enumerate(lines[start : start + min_lines], start + 1):
-            size += len(line)
-            if size >= min_bytes or stop - start == min_lines:
-                least = hashes.index(min(hashes[start:stop]), start)
-                chosen[least].append((least - start, stop - least - 1))
-                break
+    for start, stop in _windows(list(map(len, lines)), min_lines, min_bytes):
+        least = hashes.index(min(hashes[start:stop]), start)
+        chosen[least].append((least - start, stop - least - 1))
     for at, windows in chosen.items():
-        up, down = windows[0][0], windows[-1][1]
+        up, down = map(max, zip(*windows))
         yield at, hashes[at], hashes[at - up : at][::-1], hashes[at + 1 : at + 1 + down], windows
 
 
+def _windows(sizes: list[int], min_lines: int, min_bytes: int) -> Spans:
+    """The shortest long-enough run that starts at each line, and the one that ends at it."""
+    offsets, windows = [0, *accumulate(sizes)], set()
+    for edge, offset in enumerate(offsets):
+        stop = min(edge + min_lines, bisect_left(offsets, offset + min_bytes))
+        start = max(edge - min_lines, bisect_right(offsets, offset - min_bytes) - 1)
+        windows.update([(edge, stop), (start, edge)])
+    return sorted((start, stop) for start, stop in windows if start >= 0 and stop <= len(sizes))
+
+
 def _delete_runs(text: bytes, spans: Spans) -> tuple[Spans, bytes]:
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]

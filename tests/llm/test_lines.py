@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -22,6 +23,7 @@ def by_brute_force(rows: list[tuple], min_lines: int = 3, min_bytes: int = 200)
                 if run in seen and (count >= min_lines or size >= min_bytes):
                     gone.update(range(first, last + 1))
                 seen.add(run)
+        gone.update(*(range(a, b) for a, b in pairwise(filled) if {a, b} <= gone))
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in gone)
         results[key, text] = text and kept.decode()
     return [(key, results[key, text]) for key, text in rows]

@@ -31,7 +31,7 @@ def with_clashing_columns(docs, *more: str):
 
 
 def as_documents(texts: list[tuple]) -> list[tuple]:
-    return [(key, text, "xx", key and f"s{key % 3}", text and len(text) or 0) for key, text in texts]
+    return [(key, text, "xx", key and f"s{key % 3}", len(text or "")) for key, text in texts]
 
 
 def test_each_planted_case_meets_its_stage(spark, tmp_path):
@@ -62,15 +62,15 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, *labelled_texts())
     docs = with_clashing_columns(frame(spark, DOCUMENTS, as_documents(odd_texts())), "removed")
     *filters, (_, encode) = corpus_pipeline.STAGES
-    sizes = {}
-    for name, stage in filters:
+    sizes = []
+    for _, stage in filters:
         kept = materialize(stage(spark, docs, folder))
         rows = kept.collect()
         assert kept.dtypes == docs.dtypes
         assert {row[5:] for row in rows} == {(*CLASHING, "removed")}
         assert all(row.n_chars == len(row.text or "") for row in rows)
-        sizes[name] = len(rows)
-    assert sizes == {"toxicity": 16, "line_dedup": 14, "simhash_near_dedup": 10, "source_mixing": 15}
+        sizes.append(len(rows))
+    assert sizes == [16, 14, 10, 15]
     assert len(encode(spark, docs, folder).collect()) == 16
 
 

@@ -21,8 +21,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 BASE = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 EVERY = BASE + [(rule.kind, rule.pattern, 0, rule.min_bytes) for rule in FORMAT_RULES]
 
-FRAGMENTS = [*"=: \"'\n@éſ😀", "token", "SECRET", "api_Key", "passwd", "AKIA", "0123abcd", "XYZ7654"]
-FRAGMENTS += ["token=", "ghp_", "xoxb-", "Bearer ", "://", " " * 243, "f" * 260]
+FRAGMENTS = [*"=: \"'\n@éſ😀", "token", "SECRET", "api_Key", "passwd", "AKIA", "0123abcd"]
+FRAGMENTS += ["XYZ7654", "token=", "ghp_", "xoxb-", "Bearer ", "://", " " * 243, "f" * 260]
 AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
