@@ -34,7 +34,8 @@ def cut_documents(
             for rows in text_chunks(texts)
         )
 
-    marked = keyed(docs).join(marks, KEY, "left")
+    # The marks grow with the corpus and are far larger in memory than on disk: never broadcast.
+    marked = keyed(docs).join(marks.hint("merge"), KEY, "left")
     result = cut_all(text_bytes("doc.text"), "spans")
     return marked.select("doc", result.alias("cut")).select("doc", "cut.*")
 
