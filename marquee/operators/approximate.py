@@ -1,7 +1,7 @@
-"""Vector searches that accept a few near misses in return for speed.
+"""Vector searches for very large catalogs, which take shortcuts where a bound allows them.
 
-Both limits are guarantees rather than estimates: where the data does not allow a shortcut, the
-search simply goes further.
+Every bound holds for each list on its own and at every size. Where the data does not allow a
+shortcut, the search simply goes further.
 """
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,13 @@ from marquee.operators.search.shards import Shards, with_geometry
 SHORTLIST_SIZE = 4096
 
 
-def shortlisted_lists(
-    model: Model, watched: DataFrame, n: int = DEFAULT_LIST_LENGTH, recall: float = 0.96
-) -> DataFrame:
-    """Every model user's `n` best unwatched movies; at least `recall` of the picks are exact.
+def shortlisted_lists(model: Model, watched: DataFrame, n: int = DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Every model user's `n` best unwatched movies.
 
-    A few users with rare tastes are what drives an exact search deep into a large catalog. Here
-    they keep what a shortlist gives them, and only the watches of that shortlist are shuffled.
+    Most lists are proven within a small shortlist, and only the watches of that shortlist are
+    shuffled for them. Users with rare tastes go on to the parts of the catalog that suit them.
     """
-    return Recommender(model, SHORTLIST_SIZE).best_unseen(watched, n, recall)
+    return Recommender(model, SHORTLIST_SIZE).best_unseen(watched, n)
 
 
 def similar_movies(

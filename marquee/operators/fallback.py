@@ -1,5 +1,6 @@
 """Recommending without a model: the best-rated movies that a user has not watched."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from marquee.functions.ratings import exact_ratio
 from marquee.operators.joins import narrowed, salted_join
 from marquee.operators.ordering import top, with_each_number, with_rank
 from marquee.operators.totals import mean_rating, rating_totals, watch_totals
+from marquee.session import estimated_bytes
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
 
@@ -35,8 +37,28 @@ def best_rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return with_rank(rated, _best_first()).select("rank", *movies.columns, "mean_rating")
 
 
+class KeptRanking:
+    """The head of the ranking, worked out anew only when the files behind it have changed."""
+
+    def __init__(self):
+        self._files, self._head = None, None
+
+    def head(self, movies: DataFrame, ratings: DataFrame) -> pa.Table:
+        """The `place`, `movie_id` and `score` of at most `HEAD_SIZE` movies."""
+        files = [(set(table.inputFiles()), estimated_bytes(table)) for table in (movies, ratings)]
+        if files != self._files or not all(names for names, _ in files):
+            head = top(with_mean_rating(movies, ratings), _best_first(), HEAD_SIZE)
+            head = head.selectExpr("rank AS place", "movie_id", "mean_rating AS score")
+            self._files, self._head = files, head.toArrow()
+        return self._head
+
+
 def best_unwatched(
-    asks: DataFrame, movies: DataFrame, ratings: DataFrame, watched: DataFrame
+    asks: DataFrame,
+    movies: DataFrame,
+    ratings: DataFrame,
+    watched: DataFrame,
+    ranking: KeptRanking | None = None,
 ) -> DataFrame:
     """For each distinct row of `user_id` and `n`, a list of `rank`, `movie_id` and `score`.
 
@@ -45,8 +67,7 @@ def best_unwatched(
     """
     movies = movies.select("movie_id", "imdb_rating")
     watched = narrowed(watched.select(*PAIR), asks, ["user_id"])
-    head = top(with_mean_rating(movies, ratings), _best_first(), HEAD_SIZE)
-    head = head.selectExpr("rank AS place", "movie_id", "mean_rating AS score").toArrow()
+    head = (ranking or KeptRanking()).head(movies, ratings)
     places = F.broadcast(asks.sparkSession.createDataFrame(head))
 
     # A user has at most one watch per place of the head, which bounds these arrays.

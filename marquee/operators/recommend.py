@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions.ratings import on_star_scale
 from marquee.model import Model
 from marquee.operators.catalog import deliveries_to
-from marquee.operators.fallback import best_unwatched
+from marquee.operators.fallback import KeptRanking, best_unwatched
 from marquee.operators.joins import look_up, named_rows, salted_join
 from marquee.operators.search.head import MovieSearch
 from marquee.sources.scratch import materialize
@@ -61,18 +61,16 @@ class Recommender:
     def __init__(self, model: Model, head_size: int | None = None):
         self.model = model
         self._search = MovieSearch(model.movies, model.n_components, model.num_movies, head_size)
+        self._ranking = KeptRanking()
 
-    def best_unseen(self, seen: DataFrame, asks: DataFrame | int, recall: float = 1.0) -> DataFrame:
-        """The best movies outside the `seen` pairs, with their raw dot products as `score`.
-
-        At least the share `recall` of the picks is exact.
-        """
+    def best_unseen(self, seen: DataFrame, asks: DataFrame | int) -> DataFrame:
+        """The best movies outside the `seen` pairs, with their raw dot products as `score`."""
         if isinstance(asks, int):
             queries = self.model.users.withColumn("n", F.lit(asks))
         else:
             queries = look_up(asks, self.model.users, ["user_id"], "inner")
         excluded = seen.selectExpr("user_id AS owner", "movie_id")
-        picks = self._search.best(queries.withColumnRenamed("user_id", "owner"), excluded, recall)
+        picks = self._search.best(queries.withColumnRenamed("user_id", "owner"), excluded)
         return picks.withColumnRenamed("owner", "user_id")
 
     def offline_lists(self, cells: DataFrame, asks: DataFrame | int) -> DataFrame:
@@ -100,10 +98,11 @@ class Recommender:
         """
         personal = in_catalog(self.star_lists(watched, asks).drop("raw_score"), movies)
         unanswered = materialize(asks.join(personal.select(*ASK).distinct(), ASK, "left_anti"))
-        general = best_unwatched(unanswered, movies, ratings, watched)
-        return personal.withColumn("source", F.lit(MODEL_SOURCE)).unionByName(
-            general.withColumn("source", F.lit(FALLBACK_SOURCE))
-        )
+        personal = personal.withColumn("source", F.lit(MODEL_SOURCE))
+        if unanswered.isEmpty():
+            return personal
+        general = best_unwatched(unanswered, movies, ratings, watched, self._ranking)
+        return personal.unionByName(general.withColumn("source", F.lit(FALLBACK_SOURCE)))
 
     def answer(
         self, requests: DataFrame, movies: DataFrame, ratings: DataFrame, watched: DataFrame

@@ -48,12 +48,10 @@ class MovieSearch:
         self._shards: Shards | None = None
         self._context = copy_context()
 
-    def best(self, queries: DataFrame, excluded: DataFrame, recall: float = 1.0) -> DataFrame:
+    def best(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
         """The entries of each query's list, read from a stored table.
 
-        The distinct pairs of `owner` and `movie_id` in `excluded` are left out. If the lists that
-        are proven exact within the head hold the share `recall` of all entries, the others are not
-        improved any further, unless they are short.
+        The distinct pairs of `owner` and `movie_id` in `excluded` are left out.
         """
         if not self._count:
             return entries(no_rows(queries.sparkSession, LISTS))
@@ -63,19 +61,11 @@ class MovieSearch:
 
         judged = with_floor(lists).select(*lists.columns, self._is_exact().alias("is_exact"))
         lists = materialize(judged.withColumn("features", F.expr("if(is_exact, NULL, features)")))
-        sizes = lists.selectExpr(
-            "zeroifnull(sum(size(score))) AS total",
-            "zeroifnull(sum(if(NOT is_exact AND size(score) = n, n, 0))) AS unproven",
-            "count_if(size(score) < n) AS short_lists",
-        ).first()
-        if sizes.unproven > (1 - recall) * sizes.total:
-            goes_on = ~F.col("is_exact")
-        elif sizes.short_lists:
-            goes_on = F.expr("size(score) < n")
-        else:
+        unproven = lists.where("NOT is_exact").drop("is_exact")
+        if unproven.isEmpty():
             return entries(lists)
-        improved = self._tail().improve(lists.where(goes_on).drop("is_exact"), excluded)
-        return entries(lists.where(~goes_on)).unionByName(improved)
+        improved = self._tail().improve(unproven, excluded)
+        return entries(lists.where("is_exact")).unionByName(improved)
 
     def _tail(self) -> Shards:
         """The remaining catalog, stored once in the scratch space that this search was made in."""

@@ -88,7 +88,7 @@ def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every model user's five best unwatched movies, from a shortlist if the catalog is large."""
+    """Every model user's five best unwatched movies, starting from a small shortlist."""
     [watched] = read(spark, folder, "watched_movies")
     lists = approximate.shortlisted_lists(serving_model(spark, folder), watched)
     return lists.select("user_id", "rank", "movie_id", "score")

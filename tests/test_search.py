@@ -101,12 +101,12 @@ def shortfalls(found, truth) -> list[float]:
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("shortlist", [4096, 200, 8])
-def test_approximate_lists_are_nearly_exact(request, monkeypatch, data, shortlist):
+def test_shortlisted_lists_are_exact(request, monkeypatch, data, shortlist):
     source = request.getfixturevalue(data)
     monkeypatch.setattr(approximate, "SHORTLIST_SIZE", shortlist)
     found = rows_of(recommendations.approx_recommendations(source.spark, source.folder))
     gaps = shortfalls(found, rows_of(run_sql(source.folder, UNWATCHED_PRODUCTS)))
-    assert np.mean(np.array(gaps) <= 0) >= 0.95
+    assert max(gaps) <= 1e-12
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
@@ -118,19 +118,14 @@ def test_similar_movies_are_all_within_the_tolerance(request, monkeypatch, data,
     assert max(shortfalls(found, rows_of(run_sql(source.folder, MOVIE_COSINES)))) <= 0.01
 
 
-def test_only_a_small_share_of_lists_may_stay_unproven(spark, monkeypatch):
-    """Movies 1 to 8 make the shortlist, but one user's taste is met only by the faint movie 50."""
-    monkeypatch.setattr(approximate, "SHORTLIST_SIZE", 16)
-    movies = {key: [100 if key <= 8 else 1, 0] for key in range(1, 50)} | {50: [0, 1]}
-
-    def first_pick_of_the_odd_user(ordinary_users):
-        users = dict.fromkeys(range(1, ordinary_users + 1), [1, 0]) | {0: [0, 1]}
-        model, watched = model_of(spark, users, movies), frame(spark, PAIRS, [])
-        lists = approximate.shortlisted_lists(model, watched)
-        return lists.where("user_id = 0 AND rank = 1").first().movie_id
-
-    assert first_pick_of_the_odd_user(ordinary_users=99) == 1
-    assert first_pick_of_the_odd_user(ordinary_users=9) == 50
+@pytest.mark.parametrize("ordinary_users", [9, 99])
+def test_a_rare_taste_is_served_however_many_others_there_are(spark, ordinary_users):
+    """One user's taste is met only by five faint movies, which miss the shortlist."""
+    movies = {key: [10 + key / 100, 0] if key < 4995 else [0, 1] for key in range(5000)}
+    users = dict.fromkeys(range(1, ordinary_users + 1), [1, 0]) | {0: [0, 1]}
+    lists = approximate.shortlisted_lists(model_of(spark, users, movies), frame(spark, PAIRS, []))
+    picks = lists.where("user_id = 0").select("rank", "movie_id", "score")
+    assert rows_of(picks) == [(rank, 4994 + rank, 1.0) for rank in range(1, 6)]
 
 
 def test_similarity_ignores_the_size_of_a_vector(spark):

@@ -40,6 +40,13 @@ def test_the_model_answers_whom_it_can_and_the_fallback_the_rest(small, model):
     ]
 
 
+def test_the_ratings_are_not_needed_when_the_model_answers_everyone(small, model):
+    users, movies, watched, _ = Tables.of(small)
+    known = asks_for(users.where("user_id < 4"))
+    lists = Recommender(model).recommend(known, movies, None, watched)
+    assert {row.source for row in lists.collect()} == {"ml_model_nmf"}
+
+
 def test_training_may_offer_a_watched_movie_that_is_unrated(small, model):
     cells = scored_pairs(small.spark, small.folder)
     lists = Recommender(model).offline_lists(cells, 5)
