@@ -9,6 +9,9 @@ import numpy as np
 
 NEGLIGIBLE = 1e-12
 
+# The active-set method takes a few steps per element. This many can only be a cycle of rounding.
+MAX_STEPS_PER_ELEMENT = 1000
+
 
 def weighted_sums(
     rows: np.ndarray, size: int, partners: np.ndarray, scores: np.ndarray, vectors: np.ndarray
@@ -48,16 +51,16 @@ def solve(targets: np.ndarray, gram: np.ndarray) -> np.ndarray:
     targets = targets / scale
     weights = np.zeros_like(targets)
     at_optimum = np.ones(len(targets), dtype=bool)
-    for _ in range(10 * length):
+    for _ in range(MAX_STEPS_PER_ELEMENT * length):
         free = weights > 0
         slope = np.where(free, 0, targets - weights @ gram)
         growing = at_optimum & (slope.max(axis=1) > NEGLIGIBLE * targets.max(axis=1))
         free[growing, slope[growing].argmax(axis=1)] = True
         rows = np.flatnonzero(growing | ~at_optimum)
         if not len(rows):
-            break
+            return weights / scale
         weights[rows], at_optimum[rows] = _advance(weights[rows], free[rows], targets[rows], gram)
-    return weights / scale
+    raise ArithmeticError("the least squares of some rows did not converge")
 
 
 def _advance(

@@ -2,11 +2,12 @@
 
 The cells are partitioned by user once and cached; with so few movies, no user has too many. In
 each sweep a task receives the movie vectors, works out its users' vectors and returns only their
-sums per movie. User vectors are not stored between sweeps: they follow from the cells and the
-movie vectors, so a lost task is simply rerun.
+sums per movie. In a fit, user vectors follow from the cells and the movie vectors, so they are not
+stored and a lost task is simply rerun. When they are carried on, each sweep writes them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -15,162 +16,153 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.arrays import pack, to_matrix, to_vectors, unpack
 from marquee.functions.least_squares import descend, weighted_sums
-from marquee.functions.vectors import zero_vector
-from marquee.model import USER_VECTORS
-from marquee.operators.factorization.sweep import Sweep, explained_squares, task_count
-from marquee.session import parallelism
+from marquee.operators.factorization.packed import SHARDS, into_shards, shard_of, vector_table
+from marquee.operators.factorization.sums import PIECES, cut_up, grand_total
+from marquee.operators.factorization.sweep import Leftovers, Sweep, task_count
+from marquee.sources.scratch import Workspace
 
-# If the tasks' sums together have more elements, Spark adds them up before they are fetched.
-MAX_FETCHED_ELEMENTS = 8_000_000
-ELEMENTS_PER_PIECE = 65_536
-
-_PIECES = "piece INT, sums BINARY"
+_BLOCKS = "part INT, block BINARY"
 
 
 class _Block(NamedTuple):
-    """One partition's users with their start vectors, if any, and their nonzero cells."""
+    """One partition's users and their nonzero cells."""
 
     user_ids: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     scores: np.ndarray
-    start: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, movie_ids: np.ndarray, start_length: int) -> Self:
-        """Build a block from rows of cells, mixed with rows of start vectors that name no movie."""
-        cells = table.filter(table["movie_id"].is_valid())
+    def of(cls, cells: pa.Table, movie_ids: np.ndarray) -> Self:
+        """Build a block from rows of cells."""
         user_ids, rows = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-        start = np.zeros((len(user_ids), start_length))
-        if start_length:
-            given = table.filter(table["movie_id"].is_null())
-            _, ours, theirs = np.intersect1d(user_ids, given["user_id"], return_indices=True)
-            start[ours] = to_matrix(given["features"], start_length)[theirs]
         scores = cells["interaction_score"].to_numpy()
         nonzero = np.flatnonzero(scores)
         columns = pc.index_in(cells["movie_id"].take(nonzero), pa.array(movie_ids)).to_numpy()
-        return cls(user_ids, rows[nonzero].astype(np.int32), columns, scores[nonzero], start)
+        return cls(user_ids, rows[nonzero].astype(np.int32), columns, scores[nonzero])
 
-    @classmethod
-    def all_in(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Self]:
-        """The packed blocks of a partition."""
-        return (cls(*unpack(block)) for batch in batches for block in batch["block"])
+    def user_vectors(self, movies: np.ndarray, repeats: int, *shards: pa.Scalar) -> np.ndarray:
+        """The vectors after an update, starting from those in the shards or else from zeros."""
+        users = np.zeros((len(self.user_ids), movies.shape[1]))
+        for ids, vectors in map(unpack, shards):
+            _, ours, theirs = np.intersect1d(self.user_ids, ids, return_indices=True)
+            users[ours] = vectors[theirs]
+        targets = weighted_sums(self.rows, len(users), self.columns, self.scores, movies)
+        return descend(users, targets, movies.T @ movies, repeats)
 
-    def user_vectors(self, history: list[Broadcast], repeats: int) -> np.ndarray:
-        """The vectors after one update against each version of the movie vectors."""
-        shape = len(self.user_ids), history[0].value.shape[1]
-        users = self.start if self.start.size else np.zeros(shape)
-        for movies in (version.value for version in history):
-            targets = weighted_sums(self.rows, len(users), self.columns, self.scores, movies)
-            users = descend(users, targets, movies.T @ movies, repeats)
-        return users
+    def sums(self, users: np.ndarray, num_movies: int) -> list[bytes]:
+        """The users' Gram matrix above each movie's score-weighted sum of their vectors."""
+        targets = weighted_sums(self.columns, num_movies, self.rows, self.scores, users)
+        return cut_up(np.vstack([users.T @ users, targets]).ravel())
 
 
 class BroadcastSweeper:
     """A `Sweeper` whose caller has checked that the movie vectors are small enough."""
 
     def __init__(self, cells: DataFrame, stored_cells: int, movie_ids: DataFrame):
-        self._spark, self._cells = cells.sparkSession, cells
+        self._spark = cells.sparkSession
         self._movie_ids = np.sort(movie_ids.toArrow()["movie_id"].to_numpy())
         self._tasks = task_count(self._spark, stored_cells)
-        self._cached: list[DataFrame] = []
-        self._broadcasts: list[Broadcast] = []
-        self._plain_blocks = self._blocks(None, 0)
+        self._leftovers, self._lasting = Leftovers(), ExitStack()
+
+        # One cached row of raw bytes per task, which Spark hands back without converting them.
+        build = partial(_pack_block, movie_ids=self._broadcast(self._movie_ids, self._lasting))
+        placed = cells.withColumn("part", shard_of("user_id", self._tasks))
+        self._blocks = self._cached(self._by_part(placed).mapInArrow(build, _BLOCKS))
+        self._blocks_by_part: DataFrame | None = None
 
     def sweeps(
         self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
     ) -> Iterator[Sweep]:
-        """See `Sweeper`. Carried user vectors are recomputed from `users`, so restart often."""
-        blocks = self._plain_blocks if users is None else self._blocks(users, length)
+        """See `Sweeper`."""
         vectors = to_matrix(movies.toArrow().sort_by("movie_id")["features"], length)
-        history = []
-        while True:
-            earlier = [] if users is None else history
-            history = [*earlier, self._broadcast(vectors)]
-            user_gram, targets = self._user_sums(blocks, history, length, repeats)
+        shards = None if users is None else into_shards(users, length, self._tasks)
+        for cleanup in self._leftovers.series():
+            update = {"movies": self._broadcast(vectors, cleanup), "repeats": repeats}
+            if users is None:
+                sums = self._blocks.mapInArrow(partial(_fresh_sums, **update), PIECES)
+                shards = self._blocks.mapInArrow(partial(_fresh_shards, **update), SHARDS)
+            else:
+                sums = shards = self._carried_on(shards, cleanup, **update)
+            totals = grand_total(sums, self._tasks, (length + len(vectors)) * length)
+            user_gram, targets = np.split(totals.reshape(-1, length), [length])
             vectors = descend(vectors, targets, user_gram, repeats)
-            explained = explained_squares((vectors * targets).sum(), user_gram, vectors.T @ vectors)
-            yield Sweep(explained, partial(self._tables, blocks, history, repeats, vectors))
+            tables = partial(self._tables, shards, vectors)
+            yield Sweep((vectors * targets).sum(), user_gram, vectors.T @ vectors, tables)
 
     def close(self) -> None:
-        """Drop the cached cells and the movie vectors of all sweeps."""
-        while self._cached:
-            self._cached.pop().unpersist()
-        while self._broadcasts:
-            self._broadcasts.pop().destroy()
+        """Drop the cached cells and the vectors of the last sweeps."""
+        self._leftovers.release()
+        self._lasting.close()
+
+    def _carried_on(
+        self, shards: DataFrame, cleanup: ExitStack, movies: Broadcast, repeats: int
+    ) -> DataFrame:
+        """The users' shards after one more update, stored together with their sums."""
+
+        def update(blocks: pa.Table, earlier: pa.Table) -> pa.Table:
+            vectors, pieces = [], []
+            for block in map(_Block._make, map(unpack, blocks["block"])):
+                users = block.user_vectors(movies.value, repeats, *earlier["vectors"])
+                vectors.append(pack(block.user_ids, users))
+                pieces.append(block.sums(users, len(movies.value)))
+            columns = pa.array(pieces, pa.list_(pa.binary())), pa.array(vectors, pa.binary())
+            return pa.table([blocks["part"], *columns], ["part", "pieces", "vectors"])
+
+        if self._blocks_by_part is None:
+            self._blocks_by_part = self._cached(self._by_part(self._blocks.unpersist()))
+        earlier = self._by_part(shards.select(F.col("part").alias("part"), "vectors"))
+        both = self._blocks_by_part.groupBy("part").cogroup(earlier.groupBy("part"))
+        workspace = Workspace(self._spark)
+        cleanup.callback(workspace.discard)
+        return workspace.materialize(both.applyInArrow(update, f"{PIECES}, vectors BINARY"))
+
+    def _tables(self, shards: DataFrame, movies: np.ndarray) -> tuple[DataFrame, DataFrame]:
+        table = pa.table({"movie_id": self._movie_ids, "features": to_vectors(movies)})
+        return vector_table(shards, "user_id"), self._spark.createDataFrame(table)
 
-    def _broadcast(self, values: np.ndarray) -> Broadcast:
+    def _broadcast(self, values: np.ndarray, cleanup: ExitStack) -> Broadcast:
         shared = self._spark.sparkContext.broadcast(values)
-        self._broadcasts.append(shared)
+        cleanup.callback(shared.destroy)
         return shared
 
-    def _blocks(self, users: DataFrame | None, length: int) -> DataFrame:
-        """One cached row of raw bytes per task, which Spark hands back without converting them."""
-        movie_ids = self._broadcast(self._movie_ids)
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if partition := list(batches):
-                block = _Block.of(pa.Table.from_batches(partition), movie_ids.value, length)
-                yield pa.record_batch({"block": [pack(*block)]})
-
-        rows = self._cells
-        if users is not None:
-            # Long runs of null arrays convert to Arrow far more slowly than empty ones.
-            rows = rows.withColumn("features", zero_vector(0))
-            rows = rows.unionByName(users, allowMissingColumns=True)
-        blocks = rows.repartition(self._tasks, "user_id").mapInArrow(build, "block BINARY")
-        self._cached.append(blocks.persist())
-        return blocks
-
-    def _user_sums(
-        self, blocks: DataFrame, history: list[Broadcast], length: int, repeats: int
-    ) -> list[np.ndarray]:
-        """The users' Gram matrix, and each movie's score-weighted sum of user vectors."""
-        num_movies = len(self._movie_ids)
-
-        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _Block.all_in(batches):
-                users = block.user_vectors(history, repeats)
-                targets = weighted_sums(block.columns, num_movies, block.rows, block.scores, users)
-                sums = np.vstack([users.T @ users, targets]).ravel()
-                starts = range(0, len(sums), ELEMENTS_PER_PIECE)
-                yield _pack_pieces({at: sums[at : at + ELEMENTS_PER_PIECE] for at in starts})
-
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if totals := _add_pieces(batches):
-                yield _pack_pieces(totals)
-
-        pieces = blocks.mapInArrow(contribute, _PIECES)
-        if self._tasks * num_movies * length > MAX_FETCHED_ELEMENTS:
-            pieces = pieces.repartition(parallelism(self._spark), "piece")
-            pieces = pieces.mapInArrow(combine, _PIECES)
-        totals = _add_pieces(pieces.toArrow().to_batches())
-        sums = np.concatenate([totals[at] for at in sorted(totals)])
-        return np.split(sums.reshape(-1, length), [length])
-
-    def _tables(
-        self, blocks: DataFrame, history: list[Broadcast], repeats: int, movies: np.ndarray
-    ) -> tuple[DataFrame, DataFrame]:
-        def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _Block.all_in(batches):
-                features = to_vectors(block.user_vectors(history, repeats))
-                yield pa.record_batch({"user_id": block.user_ids, "features": features})
+    def _cached(self, rows: DataFrame) -> DataFrame:
+        self._lasting.callback(rows.unpersist)
+        return rows.persist()
 
-        table = pa.table({"movie_id": self._movie_ids, "features": to_vectors(movies)})
-        return blocks.mapInArrow(vectors, USER_VECTORS), self._spark.createDataFrame(table)
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, "part")
+
+
+def _pack_block(
+    batches: Iterator[pa.RecordBatch], movie_ids: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    if partition := list(batches):
+        block = _Block.of(pa.Table.from_batches(partition), movie_ids.value)
+        yield pa.record_batch({"part": partition[0]["part"][:1], "block": [pack(*block)]})
+
+
+def _fresh_sums(
+    batches: Iterator[pa.RecordBatch], movies: Broadcast, repeats: int
+) -> Iterator[pa.RecordBatch]:
+    for part, block in _blocks_in(batches):
+        pieces = block.sums(block.user_vectors(movies.value, repeats), len(movies.value))
+        yield pa.record_batch({"part": part, "pieces": [pieces]})
 
 
-def _pack_pieces(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
-    sums = [values.tobytes() for values in pieces.values()]
-    return pa.record_batch({"piece": pa.array(list(pieces), pa.int32()), "sums": sums})
+def _fresh_shards(
+    batches: Iterator[pa.RecordBatch], movies: Broadcast, repeats: int
+) -> Iterator[pa.RecordBatch]:
+    for part, block in _blocks_in(batches):
+        vectors = pack(block.user_ids, block.user_vectors(movies.value, repeats))
+        yield pa.record_batch({"part": part, "vectors": [vectors]})
 
 
-def _add_pieces(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    totals = {}
+def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Block]]:
     for batch in batches:
-        for piece, sums in zip(batch["piece"].to_pylist(), batch["sums"]):
-            totals[piece] = totals.get(piece, 0) + np.frombuffer(sums.as_buffer())
-    return totals
+        for row, packed in enumerate(batch["block"]):
+            yield batch["part"][row : row + 1], _Block(*unpack(packed))

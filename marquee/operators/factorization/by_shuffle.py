@@ -5,30 +5,35 @@ update one side, every tile gets the other side's vectors that its cells name, s
 and sends those sums to the ids' shards. A shard adds them up, improves its vectors and notes which
 tiles want them next. So however many cells an id has, it costs one vector per tile.
 
-A user's cells share the tile with the number of the user's shard, which spares user vectors a
-trip to many tiles. Only the cells of very busy users are spread, by movie.
+The tiles form a grid, in which a user's shard decides a cell's row and the movie's shard its
+column. So a tile talks only to the shards of one row and one column, not to all of them. A small
+grid is a single column, which spares user vectors a trip to many tiles. The cells of very busy
+users and very popular movies would overfill their row or column, and are spread over the grid.
 """
 
-from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import pack, to_matrix, to_vectors, unpack
+from marquee.functions.arrays import pack, unpack
 from marquee.functions.least_squares import descend, weighted_sums
-from marquee.operators.factorization.sweep import Sweep, explained_squares, on_axis, task_count
+from marquee.operators.factorization.packed import SHARDS, into_shards, shard_of, vector_table
+from marquee.operators.factorization.sweep import Leftovers, Sweep, on_axis, task_count
 from marquee.session import no_rows
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import Workspace, materialize
 
+# The grid gains columns to keep its rows to this many, until it is square.
+MAX_GRID_ROWS = 256
+
 # Each table below has one row per tile or shard, whose number is `part`, or one per message to it.
 _TILES = "part INT, scores BINARY, user_id BINARY, movie_id BINARY"
-_SHARDS = "part INT, vectors BINARY"
-_UPDATED_SHARDS = f"{_SHARDS}, routes BINARY, totals ARRAY<DOUBLE>"
+_UPDATED_SHARDS = f"{SHARDS}, routes BINARY, totals ARRAY<DOUBLE>"
 _MESSAGES = "part INT, sender INT, contents BINARY"
 
 
@@ -37,19 +42,29 @@ class ShuffleSweeper:
 
     def __init__(self, cells: DataFrame, stored_cells: int):
         self._spark = cells.sparkSession
-        self._parts = task_count(self._spark, stored_cells)
-        self._workspaces: list[deque[Workspace]] = []
-        activity = materialize(cells.groupBy("user_id").count())
+        tasks = task_count(self._spark, stored_cells)
+        columns = min(ceil(tasks / MAX_GRID_ROWS), isqrt(tasks))
+        rows = ceil(tasks / columns)
+        self._parts, self._leftovers = rows * columns, Leftovers()
+        activity = materialize(cells.groupBy("user_id").agg(F.count("*").alias("busy")))
         self._user_ids = activity.select("user_id")
 
-        # Fewer than two users per tile can each have more than half a tile's worth of cells.
-        busy = F.broadcast(activity.where(F.col("count") > stored_cells / self._parts / 2))
+        # Fewer than two ids per row or column can each have more than half of its cells.
+        busy = activity.where(F.col("busy") > stored_cells / rows / 2)
+        audience = cells.groupBy("movie_id").agg(F.count("*").alias("popular"))
+        popular = audience.where(F.col("popular") > stored_cells / columns / 2)
+        tile = f"""
+            CASE WHEN busy IS NOT NULL THEN movie_id_shard
+                 WHEN popular IS NOT NULL THEN user_id_shard
+                 ELSE user_id_shard - user_id_shard % {columns} + movie_id_shard % {columns} END
+        """
         placed = (
             cells.where("interaction_score != 0")
-            .join(busy, "user_id", "left")
-            .withColumns({f"{key}_shard": self._shard_of(key) for key in PAIR})
-            .withColumn("part", F.expr("if(count IS NULL, user_id_shard, movie_id_shard)"))
-            .drop("count")
+            .join(F.broadcast(busy), "user_id", "left")
+            .join(F.broadcast(popular), "movie_id", "left")
+            .withColumns({f"{key}_shard": shard_of(key, self._parts) for key in PAIR})
+            .withColumn("part", F.expr(tile))
+            .drop("busy", "popular")
         )
         tiles = self._by_part(placed).groupBy("part").applyInArrow(_pack_tile, _TILES)
         self._tiles = self._by_part(tiles).persist()
@@ -59,16 +74,17 @@ class ShuffleSweeper:
     ) -> Iterator[Sweep]:
         """See `Sweeper`."""
         carry_users = users is not None
-        user_start = materialize(self._into_shards(on_axis(self._user_ids, users, length), length))
+        users = on_axis(self._user_ids, users, length)
+        user_start = materialize(into_shards(users, length, self._parts))
         # An update without partners changes no vector, but tells the shards who wants them.
         nobody, no_gram = no_rows(self._spark, _UPDATED_SHARDS), np.zeros((length, length))
-        movies = self._into_shards(movies, length)
+        movies = into_shards(movies, length, self._parts)
         movies = materialize(self._update("movie_id", movies, nobody, no_gram, repeats))
         movie_gram, _ = _totals(movies, length)
 
-        self._workspaces.append(recent := deque())
-        while True:
-            recent.append(workspace := Workspace(self._spark))
+        for cleanup in self._leftovers.series():
+            workspace = Workspace(self._spark)
+            cleanup.callback(workspace.discard)
             users = self._update("user_id", user_start, movies, movie_gram, repeats)
             users = workspace.materialize(users)
             user_gram, _ = _totals(users, length)
@@ -77,17 +93,12 @@ class ShuffleSweeper:
             movie_gram, overlap = _totals(movies, length)
             if carry_users:
                 user_start = users
-            if len(recent) > 2:
-                recent.popleft().discard()
-            explained = explained_squares(overlap, user_gram, movie_gram)
-            yield Sweep(explained, partial(_vector_tables, users, movies))
+            yield Sweep(overlap, user_gram, movie_gram, partial(_vector_tables, users, movies))
 
     def close(self) -> None:
         """Drop the cached tiles and remove the shards of the last sweeps."""
         self._tiles.unpersist()
-        for recent in self._workspaces:
-            while recent:
-                recent.pop().discard()
+        self._leftovers.release()
 
     def _update(
         self, key: str, start: DataFrame, partners: DataFrame, gram: np.ndarray, repeats: int
@@ -122,17 +133,6 @@ class ShuffleSweeper:
         shards = self._by_part(start.select("part", "vectors"))
         return self._meet(shards, sums, improve, _UPDATED_SHARDS)
 
-    def _into_shards(self, vectors: DataFrame, length: int) -> DataFrame:
-        key = vectors.columns[0]
-
-        def pack_shard(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by(key)
-            packed = pack(rows[key].to_numpy(), to_matrix(rows["features"], length))
-            return pa.table({"part": rows["part"][:1], "vectors": [packed]})
-
-        placed = self._by_part(vectors.withColumn("part", self._shard_of(key)))
-        return placed.groupBy("part").applyInArrow(pack_shard, _SHARDS)
-
     def _meet(
         self, parts: DataFrame, messages: DataFrame, work: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
@@ -144,9 +144,6 @@ class ShuffleSweeper:
         """Give each part a task of its own; hashing would pile several into one."""
         return rows.repartitionById(self._parts, "part")
 
-    def _shard_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._parts)).cast("int")
-
 
 def _pack_tile(cells: pa.Table) -> pa.Table:
     """Per side: the tile's ids in shard order, their shards, and each cell's place among them."""
@@ -183,13 +180,4 @@ def _totals(shards: DataFrame, length: int) -> tuple[np.ndarray, float]:
 
 
 def _vector_tables(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, vectors in map(unpack, batch["vectors"]):
-                yield pa.record_batch({"id": ids, "features": to_vectors(vectors)})
-
-    def table(shards: DataFrame, key: str) -> DataFrame:
-        unpacked = shards.select("vectors").mapInArrow(rows, "id BIGINT, features ARRAY<DOUBLE>")
-        return unpacked.withColumnRenamed("id", key)
-
-    return table(users, "user_id"), table(movies, "movie_id")
+    return vector_table(users, "user_id"), vector_table(movies, "movie_id")

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 from math import sqrt
 from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.vectors import random_vector
 from marquee.model import Model
@@ -24,6 +26,9 @@ MAX_BROADCAST_ELEMENTS = 8_000_000
 # Updating the elements again is cheap next to a pass over the cells, and halves the passes.
 UPDATES_PER_SWEEP = 6
 
+# How many sweeps a spare component gets to show what it is worth.
+TRIAL_SWEEPS = 3
+
 
 class FitSettings(NamedTuple):
     """How to fit. Without `n_components`, the shape of the matrix decides.
@@ -54,7 +59,7 @@ class Factorizer:
         self._movie_ids = self.cells.select("movie_id").distinct()
         self._most_components = most_components
         self._sweeper: Sweeper
-        if self.summary.num_movies * most_components <= MAX_BROADCAST_ELEMENTS:
+        if self.summary.num_movies * (most_components + 1) <= MAX_BROADCAST_ELEMENTS:
             self._sweeper = BroadcastSweeper(self.cells, self.summary.stored_cells, self._movie_ids)
         else:
             self._sweeper = ShuffleSweeper(self.cells, self.summary.stored_cells)
@@ -71,7 +76,13 @@ class Factorizer:
         return self.summary.stored_cells == 0
 
     def fit(self, settings: FitSettings = FitSettings()) -> Model:
-        """Fit from random movie vectors, which depend only on the seed and the ids."""
+        """Fit from random movie vectors, which depend only on the seed and the ids.
+
+        Sweeps can settle with a component that has died, doubles another or serves a small group
+        of users while a larger one has none. So a spare component, random again, is then tried on
+        what is left unexplained. While it is worth more than one of the others, it takes that
+        one's place and the fit goes on.
+        """
         shape = self.summary.num_users, self.summary.num_movies
         length = settings.n_components or self.summary.n_components or 0
         if not 1 <= length < min(shape):
@@ -79,18 +90,30 @@ class Factorizer:
                 f"cannot train on {shape[0]} user(s) and {shape[1]} movie(s): n_components would be"
                 f" {length}, but must be at least 1 and below both"
             )
+        self._require_room(length)
         scale = sqrt(self.summary.total_score / (shape[0] * shape[1] * length))
         features = random_vector("movie_id", length, scale, settings.seed)
         start = self._movie_ids.withColumn("features", features)
+        budget = iter(range(settings.max_iter))
 
-        sweeps = islice(self._sweeps(start, None, length, UPDATES_PER_SWEEP), settings.max_iter)
-        best = next(sweeps)
-        for sweep in sweeps:
-            gain = sweep.explained - best.explained
-            if gain > 0:
-                best = sweep
-            if gain <= settings.tolerance * min(best.explained, self._squared_error(best)):
+        def sweeps_from(movies: DataFrame, length: int) -> Iterator[Sweep]:
+            sweeps = self._sweeps(movies, None, length, UPDATES_PER_SWEEP)
+            return (sweep for _, sweep in zip(budget, sweeps))
+
+        best = self._settled(sweeps_from(start, length), settings.tolerance)
+        for seed in count(settings.seed + 1):
+            margin = settings.tolerance * best.explained
+            if self._squared_error(best) <= margin:
+                break
+            spare = F.concat("features", random_vector("movie_id", 1, scale, seed))
+            trial = sweeps_from(best.vectors()[1].withColumn("features", spare), length + 1)
+            swapped = _with_spare_swapped_in(list(islice(trial, TRIAL_SWEEPS)), margin)
+            if swapped is None:
                 break
+            settled = self._settled(sweeps_from(swapped, length), settings.tolerance)
+            if settled is None or settled.explained <= best.explained + margin:
+                break
+            best = settled
         return self._model(best, length)
 
     def refine(self, model: Model, sweeps: int) -> tuple[Model, list[float]]:
@@ -99,6 +122,7 @@ class Factorizer:
         Ids that the model lacks start from zeros, and those that the matrix lacks are dropped.
         """
         length = model.n_components
+        self._require_room(length)
         movies = on_axis(self._movie_ids, model.movies, length)
         done = list(islice(self._sweeps(movies, model.users, length, 1), sweeps))
         return self._model(done[-1], length), [sqrt(self._squared_error(s)) for s in done]
@@ -110,11 +134,24 @@ class Factorizer:
         movies = on_axis(self._movie_ids, model.movies, length)
         return Model(users, movies, length, self.summary.num_users, self.summary.num_movies)
 
+    def _require_room(self, length: int) -> None:
+        if length > self._most_components:
+            raise ValueError(f"prepared for at most {self._most_components} components")
+
+    def _settled(self, sweeps: Iterator[Sweep], tolerance: float) -> Sweep | None:
+        """The best of the sweeps up to the first that gains too little; None if there are none."""
+        best = next(sweeps, None)
+        for sweep in sweeps:
+            gain = sweep.explained - best.explained
+            if gain > 0:
+                best = sweep
+            if gain <= tolerance * min(best.explained, self._squared_error(best)):
+                break
+        return best
+
     def _sweeps(
         self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
     ) -> Iterator[Sweep]:
-        if length > self._most_components:
-            raise ValueError(f"prepared for at most {self._most_components} components")
         for number, sweep in enumerate(self._sweeper.sweeps(movies, users, length, repeats), 1):
             logger.info("Sweep %d leaves a squared error of %g", number, self._squared_error(sweep))
             yield sweep
@@ -124,3 +161,15 @@ class Factorizer:
 
     def _model(self, sweep: Sweep, length: int) -> Model:
         return Model(*sweep.vectors(), length, self.summary.num_users, self.summary.num_movies)
+
+
+def _with_spare_swapped_in(trial: list[Sweep], margin: float) -> DataFrame | None:
+    """The trial's movie vectors without their weakest component, unless that is the last one."""
+    if not trial:
+        return None
+    worth = trial[-1].worth()
+    weakest = np.flatnonzero(worth <= worth.min() + margin)
+    if weakest[-1] == len(worth) - 1:
+        return None
+    kept = [F.col("features")[i] for i in range(len(worth)) if i != weakest[0]]
+    return trial[-1].vectors()[1].withColumn("features", F.array(*kept))

@@ -1,6 +1,8 @@
 """What the two ways of running sweeps have in common."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from math import ceil
 from typing import NamedTuple, Protocol
 
@@ -8,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.least_squares import solve
 from marquee.functions.vectors import zero_vector
 
 # A task holds between these numbers of cells.
@@ -18,13 +21,25 @@ MAX_CELLS_PER_TASK = 2_000_000
 class Sweep(NamedTuple):
     """The state after a sweep.
 
-    `explained` is the squared error that the vectors remove, against predicting zeros. `vectors`
-    returns the user and the movie table; it works until two more sweeps have run.
+    `overlap` is the sum over all cells of score times prediction. `vectors` returns the user and
+    the movie table; it works until two more sweeps of the same series have run.
     """
 
-    explained: float
+    overlap: float
+    user_gram: np.ndarray
+    movie_gram: np.ndarray
     vectors: Callable[[], tuple[DataFrame, DataFrame]]
 
+    @property
+    def explained(self) -> float:
+        """The squared error that the vectors remove, against predicting zeros."""
+        return float(2 * self.overlap - (self.user_gram * self.movie_gram).sum())
+
+    def worth(self) -> np.ndarray:
+        """For each component, the squared size of what the others could not do in its place."""
+        by_movies = self.user_gram.diagonal() * _unmatched(self.movie_gram)
+        return np.minimum(by_movies, self.movie_gram.diagonal() * _unmatched(self.user_gram))
+
 
 class Sweeper(Protocol):
     """A matrix laid out for repeated sweeps."""
@@ -42,9 +57,26 @@ class Sweeper(Protocol):
         """Release the cluster's memory and scratch files."""
 
 
-def explained_squares(overlap: float, user_gram: np.ndarray, movie_gram: np.ndarray) -> float:
-    """The squared error removed, from the sum of score times prediction and the Gram matrices."""
-    return float(2 * overlap - (user_gram * movie_gram).sum())
+class Leftovers:
+    """What sweeps leave on the cluster. Each series of sweeps keeps that of its last two."""
+
+    def __init__(self):
+        self._series: list[deque[ExitStack]] = []
+
+    def series(self) -> Iterator[ExitStack]:
+        """For each sweep of a new series, the stack on which it notes how to clean up after it."""
+        self._series.append(recent := deque())
+        while True:
+            if len(recent) == 2:
+                recent.popleft().close()
+            recent.append(ExitStack())
+            yield recent[-1]
+
+    def release(self) -> None:
+        """Clean up after all sweeps."""
+        while self._series:
+            for stack in self._series.pop():
+                stack.close()
 
 
 def task_count(spark: SparkSession, stored_cells: int) -> int:
@@ -59,3 +91,12 @@ def on_axis(ids: DataFrame, vectors: DataFrame | None, length: int) -> DataFrame
         return ids.withColumn("features", zero_vector(length))
     known = ids.join(vectors, ids.columns, "left")
     return known.withColumn("features", F.coalesce("features", zero_vector(length)))
+
+
+def _unmatched(gram: np.ndarray) -> np.ndarray:
+    """The squared distance of each component from the best non-negative mix of the others."""
+    left = gram.diagonal().copy()
+    for own, others in enumerate(~np.eye(len(gram), dtype=bool)):
+        [mix] = solve(gram[[own]][:, others], gram[others][:, others])
+        left[own] -= mix @ gram[own, others]
+    return left

@@ -4,15 +4,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
+from pyspark.sql import functions as F
 
 from marquee.functions.least_squares import solve
-from marquee.operators.factorization import fit
+from marquee.operators.factorization import by_shuffle, fit, sums
 from marquee.operators.factorization.fit import Factorizer, FitSettings, MatrixTooSmallError
 from marquee.operators.matrix import matrix_cells
 from marquee.queries import training
 from marquee.sources.model_store import ModelStore
 from tests.dense import CELLS, Matrix, model_of, sweep
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, write_source
 
 
 def random_cells(seed=0):
@@ -39,12 +41,18 @@ def fitted(spark, cells, settings, partitions=1):
         {"sweep.MAX_CELLS_PER_TASK": 20},
         {
             "sweep.MAX_CELLS_PER_TASK": 50,
-            "by_broadcast.MAX_FETCHED_ELEMENTS": 1,
-            "by_broadcast.ELEMENTS_PER_PIECE": 16,
+            "sums.MAX_FETCHED_ELEMENTS": 1,
+            "sums.ELEMENTS_PER_PIECE": 16,
+            "sums.FAN_IN": 4,
         },
         {"fit.MAX_BROADCAST_ELEMENTS": 1, "sweep.MAX_CELLS_PER_TASK": 20},
+        {
+            "fit.MAX_BROADCAST_ELEMENTS": 1,
+            "sweep.MAX_CELLS_PER_TASK": 20,
+            "by_shuffle.MAX_GRID_ROWS": 2,
+        },
     ],
-    ids=["many tasks", "sums added by Spark", "shuffled, with the busy user spread out"],
+    ids=["many tasks", "sums added by Spark", "shuffled, with the busy user spread out", "a grid"],
 )
 def test_layout_and_row_order_do_not_change_the_fit(spark, monkeypatch, limits):
     cells, settings = random_cells(), FitSettings(n_components=4, max_iter=5)
@@ -100,6 +108,92 @@ def test_one_user_or_one_movie_is_too_few(spark, cells):
         fitted(spark, cells, FitSettings())
 
 
+def block_cells(sizes):
+    """Groups of so many users, each of which likes two movies of its own and nothing else."""
+    groups = np.repeat(range(len(sizes)), sizes).tolist()
+    return [(user, 2 * group + i, 3.8) for user, group in enumerate(groups) for i in (0, 1)]
+
+
+def test_no_group_of_users_is_left_unexplained(spark, tmp_path):
+    cells = block_cells([20] * 9)
+    ratings = [(key, user, movie, 5.0, True) for key, (user, movie, _) in enumerate(cells)]
+    folder = write_source(spark, tmp_path, ratings=ratings).folder
+
+    weights = np.array([row[3] for row in rows_of(training.fit_factors(spark, folder))])
+    movies, users = np.split(weights.reshape(-1, 10), [18])
+    np.testing.assert_allclose(users @ movies.T, Matrix.of(cells).scores, atol=0.1)
+    assert training.train_and_register_model(spark, folder).first().rmse < 0.02
+    explained = [row[-1] for row in rows_of(training.rank_sweep(spark, folder))]
+    assert explained == pytest.approx([2 / 9, 5 / 9, 1], rel=0.01)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "length"),
+    [([20] * 10, 10), ([3, 30] * 6, 10), ([2, 5, 40, 9, 30, 2, 35, 20], 5), ([30, 4, 28, 3], 2)],
+)
+def test_block_matrices_are_fitted_nearly_as_well_as_without_constraints(spark, sizes, length):
+    dense = Matrix.of(block_cells(sizes))
+    users, movies = fitted(spark, block_cells(sizes), FitSettings(length))
+    left = np.linalg.norm(dense.scores - users @ movies.T)
+    assert (dense.scores**2).sum() - left**2 >= 0.95 * dense.best_explained(length)
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_a_dead_component_is_replaced(spark, monkeypatch):
+    def second_is_zero(key, length, mean, seed):
+        return F.expr(f"array(double({key} < 2), 0D)" if length > 1 else "array(1D)")
+
+    monkeypatch.setattr(fit, "random_vector", second_is_zero)
+    users, movies = fitted(spark, block_cells([4, 3]), FitSettings(2, max_iter=6))
+    np.testing.assert_allclose(users @ movies.T, Matrix.of(block_cells([4, 3])).scores, atol=1e-6)
+
+
+def test_no_task_adds_more_than_a_few_sums(spark, monkeypatch):
+    for name, value in {"MAX_FETCHED_ELEMENTS": 10, "ELEMENTS_PER_PIECE": 4, "FAN_IN": 5}.items():
+        monkeypatch.setattr(sums, name, value)
+    gather, loads = sums._gathered, []
+
+    def recording(*args):
+        gathered = gather(*args)
+        loads.append(dict(gathered.groupBy(F.spark_partition_id()).count().collect()).values())
+        return gathered
+
+    monkeypatch.setattr(sums, "_gathered", recording)
+    arrays = frame(spark, sums.PIECES, [(part, sums.cut_up(np.arange(6.0))) for part in range(30)])
+    assert sums.grand_total(arrays, 30, 6).tolist() == [0, 30, 60, 90, 120, 150]
+    assert [(len(level), max(level)) for level in loads] == [(12, 5), (4, 5), (2, 2)]
+
+
+def test_messages_grow_more_slowly_than_the_square_of_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(by_shuffle, "MAX_GRID_ROWS", 2)
+    cells = frame(spark, CELLS, [(user, movie, 1.0) for user in range(90) for movie in range(90)])
+    meet = by_shuffle.ShuffleSweeper._meet
+
+    def messages_between(tiles):
+        counts = []
+
+        def recording(self, parts, messages, *work):
+            counts.append(messages.count())
+            return meet(self, parts, messages, *work)
+
+        monkeypatch.setattr(by_shuffle.ShuffleSweeper, "_meet", recording)
+        monkeypatch.setattr(by_shuffle, "task_count", lambda *_: tiles)
+        monkeypatch.setattr(fit, "MAX_BROADCAST_ELEMENTS", 1)
+        with Factorizer(cells) as matrix:
+            matrix.fit(FitSettings(1, max_iter=1))
+        return max(counts)
+
+    assert [messages_between(tiles) for tiles in (4, 16)] == [4 * 2, 16 * 4]
+
+
+def test_the_broadcasts_of_earlier_sweeps_are_freed(spark, monkeypatch):
+    destroy, freed = Broadcast.destroy, []
+    monkeypatch.setattr(Broadcast, "destroy", lambda self: freed.append(destroy(self)))
+    with Factorizer(frame(spark, CELLS, random_cells())) as matrix:
+        matrix.fit(FitSettings(max_iter=6, tolerance=0))
+        assert len(freed) == 4
+
+
 def test_repeated_pairs_can_be_averaged(spark):
     scores = frame(spark, CELLS, [(1, 1, 1.0), (1, 1, 2.0), (1, 1, None), (1, 2, None)])
     assert_same_rows(matrix_cells(scores, average_repeats=True), [(1, 1, 1.5)])
