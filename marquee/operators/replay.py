@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import microseconds, request_time
 from marquee.operators.deletes import Deletions
+from marquee.operators.freed_names import successful_signups
 from marquee.operators.ids import greatest_id
 from marquee.operators.joins import salted_join, without_unknown
 from marquee.operators.merges import overlay, rating_changes, watch_changes
-from marquee.operators.signups import UNIQUE_COLUMNS, judge_signups, new_users
+from marquee.operators.signups import UNIQUE_COLUMNS, contenders, judge_signups, new_users
 from marquee.operators.validation import well_formed
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import materialize
@@ -80,8 +81,8 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
     """Everyone who ever had an account, with its `created_seq` and `deleted_seq`.
 
     Who is deleted depends on the ids given out, and those depend on whose names were freed. So all
-    sign-ups are judged as if no new account were deleted. That is right up to the first one that
-    was turned down for the name of a new account already gone; from there they are judged again.
+    sign-ups are judged as if no new account were deleted. That is right unless one was turned down
+    for the name of a new account already gone, in which case the deletes are followed as well.
     """
     deletes = feeds.delete_requests.selectExpr("user_id", "seq AS deleted_seq").dropna()
 
@@ -94,27 +95,31 @@ def _accounts(users: DataFrame, feeds: WriteFeeds, as_of: datetime) -> DataFrame
         )
         return accounts.join(materialize(ends), "user_id", "left")
 
-    alive = settled = with_end(users.withColumn("created_seq", F.lit(None).cast(_PLACE)))
-    pending = well_formed(feeds.signup_requests, "signup")
-    while True:
-        judged = materialize(judge_signups(alive, pending))
-        created = materialize(new_users(judged, greatest_id(settled, "user_id"), as_of))
-        created = with_end(created.withColumnRenamed("seq", "created_seq"))
-        restart = _first_wrongly_refused(judged, created)
-        if restart is None:
-            return settled.unionByName(created)
-        settled = settled.unionByName(created.where(F.col("created_seq") < restart))
-        alive = settled.where(F.isnull("deleted_seq") | (F.col("deleted_seq") > restart))
-        pending = pending.where(F.col("seq") >= restart)
-
-
-def _first_wrongly_refused(judged: DataFrame, created: DataFrame) -> Decimal | None:
-    """The first refused sign-up that wants a name of one of these accounts after its deletion."""
-    refused = judged.where("reason = 'taken'")
+    stored = with_end(users.withColumn("created_seq", F.lit(None).cast(_PLACE)))
+    requests, last_id = well_formed(feeds.signup_requests, "signup"), greatest_id(users, "user_id")
+
+    def accounts_for(judged: DataFrame) -> DataFrame:
+        created = materialize(new_users(judged, last_id, as_of))
+        return with_end(created.withColumnRenamed("seq", "created_seq"))
+
+    judged = materialize(judge_signups(stored, requests))
+    created = accounts_for(judged)
+    if _refuses_a_freed_name(judged, created):
+        removals = deletes.withColumnRenamed("deleted_seq", "seq")
+        successes = successful_signups(contenders(stored, requests), removals, last_id)
+        granted = judged.join(successes, "seq").withColumn("reason", F.lit(None).cast("string"))
+        created = accounts_for(materialize(granted))
+    return stored.unionByName(created)
+
+
+def _refuses_a_freed_name(judged: DataFrame, created: DataFrame) -> bool:
+    """Whether a refused sign-up wants a name of one of these accounts after its deletion."""
+    refused, gone = judged.where("reason = 'taken'"), created.where("deleted_seq IS NOT NULL")
+    gone = materialize(gone.select(*UNIQUE_COLUMNS, "deleted_seq"))
     by_username, by_email = (
-        refused.join(created.select(column, "deleted_seq"), column)
+        salted_join(refused, gone.select(column, "deleted_seq"), column)
         .where("seq > deleted_seq")
         .select("seq")
         for column in UNIQUE_COLUMNS
     )
-    return by_username.union(by_email).agg(F.min("seq")).first()[0]
+    return not by_username.union(by_email).isEmpty()

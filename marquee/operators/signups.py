@@ -8,16 +8,19 @@ and the third succeed.
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import request_time
+from marquee.operators.components import connected_components
 from marquee.operators.ids import assign_ids
 from marquee.operators.joins import narrowed, salted_join
 from marquee.operators.ordering import with_rank
 from marquee.operators.validation import accepted, check_rows
+from marquee.session import parallelism
 from marquee.sources.schemas import USER_DETAILS
 from marquee.sources.scratch import materialize
 
@@ -29,6 +32,9 @@ DEFAULTS = {"country": "Brazil", "age": 0}
 # The most entangled sign-ups that one task goes through in order.
 MAX_IN_ORDER = 500_000
 
+# Fewer entangled sign-ups than this are settled sooner than they could be sorted into groups.
+MIN_GROUPED = 1000
+
 
 def judge_signups(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request once, with `username_taken`, `email_taken` and the `reason` to reject it.
@@ -36,8 +42,7 @@ def judge_signups(users: DataFrame, requests: DataFrame) -> DataFrame:
     If `users` has a column `deleted_seq`, a user's names are free for requests after that `seq`.
     """
     checked = materialize(check_rows(_against_users(requests, users), "signup"))
-    contenders = checked.where("reason IS NULL AND NOT username_taken AND NOT email_taken")
-    winners = _first_come_first_served(contenders.select("seq", *UNIQUE_COLUMNS))
+    winners = _first_come_first_served(_contending(checked))
 
     judged = checked
     for column in UNIQUE_COLUMNS:
@@ -53,6 +58,11 @@ def judge_signups(users: DataFrame, requests: DataFrame) -> DataFrame:
     return judged.selectExpr(*requests.columns, "username_taken", "email_taken", reason)
 
 
+def contenders(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The `seq` and names of the requests that nothing but another request could stop."""
+    return _contending(check_rows(_against_users(requests, users), "signup"))
+
+
 def new_users(judged: DataFrame, last_id: int, as_of: datetime) -> DataFrame:
     """The user rows of the successful sign-ups, each with the `seq` of its request."""
     return assign_ids(accepted(judged).fillna(DEFAULTS), "user_id", last_id).select(
@@ -77,29 +87,47 @@ def _against_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     return flagged
 
 
+def _contending(checked: DataFrame) -> DataFrame:
+    free = checked.where("reason IS NULL AND NOT username_taken AND NOT email_taken")
+    return free.select("seq", *UNIQUE_COLUMNS)
+
+
 def _first_come_first_served(pending: DataFrame) -> DataFrame:
     """The requests that get their username and email.
 
     Whoever is first for both wins, and their rivals lose. That step is fully parallel and settles
     nearly everything, however often one name is tried, but it takes only two links off a chain.
-    So the earliest requests that remain, a bounded number, are then settled in order by one task.
-    Later requests cannot affect them. The two steps alternate until nothing is pending.
+    What remains falls into groups of rivals that cannot affect each other. Those are settled side
+    by side, each in order. Of an oversized group, only the earliest part is, since later requests
+    cannot affect it. The two steps alternate until nothing is pending.
     """
     winners = []
     while True:
         winners.append(materialize(_first_for_both(pending)))
         pending = materialize(_without_rivals_of(pending, winners[-1]))
         remaining = pending.count()
+        if not remaining:
+            break
+        due = _in_groups(pending, remaining)
+        if remaining > MAX_IN_ORDER:
+            due = with_rank(due, ["seq"], ["component"]).where(F.col("rank") <= MAX_IN_ORDER)
+        tasks = min(parallelism(pending.sparkSession), ceil(remaining / MIN_GROUPED))
+        winners.append(materialize(_settle_in_order(due.repartition(tasks, "component"))))
         if remaining <= MAX_IN_ORDER:
             break
-        earliest = with_rank(pending, ["seq"]).where(F.col("rank") <= MAX_IN_ORDER).drop("rank")
-        winners.append(materialize(_settle_in_order(earliest)))
         pending = materialize(_without_rivals_of(pending, winners[-1]))
-    if remaining:
-        winners.append(materialize(_settle_in_order(pending)))
     return reduce(DataFrame.unionByName, winners)
 
 
+def _in_groups(pending: DataFrame, count: int) -> DataFrame:
+    """Add a `component` that rivals share. Names with equal hashes merely join two groups."""
+    if count < MIN_GROUPED:
+        return pending.withColumn("component", F.lit(0))
+    names = pending.withColumns({"a": F.xxhash64("username"), "b": F.xxhash64("email", F.lit(1))})
+    labels = connected_components(names).toDF("a", "component")
+    return materialize(salted_join(names, labels, "a").drop("a", "b"))
+
+
 def _first_for_both(pending: DataFrame) -> DataFrame:
     """The requests that no earlier pending one rivals."""
     by_username, by_email = (
@@ -117,12 +145,15 @@ def _without_rivals_of(pending: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _settle_in_order(requests: DataFrame) -> DataFrame:
-    """The winners among at most `MAX_IN_ORDER` requests, which one task can safely hold."""
+    """The winners of each `component`, whose at most `MAX_IN_ORDER` requests share a partition."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usernames, emails = set(), set()
+        current, usernames, emails = None, set(), set()
 
-        def claim(username: str, email: str) -> bool:
+        def claim(component: int, username: str, email: str) -> bool:
+            nonlocal current, usernames, emails
+            if component != current:
+                current, usernames, emails = component, set(), set()
             if username in usernames or email in emails:
                 return False
             usernames.add(username)
@@ -130,7 +161,8 @@ def _settle_in_order(requests: DataFrame) -> DataFrame:
             return True
 
         for batch in batches:
-            claims = map(claim, batch["username"].to_pylist(), batch["email"].to_pylist())
-            yield batch.filter(pa.array(claims, pa.bool_()))
+            wishes = (batch[name].to_pylist() for name in ("component", *UNIQUE_COLUMNS))
+            yield batch.filter(pa.array(map(claim, *wishes), pa.bool_()))
 
-    return requests.repartition(1).sortWithinPartitions("seq").mapInArrow(settle, requests.schema)
+    ordered = requests.sortWithinPartitions("component", "seq")
+    return ordered.mapInArrow(settle, requests.schema).select("seq", *UNIQUE_COLUMNS)

@@ -7,6 +7,7 @@ import pytest
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 TIGHT_LIMITS = {
+    "components.MAX_LINKS_IN_A_TASK": 20,
     "factorization.fit.MAX_BROADCAST_ELEMENTS": 5,
     "factorization.sweep.MAX_CELLS_PER_TASK": 60,
     "fallback.HEAD_SIZE": 6,
@@ -19,6 +20,7 @@ TIGHT_LIMITS = {
     "search.shards.MIN_SHARD_SIZE": 4,
     "search.shards.QUERIES_PER_TASK": 7,
     "signups.MAX_IN_ORDER": 3,
+    "signups.MIN_GROUPED": 2,
 }
 
 

@@ -83,6 +83,15 @@ def assert_matches(query, sql: str, source: ParquetSource) -> None:
     assert_same_rows(actual, expected)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession):
+    """Yield a list that, after the block, holds the number of Spark jobs that the block started."""
+    scheduler, started = spark.sparkContext._jsc.sc().dagScheduler(), []
+    before = scheduler.numTotalJobs()
+    yield started
+    started.append(scheduler.numTotalJobs() - before)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed midway."""
 

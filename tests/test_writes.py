@@ -3,9 +3,11 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.operators import signups
+from marquee.operators import freed_names, signups
 from marquee.operators.deletes import Deletions, cascade_delete
+from marquee.operators.replay import WriteFeeds, replay
 from marquee.plans import increments, writes
 from marquee.plans.warehouse import build_marts, load_raw
 from marquee.queries import writes_sql
@@ -17,6 +19,7 @@ from tests.one_at_a_time import Service
 from tests.support import (
     AS_OF,
     assert_same_rows,
+    counting_jobs,
     failing_on_call,
     frame,
     rows_of,
@@ -50,6 +53,24 @@ def test_a_long_chain_of_signups_alternates(spark, monkeypatch, most_in_order):
     assert successes(spark, chain) == list(range(0, 5000, 2))
 
 
+def test_separate_chains_are_settled_in_several_tasks(spark, monkeypatch):
+    chains = [
+        signup(30 * n + chain, f"user{chain}.{n // 2}", f"mail{chain}.{(n + 1) // 2}")
+        for n in range(200)
+        for chain in range(30)
+    ]
+    settle, tasks = signups._settle_in_order, []
+
+    def recording(requests):
+        tasks.append(requests.select(F.spark_partition_id()).distinct().count())
+        return settle(requests)
+
+    monkeypatch.setattr(signups, "_settle_in_order", recording)
+    granted = {user[1:3] for user in Service({}).replay({"signup_requests": chains}).users.values()}
+    assert successes(spark, chains) == [row[0] for row in chains if row[1:3] in granted]
+    assert len(tasks) == 1 and tasks[0] > 3
+
+
 def test_ratings_are_stored_as_written_and_liked_as_sent(spark, tmp_path, store):
     source = write_source(
         spark,
@@ -153,7 +174,24 @@ def test_replay_equals_handling_one_request_at_a_time(spark, tmp_path, store, wa
     assert_recovered(spark, odd_tables(seed=2), tmp_path, store, warehouse)
 
 
-def test_replay_follows_accounts_that_come_and_go(spark, tmp_path, store, warehouse):
+def test_names_may_change_hands_any_number_of_times_at_no_extra_cost(spark, tmp_path):
+    def jobs_for(times):
+        moments = [START + timedelta(minutes=n) for n in range(times)]
+        tables = {
+            "signup_requests": [signup(n, "same", f"e{n % 2}", t) for n, t in enumerate(moments)],
+            "delete_requests": [(n, n + 1, None, t) for n, t in enumerate(moments[:-2])],
+        }
+        source = write_source(spark, tmp_path / str(times), **tables)
+        with counting_jobs(spark) as jobs:
+            users = rows_of(replay(Tables.of(source), WriteFeeds.of(source), AS_OF).users)
+        assert users == list(Service({}).replay(tables).users.values())
+        return jobs[0]
+
+    assert jobs_for(200) < 1.2 * jobs_for(8)
+
+
+def test_replay_follows_accounts_that_come_and_go(spark, tmp_path, store, warehouse, monkeypatch):
+    monkeypatch.setattr(freed_names, "STRETCH", 12)
     random = Random(5)
 
     def time():
@@ -169,7 +207,8 @@ def test_replay_follows_accounts_that_come_and_go(spark, tmp_path, store, wareho
         "signup_requests": [
             signup(seq, f"u{random.randrange(7)}", f"e{random.randrange(9)}", time())
             for seq in range(50)
-        ],
+        ]
+        + [signup(50 + n, f"lone{n}", f"lone{n}", START + timedelta(hours=n)) for n in (2, 15)],
         "watch_requests": [(seq, user(), seq % 4, time()) for seq in range(60)],
         "rating_requests": [(seq, user(), seq % 4, seq / 10, None, time()) for seq in range(60)],
         "delete_requests": [
