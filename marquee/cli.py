@@ -1,9 +1,11 @@
 """The command line: one subcommand per job."""
 
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,15 @@ OPTIONS = {
         "default": [],
         "help": "a stream's store whose table replaces that of the source; may be repeated",
     },
+    "--jdbc-settings": {
+        "type": Path,
+        "help": "a TOML file of connection properties, such as user and password",
+    },
+    "--connections": {
+        "type": int,
+        "default": Database.connections,
+        "help": "how many tasks may read a table of the database at once",
+    },
     "--feeds": {"required": True, "help": "the folder of the request feeds"},
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
     "--models": {"required": True, "help": "a model store, such as <warehouse>/model"},
@@ -72,11 +83,17 @@ OPTIONS = {
     "job": {"choices": STREAMS},
 }
 
+# The options of every command that reads the service's tables.
+SOURCE = "--source --live --jdbc-settings --connections"
+
 
-def open_source(spark: SparkSession, location: str) -> Source:
+def open_source(spark: SparkSession, args: Namespace) -> Source:
     """The tables at a JDBC URL, in a store, or in a plain folder of Parquet files."""
+    location = args.source
     if location.startswith("jdbc:"):
-        return Database(spark, location)
+        settings = tomllib.loads(args.jdbc_settings.read_text()) if args.jdbc_settings else {}
+        properties = {name: str(value) for name, value in settings.items()}
+        return Database(spark, location, properties, args.connections)
     store = TableStore(spark, location)
     return store if store.snapshot().version else ParquetSource(spark, location)
 
@@ -91,7 +108,7 @@ class Commands:
     @property
     def source(self) -> Source:
         streams = [TableStore(self.spark, path) for path in self.args.live]
-        return LiveSource(open_source(self.spark, self.args.source), streams)
+        return LiveSource(open_source(self.spark, self.args), streams)
 
     @property
     def feeds(self) -> ParquetSource:
@@ -183,37 +200,36 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Run or resume a streaming job."""
-        job = STREAMS[self.args.job](self.source, self.feeds, self.target, self.as_of)
+        job = STREAMS[self.args.job](self.source, self.feeds, self.target, self.args.as_of)
         job.start(self.args.every).awaitTermination()
         return job.result()
 
     def serve(self) -> DataFrame:
         """Answer requests for recommendations as they arrive."""
-        inputs = self.source, self.feeds, self.target, self.as_of
-        job = RecommendationStream(*inputs, models=self.models)
+        job = RecommendationStream(self.source, self.feeds, self.target, models=self.models)
         job.start(self.args.every).awaitTermination()
         return job.result()
 
 
 ARGUMENTS: dict[Callable, str] = {
-    Commands.refresh: "--source --live --warehouse --as-of",
-    Commands.load: "--source --live --warehouse",
+    Commands.refresh: f"{SOURCE} --warehouse --as-of",
+    Commands.load: f"{SOURCE} --warehouse",
     Commands.transform: "--warehouse --as-of",
     Commands.train: "--warehouse --as-of --components",
     Commands.warm_start: "--warehouse --as-of --sweeps",
-    Commands.recommend: "--source --live --models --target --length",
+    Commands.recommend: f"{SOURCE} --models --target --length",
     Commands.dashboard: "--warehouse --target --genre --title",
-    Commands.census: "--source --live --warehouse",
+    Commands.census: f"{SOURCE} --warehouse",
     Commands.sql: "--warehouse statement",
     Commands.query: "name folder",
-    Commands.copy: "--source --live --target",
+    Commands.copy: f"{SOURCE} --target",
     Commands.screen: "--feeds --target",
-    Commands.apply: "feed --source --live --feeds --target --as-of",
-    Commands.delete: "--source --live --feeds --target",
-    Commands.update_mart: "--source --live --feeds --warehouse",
-    Commands.recover: "--source --live --feeds --target --warehouse --as-of",
-    Commands.stream: "job --source --live --feeds --target --as-of --every",
-    Commands.serve: "--source --live --feeds --models --target --every",
+    Commands.apply: f"feed {SOURCE} --feeds --target --as-of",
+    Commands.delete: f"{SOURCE} --feeds --target",
+    Commands.update_mart: f"{SOURCE} --feeds --warehouse",
+    Commands.recover: f"{SOURCE} --feeds --target --warehouse --as-of",
+    Commands.stream: f"job {SOURCE} --feeds --target --as-of --every",
+    Commands.serve: f"{SOURCE} --feeds --models --target --every",
 }
 
 

@@ -8,7 +8,7 @@ takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import concurrently
 from marquee.sources.files import Folder
 
+# A table that is published with this column gets a folder for each of its values instead.
+BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -28,6 +31,7 @@ class Snapshot:
     schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
+    notes: dict[str, int] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -37,12 +41,17 @@ class Snapshot:
         """The tables of this version."""
         return sorted(self.folders)
 
-    def read(self, name: str) -> DataFrame:
-        """The table of that name."""
+    def read(self, name: str, buckets: Container[int] | None = None) -> DataFrame:
+        """The table of that name, or only some of its `buckets`."""
+        paths = [f"{self.path}/{folder}" for folder in self.folders_of(name, buckets)]
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def folders_of(self, name: str, buckets: Container[int] | None = None) -> list[str]:
+        """The folders that `read` reads."""
         if name not in self:
             raise LookupError(f"{self.path} holds no table {name!r}")
-        paths = [f"{self.path}/{folder}" for folder in self.folders[name]]
-        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+        folders = self.folders[name]
+        return [f for f in folders if buckets is None or int(f.rpartition("=")[2]) in buckets]
 
 
 class TableStore:
@@ -69,30 +78,39 @@ class TableStore:
         append: bool = False,
         drop: Iterable[str] = (),
         batch: int | None = None,
+        notes: Mapping[str, int] | None = None,
     ) -> Snapshot:
         """Write the tables side by side, then make them visible at once.
 
-        They replace the tables of the same names, or extend them with `append`. Other tables stay
-        unless `drop` names them. A stream passes its `batch` number to recognize a replay later.
+        They replace the tables of the same names, or extend them with `append`. Other tables and
+        folders stay unless `drop` names them. A stream passes its `batch` number to recognize a
+        replay later, and `notes` that it wants kept with this and the following versions.
         """
         before = self.snapshot()
-        written = {name: f"{name}/{before.version + 1}-{uuid4().hex}" for name in tables}
 
-        def write(name: str) -> None:
-            tables[name].write.parquet(f"{self.path}/{written[name]}")
+        def write(name: str) -> list[str]:
+            folder = f"{name}/{before.version + 1}-{uuid4().hex}"
+            if BUCKET not in tables[name].columns:
+                tables[name].write.parquet(f"{self.path}/{folder}")
+                return [folder]
+            tables[name].write.parquet(f"{self.path}/{folder}", partitionBy=BUCKET)
+            inside = Folder(self.spark, f"{self.path}/{folder}").names()
+            return [f"{folder}/{entry}" for entry in inside if entry.startswith(BUCKET)]
 
-        concurrently(self.spark, write, tables)
+        written = dict(zip(tables, concurrently(self.spark, write, tables)))
 
-        kept = sorted(set(before.folders).difference(drop))
+        dropped = set(drop)
+        kept = sorted(before.folders.keys() - dropped)
         schemas = {name: before.schemas[name] for name in kept}
-        folders = {name: before.folders[name] for name in kept}
+        folders = {name: [f for f in before.folders[name] if f not in dropped] for name in kept}
         for name, rows in tables.items():
-            schemas[name] = rows.schema.toNullable().toDDL()
-            folders[name] = [*(folders.get(name, []) if append else []), written[name]]
+            schemas[name] = rows.drop(BUCKET).schema.toNullable().toDDL()
+            folders[name] = [*(folders.get(name, []) if append else []), *written[name]]
         contents = {
             "schemas": schemas,
             "folders": folders,
             "last_batch": before.last_batch if batch is None else batch,
+            "notes": {**before.notes, **(notes or {})},
         }
         self._versions.create_text(f"{before.version + 1}.json", json.dumps(contents, indent=2))
         return Snapshot(self.spark, self.path, before.version + 1, **contents)
@@ -101,12 +119,20 @@ class TableStore:
         """Folders of old versions and failed writes, for a retention job to clear away."""
         snapshot = self.snapshot()
         current = {folder for folders in snapshot.folders.values() for folder in folders}
+        partly_current = {folder.rpartition("/")[0] for folder in current if BUCKET in folder}
+
+        def inside(folder: str) -> list[str]:
+            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            return [f"{folder}/{name}" for name in names]
+
+        tables = [name for name in Folder(self.spark, self.path).names() if name[0] != "_"]
+        writes = [write for table in tables for write in inside(table)]
         return [
-            f"{self.path}/{table}/{write}"
-            for table in Folder(self.spark, self.path).names()
-            if not table.startswith("_")
-            for write in Folder(self.spark, f"{self.path}/{table}").names()
-            if f"{table}/{write}" not in current and int(write.split("-")[0]) <= snapshot.version
+            f"{self.path}/{folder}"
+            for write in writes
+            if int(write.split("/")[1].split("-")[0]) <= snapshot.version
+            for folder in (inside(write) if write in partly_current else [write])
+            if folder not in current and (folder == write or BUCKET in folder)
         ]
 
     def _newest_version(self) -> int:

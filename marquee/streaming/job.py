@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.functions.times import utc_now
 from marquee.sources.files import Folder
 from marquee.sources.scratch import materialize, scratch_space
 from marquee.sources.store import Snapshot, TableStore
@@ -25,14 +26,15 @@ class StreamJob(ABC):
     """A stream from `feeds` into the store `target`, which also holds its checkpoint.
 
     All that a batch changes is published in one step together with the batch's number, so a batch
-    that Spark replays after a stop is recognized and skipped. `as_of` is the time of requests that
-    carry none. Changes are folded into their table after `compact_after` batches.
+    that Spark replays after a stop is recognized and skipped. Requests that carry no time get
+    `as_of` or, without that, the time of their batch. Changes are folded into their table after
+    `compact_after` batches.
     """
 
     source: Source
     feeds: Feeds
     target: TableStore
-    as_of: datetime
+    as_of: datetime | None = None
     compact_after: int = 200
 
     @abstractmethod
@@ -51,6 +53,10 @@ class StreamJob(ABC):
         """The contents of those tables that do not start out empty."""
         return {}
 
+    def now(self) -> datetime:
+        """The time for requests of the current batch that carry none."""
+        return self.as_of or utc_now()
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch `every` so long; without that, stop when caught up."""
         stored = self.target.snapshot()
@@ -58,7 +64,10 @@ class StreamJob(ABC):
             raise FileNotFoundError(f"{stored.path} has lost its {CHECKPOINT}; use a new store")
         if stored.version == 0 and (tables := self.initial_tables()):
             bases = {table.base_name: table.conform(rows) for table, rows in tables.items()}
-            self.target.publish(bases)
+            stored = self.target.publish(bases)
+            for table in tables:
+                if table.has_outgrown_its_buckets(stored):
+                    table.compact(self.target)
         writer = self.stream().writeStream.foreachBatch(self._apply)
         writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         return writer.start(checkpointLocation=f"{stored.path}/{CHECKPOINT}")
@@ -83,7 +92,6 @@ class StreamJob(ABC):
         self._compact(changes, stored)
 
     def _compact(self, tables: Iterable[LiveTable], stored: Snapshot) -> None:
-        due = [table for table in tables if table.pending_batches(stored) >= self.compact_after]
-        if due:
-            merged = {table.base_name: table.read(stored) for table in due}
-            self.target.publish(merged, drop=[table.changes_name for table in due])
+        for table in tables:
+            if table.pending_batches(stored) >= self.compact_after:
+                table.compact(self.target)

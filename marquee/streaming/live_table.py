@@ -1,29 +1,38 @@
-"""A stored table that a stream changes without rewriting it for every batch."""
+"""A stored table that a stream changes at the cost of what each batch touches."""
 
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marquee.operators.ids import greatest_id
 from marquee.operators.joins import narrowed
 from marquee.operators.merges import overlay
-from marquee.session import no_rows
+from marquee.session import estimated_bytes, no_rows
 from marquee.sources.scratch import materialize
-from marquee.sources.store import Snapshot
+from marquee.sources.store import BUCKET, Snapshot, TableStore
+
+# A base is cut into buckets of about this size. Beyond so many, buckets grow instead.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table stored as `<name>_base` and `<name>_changes`, to which each batch appends.
 
-    The latest row per `key` counts. A table without a key only ever gains rows.
+    The latest row per `key` counts. A table without a key only ever gains rows. A large base is
+    hashed into buckets by the key, or else by the columns that it is `looked_up_by`. The greatest
+    value that the base has in the column `serial` is noted when it is compacted.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
+    serial: str | None = None
 
     @property
     def base_name(self) -> str:
@@ -41,22 +50,9 @@ class LiveTable:
 
     def read(self, stored: Snapshot, batch: DataFrame | None = None) -> DataFrame:
         """The current rows; given a `batch`, possibly only those that share a key with it."""
-
-        def part(name: str) -> DataFrame:
-            rows = stored.read(name)
-            return rows if batch is None else narrowed(rows, batch, self.key)
-
-        has_base = self.base_name in stored
-        base = part(self.base_name) if has_base else no_rows(stored.spark, self.schema)
-        if self.changes_name not in stored:
-            return base
-        changes = part(self.changes_name)
-        if not self.key:
-            return base.unionByName(changes.drop("batch"))
-        if self.pending_batches(stored) > 1:
-            newest = F.max("batch").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("newest", newest).where("batch = newest")
-        return overlay(base, changes, list(self.key))
+        if batch is None:
+            return self._merged(stored)
+        return self._merged(stored, self._buckets_of(batch, stored), batch)
 
     def unseen(self, batch: DataFrame, stored: Snapshot) -> DataFrame:
         """The batch's distinct rows that match none of this table's, stored for repeated use.
@@ -75,11 +71,95 @@ class LiveTable:
         """How many batches have appended changes since the last compaction."""
         return len(stored.folders.get(self.changes_name, []))
 
-    def greatest_id(self, stored: Snapshot, column: str) -> int:
-        """The greatest id ever stored, found without merging the changes."""
-        names = [name for name in (self.base_name, self.changes_name) if name in stored]
-        ids = [stored.read(name).select(column) for name in names]
-        return greatest_id(reduce(DataFrame.union, ids), column) if ids else 0
+    def greatest_id(self, stored: Snapshot) -> int:
+        """The greatest `serial` ever stored. Only the changes since it was noted are read."""
+        noted = stored.notes.get(self._last_id_note)
+        unread = [self.changes_name] if noted is not None else [self.changes_name, self.base_name]
+        found = [noted]
+        if ids := [stored.read(name).select(self.serial) for name in unread if name in stored]:
+            found += reduce(DataFrame.union, ids).agg(F.max(self.serial)).first()
+        return max((each for each in found if each is not None), default=0)
+
+    def has_outgrown_its_buckets(self, stored: Snapshot) -> bool:
+        """Whether the base should have at least twice the buckets that it has."""
+        return self._buckets_needed(stored) >= 2 * self._bucket_count(stored)
+
+    def compact(self, store: TableStore) -> None:
+        """Fold the changes into the buckets that they touch, or into more buckets if need be."""
+        stored = store.snapshot()
+        count, touched = self._bucket_count(stored), None
+        if self.has_outgrown_its_buckets(stored):
+            count = self._buckets_needed(stored)
+        elif self._lookup:
+            touched = self._buckets_of(stored.read(self.changes_name), stored)
+
+        if self._lookup:
+            rows = self._merged(stored, touched)
+            rewritten = stored.folders_of(self.base_name, touched) if self._has_base(stored) else []
+        else:
+            rows, rewritten = stored.read(self.changes_name).drop("batch"), []
+        if count > 1:
+            rows = rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET)
+        notes = {self._buckets_note: count}
+        if self.serial:
+            notes[self._last_id_note] = self.greatest_id(stored)
+        outdated = [self.changes_name, *rewritten]
+        store.publish({self.base_name: rows}, append=True, drop=outdated, notes=notes)
+
+    @property
+    def _lookup(self) -> tuple[str, ...]:
+        return self.key or self.looked_up_by
+
+    @property
+    def _buckets_note(self) -> str:
+        return f"{self.name}.buckets"
+
+    @property
+    def _last_id_note(self) -> str:
+        return f"{self.name}.last_id"
+
+    def _has_base(self, stored: Snapshot) -> bool:
+        return self.base_name in stored
+
+    def _merged(
+        self, stored: Snapshot, buckets: set[int] | None = None, batch: DataFrame | None = None
+    ) -> DataFrame:
+        """Some `buckets` of the base, or all of it, under the changes."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if batch is None else narrowed(rows, batch, self._lookup)
+
+        base = no_rows(stored.spark, self.schema)
+        if self._has_base(stored):
+            base = wanted(stored.read(self.base_name, buckets))
+        if self.changes_name not in stored:
+            return base
+        changes = wanted(stored.read(self.changes_name))
+        if not self.key:
+            return base.unionByName(changes.drop("batch"))
+        if self.pending_batches(stored) > 1:
+            newest = F.max("batch").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("newest", newest).where("batch = newest")
+        return overlay(base, changes, list(self.key))
+
+    def _bucket_count(self, stored: Snapshot) -> int:
+        return stored.notes.get(self._buckets_note, 1)
+
+    def _buckets_needed(self, stored: Snapshot) -> int:
+        names = [self.base_name, self.changes_name] if self._lookup else []
+        size = sum(estimated_bytes(stored.read(name)) for name in names if name in stored)
+        return min(ceil(size / BUCKET_BYTES), MAX_BUCKETS)
+
+    def _buckets_of(self, rows: DataFrame, stored: Snapshot) -> set[int] | None:
+        """The buckets, at most `MAX_BUCKETS`, that the rows fall into; None for a plain base."""
+        if (count := self._bucket_count(stored)) == 1:
+            return None
+        return {bucket for [bucket] in rows.select(self._bucket(count)).distinct().collect()}
+
+    def _bucket(self, count: int) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        values = (F.col(name).cast(fields[name].dataType) for name in self._lookup)
+        return F.pmod(F.xxhash64(*values), F.lit(count))
 
 
 # The requests that a stream has handled, by which it knows one that is delivered again.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.times import request_time, whole_hours
-from marquee.operators.joins import narrowed, salted_join, without_unknown
+from marquee.operators.joins import salted_join, without_unknown
 from marquee.operators.ordering import top_per_group
 from marquee.operators.validation import judge_requests, well_formed
 from marquee.sources.schemas import PAIR
@@ -31,7 +31,9 @@ VERDICTS = LiveTable(
     ("hour_start", "verdict"),
 )
 SENT_RATINGS = LiveTable(
-    "sent_ratings", "user_id BIGINT, movie_id BIGINT, ts TIMESTAMP_NTZ, seq BIGINT, rating DOUBLE"
+    "sent_ratings",
+    "user_id BIGINT, movie_id BIGINT, ts TIMESTAMP_NTZ, seq BIGINT, rating DOUBLE",
+    looked_up_by=tuple(PAIR),
 )
 MATCHES = LiveTable(
     "matches",
@@ -49,11 +51,10 @@ class MostWatchedStream(StreamJob):
     """
 
     def stream(self) -> DataFrame:
-        views = well_formed(self.feeds.stream("watch_requests"), "watch")
-        day = request_time(self.as_of).cast("date").alias("watch_day")
-        return views.select(day, *PAIR)
+        return well_formed(self.feeds.stream("watch_requests"), "watch").select(*PAIR, "ts")
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
+        batch = batch.select(request_time(self.now()).cast("date").alias("watch_day"), *PAIR)
         views, key = DAILY_VIEWS.unseen(batch, stored), list(DAILY_VIEWERS.key)
         counts = materialize(
             without_unknown(views, self.source.read("users"), "user_id")
@@ -85,7 +86,7 @@ class RejectMonitorStream(StreamJob):
 
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         users, movies = self.source.read("users"), self.source.read("movies")
-        hour = whole_hours(request_time(self.as_of)).alias("hour_start")
+        hour = whole_hours(request_time(self.now())).alias("hour_start")
         requests = HANDLED.unseen(batch, stored)
         counts = (
             judge_requests(requests, "rating", users, movies)
@@ -121,7 +122,7 @@ class WatchToRatingStream(StreamJob):
             .where("watched_at IS NOT NULL")
         )
         sent_now = SENT_RATINGS.conform(batch.where("rating IS NOT NULL"))
-        sent_ever = sent_now.unionByName(narrowed(SENT_RATINGS.read(stored), first_watches, PAIR))
+        sent_ever = sent_now.unionByName(SENT_RATINGS.read(stored, first_watches))
         first_ratings = (
             salted_join(sent_ever, first_watches, PAIR)
             .where(f"ts BETWEEN watched_at AND watched_at + {RATING_WINDOW}")

@@ -15,10 +15,15 @@ from marquee.sources.tables import Source
 from marquee.streaming.job import Changes, StreamJob
 from marquee.streaming.live_table import HANDLED, LiveTable
 
-# `seq` is the request that set a row. It is null in the rows that a table started with.
-USERS = LiveTable("users", f"{SCHEMAS['users']}, seq BIGINT")
-WATCHES = LiveTable("watched_movies", f"{SCHEMAS['watched_movies']}, seq BIGINT", tuple(PAIR))
-RATINGS = LiveTable("ratings", f"{SCHEMAS['ratings']}, seq BIGINT", tuple(PAIR))
+
+def _service_table(name: str, serial: str, key: Sequence[str] = ()) -> LiveTable:
+    """`seq` is the request that set a row. It is null in the rows that the table started with."""
+    return LiveTable(name, f"{SCHEMAS[name]}, seq BIGINT", tuple(key), serial=serial)
+
+
+USERS = _service_table("users", "user_id")
+WATCHES = _service_table("watched_movies", "watched_id", PAIR)
+RATINGS = _service_table("ratings", "rating_id", PAIR)
 
 REJECTED = {
     feed: LiveTable("rejected", f"{SCHEMAS[f'{feed}_requests']}, reason STRING", ("seq",))
@@ -57,8 +62,8 @@ class WatchStream(StreamJob):
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         users, movies = self.source.read("users"), self.source.read("movies")
         judged = materialize(judge_requests(batch, "watch", users, movies))
-        last_id = WATCHES.greatest_id(stored, "watched_id")
-        changed = watch_changes(WATCHES.read(stored, batch), accepted(judged), last_id, self.as_of)
+        last_id = WATCHES.greatest_id(stored)
+        changed = watch_changes(WATCHES.read(stored, batch), accepted(judged), last_id, self.now())
         return {WATCHES: changed, REJECTED["watch"]: rejected(judged).distinct()}
 
     def result(self) -> DataFrame:
@@ -77,8 +82,8 @@ class RatingStream(StreamJob):
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         users, movies = self.source.read("users"), self.source.read("movies")
         judged = materialize(judge_requests(batch, "rating", users, movies))
-        last_id = RATINGS.greatest_id(stored, "rating_id")
-        changed = rating_changes(RATINGS.read(stored, batch), accepted(judged), last_id, self.as_of)
+        last_id = RATINGS.greatest_id(stored)
+        changed = rating_changes(RATINGS.read(stored, batch), accepted(judged), last_id, self.now())
         return {RATINGS: changed, REJECTED["rating"]: rejected(judged).distinct()}
 
     def result(self) -> DataFrame:
@@ -97,7 +102,7 @@ class SignupStream(StreamJob):
     def changes(self, batch: DataFrame, stored: Snapshot) -> Changes:
         requests = HANDLED.unseen(batch, stored)
         judged = materialize(judge_signups(USERS.read(stored), requests))
-        added = new_users(judged, USERS.greatest_id(stored, "user_id"), self.as_of)
+        added = new_users(judged, USERS.greatest_id(stored), self.now())
         return {USERS: added, REJECTED["signup"]: rejected(judged), HANDLED: requests}
 
     def result(self) -> DataFrame:

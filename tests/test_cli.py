@@ -2,7 +2,7 @@ import shlex
 
 import pytest
 
-from marquee.cli import main
+from marquee.cli import build_parser, main, open_source
 from marquee.queries.writes_sql import RECORD_WATCHES
 from marquee.sources.model_store import ModelStore
 from marquee.sources.store import TableStore
@@ -49,3 +49,12 @@ def test_jobs_can_read_the_table_that_a_stream_keeps(odd, run, tmp_path):
     copied = TableStore(odd.spark, f"{tmp_path}/db")
     assert_same_rows(copied.read("watched_movies"), run_sql(odd.folder, RECORD_WATCHES))
     assert_same_rows(copied.read("ratings"), odd.read("ratings"))
+
+
+def test_connection_settings_stay_off_the_command_line(spark, tmp_path):
+    # The account is made up for the test.
+    (tmp_path / "db.toml").write_text('user = "reader"\npassword = "made-up"\nfetchsize = 50')
+    command = f"load --source jdbc:any --warehouse w --jdbc-settings {tmp_path}/db.toml"
+    database = open_source(spark, build_parser().parse_args(f"{command} --connections 3".split()))
+    assert database.properties == {"user": "reader", "password": "made-up", "fetchsize": "50"}
+    assert database.connections == 3 and "made-up" not in repr(database)

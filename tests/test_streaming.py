@@ -7,15 +7,16 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.operators import fallback
 from marquee.queries import streams_sql, writes_sql
 from marquee.sources.files import Folder
 from marquee.sources.model_store import ModelStore
 from marquee.sources.store import TableStore
-from marquee.sources.tables import ParquetSource
+from marquee.sources.tables import ParquetSource, Tables
 from marquee.streaming.marts import InteractionStream, RatingsMartStream
 from marquee.streaming.monitors import MostWatchedStream, RejectMonitorStream, WatchToRatingStream
 from marquee.streaming.serving import RecommendationStream
-from marquee.streaming.tables import REJECTED, RatingStream, SignupStream, WatchStream
+from marquee.streaming.tables import REJECTED, WATCHES, RatingStream, SignupStream, WatchStream
 from tests.dense import model_of
 from tests.odd_data import odd_tables
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     failing_on_call,
+    frame,
     rows_of,
     run_sql,
     write_source,
@@ -66,9 +68,15 @@ def deliver_part(feeds, part):
         deliver(feeds, name, rows[start:end] + rows[:start:7])
 
 
+def use_buckets(monkeypatch, count):
+    monkeypatch.setattr("marquee.streaming.live_table.BUCKET_BYTES", 1)
+    monkeypatch.setattr("marquee.streaming.live_table.MAX_BUCKETS", count)
+
+
 @pytest.mark.parametrize("kind", FINAL_STATES)
 def test_a_stream_survives_any_batching_and_stops(kind, odd, feeds, store, monkeypatch):
     monkeypatch.setattr("marquee.operators.joins.LARGE_TABLE_BYTES", 0)
+    use_buckets(monkeypatch, 4)
     extra = {"models": ModelStore(odd.spark, odd.folder)} if kind is RecommendationStream else {}
 
     def catch_up():
@@ -130,6 +138,61 @@ def test_a_batch_writes_only_the_rows_that_it_changes(tiny, feeds, store):
     assert store.read("watched_movies_changes").count() == 1
 
 
+def test_a_batch_of_one_pair_reads_and_rewrites_one_bucket(odd, feeds, store, monkeypatch):
+    use_buckets(monkeypatch, 8)
+    job, stored = WatchStream(odd, feeds, store, AS_OF, compact_after=2), odd.read("watched_movies")
+    added = set(rows_of(run_sql(odd.folder, writes_sql.RECORD_WATCHES))) - set(rows_of(stored))
+    next_id, *pair, _ = min(added)
+    deliver(feeds, "watch_requests", [(0, None, None)])
+    job.catch_up()
+    before = store.snapshot().folders[WATCHES.base_name]
+    batch = frame(odd.spark, "watch_requests", [(1, *pair)])
+    needed = " ".join(WATCHES.read(store.snapshot(), batch).inputFiles())
+    [touched] = [folder for folder in before if f"{folder}/" in needed]
+
+    # The other buckets are deliberately corrupted for the length of the batch.
+    folders = (Path(store.path, folder) for folder in before if folder != touched)
+    others = {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+    for file in others:
+        file.write_text("not a Parquet file")
+    deliver(feeds, "watch_requests", [(1, *pair)])
+    job.start().awaitTermination()
+    for file, contents in others.items():
+        file.write_bytes(contents)
+
+    after = store.snapshot().folders[WATCHES.base_name]
+    assert len(before) == len(after) == 8 and set(before) - set(after) == {touched}
+    assert {f"{store.path}/{folder}" for folder in before} & set(store.superseded_folders()) == {
+        f"{store.path}/{touched}"
+    }
+    assert_same_rows(job.result(), [*rows_of(stored), (next_id, *pair, AS_OF)])
+
+
+def test_a_request_without_a_time_gets_that_of_its_batch(tiny, feeds, store, monkeypatch):
+    job, week_later = WatchStream(tiny, feeds, store), AS_OF + timedelta(days=7)
+    for movie, now in ((10, AS_OF), (11, week_later)):
+        monkeypatch.setattr("marquee.streaming.job.utc_now", now.replace)
+        deliver(feeds, "watch_requests", [(movie, 1, movie)])
+        job.catch_up()
+    assert rows_of(job.result())[1:] == [(51, 1, 10, AS_OF), (52, 1, 11, week_later)]
+
+
+def test_ratings_are_aggregated_only_when_they_change(tiny, feeds, store, models, monkeypatch):
+    aggregate, calls = fallback.rating_totals, []
+    monkeypatch.setattr(fallback, "rating_totals", lambda *a: calls.append(a) or aggregate(*a))
+    tables = TableStore(tiny.spark, f"{tiny.folder}/store")
+    tables.publish(Tables.of(tiny)._asdict())
+    job = RecommendationStream(tables, feeds, store, AS_OF, models=models)
+
+    def first_pick(seq):
+        deliver(feeds, "read_requests", [(seq, "recommendations", 1, None, None, 1)])
+        return job.catch_up().where(f"seq = {seq}").first().movie_id
+
+    assert (first_pick(1), first_pick(2), len(calls)) == (10, 10, 1)
+    tables.publish({"ratings": tiny.read("ratings").replace(10, 11, "movie_id")})
+    assert (first_pick(3), len(calls)) == (11, 2)
+
+
 def test_a_stream_refuses_to_start_over_on_published_batches(tiny, feeds, store):
     store.publish({}, batch=3)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
