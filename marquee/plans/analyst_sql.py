@@ -5,22 +5,20 @@ not replace the access rights of the storage or of a metastore that the cluster
 """
 
 import re
+from contextlib import suppress
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.staging import StagingViews
 from marquee.plans.warehouse import Warehouse, register_relations
 
-# Spark's names for the statements, besides queries, that only look at what there is.
-INSPECTIONS = {
-    "DescribeFunction",
-    "DescribeRelation",
-    "ShowColumns",
-    "ShowFunctions",
-    "ShowTables",
-    "ShowViews",
-}
+# How Spark's names begin for the statements, besides queries, that only look at what there is.
+INSPECTIONS = ("Describe", "Show")
+
+# Where a query may begin: at the start, or after EXPLAIN and its modes.
+QUERY_START = re.compile(r"^|\b(EXPLAIN|FORMATTED|EXTENDED|CODEGEN|COST)\b", re.IGNORECASE)
 
 # The parts of a query plan that run a script or call arbitrary Java methods.
 OUTSIDE_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection)"')
@@ -44,20 +42,43 @@ class AnalystSession:
         self.spark.conf.set("spark.sql.runSQLOnFiles", "false")
 
     def query(self, statement: str) -> DataFrame:
-        """The statement's result. Spark's own parser decides whether it only reads."""
-        parser = self.spark._jsparkSession.sessionState().sqlParser()
-        try:
-            parser.parseQuery(statement.rstrip().rstrip(";"))
-        except ParseException:
-            # Text that is no statement at all gets Spark's own message about its syntax.
-            if parser.parsePlan(statement).nodeName() not in INSPECTIONS:
-                raise StatementRefused("only queries, SHOW and DESCRIBE are allowed") from None
-            return self.spark.sql(statement)
-
-        result = self.spark.sql(statement)
-        if OUTSIDE_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        """The result of a query, SHOW or DESCRIBE, or of an EXPLAIN of one of those.
+
+        Spark's own parser decides what the statement is, and reports any error in its syntax.
+        """
+        plan = self._parse(statement)
+        if plan.nodeName() == "DescribeQueryCommand":
+            self._refuse_outside_code(plan.plan())
+        elif self._is_query(statement):
+            self._refuse_outside_code(plan)
+        elif not plan.nodeName().startswith(INSPECTIONS):
+            raise StatementRefused("only queries, SHOW, DESCRIBE and EXPLAIN of those are allowed")
+        return self.spark.sql(statement)
+
+    def _parse(self, statement: str) -> JavaObject:
+        """The statement's tree, without any EXPLAIN around it."""
+        plan = self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        while plan.nodeName() == "ExplainCommand":
+            plan = plan.logicalPlan()
+        return plan
+
+    def _is_query(self, statement: str) -> bool:
+        """Whether the grammar takes it where nothing but a query may stand.
+
+        The root of its own tree does not tell: WITH or FROM can also lead to an INSERT.
+        """
+        for start in (match.end() for match in QUERY_START.finditer(statement)):
+            with suppress(ParseException):
+                described = self._parse(f"{statement[:start]} DESCRIBE QUERY {statement[start:]}")
+                if described.nodeName() == "DescribeQueryCommand":
+                    return True
+        return False
+
+    def _refuse_outside_code(self, query: JavaObject) -> None:
+        datasets = self.spark._jvm.org.apache.spark.sql.classic.Dataset
+        analyzed = datasets.ofRows(self.spark._jsparkSession, query).queryExecution().analyzed()
+        if OUTSIDE_CODE.search(analyzed.toJSON()):
             raise StatementRefused("queries may not run scripts or Java methods")
-        return result
 
 
 def run_query(warehouse: Warehouse, statement: str) -> DataFrame:

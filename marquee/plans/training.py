@@ -18,7 +18,7 @@ from marquee.operators.recommend import DEFAULT_LIST_LENGTH, Recommender, asks_f
 from marquee.operators.scoring import preview_lists, reconstruction_errors
 from marquee.session import concurrently
 from marquee.sources.model_store import ModelStore
-from marquee.sources.scratch import materialize, scratch_space
+from marquee.sources.scratch import materialize, result_only, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,8 @@ def train_model(
         if matrix.is_empty:
             logger.warning("There are no interactions, so training is skipped")
             return None
-        fitted = matrix.fit(settings)
+        with store.logging_failure(experiment, as_of):
+            fitted = matrix.fit(settings)
         model = register(fitted, matrix, store, experiment, as_of, "random", settings.max_iter)
         preview = preview_lists(model, matrix.cells, PREVIEWED_USERS, DEFAULT_LIST_LENGTH)
         for pick in sorted(preview.collect()):
@@ -82,7 +83,9 @@ def compare_model_sizes(
         def fit(size: int) -> str:
             settings = FitSettings(n_components=size)
             run = SIZING_EXPERIMENT, as_of, "random", settings.max_iter
-            return register(matrix.fit(settings), matrix, store, *run).run_id
+            with store.logging_failure(SIZING_EXPERIMENT, as_of):
+                fitted = matrix.fit(settings)
+            return register(fitted, matrix, store, *run).run_id
 
         smaller_axis = min(matrix.summary.num_users, matrix.summary.num_movies)
         run_ids = concurrently(spark, fit, [size for size in sizes if size < smaller_axis])
@@ -111,13 +114,16 @@ def backtest(
 
     spark = watched.sparkSession
     known = interactions(earlier(watched, "watched_at"), earlier(ratings, "rated_at"))
-    with Factorizer(matrix_cells(known)) as matrix:
-        model = Model.empty(spark)
-        if matrix.summary.n_components:
-            fitted = matrix.fit()
-            users, movies = concurrently(spark, materialize, [fitted.users, fitted.movies])
-            model = replace(fitted, users=users, movies=movies)
-
     held_out = watched.where(F.col("watched_at") >= moment(cutoff))
-    picks = Recommender(model).best_unseen(matrix.cells, asks_for(held_out, n).distinct())
-    return with_hits(picks.select("user_id", "rank", "movie_id", "score"), held_out)
+
+    def marked_picks() -> DataFrame:
+        with Factorizer(matrix_cells(known)) as matrix:
+            model = Model.empty(spark)
+            if matrix.summary.n_components:
+                fitted = matrix.fit()
+                users, movies = concurrently(spark, materialize, [fitted.users, fitted.movies])
+                model = replace(fitted, users=users, movies=movies)
+        picks = Recommender(model).best_unseen(matrix.cells, asks_for(held_out, n).distinct())
+        return with_hits(picks.select("user_id", "rank", "movie_id", "score"), held_out)
+
+    return result_only(spark, marked_picks)

@@ -1,7 +1,8 @@
 """The history of training runs and the factors that each run saved."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from time import time_ns
@@ -34,6 +35,7 @@ class ModelStore:
     """A folder with `training_runs`, `user_factors`, `movie_factors` and `model_metadata`.
 
     Each new run is a partition of its own in all four, so saving never touches an earlier run.
+    Its factors and metadata become part of the tables only when its history row says it finished.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,8 +43,23 @@ class ModelStore:
         self._last_loaded: Model | None = None
 
     def read(self, name: str) -> DataFrame:
-        """One of the store's tables, over all runs."""
-        return ParquetSource(self.spark, self.path).read(name)
+        """The history of all runs, or one of the other tables over all finished runs."""
+        if name == "training_runs":
+            return self._files(name)
+        rows = self._files(name)
+        return rows.join(finished_runs(self.runs()), "run_id", "left_semi").select(rows.columns)
+
+    def unfinished_folders(self) -> list[str]:
+        """What runs have saved without finishing, for a retention job to clear between runs."""
+        listed = {
+            f"{self.path}/{name}.parquet/{entry}": entry.removeprefix("run_id=")
+            for name in ("user_factors", "movie_factors", "model_metadata")
+            for entry in Folder(self.spark, f"{self.path}/{name}.parquet").names()
+            if entry.startswith("run_id=")
+        }
+        runs = finished_runs(self.runs()).where(F.col("run_id").isin(set(listed.values())))
+        finished = {run.run_id for run in runs.select("run_id").collect()}
+        return [folder for folder, run_id in listed.items() if run_id not in finished]
 
     def runs(self) -> DataFrame:
         """The run history, which is empty until a first run is logged."""
@@ -51,9 +68,10 @@ class ModelStore:
         return no_rows(self.spark, SCHEMAS["training_runs"])
 
     def has_run(self, init: str, as_of: datetime, max_iter: int) -> bool:
-        """Whether a run with this start, time and number of sweeps has been logged."""
+        """Whether a run with this start, time and number of sweeps has finished."""
         same = (F.col("params.init") == init) & (F.col("params.max_iter") == str(max_iter))
-        return not self.runs().where(same & (F.col("start_time") == moment(as_of))).isEmpty()
+        runs = finished_runs(self.runs())
+        return not runs.where(same & (F.col("start_time") == moment(as_of))).isEmpty()
 
     def serving_run_ids(self, count: int = 1) -> list[str]:
         """The newest finished runs of the serving experiments, newest first."""
@@ -133,20 +151,30 @@ class ModelStore:
             "num_users": model.num_users,
             "num_movies": model.num_movies,
         }
-        run = {
-            "run_name": F.lit(f"training_{as_of:%Y%m%d_%H%M%S}"),
-            "experiment": F.lit(experiment),
-            "status": F.lit("FINISHED"),
-            "start_time": moment(as_of),
+        results = {
             "params": F.struct(*(F.lit(str(value)).alias(name) for name, value in params.items())),
             "metrics": F.struct(*(F.lit(value).alias(name) for name, value in metrics.items())),
         }
+        run = _history_row(experiment, as_of, "FINISHED") | results
         self._write("model_metadata", model.run_id, self._one_row(metadata))
         self._write("training_runs", model.run_id, self._one_row(run))
 
+    @contextmanager
+    def logging_failure(self, experiment: str, as_of: datetime) -> Iterator[None]:
+        """Leave a run with the status FAILED in the history if the block raises an error."""
+        try:
+            yield
+        except Exception:
+            run = _history_row(experiment, as_of, "FAILED")
+            self._write("training_runs", _new_run_id(), self._one_row(run))
+            raise
+
     def of_run(self, name: str, run_id: str) -> DataFrame:
-        """The rows that one run has in one of the store's tables."""
-        return self.read(name).where(F.col("run_id") == run_id)
+        """The rows that one run, finished or not, has written to one of the store's tables."""
+        return self._files(name).where(F.col("run_id") == run_id)
+
+    def _files(self, name: str) -> DataFrame:
+        return ParquetSource(self.spark, self.path).read(name)
 
     def _factors(self, run_id: str) -> tuple[DataFrame, DataFrame]:
         return self.of_run("user_factors", run_id), self.of_run("movie_factors", run_id)
@@ -158,6 +186,15 @@ class ModelStore:
         rows.write.parquet(f"{self.path}/{name}.parquet/run_id={run_id}")
 
 
+def _history_row(experiment: str, as_of: datetime, status: str) -> dict[str, Column]:
+    return {
+        "run_name": F.lit(f"training_{as_of:%Y%m%d_%H%M%S}"),
+        "experiment": F.lit(experiment),
+        "status": F.lit(status),
+        "start_time": moment(as_of),
+    }
+
+
 def _new_run_id() -> str:
     """Of runs with the same start time the least id is served, so later ones get lesser ids."""
     return f"{2**64 - time_ns():016x}{uuid4().hex[-16:]}"

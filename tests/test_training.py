@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.factorization.fit import Factorizer, FitSettings
 from marquee.plans.training import backtest, compare_model_sizes, train_model
@@ -145,8 +146,11 @@ def test_the_model_predicts_later_watches(sample):
 def test_held_out_rows_never_reach_training(odd):
     watched, ratings = odd.read("watched_movies"), odd.read("ratings")
     early = ratings.where("coalesce(rated_at < TIMESTAMP_NTZ '2025-12-01', true)")
-    with_late, without = (backtest(watched, r, training.HOLDOUT_FROM) for r in (ratings, early))
-    assert early.count() < ratings.count()
+    other_movie = "if(watched_at >= TIMESTAMP_NTZ '2025-12-01', movie_id + 777, movie_id)"
+    changed = watched.withColumn("movie_id", F.expr(other_movie))
+    with_late = backtest(watched, ratings, training.HOLDOUT_FROM)
+    without = backtest(changed, early, training.HOLDOUT_FROM)
+    assert early.count() < ratings.count() and rows_of(changed) != rows_of(watched)
     assert_same_rows(with_late.drop("movie_id", "hit"), without.drop("movie_id", "hit"))
 
 

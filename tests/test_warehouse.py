@@ -93,12 +93,18 @@ def test_a_refresh_can_be_run_again_after_a_stop(odd, warehouse, monkeypatch):
     assert counts["users"] == odd.read("users").count()
     assert counts["user_factors"] == warehouse.models.latest().num_users
     assert counts["training_runs"] == warehouse.models.runs().count() == 1
+    for name in ("user_factors", "movie_factors"):
+        assert warehouse.models.read(name).count() == counts[name]
+    leftovers, [served] = warehouse.models.unfinished_folders(), warehouse.models.serving_run_ids()
+    assert len(leftovers) == 2 and not any(served in folder for folder in leftovers)
 
 
 def test_a_refresh_fails_clearly_with_a_single_user(spark, tmp_path, warehouse):
     source = write_source(spark, tmp_path / "source", watched_movies=[(1, 1, 1), (2, 1, 2)])
     with pytest.raises(MatrixTooSmallError, match="1 user"):
         refresh(source, warehouse, AS_OF)
+    assert rows_of(warehouse.models.runs().select("status", "start_time")) == [("FAILED", AS_OF)]
+    assert warehouse.models.serving_run_ids() == []
 
 
 def test_the_census_discovers_tables_and_warns(empty, warehouse, caplog):
@@ -115,6 +121,8 @@ def test_the_census_discovers_tables_and_warns(empty, warehouse, caplog):
     "statement",
     [
         "SELECT count(*) FROM mart_users;",
+        "SELECT count(*) FROM stg_users; -- all users",
+        "FROM stg_users SELECT count(*) AS cost ; /* explain */ ;",
         "-- drop table\nWITH u AS (SELECT * FROM stg_users) SELECT count('insert') FROM u",
         "SELECT count('{braces}') FROM (TABLE MART_USERS)",
     ],
@@ -130,6 +138,20 @@ def test_analysts_can_find_out_what_there_is(loaded):
     assert columns == STAGING_VIEWS["stg_users"].columns
 
 
+@pytest.mark.parametrize(
+    ("statement", "answer"),
+    [
+        ("EXPLAIN SELECT state FROM stg_users", "Physical Plan"),
+        ("/* why */ explain formatted WITH u AS (TABLE stg_users) SELECT age FROM u;", "Scan"),
+        ("DESCRIBE QUERY SELECT state AS place FROM stg_users", "place"),
+        ("DESCRIBE stg_users state", "state"),
+        ("SHOW DATABASES", "default"),
+    ],
+)
+def test_analysts_can_inspect(loaded, statement, answer):
+    assert answer in str(run_query(loaded, statement).collect())
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -143,6 +165,10 @@ def test_analysts_can_find_out_what_there_is(loaded):
         "SET spark.sql.runSQLOnFiles = true",
         "EXECUTE IMMEDIATE 'DROP VIEW mart_users'",
         "BEGIN DROP VIEW mart_users; END",
+        "FROM mart_users -- explain ;\n INSERT INTO mart_users SELECT *",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW mart_users'",
+        "EXPLAIN SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "DESCRIBE QUERY SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
         "SELECT TRANSFORM (user_id) USING 'cat' FROM mart_users",
         "SELECT (SELECT java_method('java.lang.System', 'getProperty', 'user.dir'))",
         "SELECT try_reflect('java.lang.System', 'getProperty', 'user.dir')",
