@@ -11,7 +11,7 @@ from marquee.operators.recommend import (
 )
 from marquee.sources.model_store import ModelStore
 from marquee.sources.schemas import MOVIE_DETAILS
-from marquee.sources.scratch import scratch_space
+from marquee.sources.scratch import result_only, scratch_space
 from marquee.sources.store import TableStore
 from marquee.sources.tables import Source, Tables
 
@@ -34,7 +34,12 @@ def serve_requests(source: Source, models: ModelStore, read_requests: DataFrame)
     """Answer every request for recommendations, with the details of each movie."""
     movies, ratings, watched = map(source.read, ["movies", "ratings", "watched_movies"])
     requests = recommendation_requests(read_requests)
-    answers = Recommender(models.latest_if_readable()).answer(requests, movies, ratings, watched)
-    return in_catalog(answers, movies, MOVIE_DETAILS).select(
-        "seq", "user_id", "rank", "movie_id", *MOVIE_DETAILS, "score", "source"
-    )
+
+    def detailed_answers() -> DataFrame:
+        recommender = Recommender(models.latest_if_readable())
+        answers = recommender.answer(requests, movies, ratings, watched)
+        return in_catalog(answers, movies, MOVIE_DETAILS).select(
+            "seq", "user_id", "rank", "movie_id", *MOVIE_DETAILS, "score", "source"
+        )
+
+    return result_only(models.spark, detailed_answers)

@@ -12,7 +12,7 @@ from marquee.plans import increments, writes
 from marquee.queries.common import AS_OF, new_store, new_warehouse, read, stored_marts
 from marquee.session import concurrently
 from marquee.sources.schemas import PAIR
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import materialize, result_only
 from marquee.sources.store import Snapshot
 from marquee.sources.tables import SERVICE_TABLES, ParquetSource
 
@@ -71,9 +71,9 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def signup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each sign-up, and which of its two names was taken."""
-    return judge_signups(*read(spark, folder, "users", "signup_requests")).selectExpr(
-        "seq", "coalesce(reason, 'created') AS outcome", "username_taken", "email_taken"
-    )
+    tables = read(spark, folder, "users", "signup_requests")
+    columns = ["seq", "coalesce(reason, 'created') AS outcome", "username_taken", "email_taken"]
+    return result_only(spark, lambda: judge_signups(*tables).selectExpr(*columns))
 
 
 def write_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.warehouse import load_raw
+from marquee.queries.recommendations import serve_recommendations
+from marquee.queries.training import holdout_recommendations
 from marquee.queries.warehouse_sql import LOAD_RAW_RATINGS, LOAD_RAW_USERS
+from marquee.queries.writes import signup_outcomes
 from marquee.sources.database import Database, extract_table
 from marquee.sources.files import Folder
 from marquee.sources.scratch import materialize, new_folder, scratch_space
@@ -97,6 +100,15 @@ def test_a_scratch_space_removes_only_its_own_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+@pytest.mark.parametrize("query", [signup_outcomes, serve_recommendations, holdout_recommendations])
+def test_a_query_leaves_nothing_behind_but_its_result(odd, query):
+    shared = Path(odd.spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    result = {Path(urlparse(file).path) for file in query(odd.spark, odd.folder).inputFiles()}
+    assert set(shared.rglob("*.parquet")) - before == result
+    assert len({file.parent for file in result}) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
