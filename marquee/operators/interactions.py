@@ -44,6 +44,12 @@ def interactions(watched: DataFrame, ratings: DataFrame) -> DataFrame:
     return scored(pair_states(watched, ratings)).drop("rated")
 
 
+def unwatched_interactions(watched: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of `interactions` for the ratings that have no watch."""
+    unwatched = opinions(ratings).join(watched, PAIR, "left_anti")
+    return scored(unwatched.withColumn("watched", F.lit(0))).drop("rated")
+
+
 def positive_interactions(watched: DataFrame, ratings: DataFrame) -> DataFrame:
     """The pairs of `interactions` that score above 0, with their `interaction_score`.
 

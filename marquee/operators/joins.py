@@ -71,6 +71,9 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
 
 def look_up(batch: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a batch that has no hot key with the rows that it names in a large table."""
+    if estimated_bytes(table) >= LARGE_TABLE_BYTES:
+        # The batch is about to be counted, hashed and joined.
+        batch = materialize(batch)
     return batch.join(narrowed(table, batch, on), list(on), how)
 
 

@@ -93,21 +93,30 @@ def matrix_mart(
     watched: DataFrame, ratings: DataFrame, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Every watched or rated pair with its score; an unknown id has a null name."""
-    pairs = interactions(watched, ratings)
     ids = watched.select(*PAIR).union(ratings.select(*PAIR))
+    return with_names(interactions(watched, ratings), users, movies, like=ids)
+
+
+def with_names(pairs: DataFrame, users: DataFrame, movies: DataFrame, like: DataFrame) -> DataFrame:
+    """Interactions as the mart shows them. `like` is cheaper to look for hot ids in."""
     for names in (users.select("user_id", "username"), movies.select("movie_id", "title")):
-        pairs = salted_join(pairs, names, names.columns[0], "left", like=ids)
+        pairs = salted_join(pairs, names, names.columns[0], "left", like=like)
     figures = ["watched", "rating", "liked", "interaction_score"]
     return pairs.select("user_id", "username", "movie_id", "title", *figures)
 
 
 @dataclass(frozen=True)
 class Marts:
-    """The marts over a staging layer, computed on demand."""
+    """The marts over a staging layer, computed on demand.
+
+    Spark cannot tell that ids are unique, so it keeps the joins for usernames and titles even if
+    neither is used. Without `named_pairs`, the interaction mart leaves them out.
+    """
 
     staging: Source
     as_of: datetime
     zero_fill: bool = False
+    named_pairs: bool = True
 
     def read(self, name: str) -> DataFrame:
         """The mart of that name."""
@@ -119,6 +128,8 @@ class Marts:
                 return movie_mart(*views, self.zero_fill)
             case "mart_ratings_aggregated":
                 return ratings_mart(*self._views("ratings", "movies"), self.as_of)
+            case "mart_user_movie_matrix" if not self.named_pairs:
+                return interactions(*self._views("watched_movies", "ratings"))
             case "mart_user_movie_matrix":
                 return matrix_mart(*self._views("watched_movies", "ratings", "users", "movies"))
             case _:

@@ -8,6 +8,9 @@ from marquee.operators.ordering import top_per_group
 # Serving loads its model from the experiments whose lower-cased name holds this word.
 SERVING_KEYWORD = "collaborative"
 
+# Up to this many run ids are written into the filter of the factor tables' scans.
+MAX_LISTED_RUNS = 10_000
+
 
 def newest_run_first() -> list[Column]:
     """The order in which runs take precedence."""
@@ -42,19 +45,19 @@ def latest_finished_runs(
     """Each experiment's newest finished run, its saved factors and whether it is in service."""
     finished = finished_runs(runs)
     in_service = finished.where("is_served").orderBy(*newest_run_first()).select("run_id").limit(1)
-    return (
-        top_per_group(finished, ["experiment"], newest_run_first(), 1)
-        .join(saved_factor_sizes(user_factors, movie_factors), "run_id", "left")
-        .select(
-            "experiment",
-            "run_id",
-            "run_name",
-            "start_time",
-            "metrics.rmse",
-            "metrics.mae",
-            F.zeroifnull("saved_users").alias("saved_users"),
-            F.zeroifnull("saved_movies").alias("saved_movies"),
-            "n_components",
-            F.col("run_id").eqNullSafe(in_service.scalar()).alias("serving"),
-        )
+    latest = top_per_group(finished, ["experiment"], newest_run_first(), 1)
+    run_ids = [run.run_id for run in latest.select("run_id").take(MAX_LISTED_RUNS + 1)]
+    wanted = F.col("run_id").isin(run_ids) if len(run_ids) <= MAX_LISTED_RUNS else F.lit(True)
+    sizes = saved_factor_sizes(user_factors.where(wanted), movie_factors.where(wanted))
+    return latest.join(sizes, "run_id", "left").select(
+        "experiment",
+        "run_id",
+        "run_name",
+        "start_time",
+        "metrics.rmse",
+        "metrics.mae",
+        F.zeroifnull("saved_users").alias("saved_users"),
+        F.zeroifnull("saved_movies").alias("saved_movies"),
+        "n_components",
+        F.col("run_id").eqNullSafe(in_service.scalar()).alias("serving"),
     )

@@ -1,5 +1,7 @@
 """The dashboard's charts, metrics, drill-downs and cross-filters."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import charts, estimates, metrics
@@ -52,7 +54,7 @@ def aggregated_ratings_by_title(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """All nine named metrics in one row."""
-    return metrics.overall_metrics(live_marts(spark, folder))
+    return metrics.overall_metrics(replace(live_marts(spark, folder), named_pairs=False))
 
 
 def user_metrics_drilldown(spark: SparkSession, folder: str) -> DataFrame:

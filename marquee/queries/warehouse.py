@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.audits import stacked
-from marquee.operators.marts import MART_NAMES
+from marquee.operators.interactions import unwatched_interactions
+from marquee.operators.marts import MART_NAMES, with_names
 from marquee.operators.staging import STAGING_VIEWS
 from marquee.plans.analyst_sql import AnalystSession
 from marquee.plans.refresh import refresh
@@ -17,7 +18,7 @@ from marquee.plans.warehouse import (
     take_census,
 )
 from marquee.queries.common import AS_OF, live_marts, new_warehouse, staging, stored_marts
-from marquee.sources.tables import ParquetSource
+from marquee.sources.tables import SERVICE_TABLES, ParquetSource
 
 GENRE_TASTE_QUESTION = """
     SELECT u.state, m.genre,
@@ -132,7 +133,9 @@ def watched_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def rated_not_watched(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings given without a watch: they train the model, yet the movie is still offered."""
-    return live_marts(spark, folder).read("mart_user_movie_matrix").where("watched = 0")
+    views = staging(spark, folder)
+    users, movies, watched, ratings = (views.read(f"stg_{name}") for name in SERVICE_TABLES)
+    return with_names(unwatched_interactions(watched, ratings), users, movies, like=ratings)
 
 
 def marts_with_zero_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,18 @@ def test_there_is_no_cross_join_and_no_python(plan_of, query):
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(dashboard.cross_filter_by_genre))
+
+
+def test_only_the_latest_runs_vectors_are_read(plan_of):
+    plan = plan_of(training.latest_finished_run)
+    assert len(re.findall(r"PushedFilters: .*(?:In|EqualTo)\(run_id", plan)) == 2
+
+
+def test_the_headline_metrics_join_no_names(plan_of):
+    plan = plan_of(dashboard.headline_metrics)
+    assert scanned_tables(plan).count("users") == 1 and "title" not in plan
+
+
+def test_ratings_without_a_watch_come_from_an_anti_join(plan_of):
+    plan = plan_of(warehouse.rated_not_watched)
+    assert "LeftAnti" in plan and "FullOuter" not in plan
