@@ -22,7 +22,7 @@ _ROUNDING = 1e-12
 
 
 class BlockMaxIndex:
-    """An index of unit vectors with positive weights."""
+    """An index of vectors with positive weights, whose inner products are their cosines."""
 
     def __init__(self, vectors: SparseRows):
         owners = vectors.owners()

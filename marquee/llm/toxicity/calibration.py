@@ -1,11 +1,14 @@
-"""Turning the margin of a vote into a probability (Platt, "Probabilistic outputs", 1999)."""
+"""Turning votes into a probability, by a logistic curve (Platt, "Probabilistic outputs", 1999)."""
 
 from typing import NamedTuple, Self
 
 import numpy as np
 
-# A slight pull towards these values settles the fit when the examples cannot. With no examples at
-# all, every text is then more likely clean than toxic.
+# How much of a vote each side may start with: the more, the less faint similarities decide.
+PRIOR_VOTES = (1.0, 0.1, 0.01, 0.001, 0.0001)
+
+# A slight pull towards this slope and intercept settles the fit when the examples cannot. With no
+# examples at all, every text is then more likely clean than toxic.
 _DEFAULT = np.array([1.0, -2.0])
 _PULL = 0.01
 
@@ -13,35 +16,50 @@ _TOLERANCE = 1e-9
 
 
 class Calibration(NamedTuple):
-    """A logistic curve."""
+    """A curve over the log ratio of toxic to clean votes, which come as rows of (clean, toxic)."""
 
+    prior_vote: float
     slope: float
     intercept: float
 
     @classmethod
-    def fit(cls, margins: np.ndarray, positive: np.ndarray) -> Self:
-        """The curve of greatest likelihood, by Newton steps that are halved until they help."""
-        ones, zeros = positive.sum(), (~positive).sum()
-        targets = np.where(positive, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        inputs = np.column_stack([margins, np.ones(len(margins))])
-
-        def loss(curve: np.ndarray) -> float:
-            logits = inputs @ curve
-            pull = _PULL / 2 * np.sum((curve - _DEFAULT) ** 2)
-            return np.sum(np.logaddexp(0, logits) - targets * logits) + pull
-
-        curve = _DEFAULT
-        while True:
-            fitted = cls(*curve).probability(margins)
-            gradient = inputs.T @ (fitted - targets) + _PULL * (curve - _DEFAULT)
-            curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _PULL * np.eye(2)
-            step = np.linalg.solve(curvature, gradient)
-            while loss(curve - step) >= loss(curve):
-                step /= 2
-                if np.abs(step).max() < _TOLERANCE:
-                    return cls(*curve.tolist())
-            curve = curve - step
-
-    def probability(self, margins: np.ndarray) -> np.ndarray:
-        """The curve's value at each margin."""
-        return np.exp(-np.logaddexp(0, -(self.slope * margins + self.intercept)))
+    def fit(cls, votes: np.ndarray, toxic: np.ndarray) -> Self:
+        """The curve of greatest likelihood, under whichever of `PRIOR_VOTES` allows the best."""
+        targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+        fits = {prior: _best_curve(_margins(votes, prior), targets) for prior in PRIOR_VOTES}
+        prior = min(fits, key=fits.get)
+        return cls(prior, *fits[prior][1:])
+
+    def probability(self, votes: np.ndarray) -> np.ndarray:
+        """The curve's value for each row of votes."""
+        return _logistic(self.slope * _margins(votes, self.prior_vote) + self.intercept)
+
+
+def _margins(votes: np.ndarray, prior: float) -> np.ndarray:
+    return np.log((votes[:, 1] + prior) / (votes[:, 0] + prior))
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _best_curve(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float, float]:
+    """The least loss, with its slope and intercept. Newton steps are halved until they help."""
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+
+    def loss(curve: np.ndarray) -> float:
+        logits = inputs @ curve
+        pull = _PULL / 2 * np.sum((curve - _DEFAULT) ** 2)
+        return np.sum(np.logaddexp(0, logits) - targets * logits) + pull
+
+    curve = _DEFAULT
+    while True:
+        fitted, least = _logistic(inputs @ curve), loss(curve)
+        gradient = inputs.T @ (fitted - targets) + _PULL * (curve - _DEFAULT)
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _PULL * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(curve - step) >= least:
+            step /= 2
+            if np.abs(step).max() < _TOLERANCE:
+                return least, *curve.tolist()
+        curve = curve - step

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.arrays import to_matrix, to_vectors
 from marquee.llm.batches import Batches, map_texts, text_chunks
 from marquee.llm.characters import CharacterClasses, character_classes
 from marquee.llm.documents import keyed, one_row_per, unpacked
@@ -27,6 +28,9 @@ from marquee.sources.scratch import materialize, scratch_space
 # A term must change the odds of the label by this factor, up or down.
 MIN_ODDS_RATIO = 5
 
+# Among n candidate terms, one must make the labels likelier by a factor of n to this power.
+EVIDENCE_POWER = 0.75
+
 # Near copies among the examples are recognised by so many least hashes of their word shingles.
 SKETCH_HASHES = 16
 SKETCH_WORDS = 5
@@ -125,7 +129,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
     gain = apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     odds_ratio = (toxic + 0.5) / (clean + 0.5) * (n_clean - clean + 0.5) / (n_toxic - toxic + 0.5)
     strong = frequencies.where(F.abs(F.ln(odds_ratio)) > log(MIN_ODDS_RATIO))
-    clear = strong.where(gain > log(1 + frequencies.count()))
+    clear = strong.where(gain > EVIDENCE_POWER * log(1 + frequencies.count()))
     chosen = clear.orderBy(gain.desc(), "term").take(max_terms)
     return Vocabulary(pa.array([row.term for row in chosen], pa.large_binary()), characters)
 
@@ -170,7 +174,8 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> n
         for batch in batches:
             holders[size] += len(batch)
             for rows in text_chunks(batch["text"]):
-                holders += np.bincount(vocabulary.count(batch["text"][rows]).terms, None, size + 1)
+                terms = vocabulary.count(batch["text"][rows]).terms
+                holders[:size] += np.bincount(terms, minlength=size)[:size]
         yield pa.record_batch({"term": np.arange(size + 1), "holders": holders}).filter(holders > 0)
 
     counts = texts.select("text").mapInArrow(count, "term long, holders long")
@@ -184,8 +189,8 @@ def _calibrate(examples: Examples, counted: DataFrame) -> Calibration:
     def leave_one_out(batches: Batches) -> Batches:
         for batch in batches:
             own = np.searchsorted(examples.ids, batch["doc_id"].to_numpy())
-            margins, _ = examples.vote(SparseRows.from_arrow(batch["counts"]), own)
-            yield pa.record_batch({"row": own, "margin": margins})
+            votes, _ = examples.vote(SparseRows.from_arrow(batch["counts"]), own)
+            yield pa.record_batch({"row": own, "votes": to_vectors(votes.astype(float))})
 
-    votes = counted.mapInArrow(leave_one_out, "row long, margin double").toArrow().sort_by("row")
-    return Calibration.fit(votes["margin"].to_numpy(), examples.toxic)
+    cast = counted.mapInArrow(leave_one_out, "row long, votes array<double>").toArrow()
+    return Calibration.fit(to_matrix(cast.sort_by("row")["votes"], 2), examples.toxic)

@@ -14,9 +14,6 @@ from marquee.llm.toxicity.block_max import BlockMaxIndex
 from marquee.llm.toxicity.calibration import Calibration
 from marquee.llm.toxicity.terms import SparseRows, Vocabulary
 
-# Each side starts with this much of a vote, so that faint similarities decide little.
-PRIOR_VOTE = 0.5
-
 _VERDICT = "score double, evidence array<struct<doc_id: long, toxic: boolean, similarity: double>>"
 
 
@@ -33,18 +30,18 @@ class Examples:
     def vote(
         self, counts: SparseRows, own: np.ndarray | None = None
     ) -> tuple[np.ndarray, pa.Array]:
-        """Per text, the log ratio of toxic to clean votes, and the list of those who voted.
+        """Per text, the sums of the clean and of the toxic votes, and the list of those who voted.
 
         A vote weighs the square of its cosine. `own` is the row, if any, that may not vote on each.
         """
         own = np.full(counts.size, -1) if own is None else own
         texts, rows, cosines = self.index.nearest(counts.tf_idf(self.idf), self.neighbours, own)
-        votes = np.bincount(2 * texts + self.toxic[rows], cosines**2, 2 * counts.size) + PRIOR_VOTE
+        votes = np.bincount(2 * texts + self.toxic[rows], cosines**2, 2 * counts.size)
         voters = pa.StructArray.from_arrays(
             [self.ids[rows], self.toxic[rows], cosines], ["doc_id", "toxic", "similarity"]
         )
         evidence = to_lists(voters, np.bincount(texts, minlength=counts.size))
-        return np.log(votes[1::2] / votes[::2]), evidence
+        return votes.reshape(-1, 2), evidence
 
 
 @dataclass(frozen=True)
@@ -60,8 +57,8 @@ class ToxicityModel:
         return map_texts(self._judge, F.make_valid_utf8(text), _VERDICT)
 
     def _judge(self, texts: pa.Array) -> pa.Array:
-        margins, evidence = self.examples.vote(self.vocabulary.count(texts))
-        scores = self.calibration.probability(margins)
+        votes, evidence = self.examples.vote(self.vocabulary.count(texts))
+        scores = self.calibration.probability(votes)
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
 

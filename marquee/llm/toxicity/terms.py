@@ -13,6 +13,9 @@ from marquee.llm.characters import LETTER, NUMBER, CharacterClasses, words_of
 
 VECTOR = "array<struct<term: long, weight: double>>"
 
+# The words outside the vocabulary weigh as a term would that a third of all documents have.
+OTHER_WORDS_IDF = 2.0
+
 
 class SparseRows(NamedTuple):
     """Vectors whose terms and weights lie end to end, each between two of the `offsets`."""
@@ -42,9 +45,15 @@ class SparseRows(NamedTuple):
         return np.repeat(np.arange(self.size), np.diff(self.offsets))
 
     def tf_idf(self, idf: np.ndarray) -> Self:
-        """Turn counts into weights of (1 + log count) * idf, scaled to unit length."""
-        weights, owners = (1 + np.log(self.weights)) * idf[self.terms], self.owners()
-        return self._replace(weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+        """Turn counts into weights of (1 + log count) * idf, in vectors of unit length.
+
+        All words outside the vocabulary make one term of the text's own. It matches no other text
+        but adds to the length, so one stray term resembles an example less than several do.
+        """
+        known, owners = self.terms < len(idf), self.owners()
+        weights = (1 + np.log(self.weights)) * np.append(idf, OTHER_WORDS_IDF)[self.terms]
+        unit = weights[known] / np.sqrt(np.bincount(owners, weights**2))[owners[known]]
+        return SparseRows(offsets_of(known)[self.offsets], self.terms[known], unit)
 
 
 @dataclass(frozen=True)
@@ -55,11 +64,10 @@ class Vocabulary:
     characters: CharacterClasses
 
     def count(self, texts: pa.Array) -> SparseRows:
-        """How often each text has each term."""
+        """How often each text has each term and, under one more number, all its other words."""
         words, owners = terms_of(texts, self.characters)
-        numbers = pc.index_in(words, self.terms).fill_null(-1).to_numpy()
-        known = numbers >= 0
-        cells, counts = np.unique(owners[known] << 32 | numbers[known], return_counts=True)
+        numbers = pc.index_in(words, self.terms).fill_null(len(self.terms)).to_numpy()
+        cells, counts = np.unique(owners << 32 | numbers, return_counts=True)
         offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
         return SparseRows(offsets, cells & 0xFFFFFFFF, counts.astype(float))
 

@@ -61,9 +61,9 @@ def test_most_blocks_are_skipped(monkeypatch):
 
 def test_calibration_recovers_a_known_curve():
     random = np.random.default_rng(0)
-    margins = random.normal(0, 2, 20_000)
-    positive = random.random(20_000) < Calibration(2.5, 1).probability(margins)
-    assert Calibration.fit(margins, positive) == pytest.approx((2.5, 1), abs=0.12)
+    votes = random.lognormal(-2, 2, (20_000, 2))
+    toxic = random.random(20_000) < Calibration(0.1, 2.5, 1).probability(votes)
+    assert Calibration.fit(votes, toxic) == pytest.approx((0.1, 2.5, 1), rel=0.1)
 
 
 @pytest.fixture(scope="module")
@@ -98,9 +98,9 @@ def test_new_texts_are_judged_whole_and_with_evidence(spark, model):
 def test_the_sample_keeps_its_bounds(spark):
     texts, labels = labelled_texts()
     tables = frame(spark, TEXTS, texts), frame(spark, LABELS, labels)
-    bounded = fit_toxicity(*tables, max_examples=150, max_terms=2, max_postings=10)
+    bounded = fit_toxicity(*tables, max_examples=150, max_terms=2, max_postings=60)
     assert len(bounded.vocabulary.terms) == 2 and bounded.examples.toxic.sum() < 30
-    assert len(bounded.examples.index._weights) == 10
+    assert len(bounded.examples.ids) + len(bounded.examples.index._weights) in (59, 60)
 
 
 def test_without_examples_nothing_is_toxic(spark):
@@ -123,5 +123,5 @@ def test_the_query_is_accurate_and_calibrated_on_held_out_labels(spark, data_roo
     scored = queries.toxicity_scores(spark, folder).where("held_out").collect()
     known = [(labels[r.doc_id], r.predicted, r.score) for r in scored if r.doc_id in labels]
     truth, predicted, scores = np.array(known).T
-    assert truth[predicted == 1].mean() > 0.9 and predicted[truth == 1].mean() > 0.75
+    assert truth[predicted == 1].mean() > 0.95 and predicted[truth == 1].mean() > 0.85
     assert scores.mean() == pytest.approx(truth.mean(), abs=0.02)
