@@ -45,9 +45,16 @@ def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add every field of a struct as a column, replacing any column of the same name."""
-    rows = docs.select(F.struct("*").alias("doc"), result.alias("result"))
-    names = rows.schema["result"].dataType.names
-    return unpacked(rows, **{name: F.col("result")[name] for name in names})
+    rows = docs.select(F.struct("*").alias("doc"), fields_of(result))
+    return unpacked(rows, **{name: F.col(name) for name in rows.columns[1:]})
+
+
+def fields_of(result: Column) -> Column:
+    """The fields of a struct that Python computes, as columns that are computed only once.
+
+    Spark would copy a plain call into every later filter or Python function that reads its result.
+    """
+    return F.inline(F.array(result))
 
 
 def one_row_per(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from marquee.llm.batches import text_chunks
-from marquee.llm.documents import KEY, keyed, text_bytes
+from marquee.llm.documents import KEY, fields_of, keyed, text_bytes
 
 Spans = list[tuple[int, int]]
 
@@ -36,8 +36,7 @@ def cut_documents(
 
     # The marks grow with the corpus and are far larger in memory than on disk: never broadcast.
     marked = keyed(docs).join(marks.hint("merge"), KEY, "left")
-    result = cut_all(text_bytes("doc.text"), "spans")
-    return marked.select("doc", result.alias("cut")).select("doc", "cut.*")
+    return marked.select("doc", fields_of(cut_all(text_bytes("doc.text"), "spans")))
 
 
 def gaps_between(spans: Spans) -> list[slice]:

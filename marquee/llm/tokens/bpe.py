@@ -104,7 +104,6 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Other columns pass through, except one named like the result. An empty table gives no rows.
     """
 
-    # Without the struct, Spark would encode anew inside every Python function that reads the ids.
     def encode(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([codec.encode(texts)], ["token_ids"])
 

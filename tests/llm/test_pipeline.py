@@ -74,6 +74,11 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
     assert len(encode(spark, docs, folder).collect()) == 16
 
 
+def test_filtering_on_a_result_does_not_compute_it_again(spark):
+    kept = corpus_pipeline.delete_repeated_lines(spark, frame(spark, DOCUMENTS, [(1, "a")]), "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
     assert near_duplicate_groups(frame(spark, TEXTS, [])).isEmpty()
