@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.documents import text_bytes
@@ -15,9 +15,23 @@ CHUNK_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a chunk at a time, unless it has a batch size of its own.
+
+    Spark's default of 64 MB is held several times over, by the JVM and by Python, in every task.
+    The setting has to stay, as a DataFrame reads it only when it runs. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # A batch ends with the row that takes it over the limit.
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 7 // 8)
+
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """Apply a function to chunks of texts, which it gets as bytes and with null as empty."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_chunks(texts: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.llm.batches import use_small_batches
 from marquee.sources.scratch import result_only
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,6 +16,7 @@ def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     Recovery starts from a step's table once that is written, so Spark is told to release the
     step's shuffle files then, instead of at some later garbage collection.
     """
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
