@@ -18,6 +18,9 @@ MAX_STATES = 50_000
 # Text is cut into lanes of this length, which step through the table side by side.
 LANE_BYTES = 250
 
+# Fewer lanes than this are quicker to step through one at a time.
+_MIN_LANES = 32
+
 START = 0
 
 
@@ -49,14 +52,26 @@ class Automaton:
         states = guessed.T.ravel()[: len(data)]
 
         at = np.arange(LANE_BYTES, len(data), LANE_BYTES)
-        while len(at):
+        while len(at) >= _MIN_LANES:
             actual = table[states[at - 1] * (2 * width) + symbols[at]]
             goes_on = (actual != states[at]) & (at + 1 < len(data))
             states[at] = actual
             at = at[goes_on] + 1
+        _carry_one_by_one(at, 2 * width, *map(memoryview, (table, symbols, states)))
         return states
 
 
+def _carry_one_by_one(
+    starts: np.ndarray, width: int, table: memoryview, symbols: memoryview, states: memoryview
+) -> None:
+    for start in starts.tolist():
+        for at in range(start, len(states)):
+            actual = table[states[at - 1] * width + symbols[at]]
+            if actual == states[at]:
+                break
+            states[at] = actual
+
+
 def compile_patterns(patterns: Sequence[str], anywhere: bool) -> Automaton:
     """An automaton that accepts where a match ends; matches start `anywhere`, or at the start."""
     positions = _Positions()

@@ -52,6 +52,12 @@ def test_one_pass_finds_what_each_regex_finds(scanner, texts):
     assert scanned(scanner, texts) == list(map(by_backtracking, texts))
 
 
+def test_matches_may_cross_any_number_of_lanes(scanner):
+    texts = [f"{'é' * n} token={'Z' * 7 * n} AKIA{'7' * n}" for n in range(150)]
+    texts.append(f"secret: {'Z' * 1_000_000}!")
+    assert scanned(scanner, texts) == list(map(by_backtracking, texts))
+
+
 def test_worked_examples(scanner):
     examples = {
         'é Token = "0123456789abcdef"': [("assign", 2, 27), ("hex", 11, 27)],
