@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import to_matrix, to_vectors
 from marquee.llm.batches import Batches, map_texts, text_chunks
 from marquee.llm.characters import CharacterClasses, character_classes
-from marquee.llm.documents import keyed, one_row_per, unpacked
+from marquee.llm.documents import fields_of, keyed, one_row_per, unpacked
 from marquee.llm.simhash import shingle_hashes
 from marquee.llm.toxicity.block_max import BlockMaxIndex
 from marquee.llm.toxicity.calibration import Calibration
@@ -88,9 +88,10 @@ def _originals(sample: DataFrame) -> DataFrame:
 
     Otherwise every word of a much copied text would seem to tell its label.
     """
-    sketched = sample.withColumn("sketch", map_texts(_sketches, "text", "array<long>"))
+    sketch = map_texts(_sketches, "text", "hashes array<long>")
     originals = (
-        sketched.selectExpr("doc_id", "toxic", "size(sketch) AS size", "explode(sketch) AS hash")
+        sample.select("doc_id", "toxic", fields_of(sketch))
+        .selectExpr("doc_id", "toxic", "size(hashes) AS size", "explode(hashes) AS hash")
         .groupBy("toxic", "hash")
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
         .groupBy("doc_id", "size")
@@ -102,7 +103,8 @@ def _originals(sample: DataFrame) -> DataFrame:
 
 def _sketches(texts: pa.Array) -> pa.Array:
     hashes = (shingle_hashes(text, SKETCH_WORDS).astype(np.int64) for text in texts.to_pylist())
-    return pa.array([_distinct(each)[:SKETCH_HASHES] for each in hashes], pa.list_(pa.int64()))
+    least = pa.array([_distinct(each)[:SKETCH_HASHES] for each in hashes], pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([least], ["hashes"])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
