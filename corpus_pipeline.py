@@ -1,9 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. As a script:
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES TARGET
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from marquee.llm.queries import byte_pair_round_trip, documents, toxicity_model
 from marquee.llm.repeats.lines import remove_repeated_lines
 from marquee.llm.simhash import drop_near_duplicates
 from marquee.llm.toxicity.model import drop_toxic
+from marquee.session import build_session
 from marquee.sources.scratch import Workspace, scratch_space
 
 
@@ -79,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = output
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its result."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()

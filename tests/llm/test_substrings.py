@@ -17,12 +17,8 @@ from marquee.llm.repeats.substrings import remove_repeated_substrings
 from tests.llm.corpus import TEXTS, edited, odd_texts, prose, read_rows
 from tests.support import assert_same_rows, frame
 
-PASSAGES = st.lists(
-    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaababaab"]), min_size=1, max_size=12)
-    .map(b"".join),
-    min_size=1,
-    max_size=5,
-)
+FRAGMENTS = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaababaab"])
+PASSAGES = st.lists(st.lists(FRAGMENTS, min_size=1, max_size=12).map(b"".join), min_size=1)
 
 
 def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -58,6 +54,14 @@ def test_matching_statistics_equal_comparing_all_suffixes(passages):
     assert statistics.tolist() == [longest[suffix] for suffix in suffixes]
 
 
+def test_an_index_may_be_far_larger_than_usual():
+    noise = np.random.default_rng(0).bytes(2_200_000)
+    passages = [noise[at : at + 2000] for at in range(0, len(noise), 2000)] + [noise[100:400]]
+    index = RunLengthIndex(passages)
+    long_matches = np.flatnonzero(index.matching_statistics() >= 200)
+    assert long_matches.tolist() == [*range(100, 201), *(index.offsets[-2] + range(101))]
+
+
 def test_the_index_of_near_copies_is_hardly_larger_than_that_of_one():
     text = prose(0, 300)
     copies = RunLengthIndex([edited(text, seed, 1).encode() for seed in range(50)])
