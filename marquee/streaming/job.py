@@ -28,7 +28,7 @@ class StreamJob(ABC):
     All that a batch changes is published in one step together with the batch's number, so a batch
     that Spark replays after a stop is recognized and skipped. Requests that carry no time get
     `as_of` or, without that, the time of their batch. Changes are folded into their table after
-    `compact_after` batches.
+    `compact_after` batches, or sooner if they are large.
     """
 
     source: Source
@@ -93,5 +93,6 @@ class StreamJob(ABC):
 
     def _compact(self, tables: Iterable[LiveTable], stored: Snapshot) -> None:
         for table in tables:
-            if table.pending_batches(stored) >= self.compact_after:
+            is_due = table.pending_batches(stored) >= self.compact_after
+            if is_due or table.has_large_changes(stored):
                 table.compact(self.target)

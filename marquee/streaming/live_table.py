@@ -18,6 +18,11 @@ from marquee.sources.store import BUCKET, Snapshot, TableStore
 BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 8192
 
+# Every batch reads the pending changes, so they are folded in early once they have this size and
+# make up this share of the base.
+EARLY_COMPACTION_BYTES = 64 << 20
+EARLY_COMPACTION_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -80,6 +85,11 @@ class LiveTable:
             found += reduce(DataFrame.union, ids).agg(F.max(self.serial)).first()
         return max((each for each in found if each is not None), default=0)
 
+    def has_large_changes(self, stored: Snapshot) -> bool:
+        """Whether the pending changes are worth folding in, however few batches made them."""
+        share = EARLY_COMPACTION_SHARE * self._bucket_count(stored) * BUCKET_BYTES
+        return estimated_bytes(stored.read(self.changes_name)) >= max(EARLY_COMPACTION_BYTES, share)
+
     def has_outgrown_its_buckets(self, stored: Snapshot) -> bool:
         """Whether the base should have at least twice the buckets that it has."""
         return self._buckets_needed(stored) >= 2 * self._bucket_count(stored)

@@ -14,7 +14,13 @@ from marquee.sources.model_store import ModelStore
 from marquee.sources.store import TableStore
 from marquee.sources.tables import ParquetSource, Tables
 from marquee.streaming.marts import InteractionStream, RatingsMartStream
-from marquee.streaming.monitors import MostWatchedStream, RejectMonitorStream, WatchToRatingStream
+from marquee.streaming.monitors import (
+    MATCHES,
+    SENT_RATINGS,
+    MostWatchedStream,
+    RejectMonitorStream,
+    WatchToRatingStream,
+)
 from marquee.streaming.serving import RecommendationStream
 from marquee.streaming.tables import REJECTED, WATCHES, RatingStream, SignupStream, WatchStream
 from tests.dense import model_of
@@ -168,6 +174,15 @@ def test_a_batch_of_one_pair_reads_and_rewrites_one_bucket(odd, feeds, store, mo
     assert_same_rows(job.result(), [*rows_of(stored), (next_id, *pair, AS_OF)])
 
 
+def test_a_large_first_batch_is_put_into_buckets_at_once(odd, store, monkeypatch):
+    use_buckets(monkeypatch, 4)
+    monkeypatch.setattr("marquee.streaming.live_table.EARLY_COMPACTION_BYTES", 1)
+    result = WatchToRatingStream(odd, odd, store, AS_OF).catch_up()
+    folders = {name: len(own) for name, own in store.snapshot().folders.items()}
+    assert folders == {MATCHES.base_name: 4, SENT_RATINGS.base_name: 4}
+    assert_same_rows(result, run_sql(odd.folder, FINAL_STATES[WatchToRatingStream]))
+
+
 def test_a_request_without_a_time_gets_that_of_its_batch(tiny, feeds, store, monkeypatch):
     job, week_later = WatchStream(tiny, feeds, store), AS_OF + timedelta(days=7)
     for movie, now in ((10, AS_OF), (11, week_later)):
