@@ -12,6 +12,15 @@ from tests.limits import tightened
 from tests.odd_data import odd_tables
 from tests.support import write_source
 
+# Thousands of tiny jobs otherwise spend their time on large memory pages and on small side files.
+QUICK_ON_TINY_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +37,7 @@ def spark(tmp_path_factory):
             # As on a cluster, tasks cannot import the package from the working directory.
             "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_ON_TINY_TABLES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
