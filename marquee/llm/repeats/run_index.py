@@ -33,6 +33,7 @@ class RunLengthIndex:
         self._end_rows = np.argsort(suffixes[: len(passages)])
         self._first_rows = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
         self._lengths = np.diff(self._first_rows, append=len(transform))
+        self._run_numbers = _RunNumbers(self._first_rows, len(transform))
         heads = transform[self._first_rows]
         first_samples = suffixes[self._first_rows]
         last_samples = suffixes[self._first_rows + self._lengths - 1]
@@ -51,7 +52,7 @@ class RunLengthIndex:
 
     @property
     def runs(self) -> int:
-        """The number of runs in the transform, to which the size of the index is proportional."""
+        """The number of runs in the transform, which make up nearly all of the index."""
         return len(self._first_rows)
 
     def matching_statistics(self) -> np.ndarray:
@@ -66,7 +67,7 @@ class RunLengthIndex:
         statistics = np.zeros(self.offsets[-1], np.int32)
         for unfinished in np.searchsorted(-sizes[longest_first], -np.arange(sizes.max())):
             rows, places = rows[:unfinished], places[:unfinished] - 1
-            run = np.searchsorted(self._first_rows, rows, "right") - 1
+            run = self._run_numbers.of(rows)
             depth = rows - self._first_rows[run]
             is_last = depth == self._lengths[run] - 1
             above = np.where(depth == 0, self._match_above[run], above[:unfinished] + 1)
@@ -76,6 +77,21 @@ class RunLengthIndex:
         return statistics
 
 
+class _RunNumbers:
+    """The run of any row in constant time, from one bit per row that marks where runs begin."""
+
+    def __init__(self, first_rows: np.ndarray, rows: int):
+        begins = np.zeros(rows + -rows % 64, bool)
+        begins[first_rows] = True
+        self._words = np.packbits(begins).view(">u8").astype(np.uint64)
+        self._before = offsets_of(np.bitwise_count(self._words)) - 1
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        """The number of the run that each row lies in."""
+        word, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._before[word] + np.bitwise_count(self._words[word] >> later_bits)
+
+
 def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array of positive symbols, by doubling the compared prefix of tied suffixes."""
     size, width = len(symbols), int(symbols.max()).bit_length()
