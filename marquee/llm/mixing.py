@@ -5,15 +5,21 @@ slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot of the mi
 block with the earliest deadline. No deadline is then missed, so in every prefix of the mix each
 source is less than one block from its share (Baruah, Cohen, Plaxton and Varvel, "Proportionate
 progress: a notion of fairness in resource allocation", 1996).
+
+The schedule is worked out in ranges of slots, side by side. How many released blocks wait at a
+slot, its backlog, follows from the weights alone. Which blocks they are follows from when the
+backlog last stood at each lower level. So a first pass finds those lows, and the second starts each
+range from them: the work is linear in the length of the mix, however rare a source is.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 from heapq import heapify, heappop, heappush
-from math import ceil, lcm
+from math import ceil, inf, lcm
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import Batches, rows_of
@@ -31,6 +37,9 @@ SLOTS_PER_TASK = 100_000
 
 type Weights = Mapping[str | None, float | Fraction]
 
+# Slots, each with the number of blocks that were released before it and are still waiting.
+Backlogs = Iterable[tuple[int, int]]
+
 
 def mix_sources(
     docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS, seed: int = 0
@@ -87,35 +96,58 @@ class FairSchedule:
         """The first slot that is too late for the block."""
         return -(-(block + 1) * self._total // self._weights[source])
 
-    def between(self, start: int, stop: int) -> Iterator[tuple[int, int, int]]:
-        """Each slot of a range with its source and block, without going through all earlier slots.
-
-        The blocks that wait at some slot are all due within the longest gap between a release and
-        its deadline. Beyond that gap it only matters how many they were, not which. So it is
-        enough to start that far back, from any fair state.
-        """
-        first = max(0, start - self._total // min(self._weights) - 2)
-        blocks = self._fair_counts(first)
+    def lows(self, start: int, stop: int) -> Backlogs:
+        """From `stop` back to just after `start`, each backlog that is less than all later ones."""
+        releases = Counter(
+            self.release(source, block)
+            for source, blocks in enumerate(map(range, self._released(start), self._released(stop)))
+            for block in blocks
+        )
+        backlog, least = sum(self._released(stop)) - stop, inf
+        for slot in range(stop, start, -1):
+            if backlog < least:
+                yield slot, (least := backlog)
+            backlog += 1 - releases[slot - 1]
+
+    def between(self, start: int, stop: int, lows: Backlogs = ()) -> Iterator[tuple[int, int, int]]:
+        """Each slot of a range with its source and block, given at least the `lows` up to it."""
+        blocks = self._scheduled(start, lows)
         waiting = [(self.release(source, block), source) for source, block in enumerate(blocks)]
         heapify(waiting)
         released = []
-        for slot in range(first, stop):
+        for slot in range(start, stop):
             while waiting and waiting[0][0] <= slot:
                 _, source = heappop(waiting)
                 heappush(released, (self.deadline(source, blocks[source]), source))
             _, source = heappop(released)
-            if slot >= start:
-                yield slot, source, blocks[source]
+            yield slot, source, blocks[source]
             blocks[source] += 1
             heappush(waiting, (self.release(source, blocks[source]), source))
 
-    def _fair_counts(self, slots: int) -> list[int]:
-        """Divide so many slots by weight, rounding up for the sources that are due soonest."""
-        counts = [slots * weight // self._total for weight in self._weights]
-        behind = [i for i, weight in enumerate(self._weights) if slots * weight % self._total]
-        behind.sort(key=lambda source: self.deadline(source, counts[source]))
-        for source in behind[: slots - sum(counts)]:
-            counts[source] += 1
+    def _released(self, slots: int) -> list[int]:
+        """How many blocks each source releases in the first so many slots."""
+        return [-(-slots * weight // self._total) for weight in self._weights]
+
+    def _scheduled(self, slots: int, lows: Backlogs) -> list[int]:
+        """How many blocks each source places in the first so many slots.
+
+        A block that is not yet due gives way to all that are. So it has been placed only if a low
+        since its release left no room for it beside those that are due later still.
+        """
+        counts = self._released(slots)
+        latest = (
+            (self.release(source, count - 1), self.deadline(source, count - 1), source)
+            for source, count in enumerate(counts)
+        )
+        undue = sorted((block for block in latest if block[1] > slots), reverse=True)
+        waiting = []
+        for slot, backlog in sorted(lows):
+            while undue and undue[-1][0] < slot:
+                heappush(waiting, undue.pop()[1:])
+            while len(waiting) > backlog:
+                heappop(waiting)
+        for _, source in waiting:
+            counts[source] -= 1
         return counts
 
 
@@ -155,17 +187,17 @@ def _placed(docs: DataFrame, weights: Weights, block_docs: int, seed: int) -> Da
 
 
 def _slots(spark: SparkSession, weights: Weights, blocks: dict[str | None, int]) -> DataFrame:
-    """One row for each slot of the mix. Tasks work out ranges of slots independently."""
+    """One row for each slot of the mix."""
     names = sorted(filter(weights.get, blocks), key=lambda name: (name is None, name))
     shares = [Fraction(str(weights[name])) for name in names]
     scale = lcm(*(share.denominator for share in shares))
     schedule = FairSchedule(int(share * scale) for share in shares)
     length = min((schedule.release(i, blocks[name]) for i, name in enumerate(names)), default=0)
 
-    def fill(starts: Batches) -> Batches:
+    def fill(ranges: Batches) -> Batches:
         labels = pa.StructArray.from_arrays([pa.array(names, pa.string())], ["name"])
-        for (start,) in rows_of(starts):
-            slot, source, block = zip(*schedule.between(start, min(start + SLOTS_PER_TASK, length)))
+        for start, stop, lows in rows_of(ranges):
+            slot, source, block = zip(*schedule.between(start, stop, lows or ()))
             yield pa.record_batch(
                 {
                     "source": labels.take(list(source)),
@@ -177,5 +209,31 @@ def _slots(spark: SparkSession, weights: Weights, blocks: dict[str | None, int])
             )
 
     schema = "source struct<name: string>, block long, release long, deadline long, slot long"
-    starts = spark.range(0, length, SLOTS_PER_TASK, max(1, ceil(length / SLOTS_PER_TASK)))
-    return materialize(starts.mapInArrow(fill, schema))
+    return materialize(_ranges(spark, schedule, length).mapInArrow(fill, schema))
+
+
+def _ranges(spark: SparkSession, schedule: FairSchedule, length: int) -> DataFrame:
+    """One task per range of slots, with its `start`, its `stop` and the `lows` up to its start."""
+    size = SLOTS_PER_TASK
+    tasks = max(1, ceil(length / size))
+    ranges = spark.range(0, length, size, tasks).select(
+        F.col("id").alias("start"), F.least(F.col("id") + size, F.lit(length)).alias("stop")
+    )
+
+    def find_lows(batches: Batches) -> Batches:
+        for start, stop in rows_of(batches):
+            slot, backlog = zip(*schedule.lows(start, stop))
+            yield pa.record_batch({"stop": [stop] * len(slot), "slot": slot, "backlog": backlog})
+
+    # A low is passed on until a later range has one of the same level, so a range gets at most
+    # one per level, and there are no more levels than sources.
+    replaced = F.lead("stop", default=length).over(Window.partitionBy("backlog").orderBy("stop"))
+    lows = (
+        ranges.where(F.col("stop") < length)
+        .mapInArrow(find_lows, "stop long, slot long, backlog long")
+        .withColumn("replaced", replaced)
+        .withColumn("start", F.explode(F.sequence("stop", F.col("replaced") - 1, F.lit(size))))
+        .groupBy("start")
+        .agg(F.collect_list(F.array("slot", "backlog")).alias("lows"))
+    )
+    return ranges.join(lows, "start", "left").repartitionById(tasks, F.expr(f"int(start / {size})"))

@@ -40,7 +40,23 @@ def test_every_prefix_is_fair_and_any_range_can_be_worked_out_alone(weights, sta
     whole = list(schedule.between(0, 600))
     assert all(schedule.release(*job) <= slot < schedule.deadline(*job) for slot, *job in whole)
     assert greatest_deviation([source for _, source, _ in whole], dict(enumerate(weights))) < 1
-    assert list(schedule.between(start, 600)) == whole[start:]
+    assert list(schedule.between(start, 600, schedule.lows(0, start))) == whole[start:]
+
+
+def test_a_late_range_does_not_go_back_to_the_release_of_a_rare_source():
+    schedule, start = FairSchedule([10**15, 1]), 10**14
+    lows = schedule.lows(start - 100, start)
+    assert list(schedule.between(start, start + 1, lows)) == [(start, 0, start)]
+
+
+@pytest.mark.parametrize("slots_per_task", [7, 64])
+def test_ranges_with_rare_sources_add_up_to_the_one_schedule(spark, shrink, slots_per_task):
+    shrink("llm.mixing", SLOTS_PER_TASK=slots_per_task)
+    sizes = dict(zip("abcdefgh", [1, 61, 2, 37, 3, 5, 17, 2]))
+    scheduled = schedule_mix(corpus_of(spark, **sizes), sizes, block_docs=1)
+    whole = FairSchedule(sizes.values()).between(0, sum(sizes.values()))
+    expected = [(slot, "abcdefgh"[source], block) for slot, source, block in whole]
+    assert_same_rows(scheduled.select("slot", "source", "block"), expected)
 
 
 def test_the_mix_follows_its_weights_until_a_source_runs_out(spark, shrink, tight_limits):
