@@ -5,6 +5,7 @@ The folder holds `documents`, `embeddings` and `labels` as Parquet. Vocabularies
 """
 
 import os
+from collections.abc import Sequence
 from hashlib import sha256
 
 import pyarrow as pa
@@ -84,8 +85,10 @@ def byte_pair_digests(
     return byte_pair_round_trip(documents(spark, folder), tokenizer_dir).drop("token_ids")
 
 
-def byte_pair_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The columns of `byte_pair_digests` for any documents, followed by the `token_ids`."""
+def byte_pair_round_trip(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns of `byte_pair_digests` for any documents, the `token_ids` and those to `keep`."""
     codec = load_codec(_vocabulary_path(BYTE_PAIR_FILE, tokenizer_dir))
     return decode_tokens(encode_texts(docs, codec), codec).select(
         "doc_id",
@@ -93,6 +96,7 @@ def byte_pair_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> D
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
+        *keep,
     )
 
 
