@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.documents import unpacked
 from marquee.llm.mixing import capped_weights, mix_sources
+from marquee.llm.positions import with_stored_position
 from marquee.llm.queries import byte_pair_round_trip, documents, toxicity_model
 from marquee.llm.repeats.lines import remove_repeated_lines
 from marquee.llm.simhash import drop_near_duplicates
@@ -55,8 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for null, with digests of them and of the text they decode to."""
-    return byte_pair_round_trip(docs)
+    """Each row's token ids, none for null, with digests of them and of the text they decode to.
+
+    `position` is the row's place in the mix: training reads the rows in that order.
+    """
+    return byte_pair_round_trip(with_stored_position(docs), keep=["position"])
 
 
 STAGES = [
