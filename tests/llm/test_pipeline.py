@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marquee.llm.queries import documents
 from marquee.llm.repeats.substrings import remove_repeated_substrings
 from marquee.llm.secrets.scanning import find_secrets
 from marquee.llm.simhash import near_duplicate_groups
@@ -58,6 +59,14 @@ def test_each_planted_case_meets_its_stage(spark, tmp_path):
     assert len(scratch.names()) == before + 1
 
 
+def test_the_tokens_keep_the_order_of_the_mix(spark, tmp_path):
+    texts = [(key, prose(key, 20)) for key in range(1, 201)]
+    folder = write_corpus(tmp_path, as_documents(texts), [])
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, folder), folder).collect()
+    tokens = corpus_pipeline.run(spark, folder).select("position", "doc_id")
+    assert_same_rows(tokens, list(enumerate(row.doc_id for row in mixed)))
+
+
 def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, *labelled_texts())
     docs = with_clashing_columns(frame(spark, DOCUMENTS, as_documents(odd_texts())), "removed")
