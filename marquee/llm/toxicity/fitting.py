@@ -29,7 +29,7 @@ from marquee.sources.scratch import materialize, scratch_space
 MIN_ODDS_RATIO = 5
 
 # Among n candidate terms, one must make the labels likelier by a factor of n to this power.
-EVIDENCE_POWER = 0.75
+EVIDENCE_POWER = 0.85
 
 # Near copies among the examples are recognised by so many least hashes of their word shingles.
 SKETCH_HASHES = 16

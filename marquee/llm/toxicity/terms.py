@@ -1,5 +1,10 @@
-"""Texts as sparse vectors. A term is a lower-cased run of letters and numbers."""
+"""Texts as sparse vectors.
 
+A term is a word, that is a lower-cased run of letters and numbers, or the stem of one. Stems let
+the examples speak for forms of a word that none of them has, in any language that adds endings.
+"""
+
+import sys
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -13,6 +18,9 @@ from marquee.llm.characters import LETTER, NUMBER, CharacterClasses, words_of
 
 VECTOR = "array<struct<term: long, weight: double>>"
 
+# A stem is so many letters from the start of a word, followed by an asterisk.
+STEM_LETTERS = 5
+
 # The words outside the vocabulary weigh as a term would that a third of all documents have.
 OTHER_WORDS_IDF = 2.0
 
@@ -76,4 +84,8 @@ def terms_of(texts: pa.Array, characters: CharacterClasses) -> tuple[pa.Array, n
     """All terms of the texts, which must be valid UTF-8, and the number of each one's text."""
     data, offsets = flat_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
     classes = characters.of_bytes(data)
-    return words_of(data, offsets, (classes == LETTER) | (classes == NUMBER))
+    words, owners = words_of(data, offsets, (classes == LETTER) | (classes == NUMBER))
+    spelled = words.view(pa.large_string())
+    has_stem = pc.utf8_length(spelled).to_numpy() >= STEM_LETTERS
+    stems = pc.utf8_replace_slice(spelled.filter(has_stem), STEM_LETTERS, sys.maxsize, "*")
+    return pa.concat_arrays([words, stems.view(words.type)]), np.r_[owners, owners[has_stem]]

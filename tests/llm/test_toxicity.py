@@ -77,8 +77,15 @@ def model(spark):
     return fit_toxicity(frame(spark, TEXTS, texts), frame(spark, LABELS, labels))
 
 
-def test_only_the_telling_words_become_terms(model):
-    assert sorted(model.vocabulary.terms.to_pylist()) == sorted(map(str.encode, INSULTS))
+def test_only_the_telling_words_and_their_stems_become_terms(model):
+    telling = [*INSULTS, "grump*", "snarg*", "blört*"]
+    assert sorted(model.vocabulary.terms.to_pylist()) == sorted(map(str.encode, telling))
+
+
+def test_a_form_of_a_word_that_no_example_has_is_known_by_its_stem(spark, model):
+    clean = (2, f"{prose('clean', 40)} blör")
+    docs = frame(spark, TEXTS, [(1, f"{prose('rude', 40)} Blörtest"), clean])
+    assert_same_rows(drop_toxic(docs, model), [clean])
 
 
 def test_new_texts_are_judged_whole_and_with_evidence(spark, model):
