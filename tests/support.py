@@ -1,11 +1,13 @@
 """Building small tables and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from math import isclose
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +94,46 @@ def counting_jobs(spark: SparkSession):
     started.append(scheduler.numTotalJobs() - before)
 
 
+@contextmanager
+def losing_shuffle_files(spark: SparkSession):
+    """Report the machine as lost, with all its shuffle files, when a job starts to read some.
+
+    Yields a list that, after the block, holds the stages that Spark had to attempt again. A loss
+    waits until the jobs that the last one hit have ended, so no stage runs out of attempts.
+    """
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, hit, stages, repeated = Event(), set(), set(), []
+
+    def keep_losing():
+        while not finished.wait(0.005):
+            jobs = list(filter(None, map(status.getJobInfo, status.getActiveJobsIds())))
+            running = {job.jobId for job in jobs}
+            if hit.isdisjoint(running) and any(len(job.stageIds) > 1 for job in jobs):
+                context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+                hit.update(running)
+                stages.update(*(job.stageIds for job in jobs))
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        try:
+            yield repeated
+        finally:
+            finished.set()
+        losing.result()
+    known = filter(None, map(status.getStageInfo, stages))
+    repeated.extend(stage.stageId for stage in known if stage.currentAttemptId)
+
+
+def assert_survives_losses(spark: SparkSession, query, folder: str) -> None:
+    """A query returns the same rows when some of its stages have to be computed again."""
+    expected = rows_of(query(spark, folder))
+    with losing_shuffle_files(spark) as repeated:
+        actual = rows_of(query(spark, folder))
+    assert repeated and expected
+    assert_same_rows(actual, expected)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed midway."""
 
