@@ -1,9 +1,10 @@
 """Searching a table of vectors that is cut into shards, each indexed by one task.
 
 Vectors are dealt out by a hash of their id, so shards are even however many vectors are equal.
-Each query first searches one shard. The cost of its kth find there then travels with it to all
-other shards, which look only for what is at least as good. A task holds one shard and one block
-of queries at a time; nothing is broadcast.
+Each query first searches one shard, and then the following ones in waves. The cost of its kth find
+so far travels with it, so each wave looks only for what is at least as good. Queries start from
+different shards, which keeps all of them busy in every wave. A task holds one shard and one block
+of queries at a time, and the disks hold the shuffle of one wave.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import to_matrix
 from marquee.llm.batches import Batches
 from marquee.llm.best import Shortlists
+from marquee.llm.steps import run_steps
 from marquee.operators.ordering import top_per_group
-from marquee.session import parallelism
-from marquee.sources.scratch import materialize, result_only
+from marquee.session import no_rows, parallelism
+from marquee.sources.scratch import materialize
 
 # A shard has at most this many vectors and components, and is not made tiny to keep tasks busy.
 MAX_SHARD_ROWS = 65_536
@@ -32,6 +34,9 @@ MIN_SHARD_ROWS = 512
 
 QUERY_BLOCK_ROWS = 512
 
+# A wave sends as many copies of queries as there are vectors, or so many of each if that is more.
+MIN_WAVE_SHARDS = 16
+
 _NO_LIMIT = {"double": np.inf, "long": np.iinfo(np.int64).max}
 
 
@@ -90,47 +95,53 @@ def search_shards(vectors: DataFrame, queries: DataFrame, search: ShardSearch) -
     """`query_id`, `rank`, `vec_id` and `cost`, from two tables of `id` and `vector`."""
     if search.k < 1:
         raise ValueError("k must be at least 1")
-    return result_only(vectors.sparkSession, lambda: _search_twice(vectors, queries, search))
+    return run_steps(vectors.sparkSession, lambda: _search_in_waves(vectors, queries, search))
+
 
+def waves(shards: int, vectors: int, queries: int) -> list[tuple[int, int]]:
+    """For each wave, the start and stop of the shards that a query visits, counted from its own."""
+    width = max(MIN_WAVE_SHARDS, vectors // max(queries, 1))
+    return list(pairwise([0, *range(1, shards, width), shards]))
 
-def _search_twice(vectors: DataFrame, queries: DataFrame, search: ShardSearch) -> DataFrame:
+
+def _search_in_waves(vectors: DataFrame, queries: DataFrame, search: ShardSearch) -> DataFrame:
+    spark = vectors.sparkSession
     vectors, queries = materialize(_one_per_id(vectors)), materialize(_one_per_id(queries))
-    shards = _shard_count(vectors)
-    home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-
-    def visit(visitors: DataFrame) -> DataFrame:
-        return (
-            vectors.withColumns({"shard": home, "asks": F.lit(0)})
-            .unionByName(visitors.withColumn("asks", F.lit(1)), allowMissingColumns=True)
-            .repartitionById(shards, "shard")
-            .withColumn("length", F.size("vector"))
-            .sortWithinPartitions("length", "asks", "id")
-            .mapInArrow(search.answer_all, f"query_id long, vec_id long, cost {search.cost_type}")
-        )
-
-    no_limit = F.lit(None).cast(search.cost_type)
-    at_home = materialize(visit(queries.withColumns({"shard": home, "limit": no_limit})))
-    kth = F.when(F.count("*") == search.k, F.max("cost"))
-    limits = at_home.groupBy(F.col("query_id").alias("id")).agg(kth.alias("limit"))
-    away = visit(queries.join(limits, "id", "left").withColumn("shard", _all_but(home, shards)))
-    ranked = top_per_group(at_home.union(away), ["query_id"], ["cost", "vec_id"], search.k)
-    return ranked.select("query_id", "rank", "vec_id", "cost")
+    rows, components = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    shards = _shard_count(rows, components, parallelism(spark))
+
+    best = no_rows(spark, f"query_id long, vec_id long, cost {search.cost_type}, rank int")
+    for start, stop in waves(shards, rows, queries.count()):
+        limits = best.where(F.col("rank") == search.k).selectExpr("query_id AS id", "cost AS limit")
+        steps = F.explode(F.sequence(F.lit(start), F.lit(stop - 1)))
+        visitors = queries.join(limits, "id", "left").withColumn("step", steps)
+        finds = best.drop("rank").unionByName(_visit(vectors, visitors, shards, search))
+        best = materialize(top_per_group(finds, ["query_id"], ["cost", "vec_id"], search.k))
+    return best.select("query_id", "rank", "vec_id", "cost")
+
+
+def _visit(vectors: DataFrame, visitors: DataFrame, shards: int, search: ShardSearch) -> DataFrame:
+    """What each visitor finds, within its `limit`, in the shard that is `step` after its own."""
+    shard = (F.pmod(F.xxhash64("id"), F.lit(shards)) + F.col("step")) % shards
+    return (
+        vectors.withColumns({"step": F.lit(0), "asks": F.lit(0)})
+        .unionByName(visitors.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+        .repartitionById(shards, shard.cast("int"))
+        .withColumn("length", F.size("vector"))
+        .sortWithinPartitions("length", "asks", "id")
+        .mapInArrow(search.answer_all, f"query_id long, vec_id long, cost {search.cost_type}")
+    )
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _shard_count(vectors: DataFrame) -> int:
-    rows, components = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
-    busy = min(parallelism(vectors.sparkSession), ceil(rows / MIN_SHARD_ROWS))
+def _shard_count(rows: int, components: int, tasks: int) -> int:
+    busy = min(tasks, ceil(rows / MIN_SHARD_ROWS))
     return max(1, busy, ceil(rows / MAX_SHARD_ROWS), ceil(components / MAX_SHARD_COMPONENTS))
 
 
-def _all_but(shard: Column, shards: int) -> Column:
-    return F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), shard))
-
-
 def _sections(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     """The batches, cut wherever the vector length changes or members give way to queries."""
     for batch in batches:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from marquee.llm import queries
 from marquee.llm.best import Shortlists
+from marquee.llm.neighbours import shards
 from marquee.llm.neighbours.collisions import (
     CollisionIndex,
     collision_threshold,
@@ -114,6 +115,30 @@ def test_ties_among_a_third_of_copies_go_to_the_smaller_id_across_shards(spark,
     assert_same_rows(copies, by_brute_force(vectors, [0, 300], dist))
 
 
+@given(st.integers(1, 5000), st.integers(0, 10**9), st.integers(0, 10**9))
+def test_waves_visit_each_shard_once_with_a_bounded_number_of_copies(count, vectors, asking):
+    waves = [range(*wave) for wave in shards.waves(count, vectors, asking)]
+    assert [step for wave in waves for step in wave] == list(range(count))
+    assert max(map(len, waves)) * asking <= max(vectors, shards.MIN_WAVE_SHARDS * asking)
+
+
+def test_later_waves_pass_on_fewer_finds_and_miss_none(spark, shrink, monkeypatch):
+    shrink("llm.neighbours.shards", MAX_SHARD_ROWS=50, MIN_WAVE_SHARDS=1)
+    sizes, visit = [], shards._visit
+
+    def recording(*arguments):
+        finds = visit(*arguments)
+        sizes.append(finds.count())
+        return finds
+
+    monkeypatch.setattr(shards, "_visit", recording)
+    vectors = dict(enumerate((np.random.default_rng(3).integers(-64, 64, (650, 4)) / 8).tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    found = top_inner_products(table, table.where("vec_id < 160"))
+    assert_same_rows(found, negated(by_brute_force(vectors, range(160), minus_product)))
+    assert len(sizes) == 4 and sizes[3] < sizes[2] < sizes[1] / 2
+
+
 def test_odd_vectors(spark):
     usable = {1: [1, 0], 2: [0.5, -0.5], 3: [0.5, -0.5], 4: [-2, 8], 5: [1, 2, 3], 6: [3, 2, 1]}
     others = [(1, [1, 0]), (2, [7, 7]), (7, [0, 0]), (8, [2.0**100, 1]), (9, [4]), *UNUSABLE]
