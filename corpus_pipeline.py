@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.llm.documents import unpacked
 from marquee.llm.mixing import capped_weights, mix_sources
 from marquee.llm.positions import with_stored_position
-from marquee.llm.queries import byte_pair_round_trip, documents, toxicity_model
+from marquee.llm.queries import LINE_RULE, byte_pair_round_trip, documents, toxicity_model
 from marquee.llm.repeats.lines import remove_repeated_lines
 from marquee.llm.simhash import drop_near_duplicates
 from marquee.llm.toxicity.model import drop_toxic
@@ -35,7 +35,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` is counted again where a text has changed. Texts that came in null or blank stay.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    cleaned = remove_repeated_lines(packed, **LINE_RULE)
     untouched = F.size("removed") == 0
     size = F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))

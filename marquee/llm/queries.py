@@ -32,6 +32,9 @@ WORD_PIECE_FILE = "piece_bpe_32k.model"
 # The searches take as their queries the vectors whose id is a multiple of this.
 QUERY_STRIDE = 100
 
+# Two lines in a row seldom recur by chance, and nor does one line in this many documents.
+LINE_RULE = {"min_lines": 2, "min_documents": 5}
+
 
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for each query, with their Euclidean distances."""
@@ -58,7 +61,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the runs of lines that occurred earlier, and how many those were."""
     lines = F.expr("aggregate(removed, 0L, (total, run) -> total + run.stop - run.start)")
-    return remove_repeated_lines(documents(spark, folder)).select(
+    return remove_repeated_lines(documents(spark, folder), **LINE_RULE).select(
         "doc_id",
         F.size("removed").cast("long").alias("n_runs_removed"),
         lines.alias("n_lines_removed"),

@@ -10,11 +10,14 @@ runs of any length.
 A common line may stand in other company at its earliest place. The windows that the extension does
 not cover are therefore matched among themselves, each with its own earliest copy. That keeps the
 result exact without ever pairing all places of a fingerprint.
+
+Headers and footers are often shorter than any such run. So the documents that have each short line
+are counted, and a line that many of them have is a window of its own.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, batched
 
@@ -33,14 +36,13 @@ from marquee.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 10_000
 
+_LINE = {"id": pa.int64(), "digest": pa.int64(), "line": pa.int32(), "fingerprint": pa.binary()}
+
 # `before` and `after` hold the hashes of the surrounding lines, nearest first. Each of `windows`
 # reaches so many lines `up` and `down` from the fingerprint.
 _FINGERPRINTS = pa.schema(
     {
-        "id": pa.int64(),
-        "digest": pa.int64(),
-        "line": pa.int32(),
-        "fingerprint": pa.binary(),
+        **_LINE,
         "before": pa.list_(pa.binary()),
         "after": pa.list_(pa.binary()),
         "windows": pa.list_(pa.struct({"up": pa.int32(), "down": pa.int32()})),
@@ -48,11 +50,14 @@ _FINGERPRINTS = pa.schema(
 )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 200, min_documents: int | None = None
+) -> DataFrame:
     """Delete from each `text` the runs of lines that occurred earlier, and list them in `removed`.
 
     A run counts if it has `min_lines` lines or `min_bytes` bytes, so a repeated paragraph goes
-    while a lone short line, such as a heading or a closing brace, stays. Earlier means in a
+    while a short line that recurs by chance stays. Given `min_documents`, a line that so many
+    documents have, such as a header or a footer, counts however short it is. Earlier means in a
     document with a smaller id, or starting higher up in the same one. Lines end at a line feed and
     are compared by a 128-bit hash, without surrounding white space. Blank lines are skipped, and
     go only from between deleted ones. `removed` has spans of line numbers from 0, without `stop`.
@@ -63,17 +68,38 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     """
     if min_lines < 1 or min_bytes < 1:
         raise ValueError("min_lines and min_bytes must be at least 1")
-    winnow = partial(_winnow_texts, min_lines=min_lines, min_bytes=min_bytes)
-    prints = keyed_texts(docs).mapInArrow(winnow, from_arrow_schema(_FINGERPRINTS))
-    repeats = run_steps(docs.sparkSession, lambda: _later_windows(materialize(prints)))
-    cut = cut_documents(docs, repeats, _delete_runs)
+    if min_documents is not None and min_documents < 1:
+        raise ValueError("min_documents must be at least 1")
+
+    def repeats() -> DataFrame:
+        winnow = partial(winnow_lines, min_lines=min_lines, min_bytes=min_bytes)
+        later = _later_windows(_selected_lines(docs, winnow, _FINGERPRINTS))
+        if min_documents:
+            short = _selected_lines(docs, partial(_short_lines, limit=min_bytes), pa.schema(_LINE))
+            later = later.unionByName(_later_common_lines(short, min_documents))
+        return later.groupBy("place.id", "place.digest").agg(F.collect_set("span").alias("spans"))
+
+    cut = cut_documents(docs, run_steps(docs.sparkSession, repeats), _delete_runs)
     text = F.when(F.isnotnull("doc.text"), F.col("kept").cast("string"))
     return unpacked(cut, text=text, removed=F.col("removed"))
 
 
+def _selected_lines(
+    docs: DataFrame, select: Callable[[bytes], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """The lines that `select` yields for each text, stored, and with their `place`."""
+
+    def select_all(texts: Batches) -> Batches:
+        lines = ((*key, *selected) for *key, text in rows_of(texts) for selected in select(text))
+        for rows in batched(lines, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    stored = materialize(keyed_texts(docs).mapInArrow(select_all, from_arrow_schema(schema)))
+    return stored.withColumn("place", F.struct(*KEY, "line"))
+
+
 def _later_windows(prints: DataFrame) -> DataFrame:
-    """Per document, the `spans` of filled lines that are windows with an earlier copy."""
-    prints = prints.withColumn("place", F.struct(*KEY, "line"))
+    """The `place`, and the `span` of filled lines, of each window that has an earlier copy."""
     earliest = _earliest(prints, "fingerprint", F.struct("place", "before", "after"))
     windows = (
         salted_join(prints, earliest, "fingerprint")
@@ -92,8 +118,20 @@ def _later_windows(prints: DataFrame) -> DataFrame:
 
     matched, others = windows.where("unmatched IS NULL"), windows.where("unmatched IS NOT NULL")
     copies = salted_join(others, _earliest(others, "unmatched", F.col("place")), "unmatched")
-    later = matched.unionByName(copies.where("place > first").drop("first"))
-    return later.groupBy("place.id", "place.digest").agg(F.collect_set("span").alias("spans"))
+    return matched.unionByName(copies.where("place > first").drop("first")).drop("unmatched")
+
+
+def _later_common_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Like `_later_windows`, for the lines that at least `min_documents` documents have."""
+    counted = (
+        lines.groupBy("fingerprint", *KEY)
+        .agg(F.min("line").alias("line"))
+        .groupBy("fingerprint")
+        .agg(F.min(F.struct(*KEY, "line")).alias("first"), F.count("*").alias("documents"))
+    )
+    common = materialize(counted.where(F.col("documents") >= min_documents).drop("documents"))
+    later = salted_join(lines, common, "fingerprint").where("place > first")
+    return later.selectExpr("place", "struct(line AS start, line + 1 AS stop) AS span")
 
 
 def _earliest(rows: DataFrame, key: str, value: Column) -> DataFrame:
@@ -108,19 +146,20 @@ def _extension(side: str) -> Column:
     return F.array_position(F.array_append(agree, False), False) - 1
 
 
-def _winnow_texts(texts: Batches, min_lines: int, min_bytes: int) -> Batches:
-    prints = (
-        (*key, *selected)
-        for *key, text in rows_of(texts)
-        for selected in winnow_lines(text, min_lines, min_bytes)
-    )
-    for rows in batched(prints, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*rows)), schema=_FINGERPRINTS)
+def _filled_lines(text: bytes) -> list[bytes]:
+    return list(filter(None, map(bytes.strip, text.split(b"\n"))))
+
+
+def _short_lines(text: bytes, limit: int) -> Iterator[tuple]:
+    """Each filled line of fewer than `limit` bytes, with its hash."""
+    for at, line in enumerate(_filled_lines(text)):
+        if len(line) < limit:
+            yield at, xxh3_128_digest(line)
 
 
 def winnow_lines(text: bytes, min_lines: int, min_bytes: int) -> Iterator[tuple]:
     """Each filled line that is the minimum of a window, with its surroundings and its windows."""
-    lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
+    lines = _filled_lines(text)
     hashes = list(map(xxh3_128_digest, lines))
     chosen = defaultdict(list)
     for start, stop in _windows(list(map(len, lines)), min_lines, min_bytes):

@@ -1,17 +1,24 @@
 import random
+from collections import Counter
 from itertools import pairwise
+from math import inf
 
 import pytest
 
+import corpus_pipeline
 from marquee.llm import queries
 from marquee.llm.repeats.lines import remove_repeated_lines, winnow_lines
-from tests.llm.corpus import TEXTS, odd_texts, prose, read_rows
+from tests.llm.corpus import DOCUMENTS, TEXTS, odd_texts, prose, read_rows, write_corpus
 from tests.support import assert_same_rows, frame
 
 
-def by_brute_force(rows: list[tuple], min_lines: int = 3, min_bytes: int = 200) -> list[tuple]:
+def by_brute_force(
+    rows: list[tuple], min_lines: int = 3, min_bytes: int = 200, min_documents: int | None = None
+) -> list[tuple]:
     """Go through the documents in order, remembering every run of lines of any length."""
-    seen, results = set(), {}
+    seen, results, documents = set(), {}, Counter()
+    for _, text in set(rows):
+        documents.update({line.strip() for line in (text or "").encode().split(b"\n")})
     for key, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = (text or "").encode().split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -20,7 +27,8 @@ def by_brute_force(rows: list[tuple], min_lines: int = 3, min_bytes: int = 200)
             run, size = 0, 0
             for count, last in enumerate(filled[start:], 1):
                 run, size = hash((run, lines[last].strip())), size + len(lines[last].strip())
-                if run in seen and (count >= min_lines or size >= min_bytes):
+                common = count == 1 and documents[lines[last].strip()] >= (min_documents or inf)
+                if run in seen and (count >= min_lines or size >= min_bytes or common):
                     gone.update(range(first, last + 1))
                 seen.add(run)
         gone.update(*(range(a, b) for a, b in pairwise(filled) if {a, b} <= gone))
@@ -61,11 +69,33 @@ def test_common_lines_in_changing_company(spark, tight_limits, min_lines, min_by
     assert_same_rows(cleaned.drop("removed"), by_brute_force(rows, min_lines, min_bytes))
 
 
+@pytest.mark.parametrize("caller", ["query", "stage"])
+def test_later_footers_and_pairs_go_while_a_chance_repeat_stays(spark, tmp_path, caller):
+    kept = {key: prose(key, 10) for key in range(60)}
+    kept |= {key: f"{kept[key]}\nYes." for key in (4, 5)}
+    texts = {key: text if key % 3 else f"{text}\nBack to top" for key, text in kept.items()}
+    texts |= {key: f"Home\nAbout\n{kept[key]}" for key in (1, 2)}
+    kept |= {key: texts[key] for key in (0, 1)}
+    rows = [(key, text, "xx", "web", len(text)) for key, text in texts.items()]
+    if caller == "query":
+        cleaned = queries.repeated_lines(spark, write_corpus(tmp_path, rows, []))
+    else:
+        cleaned = corpus_pipeline.delete_repeated_lines(spark, frame(spark, DOCUMENTS, rows), "")
+    assert_same_rows(cleaned.select("doc_id", "text"), list(kept.items()))
+
+
+def test_a_line_is_common_by_its_documents_not_its_rows_or_copies(spark, any_limits):
+    rows = [(1, "top\na\ntop"), (2, " top\r\n}"), (None, "top"), *[(3, "}\nb\n}\nc\n}")] * 3]
+    cleaned = remove_repeated_lines(frame(spark, TEXTS, rows), min_lines=2, min_documents=3)
+    assert_same_rows(cleaned.drop("removed"), [(1, "top\na"), (2, "}"), (None, ""), *rows[3:]])
+
+
 def test_odd_rows(spark):
     cleaned = remove_repeated_lines(frame(spark, TEXTS, odd_texts()))
     assert_same_rows(cleaned.drop("removed"), by_brute_force(odd_texts()))
 
 
 def test_the_query_equals_brute_force(spark, corpus):
-    expected = by_brute_force(read_rows(corpus, "documents", "doc_id", "text"))
+    rows = read_rows(corpus, "documents", "doc_id", "text")
+    expected = by_brute_force(rows, min_lines=2, min_documents=5)
     assert_same_rows(queries.repeated_lines(spark, corpus).select("doc_id", "text"), expected)
