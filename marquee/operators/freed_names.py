@@ -1,9 +1,10 @@
 """Sign-ups that want the names of accounts which are made and deleted in the same feed.
 
 A delete names an id, and an account's id is the number of successes before it. So whether a name
-has become free hangs on every earlier verdict, and rivals cannot be settled in separate groups.
-But a sign-up that shares no name with another always succeeds, and only needs counting. The others
-are taken in order, a bounded stretch of the feed at a time, however often names change hands in it.
+has become free hangs on every earlier verdict. But a sign-up that shares no name with another
+always succeeds, and no name is freed in a group of rivals whose possible ids no delete names. Those
+are settled side by side, and their winners only need counting. The other groups are taken in order,
+a bounded stretch of the feed at a time, however often names change hands in it.
 """
 
 from bisect import bisect_left
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import salted_join
 from marquee.operators.ordering import with_rank, with_running_total
-from marquee.operators.signups import UNIQUE_COLUMNS
+from marquee.operators.signups import (
+    MIN_GROUPED,
+    UNIQUE_COLUMNS,
+    first_come_first_served,
+    first_for_both,
+    in_groups,
+)
 from marquee.sources.scratch import materialize
 
 # One task takes the rivals among this many consecutive sign-ups.
@@ -31,10 +38,11 @@ def successful_signups(contenders: DataFrame, deletes: DataFrame, last_id: int)
 
     Rivals are numbered by their `turn`, and a delete has the turn of the last rival before it.
     """
-    ranked = materialize(with_rank(materialize(contenders), ["seq"]))
-    successes = [materialize(_unrivalled(ranked))]
-    rivals = ranked.join(successes[0], "seq", "left_anti")
-    events = rivals.unionByName(deletes.where(F.col("user_id") > last_id), allowMissingColumns=True)
+    deletes = deletes.where(F.col("user_id") > last_id)
+    settled, unbeaten = _settle_apart(materialize(contenders), deletes, last_id)
+    successes = [settled]
+    rivals = materialize(with_rank(unbeaten, ["seq"])).join(settled, "seq", "left_anti")
+    events = rivals.unionByName(deletes, allowMissingColumns=True)
     is_rival = F.isnotnull("rank")
     events = with_running_total(materialize(events), is_rival.cast("int"), ["seq"], [], "turn")
     events = materialize(events)
@@ -55,6 +63,46 @@ def successful_signups(contenders: DataFrame, deletes: DataFrame, last_id: int)
     return reduce(DataFrame.union, successes)
 
 
+def _settle_apart(
+    contenders: DataFrame, deletes: DataFrame, last_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `seq` of the winners that no delete affects, and the contenders that they do not beat."""
+    unrivalled = materialize(_unrivalled(contenders))
+    rivals = materialize(contenders.join(unrivalled, "seq", "left_anti"))
+    if (count := rivals.count()) < MIN_GROUPED:
+        return unrivalled, contenders
+
+    grouped = in_groups(rivals, count)
+    exposed = grouped.join(_maybe_deleted(rivals, contenders, deletes, last_id), "seq")
+    touched = materialize(exposed.select("component").distinct())
+    apart = materialize(salted_join(grouped, touched, "component", "left_anti").drop("component"))
+    winners = first_come_first_served(apart).select("seq")
+    unbeaten = contenders.join(apart.join(winners, "seq", "left_anti"), "seq", "left_anti")
+    return materialize(unrivalled.union(winners)), materialize(unbeaten)
+
+
+def _maybe_deleted(
+    rivals: DataFrame, contenders: DataFrame, deletes: DataFrame, last_id: int
+) -> DataFrame:
+    """The `seq` of the rivals who might get an id that a delete names.
+
+    Of the earlier contenders, those who are first for both names succeed, and at most all do.
+    A running count of the deleted ids, read at both bounds, shows whether one lies between them.
+    """
+    firsts = first_for_both(contenders).select("seq", F.lit(1).alias("sure"))
+    marked = materialize(contenders.select("seq").join(firsts, "seq", "left").fillna(0, "sure"))
+    ranked = materialize(with_rank(marked, ["seq"]))
+    counted = with_running_total(ranked, F.col("sure"), ["seq"], [], "certain")
+    bounds = counted.join(rivals, "seq", "left_semi").selectExpr(
+        "seq", "stack(2, certain - sure, -1, rank, 1) AS (number, side)"
+    )
+    named = deletes.select((F.col("user_id") - last_id).alias("number")).distinct()
+    marks = materialize(bounds.unionByName(named, allowMissingColumns=True))
+    passed = with_running_total(marks, F.isnull("seq").cast("int"), ["number", "seq"], [], "named")
+    between = passed.dropna().groupBy("seq").agg(F.expr("sum(side * named) AS named"))
+    return between.where("named > 0").select("seq")
+
+
 def _unrivalled(contenders: DataFrame) -> DataFrame:
     """The `seq` of those who are alone in wanting their username, and their email."""
     by_username, by_email = (

@@ -42,7 +42,7 @@ def judge_signups(users: DataFrame, requests: DataFrame) -> DataFrame:
     If `users` has a column `deleted_seq`, a user's names are free for requests after that `seq`.
     """
     checked = materialize(check_rows(_against_users(requests, users), "signup"))
-    winners = _first_come_first_served(_contending(checked))
+    winners = first_come_first_served(_contending(checked))
 
     judged = checked
     for column in UNIQUE_COLUMNS:
@@ -92,7 +92,7 @@ def _contending(checked: DataFrame) -> DataFrame:
     return free.select("seq", *UNIQUE_COLUMNS)
 
 
-def _first_come_first_served(pending: DataFrame) -> DataFrame:
+def first_come_first_served(pending: DataFrame) -> DataFrame:
     """The requests that get their username and email.
 
     Whoever is first for both wins, and their rivals lose. That step is fully parallel and settles
@@ -103,12 +103,12 @@ def _first_come_first_served(pending: DataFrame) -> DataFrame:
     """
     winners = []
     while True:
-        winners.append(materialize(_first_for_both(pending)))
+        winners.append(materialize(first_for_both(pending)))
         pending = materialize(_without_rivals_of(pending, winners[-1]))
         remaining = pending.count()
         if not remaining:
             break
-        due = _in_groups(pending, remaining)
+        due = in_groups(pending, remaining)
         if remaining > MAX_IN_ORDER:
             due = with_rank(due, ["seq"], ["component"]).where(F.col("rank") <= MAX_IN_ORDER)
         tasks = min(parallelism(pending.sparkSession), ceil(remaining / MIN_GROUPED))
@@ -119,7 +119,7 @@ def _first_come_first_served(pending: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, winners)
 
 
-def _in_groups(pending: DataFrame, count: int) -> DataFrame:
+def in_groups(pending: DataFrame, count: int) -> DataFrame:
     """Add a `component` that rivals share. Names with equal hashes merely join two groups."""
     if count < MIN_GROUPED:
         return pending.withColumn("component", F.lit(0))
@@ -128,7 +128,7 @@ def _in_groups(pending: DataFrame, count: int) -> DataFrame:
     return materialize(salted_join(names, labels, "a").drop("a", "b"))
 
 
-def _first_for_both(pending: DataFrame) -> DataFrame:
+def first_for_both(pending: DataFrame) -> DataFrame:
     """The requests that no earlier pending one rivals."""
     by_username, by_email = (
         pending.groupBy(column).agg(F.min("seq").alias("seq")) for column in UNIQUE_COLUMNS

@@ -190,6 +190,37 @@ def test_names_may_change_hands_any_number_of_times_at_no_extra_cost(spark, tmp_
     assert jobs_for(200) < 1.2 * jobs_for(8)
 
 
+def test_only_groups_that_a_delete_may_touch_are_taken_in_order(spark, monkeypatch):
+    # The names are made up. Only "early" and "late" change hands, once each.
+    names = [("early", f"early{n}") for n in range(3)] + [("lone", "lone")]
+    names += [(f"u{k}.{n // 2}", f"e{k}.{(n + 1) // 2}") for n in range(40) for k in range(30)]
+    names += [(f"lone{n}", f"lone{n}") for n in range(700)]
+    names += [("late", f"late{n}") for n in range(3)]
+    requests = [(2 * n, *wanted) for n, wanted in enumerate(names)]
+    service, deletes, expected = Service({}), [], []
+    for seq, username, email in requests:
+        service.signup(*signup(seq, username, email)[1:])
+        if service.last_user_id > len(expected):
+            expected.append(seq)
+        if email in ("early0", "late0"):
+            deletes.append((service.last_user_id + 100, seq + 1))
+            service.delete(service.last_user_id, None, None)
+    not_blocked_by, in_order = freed_names._not_blocked_by, set()
+
+    def recording(rivals, winners):
+        in_order.update(row.username for row in winners.collect())
+        return not_blocked_by(rivals, winners)
+
+    monkeypatch.setattr(freed_names, "_not_blocked_by", recording)
+    granted = freed_names.successful_signups(
+        frame(spark, "seq BIGINT, username STRING, email STRING", requests),
+        frame(spark, "user_id BIGINT, seq BIGINT", deletes),
+        last_id=100,
+    )
+    assert sorted(row.seq for row in granted.collect()) == expected
+    assert in_order == {"early", "late"}
+
+
 def test_replay_follows_accounts_that_come_and_go(spark, tmp_path, store, warehouse, monkeypatch):
     monkeypatch.setattr(freed_names, "STRETCH", 12)
     random = Random(5)
