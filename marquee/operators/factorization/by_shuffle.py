@@ -9,10 +9,14 @@ The tiles form a grid, in which a user's shard decides a cell's row and the movi
 column. So a tile talks only to the shards of one row and one column, not to all of them. A small
 grid is a single column, which spares user vectors a trip to many tiles. The cells of very busy
 users and very popular movies would overfill their row or column, and are spread over the grid.
+
+If every tile has all the cells of its users, a fit neither moves nor stores user vectors: a tile
+works them out from the movie vectors that it gets, and sends on their sums per movie.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count, repeat
 from math import ceil, isqrt
 
 import numpy as np
@@ -20,20 +24,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import pack, unpack
+from marquee.functions.arrays import pack, to_vectors, unpack
 from marquee.functions.least_squares import descend, weighted_sums
+from marquee.functions.vectors import zero_vector
+from marquee.model import USER_VECTORS
 from marquee.operators.factorization.packed import SHARDS, into_shards, shard_of, vector_table
 from marquee.operators.factorization.sweep import Leftovers, Sweep, on_axis, task_count
-from marquee.session import no_rows
+from marquee.session import no_rows, release_shuffles
 from marquee.sources.schemas import PAIR
 from marquee.sources.scratch import Workspace, materialize
 
 # The grid gains columns to keep its rows to this many, until it is square.
 MAX_GRID_ROWS = 256
 
+# The shuffle files of past sweeps are released whenever so many more cells have been swept.
+CELLS_PER_RELEASE = 20_000_000
+
 # Each table below has one row per tile or shard, whose number is `part`, or one per message to it.
 _TILES = "part INT, scores BINARY, user_id BINARY, movie_id BINARY"
 _UPDATED_SHARDS = f"{SHARDS}, routes BINARY, totals ARRAY<DOUBLE>"
+_SHARDS_WITH_GRAM = f"{_UPDATED_SHARDS}, user_gram ARRAY<DOUBLE>"
 _MESSAGES = "part INT, sender INT, contents BINARY"
 
 
@@ -46,11 +56,16 @@ class ShuffleSweeper:
         columns = min(ceil(tasks / MAX_GRID_ROWS), isqrt(tasks))
         rows = ceil(tasks / columns)
         self._parts, self._leftovers = rows * columns, Leftovers()
-        activity = materialize(cells.groupBy("user_id").agg(F.count("*").alias("busy")))
+        self._sweeps_per_release = ceil(CELLS_PER_RELEASE / max(stored_cells, 1))
+        self._sweep_numbers = count(1)
+        scored = F.expr("count_if(interaction_score != 0) > 0 AS scored")
+        activity = materialize(cells.groupBy("user_id").agg(F.count("*").alias("busy"), scored))
         self._user_ids = activity.select("user_id")
+        self._users_in_no_tile = activity.where("NOT scored").select("user_id")
 
         # Fewer than two ids per row or column can each have more than half of its cells.
         busy = activity.where(F.col("busy") > stored_cells / rows / 2)
+        self._users_are_whole = columns == 1 and busy.isEmpty()
         audience = cells.groupBy("movie_id").agg(F.count("*").alias("popular"))
         popular = audience.where(F.col("popular") > stored_cells / columns / 2)
         tile = f"""
@@ -73,13 +88,75 @@ class ShuffleSweeper:
         self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
     ) -> Iterator[Sweep]:
         """See `Sweeper`."""
-        carry_users = users is not None
-        users = on_axis(self._user_ids, users, length)
-        user_start = materialize(into_shards(users, length, self._parts))
         # An update without partners changes no vector, but tells the shards who wants them.
         nobody, no_gram = no_rows(self._spark, _UPDATED_SHARDS), np.zeros((length, length))
         movies = into_shards(movies, length, self._parts)
         movies = materialize(self._update("movie_id", movies, nobody, no_gram, repeats))
+        if users is None and self._users_are_whole:
+            return self._moving_movies(movies, length, repeats)
+        return self._moving_both(movies, users, length, repeats)
+
+    def close(self) -> None:
+        """Drop the cached tiles and remove the shards of the last sweeps."""
+        self._tiles.unpersist()
+        self._leftovers.release()
+
+    def _moving_movies(self, movies: DataFrame, length: int, repeats: int) -> Iterator[Sweep]:
+        """Sweeps in which user vectors exist only within their tile's task."""
+        parts = self._parts
+        movie_gram, _ = _totals(movies, length)
+
+        def improve(shard: pa.Table, received: pa.Table) -> pa.Table:
+            if not len(shard):
+                return pa.table({})
+            grams = (gram for _, (_, _, gram) in _by_sender(received))
+            gram = sum(grams, np.zeros((length, length)))
+            improved = _improved(shard, received, gram, repeats)
+            return improved.append_column("user_gram", pa.array([gram.ravel()]))
+
+        def from_tiles(movies: DataFrame, gram: np.ndarray) -> tuple[DataFrame, DataFrame]:
+            def user_rows(tile: pa.Table, deliveries: pa.Table) -> pa.Table:
+                users = to_vectors(_tile_users(tile, deliveries, gram, repeats))
+                return pa.table({"user_id": unpack(tile["user_id"][0])[0], "features": users})
+
+            def movie_sums(tile: pa.Table, deliveries: pa.Table) -> pa.Table:
+                users = _tile_users(tile, deliveries, gram, repeats)
+                ids, shards, sums = _tile_sums(tile, "movie_id", users)
+                # Every shard needs the users' Gram matrix, even one with none of the tile's movies.
+                cuts, share = np.searchsorted(shards, range(1, parts)), users.T @ users
+                contents = zip(np.split(ids, cuts), np.split(sums, cuts), repeat(share))
+                return _addressed(tile["part"][0], np.arange(parts, dtype=np.int32), contents)
+
+            meet = partial(self._meet, self._tiles, movies.mapInArrow(_deliver, _MESSAGES))
+            return meet(user_rows, USER_VECTORS), meet(movie_sums, _MESSAGES)
+
+        unscored = self._users_in_no_tile.withColumn("features", zero_vector(length))
+
+        def tables(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return users.unionByName(unscored), vector_table(movies, "movie_id")
+
+        # A sweep's user vectors follow from the movies of the sweep before, so those stay too.
+        for cleanup in self._leftovers.series(kept=3):
+            workspace = Workspace(self._spark)
+            cleanup.callback(workspace.discard)
+            users, sums = from_tiles(movies, movie_gram)
+            shards = self._by_part(movies.select("part", "vectors"))
+            movies = workspace.materialize(self._meet(shards, sums, improve, _SHARDS_WITH_GRAM))
+            self._note_sweep()
+            # A grid of one column has at most `MAX_GRID_ROWS` shards.
+            noted = movies.select("totals", "user_gram").collect()
+            totals = np.sum([shard.totals for shard in noted], axis=0)
+            movie_gram = totals[:-1].reshape(length, length)
+            user_gram = np.reshape(noted[0].user_gram, (length, length))
+            yield Sweep(totals[-1], user_gram, movie_gram, partial(tables, users, movies))
+
+    def _moving_both(
+        self, movies: DataFrame, users: DataFrame | None, length: int, repeats: int
+    ) -> Iterator[Sweep]:
+        """Sweeps in which each side has its shards."""
+        carry_users = users is not None
+        users = on_axis(self._user_ids, users, length)
+        user_start = materialize(into_shards(users, length, self._parts))
         movie_gram, _ = _totals(movies, length)
 
         for cleanup in self._leftovers.series():
@@ -90,44 +167,31 @@ class ShuffleSweeper:
             user_gram, _ = _totals(users, length)
             movies = self._update("movie_id", movies, users, user_gram, repeats)
             movies = workspace.materialize(movies)
+            self._note_sweep()
             movie_gram, overlap = _totals(movies, length)
             if carry_users:
                 user_start = users
             yield Sweep(overlap, user_gram, movie_gram, partial(_vector_tables, users, movies))
 
-    def close(self) -> None:
-        """Drop the cached tiles and remove the shards of the last sweeps."""
-        self._tiles.unpersist()
-        self._leftovers.release()
+    def _note_sweep(self) -> None:
+        if next(self._sweep_numbers) % self._sweeps_per_release == 0:
+            release_shuffles(self._spark)
 
     def _update(
         self, key: str, start: DataFrame, partners: DataFrame, gram: np.ndarray, repeats: int
     ) -> DataFrame:
         """The shards of the side `key`, improved against `partners`, whose Gram matrix is given."""
-        [partner_key] = set(PAIR) - {key}
 
         def weigh(tile: pa.Table, deliveries: pa.Table) -> pa.Table:
-            [scores] = unpack(tile["scores"][0])
-            ids, shards, own = unpack(tile[key][0])
-            partner_ids, _, other = unpack(tile[partner_key][0])
-            delivered = [unpack(sent)[0] for sent in deliveries.sort_by("sender")["contents"]]
-            vectors = np.vstack(delivered) if delivered else np.zeros((len(partner_ids), len(gram)))
-            sums = weighted_sums(own, len(ids), other, scores, vectors)
+            if len(deliveries):
+                ids, shards, sums = _tile_sums(tile, key, _delivered(deliveries))
+            else:
+                ids, shards, _ = unpack(tile[key][0])
+                sums = np.zeros((len(ids), len(gram)))
             return _messages(tile["part"][0], shards, ids, sums)
 
         def improve(shard: pa.Table, received: pa.Table) -> pa.Table:
-            ids, vectors = unpack(shard["vectors"][0])
-            received = received.sort_by("sender")
-            targets, wanted = np.zeros_like(vectors), []
-            for sent_ids, sums in map(unpack, received["contents"]):
-                wanted.append(np.searchsorted(ids, sent_ids).astype(np.int32))
-                targets[wanted[-1]] += sums
-            vectors = descend(vectors, targets, gram, repeats)
-            tiles = np.repeat(received["sender"].to_numpy(), [len(places) for places in wanted])
-            routes = pack(tiles, np.concatenate([np.empty(0, np.int32), *wanted]))
-            totals = np.append(vectors.T @ vectors, (vectors * targets).sum())
-            columns = [shard["part"], [pack(ids, vectors)], [routes], [totals]]
-            return pa.table(columns, ["part", "vectors", "routes", "totals"])
+            return _improved(shard, received, gram, repeats)
 
         sums = self._meet(self._tiles, partners.mapInArrow(_deliver, _MESSAGES), weigh, _MESSAGES)
         shards = self._by_part(start.select("part", "vectors"))
@@ -156,12 +220,58 @@ def _pack_tile(cells: pa.Table) -> pa.Table:
     return pa.table(tile)
 
 
+def _tile_sums(tile: pa.Table, key: str, partners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of the side `key`, their shards, and their weighted sums of the partners' vectors."""
+    [partner_key] = set(PAIR) - {key}
+    [scores] = unpack(tile["scores"][0])
+    ids, shards, own = unpack(tile[key][0])
+    other = unpack(tile[partner_key][0])[-1]
+    return ids, shards, weighted_sums(own, len(ids), other, scores, partners)
+
+
+def _tile_users(tile: pa.Table, deliveries: pa.Table, gram: np.ndarray, repeats: int) -> np.ndarray:
+    """The vectors, improved from zeros, of users who have all their cells in this tile."""
+    _, _, targets = _tile_sums(tile, "user_id", _delivered(deliveries))
+    return descend(np.broadcast_to(0.0, targets.shape), targets, gram, repeats)
+
+
+def _improved(shard: pa.Table, received: pa.Table, gram: np.ndarray, repeats: int) -> pa.Table:
+    """A shard after an update from the sums that tiles have sent it."""
+    ids, vectors = unpack(shard["vectors"][0])
+    targets, tiles, wanted = np.zeros_like(vectors), [], []
+    for sender, (sent_ids, sums, *_) in _by_sender(received):
+        wanted.append(np.searchsorted(ids, sent_ids).astype(np.int32))
+        tiles.append(np.full(len(sent_ids), sender))
+        targets[wanted[-1]] += sums
+    vectors = descend(vectors, targets, gram, repeats)
+    routes = pack(*(np.concatenate([np.empty(0, np.int32), *each]) for each in (tiles, wanted)))
+    totals = np.append(vectors.T @ vectors, (vectors * targets).sum())
+    columns = [shard["part"], [pack(ids, vectors)], [routes], [totals]]
+    return pa.table(columns, ["part", "vectors", "routes", "totals"])
+
+
 def _messages(sender: pa.Scalar, receivers: np.ndarray, *arrays: np.ndarray) -> pa.Table:
     """One message per distinct value of the sorted `receivers`, with its rows of the arrays."""
-    parts, starts, _, sizes = np.unique_all(receivers)
-    contents = [pack(*(a[at : at + size] for a in arrays)) for at, size in zip(starts, sizes)]
-    columns = [parts, pa.repeat(sender, len(parts)), pa.array(contents, pa.binary())]
-    return pa.table(columns, ["part", "sender", "contents"])
+    parts, starts, sizes = np.unique(receivers, return_index=True, return_counts=True)
+    contents = ([a[at : at + size] for a in arrays] for at, size in zip(starts, sizes))
+    return _addressed(sender, parts, contents)
+
+
+def _addressed(
+    sender: pa.Scalar, parts: np.ndarray, contents: Iterable[Iterable[np.ndarray]]
+) -> pa.Table:
+    packed = pa.array([pack(*arrays) for arrays in contents], pa.binary())
+    return pa.table([parts, pa.repeat(sender, len(parts)), packed], ["part", "sender", "contents"])
+
+
+def _by_sender(messages: pa.Table) -> Iterator[tuple[np.int32, list[np.ndarray]]]:
+    """Each sender in order, with the arrays that it sent."""
+    senders = messages["sender"].to_numpy()
+    return ((senders[row], unpack(messages["contents"][row])) for row in np.argsort(senders))
+
+
+def _delivered(deliveries: pa.Table) -> np.ndarray:
+    return np.vstack([vectors for _, [vectors] in _by_sender(deliveries)])
 
 
 def _deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

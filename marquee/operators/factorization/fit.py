@@ -20,8 +20,9 @@ from marquee.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Movie vectors are broadcast only while they have at most this many elements: 64 MB.
-MAX_BROADCAST_ELEMENTS = 8_000_000
+# Broadcast movie vectors pass through the driver in every sweep, so they may have only this many
+# elements: 1 MB. Those of a larger catalog stay on the executors.
+MAX_BROADCAST_ELEMENTS = 131_072
 
 # Updating the elements again is cheap next to a pass over the cells, and halves the passes.
 UPDATES_PER_SWEEP = 6

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Arrays are added by Spark until those that remain have no more elements than this together.
-MAX_FETCHED_ELEMENTS = 8_000_000
+MAX_FETCHED_ELEMENTS = 262_144
 
 # A task adds at most `FAN_IN` versions of one piece: 64 MB.
 ELEMENTS_PER_PIECE = 65_536

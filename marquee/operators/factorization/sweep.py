@@ -58,16 +58,16 @@ class Sweeper(Protocol):
 
 
 class Leftovers:
-    """What sweeps leave on the cluster. Each series of sweeps keeps that of its last two."""
+    """What sweeps leave on the cluster. Each series of sweeps keeps that of its last few."""
 
     def __init__(self):
         self._series: list[deque[ExitStack]] = []
 
-    def series(self) -> Iterator[ExitStack]:
+    def series(self, kept: int = 2) -> Iterator[ExitStack]:
         """For each sweep of a new series, the stack on which it notes how to clean up after it."""
         self._series.append(recent := deque())
         while True:
-            if len(recent) == 2:
+            if len(recent) == kept:
                 recent.popleft().close()
             recent.append(ExitStack())
             yield recent[-1]

@@ -1,4 +1,5 @@
-from itertools import product
+from contextlib import closing
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -194,6 +195,45 @@ def test_the_broadcasts_of_earlier_sweeps_are_freed(spark, monkeypatch):
         assert len(freed) == 4
 
 
+def even_cells(users=60, movies=25):
+    """A matrix without busy users, with a user and a movie whose only score is 0."""
+    random = np.random.default_rng(2)
+    cells = [
+        (user, int(movie), float(random.choice([0, 0.7, 2.1, 3.8])))
+        for user in range(users)
+        for movie in random.choice(movies, 3, replace=False)
+    ]
+    return [*cells, (-1, 500, 0.0)]
+
+
+@pytest.mark.parametrize("movies", [25, 5], ids=["many movies", "shards without movies"])
+def test_users_fitted_within_their_tiles_get_the_same_vectors(spark, monkeypatch, movies):
+    cells, settings = even_cells(movies=movies), FitSettings(n_components=3, max_iter=4)
+    expected = fitted(spark, cells, settings)
+    monkeypatch.setattr(fit, "MAX_BROADCAST_ELEMENTS", 1)
+    monkeypatch.setattr(by_shuffle, "task_count", lambda *_: 8)
+    monkeypatch.delattr(by_shuffle.ShuffleSweeper, "_moving_both")
+    for ours, theirs in zip(fitted(spark, cells, settings), expected):
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+
+
+def test_a_shuffled_sweep_can_be_read_after_the_next_one(spark):
+    cells = frame(spark, CELLS, even_cells())
+    start = cells.selectExpr("movie_id", "array(1D) AS features").distinct()
+    with closing(by_shuffle.ShuffleSweeper(cells, cells.count())) as sweeper:
+        *_, earlier, _ = islice(sweeper.sweeps(start, None, 1, 1), 4)
+        assert [table.count() for table in earlier.vectors()] == [61, start.count()]
+
+
+def test_the_vectors_of_a_large_catalog_stay_on_the_executors(spark, monkeypatch):
+    pairs = spark.range(60_000).selectExpr("id % 997 AS user_id", "id % 20000 AS movie_id")
+    cells = pairs.withColumn("interaction_score", F.lit(1.0))
+    monkeypatch.setattr(type(cells), "toArrow", lambda _: pytest.fail("a table was fetched"))
+    with Factorizer(cells) as matrix:
+        model = matrix.fit(FitSettings(max_iter=2))
+        assert (model.users.count(), model.movies.count()) == (997, 20_000)
+
+
 def test_repeated_pairs_can_be_averaged(spark):
     scores = frame(spark, CELLS, [(1, 1, 1.0), (1, 1, 2.0), (1, 1, None), (1, 2, None)])
     assert_same_rows(matrix_cells(scores, average_repeats=True), [(1, 1, 1.5)])
