@@ -13,6 +13,9 @@ from marquee.functions.geometry import polar, size_bands, z_order
 
 BLOCK_SIZE = 256
 
+# A block meets this many queries at a time, since all its movies may tie for each of them.
+QUERIES_PER_PRODUCT = 512
+
 # Bounds and matrix products are widened by this share, so float error never hides a match.
 MARGIN = 1e-9
 
@@ -33,7 +36,8 @@ class Bounds(NamedTuple):
 
 def _ordered_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A matrix product may sum in any order. Summing by position keeps equal vectors tied."""
-    return (left * right).cumsum(axis=1)[:, -1]
+    products = left * right
+    return products.cumsum(axis=1, out=products)[:, -1]
 
 
 class Shortlists:
@@ -142,15 +146,26 @@ class MovieBlocks:
         seen_places: np.ndarray,
     ) -> None:
         """Offer the given queries those unseen movies of a block that could make their lists."""
-        if not len(rows):
-            return
         start = block * BLOCK_SIZE
+        in_block = slice(*np.searchsorted(seen_places, [start, start + BLOCK_SIZE]))
+        for at in range(0, len(rows), QUERIES_PER_PRODUCT):
+            some = rows[at : at + QUERIES_PER_PRODUCT]
+            self._offer(lists, start, some, seen_rows[in_block], seen_places[in_block])
+
+    def _offer(
+        self,
+        lists: Shortlists,
+        start: int,
+        rows: np.ndarray,
+        seen_rows: np.ndarray,
+        seen_places: np.ndarray,
+    ) -> None:
+        """Match a few queries with the block at `start`, in which all `seen_places` lie."""
         scores = lists.queries[rows] @ self.vectors[start : start + BLOCK_SIZE].T
 
-        in_block = slice(*np.searchsorted(seen_places, [start, start + BLOCK_SIZE]))
-        at = np.searchsorted(rows, seen_rows[in_block]).clip(max=len(rows) - 1)
-        present = rows[at] == seen_rows[in_block]
-        scores[at[present], seen_places[in_block][present] - start] = -1
+        at = np.searchsorted(rows, seen_rows).clip(max=len(rows) - 1)
+        present = rows[at] == seen_rows
+        scores[at[present], seen_places[present] - start] = -1
 
         # A list without a floor yet takes only as many of the block's best as it has room for.
         needed = lists.floor[rows]
