@@ -5,6 +5,8 @@ The squared error depends on `F` and `v` only through `gram = F.T @ F` and `targ
 the zero cells of a sparse row never have to be visited. Rows do not affect each other.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 NEGLIGIBLE = 1e-12
@@ -12,15 +14,21 @@ NEGLIGIBLE = 1e-12
 # The active-set method takes a few steps per element. This many can only be a cycle of rounding.
 MAX_STEPS_PER_ELEMENT = 1000
 
+# Cells and rows are taken this many at a time, so that working arrays do not grow with a task.
+SLICE_SIZE = 8192
+
 
 def weighted_sums(
     rows: np.ndarray, size: int, partners: np.ndarray, scores: np.ndarray, vectors: np.ndarray
 ) -> np.ndarray:
     """The targets of `size` rows, from each nonzero cell's row, score and place in `vectors`."""
-    rows, partners = rows.astype(np.intp), partners.astype(np.intp)
-    by_position = np.ascontiguousarray(vectors.T)
-    sums = [np.bincount(rows, elements[partners] * scores, size) for elements in by_position]
-    return np.array(sums, dtype=float).T
+    length = vectors.shape[1]
+    sums = np.zeros(size * length)
+    for cells in _slices(len(rows)):
+        places = rows[cells, None].astype(np.intp) * length + np.arange(length)
+        products = vectors.take(partners[cells].astype(np.intp), axis=0) * scores[cells, None]
+        np.add.at(sums, places.ravel(), products.ravel())
+    return sums.reshape(size, length)
 
 
 def descend(start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: int) -> np.ndarray:
@@ -29,6 +37,19 @@ def descend(start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: i
     This is the update of Cichocki and Phan, "Fast Local Algorithms for Large Scale Nonnegative
     Matrix and Tensor Factorizations" (2009). An element without effect keeps its value.
     """
+    weights = np.empty(start.shape)
+    for rows in _slices(len(start)):
+        weights[rows] = _descended(start[rows], targets[rows], gram, repeats)
+    return weights
+
+
+def _slices(count: int) -> Iterator[slice]:
+    return (slice(at, at + SLICE_SIZE) for at in range(0, count, SLICE_SIZE))
+
+
+def _descended(
+    start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: int
+) -> np.ndarray:
     weights = np.array(start.T, order="C")
     targets = np.ascontiguousarray(targets.T)
     for position in np.tile(np.flatnonzero(gram.diagonal()), repeats):
@@ -37,7 +58,7 @@ def descend(start: np.ndarray, targets: np.ndarray, gram: np.ndarray, repeats: i
         # What is left of a perfect cancellation must not revive a component that is unused.
         useful = unexplained > NEGLIGIBLE * targets[position]
         weights[position] = np.where(useful, unexplained / gram[position, position], 0)
-    return np.ascontiguousarray(weights.T)
+    return weights.T
 
 
 def solve(targets: np.ndarray, gram: np.ndarray) -> np.ndarray:

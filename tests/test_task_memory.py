@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 
 from marquee.functions.best_products import MovieBlocks, Shortlists
+from marquee.functions.least_squares import descend, weighted_sums
 
 MB = 2**20
 
@@ -25,3 +26,21 @@ def test_many_queries_for_which_all_movies_tie_need_little_memory():
     _, peak = with_peak(lambda: blocks.improve(lists, rows, rows % 2))
     assert lists.settle()[1].tolist() == [1, 2, 0, 2] * 2_500
     assert peak < 50 * MB
+
+
+def test_summing_many_cells_needs_no_array_as_long_as_they_are():
+    random = np.random.default_rng(0)
+    rows, partners = random.integers(100, size=(2, 1_000_000), dtype=np.int32)
+    scores, vectors = random.random(len(rows)), random.random((100, 10))
+    sums, peak = with_peak(lambda: weighted_sums(rows, 100, partners, scores, vectors))
+    dense = np.bincount(rows * 100 + partners, scores).reshape(100, 100)
+    np.testing.assert_allclose(sums, dense @ vectors)
+    assert peak < 5 * MB
+
+
+def test_improving_many_vectors_needs_little_besides_the_result():
+    targets = np.random.default_rng(0).random((200_000, 10))
+    start = np.zeros_like(targets)
+    weights, peak = with_peak(lambda: descend(start, targets, 2 * np.eye(10), 2))
+    np.testing.assert_allclose(weights, targets / 2)
+    assert peak < weights.nbytes + 5 * MB
