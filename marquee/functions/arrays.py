@@ -1,5 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays."""
 
+from collections.abc import Iterable
 from io import BytesIO
 
 import numpy as np
@@ -37,10 +38,20 @@ def pack(*arrays: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
+def packed_column(rows: Iterable[Iterable[np.ndarray]]) -> pa.BinaryArray:
+    """A column with each row's arrays as `pack` gives them, written once and not copied."""
+    buffer, ends = BytesIO(), [0]
+    for arrays in rows:
+        for array in arrays:
+            np.save(buffer, array)
+        ends.append(buffer.tell())
+    offsets, values = pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(buffer.getvalue())
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, values])
+
+
 def unpack(value: pa.BinaryScalar) -> list[np.ndarray]:
     """The arrays that `pack` was given."""
-    packed = value.as_py()
-    buffer, arrays = BytesIO(packed), []
-    while buffer.tell() < len(packed):
+    buffer, arrays = pa.BufferReader(value.as_buffer()), []
+    while buffer.tell() < buffer.size():
         arrays.append(np.load(buffer))
     return arrays

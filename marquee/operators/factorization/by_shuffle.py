@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import pack, to_vectors, unpack
+from marquee.functions.arrays import pack, packed_column, to_vectors, unpack
 from marquee.functions.least_squares import descend, weighted_sums
 from marquee.functions.vectors import zero_vector
 from marquee.model import USER_VECTORS
@@ -260,8 +260,8 @@ def _messages(sender: pa.Scalar, receivers: np.ndarray, *arrays: np.ndarray) ->
 def _addressed(
     sender: pa.Scalar, parts: np.ndarray, contents: Iterable[Iterable[np.ndarray]]
 ) -> pa.Table:
-    packed = pa.array([pack(*arrays) for arrays in contents], pa.binary())
-    return pa.table([parts, pa.repeat(sender, len(parts)), packed], ["part", "sender", "contents"])
+    columns = [parts, pa.repeat(sender, len(parts)), packed_column(contents)]
+    return pa.table(columns, ["part", "sender", "contents"])
 
 
 def _by_sender(messages: pa.Table) -> Iterator[tuple[np.int32, list[np.ndarray]]]:

@@ -3,7 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from marquee.functions.arrays import pack, packed_column, unpack
 from marquee.functions.best_products import MovieBlocks, Shortlists
 from marquee.functions.least_squares import descend, weighted_sums
 
@@ -44,3 +46,20 @@ def test_improving_many_vectors_needs_little_besides_the_result():
     weights, peak = with_peak(lambda: descend(start, targets, 2 * np.eye(10), 2))
     np.testing.assert_allclose(weights, targets / 2)
     assert peak < weights.nbytes + 5 * MB
+
+
+def test_unpacking_makes_one_copy_of_the_arrays():
+    numbers = np.arange(1_000_000)
+    packed = pa.scalar(pack(numbers))
+    [unpacked], peak = with_peak(lambda: unpack(packed))
+    np.testing.assert_array_equal(unpacked, numbers)
+    assert peak < numbers.nbytes + 2 * MB
+
+
+def test_a_packed_column_is_not_copied_into_arrow():
+    rows = [[np.arange(500_000), np.eye(3)], [], [np.empty((0, 3))]]
+    before = pa.total_allocated_bytes()
+    column = packed_column(rows)
+    assert pa.total_allocated_bytes() - before < MB
+    assert column.to_pylist() == [pack(*arrays) for arrays in rows]
+    assert packed_column([]).to_pylist() == []
