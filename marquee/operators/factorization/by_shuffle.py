@@ -81,7 +81,7 @@ class ShuffleSweeper:
             .withColumn("part", F.expr(tile))
             .drop("busy", "popular")
         )
-        tiles = self._by_part(placed).groupBy("part").applyInArrow(_pack_tile, _TILES)
+        tiles = self._by_part(placed).mapInArrow(_pack_tile, _TILES)
         self._tiles = self._by_part(tiles).persist()
 
     def sweeps(
@@ -209,15 +209,45 @@ class ShuffleSweeper:
         return rows.repartitionById(self._parts, "part")
 
 
-def _pack_tile(cells: pa.Table) -> pa.Table:
-    """Per side: the tile's ids in shard order, their shards, and each cell's place among them."""
-    tile = {"part": cells["part"][:1], "scores": [pack(cells["interaction_score"].to_numpy())]}
-    for key in PAIR:
-        ids, first, places, _ = np.unique_all(cells[key].to_numpy())
-        shards = cells[f"{key}_shard"].to_numpy()[first]
-        order = np.argsort(shards, kind="stable")
-        tile[key] = [pack(ids[order], shards[order], np.argsort(order).astype(np.int32)[places])]
-    return pa.table(tile)
+class _TileSide:
+    """The users or the movies of a tile under construction, numbered as they first appear."""
+
+    def __init__(self):
+        self._ids = np.empty(0, np.int64)
+        self._shards, self._numbers = np.empty((2, 0), np.int32)
+        self._cells: list[np.ndarray] = []
+
+    def add(self, ids: np.ndarray, shards: np.ndarray) -> None:
+        """Note the id of some more cells, and its shard."""
+        ids, first, places, _ = np.unique_all(ids)
+        at = np.searchsorted(self._ids, ids)
+        new = at == np.searchsorted(self._ids, ids, side="right")
+        self._numbers = np.insert(self._numbers, at[new], len(self._ids) + np.arange(new.sum()))
+        self._shards = np.insert(self._shards, at[new], shards[first[new]])
+        self._ids = np.insert(self._ids, at[new], ids[new])
+        self._cells.append(self._numbers[np.searchsorted(self._ids, ids)][places])
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """The ids in shard order, their shards, and each cell's place among them."""
+        order = np.argsort(self._shards, kind="stable")
+        places = np.argsort(self._numbers[order]).astype(np.int32)
+        cells = np.concatenate([places[numbers] for numbers in self._cells])
+        return self._ids[order], self._shards[order], cells
+
+
+def _pack_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One partition's cells as a tile. Each batch is reduced as it arrives, and then let go."""
+    scores, sides = [], {key: _TileSide() for key in PAIR}
+    for cells in filter(len, batches):
+        part = cells["part"][:1]
+        scores.append(cells["interaction_score"].to_numpy().copy())
+        for key in PAIR:
+            sides[key].add(cells[key].to_numpy(), cells[f"{key}_shard"].to_numpy())
+    if scores:
+        scores = np.concatenate(scores)
+        scores = packed_column([[scores]])
+        tile = {key: packed_column([sides.pop(key).arrays()]) for key in PAIR}
+        yield pa.record_batch({"part": part, "scores": scores} | tile)
 
 
 def _tile_sums(tile: pa.Table, key: str, partners: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from marquee.functions.arrays import pack, packed_column, unpack
 from marquee.functions.best_products import MovieBlocks, Shortlists
 from marquee.functions.least_squares import descend, weighted_sums
+from marquee.operators.factorization.by_shuffle import _pack_tile
 
 MB = 2**20
 
@@ -63,3 +64,24 @@ def test_a_packed_column_is_not_copied_into_arrow():
     assert pa.total_allocated_bytes() - before < MB
     assert column.to_pylist() == [pack(*arrays) for arrays in rows]
     assert packed_column([]).to_pylist() == []
+
+
+def test_a_tile_is_built_without_holding_all_its_rows():
+    users, movies = np.random.default_rng(0).integers(-20_000, 20_000, size=(2, 1_000_000))
+
+    def batches():
+        for ids in zip(np.split(users, 100), np.split(movies, 100)):
+            cells = {"part": np.zeros(10_000, np.int32), "interaction_score": ids[0] / 7}
+            for key, values in zip(["user_id", "movie_id"], ids):
+                cells |= {key: values.copy(), f"{key}_shard": (values % 5).astype(np.int32)}
+            yield pa.record_batch(cells)
+
+    whole = sum(batch.nbytes for batch in batches())
+    [tile], peak = with_peak(lambda: list(_pack_tile(batches())))
+    assert peak < whole
+    np.testing.assert_array_equal(unpack(tile["scores"][0])[0], users / 7)
+    for key, expected in {"user_id": users, "movie_id": movies}.items():
+        ids, shards, places = unpack(tile[key][0])
+        np.testing.assert_array_equal(ids[places], expected)
+        np.testing.assert_array_equal(shards, ids % 5)
+        np.testing.assert_array_equal(np.lexsort((ids, shards)), range(len(set(expected))))
